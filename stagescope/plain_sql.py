@@ -1,7 +1,7 @@
 """The jobs' results stated in plain DuckDB SQL, with no thought for scale, to test the jobs against.
 
 Each statement is a ``.sql`` file beside its job. A line ``-- uses: a, b`` makes the results of other
-files available to it under their names.
+files available to it under their names, and ``a as b`` puts one file in the place of another.
 """
 
 import re
@@ -22,10 +22,14 @@ def has_sql(name: str) -> bool:
 
 def sql_for(name: str) -> str:
     """One self-contained statement over the input tables."""
-    parts = ",\n".join(f"{part} as (\n{_statements()[part]})" for part in _in_order(name))
-    return f"with {parts}\nselect * from {name}"
+    parts: dict[str, str] = {}
 
+    def include(file: str, alias: str) -> None:
+        if alias not in parts:
+            for line in _USES.findall(_statements()[file]):
+                for used in line.split(", "):
+                    include(used.split()[0], used.split()[-1])
+            parts[alias] = f"{alias} as (\n{_statements()[file]})"
 
-def _in_order(name: str) -> list[str]:
-    used = [part for line in _USES.findall(_statements()[name]) for part in line.split(", ")]
-    return list(dict.fromkeys([*(earlier for part in used for earlier in _in_order(part)), name]))
+    include(name, name)
+    return "with " + ",\n".join(parts.values()) + f"\nselect * from {name}"

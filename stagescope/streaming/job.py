@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stagescope.session import scoped_settings
+from stagescope.sources.workspace import checkpoint
 
 # State is never expired, so it is kept on disk rather than on the heap unless the session says otherwise.
 _STATE_DEFAULTS = {
@@ -62,9 +63,5 @@ class StreamJob(ABC):
         self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
 
     def _store_once(self, rows: DataFrame, batch: int) -> None:
-        # State is committed by reading a batch to its end, even one that the tables will skip.
-        rows.persist().count()
-        try:
-            self.store(rows, batch)
-        finally:
-            rows.unpersist()
+        # State is committed by reading a batch to its end, which must happen once, even if the tables skip it.
+        self.store(checkpoint(rows), batch)
