@@ -82,13 +82,22 @@ APPLICATION_FIELDS = {
     "plan_description": "event.physicalPlanDescription",
 }
 
-_ENVELOPE_SCHEMA = f"enclosed array<struct<{EVENT_SCHEMA}, line_seal bigint>>, parse_error string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "parse_error",
 }
 
+# A parse error may be a mere type mismatch, so those few lines get a second, untyped look. An empty
+# object has no field for the seal to follow, and is recognised by its shape.
+_LINE_STATE = r"""
+    case
+        when text = '' then 'blank'
+        when event.line_seal = seal and (event.parse_error is null or try_parse_json(sealed) is not null) then 'sound'
+        when text rlike r'^\{[ \t\r\n]*\}\z' then 'sound'
+        else 'bad'
+    end"""
+
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Add ``file_index``, ``line_state``, ``event_kind`` and the event's fields to each raw line.
@@ -96,30 +105,23 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     ``line_state`` is ``blank``, ``sound`` for exactly one JSON object, or ``bad``. Only sound lines
     have a kind and fields. A field of an unexpected type reads as null. Works on streams too.
 
-    ``from_json`` stops at the end of the first value and would accept two events glued together. So
-    the line is parsed inside an envelope that ends in a seal: the parser finds the seal in second
-    place only if the line was one complete value. This validates and decodes in a single parse.
+    ``from_json`` stops at the end of the first object and would accept two events glued together. So
+    a seal is added as a last field, before the line's final brace: the parser reaches it only if that
+    brace closes the object that the line began with. This validates and decodes in a single parse.
     """
     raw = F.col("line_text")
-    text = F.when(raw.startswith("{") & raw.endswith("}"), raw).otherwise(F.btrim(raw, F.lit(WHITE_SPACE)))
-    envelope = """concat('{"enclosed":[', text, ',{"line_seal":', seal, '}]}')"""
-    parsed = F.from_json(F.expr(envelope), _ENVELOPE_SCHEMA, _STRICT_JSON)
-    # A parse error may be a mere type mismatch, so those few lines get a second, untyped look.
-    state = f"""
-        case
-            when text = '' then 'blank'
-            when startswith(text, '{{') and size(enclosed) = 2 and get(enclosed, 1).line_seal = seal
-                and (parse_error is null or try_parse_json({envelope}) is not null) then 'sound'
-            else 'bad'
-        end"""
+    text = F.when(_in_braces(raw), raw).otherwise(F.btrim(raw, F.lit(WHITE_SPACE)))
+    sealed = F.expr("""concat(string(left(binary(text), octet_length(text) - 1)), ',"line_seal":', seal, '}')""")
+    parsed = F.from_json("sealed", f"{EVENT_SCHEMA}, line_seal bigint, parse_error string", _STRICT_JSON)
     fields = {**STAGE_IDS, **STAGE_FIELDS, **TASK_FIELDS, **APPLICATION_FIELDS}
     return (
         lines.withColumns({"file_index": rolling_index("file_name"), "text": text, "seal": F.xxhash64(raw)})
+        .withColumn("sealed", F.when(_in_braces(F.col("text")), sealed))
         # Behind a generator the line is parsed once, however many later filters look at the result.
-        .select("*", F.inline(F.array(parsed)))
-        .selectExpr("*", f"{state} as line_state")
-        .selectExpr("*", "if(line_state = 'sound', get(enclosed, 0), null) as event")
-        .selectExpr("*", "event.Event as event_kind")
+        .withColumn("event", F.explode(F.array(parsed)))
+        .withColumn("line_state", F.expr(_LINE_STATE))
+        .withColumn("event", F.expr("if(line_state = 'sound', event, null)"))
+        .withColumn("event_kind", F.col("event.Event"))
         .selectExpr(
             *lines.columns,
             "file_index",
@@ -130,6 +132,10 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _in_braces(text: Column) -> Column:
+    return text.startswith("{") & text.endswith("}")
+
+
 def decode_kinds(lines: DataFrame, *kinds: str) -> DataFrame:
     """Decode only the events of some rare kinds, without parsing lines that can't be one.
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from stagescope.functions.numbers import sorted_quantile
 from stagescope.operators.hot_groups import HotGroups, find_hot_groups
-from stagescope.sources.workspace import checkpoint
 
 
 def aggregate_with_quantiles(
@@ -53,15 +52,11 @@ def _hot_quantiles(
     edges = [min(1.0, max(0.0, at + side)) for at in quantiles.values() for side in (-margin, margin)]
     # The margin covers the sketch's error plus the neighbour used for interpolation only if one part
     # in ``accuracy`` is at least a row. A group with fewer values than that needs no bracket.
-    brackets = checkpoint(
-        rows.groupBy(*hot.keys).agg(
-            F.when(F.count(column) > accuracy, F.percentile_approx(column, edges, accuracy)).alias("edges")
-        )
-    )
-    exact = [
-        F.percentile(F.expr(f"least(greatest({column}, edges[{2 * at}]), edges[{2 * at + 1}])"), fraction)
-        .alias(name)
-        for at, (name, fraction) in enumerate(quantiles.items())
-    ]
-    # There is one bracket per hot group, and their number is bounded.
-    return rows.join(F.broadcast(brackets), hot.keys).groupBy(*hot.keys).agg(*aggregates, *exact)
+    bracket = F.when(F.count(column) > accuracy, F.percentile_approx(column, edges, accuracy))
+    brackets = rows.groupBy(*hot.keys).agg(bracket.alias("edges"))
+    exact = []
+    for at, (name, fraction) in enumerate(quantiles.items()):
+        clamped = F.expr(f"least(greatest({column}, edges[{2 * at}]), edges[{2 * at + 1}])")
+        exact.append(F.percentile(F.when(F.isnotnull(column), clamped), fraction).alias(name))
+    # There is one row of brackets per hot group, and their number is bounded.
+    return rows.join(F.broadcast(brackets), hot.keys, "left").groupBy(*hot.keys).agg(*aggregates, *exact)
