@@ -18,3 +18,8 @@ def utc_date(instant: str) -> Column:
 
 def monday_of(day: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
+
+
+def logged_instant(epoch_ms: str) -> Column:
+    """A logged time as a timestamp. Spark logs 0 for "not yet"; that and years past 9999 give null."""
+    return F.expr(f"if({epoch_ms} between 1 and 253402300799999, timestamp_millis({epoch_ms}), null)")

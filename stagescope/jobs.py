@@ -9,6 +9,7 @@ from stagescope.plans.joins.keys import (
     copartition_join_tables,
     join_key_profile,
     join_size_forecast,
+    shuffle_balance_forecast,
 )
 from stagescope.plans.joins.modes import (
     adaptive_skewed_join,
@@ -24,10 +25,16 @@ from stagescope.plans.learning.verdicts import calibrate_skew_thresholds, stage_
 from stagescope.plans.logs.analysis import analyze_one_stage, analyze_shipped_logs, no_signal_triage
 from stagescope.plans.logs.audits import logged_join_check, metric_coverage_by_version, run_control_audit
 from stagescope.plans.logs.excerpts import extract_stage_evidence
+from stagescope.plans.logs.export import export_log_records
 from stagescope.plans.logs.incremental import incremental_diagnosis_refresh
 from stagescope.plans.logs.ingest import decode_log_events, ingest_log_stages, ingest_log_tasks, log_integrity
-from stagescope.plans.logs.retries import stage_attempt_history, task_attempt_outcomes
-from stagescope.plans.runs.experiments import mitigation_scorecard, repeat_run_stability, run_comparison
+from stagescope.plans.logs.retries import speculation_payoff, stage_attempt_history, task_attempt_outcomes
+from stagescope.plans.runs.experiments import (
+    experiment_conclusions,
+    mitigation_scorecard,
+    repeat_run_stability,
+    run_comparison,
+)
 from stagescope.plans.runs.results import result_differences, result_fingerprints, verify_run_results
 from stagescope.plans.runs.tuning import run_lineage_gain, run_setting_changes, stage_regressions
 from stagescope.plans.stages.dependencies import skew_downstream_stages, stage_critical_path
@@ -82,6 +89,8 @@ __all__ = [
     "diagnose_stages",
     "diagnose_with_profiles",
     "duration_data_fit",
+    "experiment_conclusions",
+    "export_log_records",
     "extract_stage_evidence",
     "finding_overlap",
     "generated_skew_join",
@@ -113,10 +122,12 @@ __all__ = [
     "salt_bucket_balance",
     "salted_dimension",
     "salted_skewed_join",
+    "shuffle_balance_forecast",
     "skew_downstream_stages",
     "slow_host_ranking",
     "slowest_stages",
     "small_input_stages",
+    "speculation_payoff",
     "stage_anomaly_scores",
     "stage_attempt_history",
     "stage_cause_classifier",

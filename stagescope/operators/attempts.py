@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagescope.functions.text import stage_name_or_default
-from stagescope.model import LINE, LOG_ORDER, STAGE, STAGE_ATTEMPT, TASK_METRICS, TASK_SLOT
+from stagescope.model import LINE, LOG_ORDER, STAGE, STAGE_ATTEMPT, TASK, TASK_METRICS, TASK_SLOT
 from stagescope.operators.events import IS_STAGE_EVENT, STAGE_SUBMITTED, TASK_END
 from stagescope.operators.ordered import first_per_group
 
@@ -18,18 +18,19 @@ TASK_COLUMNS = [*TASK_SLOT, "task_id", "attempt", *TASK_METRICS]
 # Of a task's successful attempts the highest counts; if it was reported twice, the later line does.
 TASK_PRECEDENCE = ["attempt", *LOG_ORDER]
 
+# A task without a finish time has no duration; one without a launch time is taken to have begun at 0.
 _DERIVED_METRICS = {
-    "duration_ms": "if(finish_ms != 0 and finish_ms > launch_ms, finish_ms - launch_ms, 0L)",
-    "shuffle_read_bytes": "remote_read_bytes + local_read_bytes",
+    "duration_ms": "if(nullif(finish_ms, 0) > coalesce(launch_ms, 0), finish_ms - coalesce(launch_ms, 0), 0L)",
+    "shuffle_read_bytes": "coalesce(remote_read_bytes, 0) + coalesce(local_read_bytes, 0)",
 }
 
 
 def successful_attempts(events: DataFrame) -> DataFrame:
     """The successful task ends with all ten metrics. Numbers that the log leaves out are 0."""
-    return (
-        events.where(IS_SUCCESS)
-        .fillna(0)
-        .selectExpr("*", *[f"{formula} as {name}" for name, formula in _DERIVED_METRICS.items()])
+    numbers = ["stage_attempt_id", "attempt", *TASK_METRICS]
+    values = {name: _DERIVED_METRICS.get(name, f"coalesce({name}, 0)") for name in numbers}
+    return events.where(IS_SUCCESS).selectExpr(
+        *TASK, "task_index", *LOG_ORDER, "host_name", "launch_ms", *[f"{sql} as {name}" for name, sql in values.items()]
     )
 
 

@@ -21,7 +21,8 @@ EVENT_SCHEMA = """
     `Stage ID` bigint,
     `Stage Attempt ID` bigint,
     `Stage Info` struct<
-        `Stage ID` bigint, `Stage Attempt ID` bigint, `Stage Name` string, `Failure Reason` string>,
+        `Stage ID` bigint, `Stage Attempt ID` bigint, `Stage Name` string, `Failure Reason` string,
+        `Submission Time` bigint, `Completion Time` bigint, `Parent IDs` array<bigint>>,
     `Task End Reason` struct<Reason string>,
     `Task Info` struct<
         `Task ID` bigint, Index bigint, Attempt bigint, `Launch Time` bigint, `Finish Time` bigint,
@@ -75,7 +76,11 @@ TASK_FIELDS = {
     "input_bytes": "event.`Task Metrics`.`Input Metrics`.`Bytes Read`",
     "input_records": "event.`Task Metrics`.`Input Metrics`.`Records Read`",
 }
-APPLICATION_FIELDS = {
+# Diagnosis needs none of these, so they are stored only for the jobs that ask.
+FURTHER_FIELDS = {
+    "submitted_ms": "event.`Stage Info`.`Submission Time`",
+    "completed_ms": "event.`Stage Info`.`Completion Time`",
+    "parent_ids": "event.`Stage Info`.`Parent IDs`",
     "spark_version": "event.`Spark Version`",
     "spark_properties": "event.`Spark Properties`",
     "execution_id": "event.executionId",
@@ -88,16 +93,6 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "parse_error",
 }
 
-# A parse error may be a mere type mismatch, so those few lines get a second, untyped look. An empty
-# object has no field for the seal to follow, and is recognised by its shape.
-_LINE_STATE = r"""
-    case
-        when text = '' then 'blank'
-        when event.line_seal = seal and (event.parse_error is null or try_parse_json(sealed) is not null) then 'sound'
-        when text rlike r'^\{[ \t\r\n]*\}\z' then 'sound'
-        else 'bad'
-    end"""
-
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Add ``file_index``, ``line_state``, ``event_kind`` and the event's fields to each raw line.
@@ -113,13 +108,13 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     text = F.when(_in_braces(raw), raw).otherwise(F.btrim(raw, F.lit(WHITE_SPACE)))
     sealed = F.expr("""concat(string(left(binary(text), octet_length(text) - 1)), ',"line_seal":', seal, '}')""")
     parsed = F.from_json("sealed", f"{EVENT_SCHEMA}, line_seal bigint, parse_error string", _STRICT_JSON)
-    fields = {**STAGE_IDS, **STAGE_FIELDS, **TASK_FIELDS, **APPLICATION_FIELDS}
+    fields = {**STAGE_IDS, **STAGE_FIELDS, **TASK_FIELDS, **FURTHER_FIELDS}
     return (
         lines.withColumns({"file_index": rolling_index("file_name"), "text": text, "seal": F.xxhash64(raw)})
         .withColumn("sealed", F.when(_in_braces(F.col("text")), sealed))
         # Behind a generator the line is parsed once, however many later filters look at the result.
         .withColumn("event", F.explode(F.array(parsed)))
-        .withColumn("line_state", F.expr(_LINE_STATE))
+        .withColumn("line_state", _line_state())
         .withColumn("event", F.expr("if(line_state = 'sound', event, null)"))
         .withColumn("event_kind", F.col("event.Event"))
         .selectExpr(
@@ -132,6 +127,15 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _line_state() -> Column:
+    # A parse error may be a mere type mismatch, so those few lines get a second, untyped look.
+    untyped = F.from_json("sealed", "line_seal string, parse_error string", _STRICT_JSON)
+    whole = F.expr("event.line_seal = seal") & (F.isnull("event.parse_error") | F.isnull(untyped.parse_error))
+    # An empty object has no field for the seal to follow, and is recognised by its shape.
+    empty_object = F.col("text").rlike(r"^\{[ \t\r\n]*\}\z")
+    return F.when(F.col("text") == "", "blank").when(whole | empty_object, "sound").otherwise("bad")
+
+
 def _in_braces(text: Column) -> Column:
     return text.startswith("{") & text.endswith("}")
 

@@ -110,6 +110,37 @@ def forecast_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame
     return key_overlap(facts, dimension, key).agg(*totals)
 
 
+def forecast_shuffle(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: str,
+    hot_keys: Sequence[Any],
+    partition_counts: Sequence[int],
+    buckets: int = SALT_BUCKETS,
+) -> DataFrame:
+    """How many rows the inner join would shuffle, and send to its busiest task, plain and salted.
+
+    One row per ``run_mode`` and number of ``partitions``. Only counts per key and bucket are shuffled.
+    """
+    salted_facts = facts.select(key, salt_of(key, hot_keys, buckets, F.col(spread_by)).alias("salt"))
+    counts = key_overlap(salted_facts, replicate_hot_rows(dimension.select(key), key, hot_keys, buckets), key, "salt")
+    routes = f"""
+        stack(2,
+            'baseline', hash({key}), fact_rows + if(salt = 0, dim_rows, 0),
+            'salted', hash({key}, salt), fact_rows + dim_rows
+        ) as (run_mode, route, routed_rows)"""
+    return (
+        counts.where(F.isnotnull(key))
+        .selectExpr(routes)
+        .withColumn("partitions", F.explode(F.lit(sorted(set(partition_counts)))))
+        .groupBy("run_mode", "partitions", F.pmod("route", "partitions"))
+        .agg(F.expr("sum(routed_rows) as task_rows"))
+        .groupBy("run_mode", "partitions")
+        .agg(F.expr("sum(task_rows) as shuffled_rows"), F.expr("max(task_rows) as largest_task_rows"))
+    )
+
+
 def _check_buckets(buckets: int) -> None:
     if buckets < 1:
         raise ValueError(f"buckets must be at least 1, not {buckets}")

@@ -8,39 +8,42 @@ from pyspark.sql import functions as F
 
 from stagescope.model import LINE, LOG, LOG_ORDER, STAGE_ATTEMPT
 from stagescope.operators import integrity
-from stagescope.operators.attempts import (
-    TASK_COLUMNS,
-    chosen_attempts,
-    latest_attempts,
-    stage_attempts,
-    successful_attempts,
-)
+from stagescope.operators.attempts import chosen_attempts, latest_attempts, stage_attempts, successful_attempts
 from stagescope.operators.events import STAGE_FIELDS, STAGE_IDS, TASK_FIELDS, decode_lines
 from stagescope.operators.hot_groups import skew_safe_join
 from stagescope.operators.stage_stats import stage_stats
+from stagescope.sources.archive import Archive
 from stagescope.sources.tables import require_columns
 from stagescope.sources.workspace import checkpoint, scratch_table
 
 EVENT_COLUMNS = [*LOG, *LOG_ORDER, "event_kind", *STAGE_IDS, *STAGE_FIELDS, *TASK_FIELDS]
 
+# Further values to store beside the stage and task fields, by column name.
+Kept = Mapping[str, Column] | None
+
 
 class DecodedLogs:
     """A set of logs whose lines have been decoded and stored, so that the JSON is parsed only once.
 
-    Corrupt logs are left out of every result. They are removed late, from the tasks or stages, which
-    are far fewer than the lines.
+    Corrupt logs, and those ``rejected`` before decoding, are left out of every result. They are removed
+    late, from the tasks or stages, which are far fewer than the lines.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, rejected: DataFrame | None = None):
         self.lines = lines
+        self.rejected = rejected
 
     @classmethod
-    def from_raw(cls, raw_lines: DataFrame, keep: Mapping[str, Column] | None = None) -> "DecodedLogs":
-        """Decode raw lines. ``keep`` names further values to store beside the stage and task fields."""
+    def from_lines(cls, raw_lines: DataFrame, keep: Kept = None) -> "DecodedLogs":
         require_columns(raw_lines, [*LINE, "line_text"], "log line")
         kept = [value.alias(name) for name, value in (keep or {}).items()]
         return cls(scratch_table(decode_lines(raw_lines).select(*EVENT_COLUMNS, "line_state", *kept)))
 
+    @classmethod
+    def from_archive(cls, archive: Archive, keep: Kept = None) -> "DecodedLogs":
+        lines = cls.from_lines(archive.lines(), {**(keep or {}), "read_error": F.col("read_error")}).lines
+        return cls(lines, checkpoint(archive.rejected_logs(lines)))
+
     def ids(self) -> DataFrame:
         return self.lines.select(*LOG).distinct()
 
@@ -49,25 +52,35 @@ class DecodedLogs:
         """The truncated and the corrupt logs."""
         return checkpoint(integrity.damaged_logs(self.lines))
 
-    def damage_report(self) -> DataFrame:
-        """The ``reason`` and the first bad ``line_number`` of each damaged log."""
-        return integrity.first_bad_lines(self.damaged, self.lines)
+    def problems(self) -> DataFrame:
+        """One row per damaged or rejected log: the ``reason``, any bad ``line_number`` and any ``detail``."""
+        damaged = integrity.first_bad_lines(self.damaged, self.lines).withColumn("detail", F.expr("string(null)"))
+        if self.rejected is None:
+            return damaged
+        return damaged.join(self.rejected, LOG, "left_anti").unionByName(self.rejected, allowMissingColumns=True)
 
-    def without_corrupt(self, rows: DataFrame) -> DataFrame:
-        corrupt = self.damaged.where("verdict = 'corrupt'").select(*LOG)
-        return skew_safe_join(rows, corrupt, LOG, "left_anti")
+    def usable(self, rows: DataFrame) -> DataFrame:
+        """Those of any rows that belong to logs fit for analysis."""
+        unusable = self.damaged.where("verdict = 'corrupt'").select(*LOG)
+        if self.rejected is not None:
+            unusable = unusable.union(self.rejected.select(*LOG))
+        return skew_safe_join(rows, unusable, LOG, "left_anti")
 
     def tasks(self) -> DataFrame:
         """The latest successful attempt of every task, in every stage attempt."""
-        return self.without_corrupt(self._tasks())
+        return self.usable(self._tasks())
+
+    def tasks_of(self, stages: DataFrame) -> DataFrame:
+        """The tasks of the given stage attempts only."""
+        return skew_safe_join(self._tasks(), stages.select(*STAGE_ATTEMPT), STAGE_ATTEMPT, "left_semi")
 
     def attempts(self) -> DataFrame:
         """Every stage attempt with its task count, total task time and shuffle bytes."""
-        return self.without_corrupt(self._attempts())
+        return self.usable(self._attempts())
 
     def stages(self) -> DataFrame:
         """The chosen attempt of every stage, with the same totals."""
-        return self.without_corrupt(chosen_attempts(self._attempts()))
+        return self.usable(chosen_attempts(self._attempts()))
 
     def stage_stats(self, stage_id: int | None = None) -> DataFrame:
         """The chosen attempt of every stage, or of one stage id, with full statistics and signals."""
@@ -76,10 +89,10 @@ class DecodedLogs:
             events = events.where(F.expr("coalesce(stage_id, -1)") == stage_id)
         # Measuring every attempt and then choosing spares a join at the grain of tasks.
         stats = stage_stats(successful_attempts(events), keys=STAGE_ATTEMPT, deduplicate=latest_attempts)
-        return self.without_corrupt(chosen_attempts(stage_attempts(events, stats)))
+        return self.usable(chosen_attempts(stage_attempts(events, stats)))
 
     def _tasks(self) -> DataFrame:
-        return latest_attempts(successful_attempts(self.lines)).select(*TASK_COLUMNS)
+        return latest_attempts(successful_attempts(self.lines))
 
     def _attempts(self) -> DataFrame:
         totals = self._tasks().groupBy(*STAGE_ATTEMPT).agg(

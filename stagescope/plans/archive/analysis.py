@@ -1,14 +1,10 @@
 """Diagnosing event-log files from end to end."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagescope.errors import NoStagesError
-from stagescope.model import LOG
 from stagescope.operators.evidence import evidence_by_code, with_evidence
-from stagescope.operators.hot_groups import skew_safe_join
 from stagescope.operators.logs import DecodedLogs
 from stagescope.operators.report import write_report
 from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, diagnose, finding_list
@@ -21,25 +17,6 @@ from stagescope.sources.tables import read_table
 from stagescope.sources.workspace import checkpoint, output_folder
 
 
-@dataclass(frozen=True)
-class ArchiveStages:
-    """The measured ``stages`` of an archive's usable logs, and its ``problems``, one row per log."""
-
-    stages: DataFrame
-    problems: DataFrame
-
-
-def measure_archive(archive: Archive, stage_id: int | None = None) -> ArchiveStages:
-    """Read and decode an archive once. Rejected and corrupt logs give a problem and no stages."""
-    logs = DecodedLogs.from_raw(archive.lines(), keep={"read_error": F.col("read_error")})
-    rejected = checkpoint(archive.rejected_logs(logs.lines))
-    damaged = logs.damage_report().join(rejected, LOG, "left_anti")
-    return ArchiveStages(
-        stages=skew_safe_join(logs.stage_stats(stage_id), rejected.select(*LOG), LOG, "left_anti"),
-        problems=damaged.unionByName(rejected, allowMissingColumns=True),
-    )
-
-
 def analyze_event_logs(
     spark: SparkSession,
     path: str,
@@ -83,9 +60,9 @@ def analyze_log_archive(
 def _analyze(
     archive: Archive, output: str, stage_id: int | None, thresholds: Thresholds, strict: bool
 ) -> DataFrame:
-    measured = measure_archive(archive, stage_id)
-    notes = set_aside(measured.problems, output, strict)
-    stages = checkpoint(measured.stages)
+    logs = DecodedLogs.from_archive(archive)
+    notes = set_aside(logs.problems(), output, strict)
+    stages = checkpoint(logs.stage_stats(stage_id))
     write_report(stages, f"{output}/report", thresholds, notes)
     findings = with_evidence(diagnose(stages, thresholds, keep_healthy=True), thresholds).selectExpr(
         "log_id as log_path",
@@ -102,20 +79,20 @@ def summarize_runs(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``summaries`` as JSON, with the evidence of each finding under its code.
     """
     output = output_folder(spark, output_dir, "summarize_runs")
-    measured = measure_archive(restore_archive(spark, data_dir))
+    logs = DecodedLogs.from_archive(restore_archive(spark, data_dir))
     bad_logs = (
-        set_aside(measured.problems, output)
+        set_aside(logs.problems(), output)
         .where("reason != 'truncated'")
         .selectExpr("log_id as log_path", "note as problem")
     )
-    heaviest = heaviest_shuffle_stages(measured.stages).select(
+    heaviest = heaviest_shuffle_stages(logs.stage_stats()).select(
         F.col("log_id").alias("log_path"),
         *["stage_id", "stage_status", "task_count", "max_to_median"],
         finding_list().alias("codes"),
         evidence_by_code().alias("evidence"),
     )
-    logs = archived_logs_per_run(spark, data_dir)
-    outcomes = logs.join(heaviest.unionByName(bad_logs, allowMissingColumns=True), "log_path")
+    claims = checkpoint(archived_logs_per_run(spark, data_dir))
+    outcomes = claims.join(heaviest.unionByName(bad_logs, allowMissingColumns=True), "log_path")
     run_state = """
         case
             when log_count is null then 'no_log'
@@ -126,7 +103,7 @@ def summarize_runs(spark: SparkSession, data_dir: str, output_dir: str | None =
     summaries = checkpoint(
         read_table(spark, data_dir, "job_runs")
         .where("capture = 'files'")
-        .join(logs, "run_id", "left")
+        .join(claims, "run_id", "left")
         .join(outcomes.drop("log_path", "log_count"), "run_id", "left")
         .selectExpr(
             "run_id",

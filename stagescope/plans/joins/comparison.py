@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from stagescope.functions.numbers import ratio
 from stagescope.operators.evidence import evidence_by_code
 from stagescope.operators.joins import EVEN_SHARES, find_hot_keys
+from stagescope.operators.logs import DecodedLogs
 from stagescope.operators.reconcile import compare_tables, require_equal
 from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, finding_list, uneven_bytes, uneven_records
 from stagescope.operators.stage_stats import heaviest_shuffle_stages
-from stagescope.plans.archive.analysis import measure_archive
 from stagescope.plans.joins.modes import DEFAULT_TUNING, MODES, JoinRun, JoinTuning, join_tables, run_join
 from stagescope.session import shuffle_partitions
 from stagescope.sources.archive import Archive
@@ -22,6 +22,7 @@ from stagescope.sources.catalog import RUN_FOLDER_DEPTH
 from stagescope.sources.recording import recorded_events
 from stagescope.sources.sinks import write_json
 from stagescope.sources.tables import has_few_splits, use_all_cores
+from stagescope.sources.workload import SkewedWorkload
 from stagescope.sources.workspace import checkpoint, output_folder
 
 
@@ -89,7 +90,7 @@ def profile_joins(
         with recorded_events(spark, f"{log_folder}/{name}"):
             runs.append(run_join(facts, dims, name, output, tuning))
 
-    stages = measure_archive(Archive.open(spark, log_folder, RUN_FOLDER_DEPTH)).stages
+    stages = DecodedLogs.from_archive(Archive.open(spark, log_folder, RUN_FOLDER_DEPTH)).stage_stats()
     join_stages = heaviest_shuffle_stages(stages).select(
         F.substring_index("log_id", "/", 1).alias("run_mode"),
         F.concat(F.lit(f"{log_folder}/"), "log_id").alias("event_log"),
@@ -144,3 +145,20 @@ def profile_join_mitigations(
         facts = checkpoint(use_all_cores(facts))
     output = output_folder(spark, output_dir, "profile_join_mitigations")
     return profile_joins(facts, dims, output, mode, tuning, thresholds)
+
+
+def profile_generated_joins(
+    spark: SparkSession,
+    output_dir: str | None = None,
+    *,
+    fact_rows: int = SkewedWorkload.fact_rows,
+    hot_rows: int | None = None,
+    dim_rows: int | None = None,
+    mode: str = "all",
+    tuning: JoinTuning = DEFAULT_TUNING,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Profile the join modes on a generated workload with one hot key, which needs no input at all."""
+    workload = SkewedWorkload.of_size(fact_rows, hot_rows, dim_rows)
+    output = output_folder(spark, output_dir, "profile_generated_joins")
+    return profile_joins(workload.facts(spark), workload.dimension(spark), output, mode, tuning, thresholds)

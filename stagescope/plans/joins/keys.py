@@ -1,12 +1,22 @@
 """What the keys say about a join before it is paid for."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stagescope.functions.numbers import ratio
-from stagescope.operators.joins import EVEN_SHARES, forecast_join, hash_partition, key_overlap
+from stagescope.functions.numbers import ratio, vs_uniform
+from stagescope.operators.joins import (
+    EVEN_SHARES,
+    SALT_BUCKETS,
+    find_hot_keys,
+    forecast_join,
+    forecast_shuffle,
+    hash_partition,
+    key_overlap,
+)
+from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, uneven_records
 from stagescope.operators.sketches import distinct_key_overlap, estimate_joined_rows, frequent_keys
 from stagescope.plans.joins.modes import join_tables
 from stagescope.sources.sinks import write_table
@@ -48,6 +58,28 @@ def join_size_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_join(*join_tables(spark, data_dir), "join_key")
 
 
+def shuffle_balance_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    partition_counts: Sequence[int] = (32, 200, 1000),
+    buckets: int = SALT_BUCKETS,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Foretell the record skew that the join's event log would show, with and without salting its hot keys.
+
+    It answers, without a trial run, whether more partitions would help and whether the buckets suffice.
+    """
+    facts, dims = join_tables(spark, data_dir)
+    hot = list(find_hot_keys(facts, "join_key"))
+    share = ratio("largest_task_rows", "shuffled_rows")
+    return (
+        forecast_shuffle(facts, dims, "join_key", "fact_id", hot, partition_counts, buckets)
+        .withColumns({"records_share": share, "records_vs_uniform": vs_uniform(share, "partitions")})
+        .withColumn("uneven", uneven_records(thresholds))
+    )
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:
     """Find the keys with at least ``share`` of the facts in one pass, without a count for every key."""
     return frequent_keys(read_table(spark, data_dir, "join_facts"), "join_key", share)

@@ -47,7 +47,7 @@ def analyze_shipped_logs(
     """
     output = output_folder(spark, output_dir, "analyze_shipped_logs")
     logs = shipped_logs(spark, data_dir)
-    set_aside(logs.damage_report(), output, strict)
+    set_aside(logs.problems(), output, strict)
     findings = explained_findings(logs.stage_stats(), thresholds)
     return write_table(findings, f"{output}/findings").select(*FINDING_COLUMNS)
 
@@ -67,7 +67,7 @@ def analyze_one_stage(
     """
     output = output_folder(spark, output_dir, "analyze_one_stage")
     logs = shipped_logs(spark, data_dir)
-    set_aside(logs.damage_report(), output)
+    set_aside(logs.problems(), output)
     diagnosed = diagnose(logs.stage_stats(stage_id), thresholds, keep_healthy=True)
     findings = write_table(
         with_evidence(diagnosed, thresholds).selectExpr(
@@ -77,7 +77,7 @@ def analyze_one_stage(
         ),
         f"{output}/findings",
     )
-    without_stage = logs.without_corrupt(logs.ids()).join(findings, LOG, "left_anti")
+    without_stage = logs.usable(logs.ids()).join(findings, LOG, "left_anti")
     write_table(without_stage, f"{output}/stage_not_found")
     log.info("the logs without stage %d are listed in %s/stage_not_found", stage_id, output)
     return findings.drop("explanation", "evidence")

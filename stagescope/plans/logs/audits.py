@@ -58,7 +58,7 @@ def metric_coverage_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return (
-        logs.without_corrupt(per_log)
+        logs.usable(per_log)
         .join(versions, LOG, "left")
         .fillna({"spark_version": "unknown"})
         .groupBy("spark_version", "field_name")
@@ -119,7 +119,7 @@ def logged_join_check(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max_by("plan", position).alias("ran"),
         )
     )
-    return logs.without_corrupt(executions).selectExpr(
+    return logs.usable(executions).selectExpr(
         *LOG,
         "execution_id",
         "description_count",

@@ -37,16 +37,19 @@ class FindingsStore:
             return
         if load < max(started, default=load):
             raise ValueError(f"load {load} comes after load {max(started)}; give it a higher number")
-        unfinished = [number for number in {*started, load} if number > max(finished, default=-1)]
 
-        new_lines = decode_lines(raw_lines).select(*EVENT_COLUMNS, "line_state").distinct()
+        touched = raw_lines.select(*LOG)
+        # A load that was stopped and never repeated has left lines that still have to be diagnosed.
+        if unfinished := [number for number in started if number > max(finished, default=-1)]:
+            touched = touched.union(self.lines.read(unfinished).select(*LOG))
+        touched = checkpoint(touched.distinct())
+
+        columns = [*EVENT_COLUMNS, "line_state"]
+        new_lines = decode_lines(raw_lines).select(*columns).distinct()
         if started:
-            new_lines = checkpoint(new_lines)
-            known = self.lines.read_groups(checkpoint(new_lines.select(*LOG).distinct()))
-            new_lines = new_lines.join(known, LINE, "left_anti").select(*new_lines.columns)
+            new_lines = new_lines.join(self.lines.read_groups(touched), LINE, "left_anti").select(*columns)
         self.lines.append(new_lines, load)
 
-        touched = checkpoint(self.lines.read(unfinished).select(*LOG).distinct())
         stages = DecodedLogs(self.lines.read_groups(touched)).stage_stats()
         self.findings.replace(touched, explained_findings(stages, self.thresholds), load)
 

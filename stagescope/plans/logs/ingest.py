@@ -1,16 +1,13 @@
 """Turning shipped log lines into checked, stored tables of events, tasks and stages."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagescope.model import LINE, LOG, LOG_ORDER, STAGE_ATTEMPT
 from stagescope.operators.attempts import TASK_COLUMNS
 from stagescope.operators.events import IS_STAGE_EVENT, STAGE_FIELDS, STAGE_IDS, TASK_END, TASK_FIELDS, bad_text
-from stagescope.operators.hot_groups import skew_safe_join
 from stagescope.operators.integrity import number_lines
-from stagescope.operators.logs import EVENT_COLUMNS, DecodedLogs
+from stagescope.operators.logs import EVENT_COLUMNS, DecodedLogs, Kept
 from stagescope.plans.quarantine import set_aside
 from stagescope.sources.batch_tables import GroupTable
 from stagescope.sources.sinks import write_table
@@ -23,8 +20,8 @@ STAGE_COLUMNS = [
 ]
 
 
-def shipped_logs(spark: SparkSession, data_dir: str, keep: Mapping[str, Column] | None = None) -> DecodedLogs:
-    return DecodedLogs.from_raw(use_all_cores(read_table(spark, data_dir, "log_lines")), keep)
+def shipped_logs(spark: SparkSession, data_dir: str, keep: Kept = None) -> DecodedLogs:
+    return DecodedLogs.from_lines(use_all_cores(read_table(spark, data_dir, "log_lines")), keep)
 
 
 def log_integrity(
@@ -52,8 +49,10 @@ def log_integrity(
         .join(logs.damaged.drop("first_bad"), LOG, "left")
         .fillna({"verdict": "ok"})
     )
-    damaged = verdicts.where("verdict != 'ok'")
-    set_aside(damaged.selectExpr(*LOG, "verdict as reason", "first_bad_line as line_number"), output, strict)
+    problems = verdicts.where("verdict != 'ok'").selectExpr(
+        *LOG, "verdict as reason", "first_bad_line as line_number", "string(null) as detail"
+    )
+    set_aside(problems, output, strict)
     return verdicts
 
 
@@ -86,10 +85,10 @@ def ingest_log_tasks(
     """
     output = output_folder(spark, output_dir, "ingest_log_tasks")
     logs = shipped_logs(spark, data_dir)
-    set_aside(logs.damage_report(), output, strict)
+    set_aside(logs.problems(), output, strict)
     table = GroupTable(spark, f"{output}/tasks", LOG)
-    table.replace(logs.ids(), logs.tasks())
-    return table.read().select(*TASK_COLUMNS)
+    table.replace(logs.ids(), logs.tasks().select(*TASK_COLUMNS))
+    return table.read()
 
 
 def ingest_log_stages(
@@ -102,9 +101,9 @@ def ingest_log_stages(
     """
     output = output_folder(spark, output_dir, "ingest_log_stages")
     logs = shipped_logs(spark, data_dir)
-    set_aside(logs.damage_report(), output, strict)
+    set_aside(logs.problems(), output, strict)
     stages = checkpoint(logs.stages().select(*STAGE_COLUMNS))
-    tasks = skew_safe_join(logs.tasks(), stages.select(*STAGE_ATTEMPT), STAGE_ATTEMPT, "left_semi")
+    tasks = logs.tasks_of(stages).select(*TASK_COLUMNS)
     GroupTable(spark, f"{output}/stage_tasks", LOG).replace(logs.ids(), tasks)
     table = GroupTable(spark, f"{output}/stages", LOG)
     table.replace(logs.ids(), stages)

@@ -1,17 +1,19 @@
 """Accounting for the attempts that diagnosis leaves out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagescope.model import LOG, LOG_ORDER, STAGE_ATTEMPT, TASK_SLOT
+from stagescope.model import LOG, LOG_ORDER, STAGE, STAGE_ATTEMPT, TASK_SLOT
 from stagescope.operators.attempts import (
     HAS_FAILED,
     HAS_VALID_IDS,
+    IS_SUCCESS,
     TASK_PRECEDENCE,
     WAS_KILLED,
     chosen_attempts,
 )
 from stagescope.operators.events import TASK_END, is_kind
+from stagescope.operators.rules import DATA_SKEW, DEFAULT_THRESHOLDS, Thresholds, rules
 from stagescope.plans.logs.ingest import shipped_logs
 from stagescope.sources.workspace import checkpoint
 
@@ -77,10 +79,34 @@ def task_attempt_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("attempts > 0")
     )
     failures = ends.where("outcome is not null").select(*successes.columns)
-    return logs.without_corrupt(successes.union(failures).groupBy(*LOG, "outcome", "end_reason").agg(*_totals()))
+    return logs.usable(successes.union(failures).groupBy(*LOG, "outcome", "end_reason").agg(*_totals()))
 
 
-def _totals():
+def speculation_payoff(
+    spark: SparkSession, data_dir: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Show per stage how often a speculative copy of a task won, and the run time burnt by those that lost.
+
+    A copy rescues a task from a slow machine, but gets the same oversized partition as the original.
+    Speculation is ``futile`` where the stage is skewed and no copy won.
+    """
+    logs = shipped_logs(spark, data_dir)
+    copies = (
+        logs.lines.where(is_kind(TASK_END) & F.expr(f"speculative and {HAS_VALID_IDS}"))
+        .selectExpr(*STAGE, *LOG_ORDER, f"{IS_SUCCESS} as won", "executor_run_time_ms")
+        .distinct()
+        .groupBy(*STAGE)
+        .agg(
+            F.expr("count(*) as speculative_attempts"),
+            F.expr("count_if(won) as won_attempts"),
+            F.expr("coalesce(sum(executor_run_time_ms) filter (where not won), 0) as wasted_run_time_ms"),
+        )
+    )
+    stages = logs.stage_stats().select(*STAGE, "stage_name", rules(thresholds)[DATA_SKEW].alias("skewed"))
+    return stages.join(copies, STAGE).withColumn("futile", F.expr("skewed and won_attempts = 0"))
+
+
+def _totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in _WORK]
 
 

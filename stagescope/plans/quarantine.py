@@ -17,15 +17,14 @@ _NAMED_IN_MESSAGES = 20
 def set_aside(problems: DataFrame, output: str, strict: bool = False) -> DataFrame:
     """Store and announce what is wrong with logs, and return ``problems`` with a ``note`` on each.
 
-    ``problems`` has ``log_id``, ``reason``, ``line_number`` and perhaps a ``detail``. Truncated logs
+    ``problems`` has ``log_id``, ``reason``, ``line_number`` and ``detail``. Truncated logs
     are still analysed and go to the ``warnings`` table; all others go to ``quarantine``, and with
     ``strict`` the first of them fails the job.
     """
-    detail = "detail" if "detail" in problems.columns else "null"
-    note = f"""
+    note = """
         if(reason = 'truncated',
            concat('warning: the last line, ', line_number, ', is cut off and was skipped'),
-           concat_ws(' ', 'not analysed:', reason, concat('at line ', line_number), concat('(', {detail}, ')')))"""
+           concat_ws(' ', 'not analysed:', reason, concat('at line ', line_number), concat('(', detail, ')')))"""
     problems = checkpoint(problems.withColumn("note", F.expr(note)))
     truncated = F.col("reason") == "truncated"
     write_table(problems.where(truncated), f"{output}/warnings")

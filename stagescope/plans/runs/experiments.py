@@ -1,6 +1,6 @@
 """Judging mitigations by comparing runs of the same query on the same input."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagescope.functions.numbers import if_positive, is_finite
@@ -11,6 +11,7 @@ from stagescope.operators.quantiles import aggregate_with_quantiles
 from stagescope.operators.rules import DATA_SKEW, DEFAULT_THRESHOLDS, Thresholds, finding_list, rules
 from stagescope.operators.stage_stats import heaviest_shuffle_stages
 from stagescope.plans.runs.results import verify_run_results
+from stagescope.plans.runs.tuning import run_setting_changes
 from stagescope.plans.stages.diagnosis import exported_stage_stats
 from stagescope.sources.sinks import write_csv
 from stagescope.sources.tables import read_table
@@ -52,7 +53,7 @@ def mitigation_pairs(runs: DataFrame) -> DataFrame:
     return skew_safe_join(runs.where("run_mode != 'baseline'"), baselines, ["experiment_id"])
 
 
-def speedup():
+def speedup() -> Column:
     """How many times faster a paired run was than its baseline; null unless both were timed."""
     return if_positive(F.col("baseline.wall_time_seconds")) / if_positive(F.col("wall_time_seconds"))
 
@@ -148,3 +149,41 @@ def mitigation_scorecard(
         *["workload", "run_mode", "pair_count", "skewed_baselines", "skew_removed"],
         *["median_speedup", "checked_runs", "changed_results"],
     )
+
+
+def experiment_conclusions(
+    spark: SparkSession, data_dir: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Draw the conclusion that each mitigation run supports, and say what it leaves uncertain.
+
+    Only ``fixed`` is a success: the baseline was skewed, the run isn't, it was faster, and its result is
+    not known to differ. ``uncertainties`` lists the checks that a careful write-up would still owe.
+    """
+    checked = verify_run_results(spark, data_dir).select("run_id", "results_equal")
+    changes = run_setting_changes(spark, data_dir).select("run_id", "confounded").distinct()
+    conclusion = """
+        case
+            when not results_equal then 'result_changed'
+            when baseline.skewed is null or skewed is null then 'no_evidence'
+            when not baseline.skewed then 'no_skew_to_fix'
+            when skewed then 'skew_remains'
+            when speedup > 1 then 'fixed'
+            else 'balanced_without_gain'
+        end"""
+    uncertainties = """
+        concat_ws(',',
+            if(speedup is null, 'not_timed', null),
+            if(results_equal is null, 'result_unchecked', null),
+            if(confounded, 'several_settings_changed', null))"""
+    return (
+        mitigation_pairs(measured_runs(spark, data_dir, thresholds))
+        .join(checked, "run_id", "left")
+        .join(changes, "run_id", "left")
+        .withColumn("speedup", speedup())
+        .selectExpr(
+            *["run_id", "experiment_id", "baseline.run_id as baseline_run_id", "workload", "run_mode"],
+            *["baseline.max_to_median as time_ratio_before", "max_to_median as time_ratio_after", "speedup"],
+            f"{conclusion} as conclusion",
+            f"{uncertainties} as uncertainties",
+        )
+    )

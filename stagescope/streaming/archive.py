@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagescope.operators.logs import DecodedLogs
 from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, finding_counts
-from stagescope.plans.archive.analysis import measure_archive
 from stagescope.sources import folders
 from stagescope.sources.archive import Archive, list_entries, list_files, write_files
 from stagescope.sources.batch_tables import UpsertTable
@@ -55,11 +55,11 @@ class ArchiveWatch(StreamJob):
             .agg(F.expr("max(stored_bytes) as stored_bytes"), F.expr("any(layout = 'rolling') as is_folder"))
         )
         listing = checkpoint(list_entries(touched.withColumnRenamed("log_path", "file_path"), self.root))
-        measured = measure_archive(Archive(self.root, describe_files(listing, self.depth)))
-        counts = measured.stages.groupBy(F.col("log_id").alias("log_path")).agg(
+        logs = DecodedLogs.from_archive(Archive(self.root, describe_files(listing, self.depth)))
+        counts = logs.stage_stats().groupBy(F.col("log_id").alias("log_path")).agg(
             F.expr("count(*) as stage_count"), *finding_counts(self.thresholds)
         )
-        problems = measured.problems.withColumnRenamed("log_id", "log_path")
+        problems = logs.problems().withColumnRenamed("log_id", "log_path")
         states = checkpoint(
             touched.join(problems, "log_path", "left")
             .join(counts, "log_path", "left")
@@ -74,6 +74,20 @@ class ArchiveWatch(StreamJob):
         return self.logs.read()
 
 
+def watch_event_logs(
+    spark: SparkSession,
+    path: str,
+    output_dir: str,
+    *,
+    depth: int = RUN_FOLDER_DEPTH,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Bring the state of the logs under ``path`` up to date, reading only those changed since the last call."""
+    watch = ArchiveWatch(spark, output_dir, path, depth, thresholds)
+    watch.poll()
+    return watch.result()
+
+
 def stream_log_archive(
     spark: SparkSession,
     data_dir: str,
