@@ -25,7 +25,7 @@ Job = Callable[..., DataFrame]
 COMMANDS: dict[str, Job] = {
     job.__name__: job
     for job in [
-        *(analyze_event_logs, watch_event_logs, export_event_logs, profile_generated_joins),
+        analyze_event_logs, watch_event_logs, export_event_logs, profile_generated_joins,
         *(getattr(jobs, name) for name in jobs.__all__),
     ]
 }

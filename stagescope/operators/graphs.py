@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stagescope.operators.hot_groups import skew_safe_join
 from stagescope.session import max_group_rows
-from stagescope.sources.workspace import checkpoint
+from stagescope.sources.workspace import checkpoint, scratch_table
 
 # Ship the block walk with the tasks, so that executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -144,5 +144,6 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
         ancestors = traced.selectExpr("node as parent", "stretch as above")
         advanced = skew_safe_join(unfinished.select("*", "stretch.parent"), ancestors, ["parent"])
         finished = traced.where("stretch.parent is null")
-        traced = checkpoint(finished.union(advanced.selectExpr("node", "value", joined_stretches)))
+        # A union doubles the partitions. Unlike a checkpoint, reading a table back packs them again.
+        traced = scratch_table(finished.union(advanced.selectExpr("node", "value", joined_stretches)))
     return traced.select("node", "value", "stretch.*").drop("parent")

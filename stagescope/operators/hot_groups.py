@@ -3,7 +3,7 @@
 One long-lived application, one very wide stage or one join key can hold a third of a table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
@@ -52,6 +52,25 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     return HotGroups(list(keys), table, hot[0].group_rows)
 
 
+def by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame, HotGroups], DataFrame],
+) -> DataFrame:
+    """Compute the same thing in two ways, and unite the results.
+
+    ``ordinary`` gets the groups that are known to be small, already shuffled by ``keys``, so that any
+    grouping or window within them costs no further shuffle. ``hot`` gets the others, if there are any,
+    still spread over the cluster.
+    """
+    found = find_hot_groups(rows, keys)
+    if found is None:
+        return ordinary(rows.repartition(*keys))
+    small, large = found.split(rows)
+    return ordinary(small.repartition(*keys)).unionByName(hot(large, found))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table, uncompressed, against the broadcast limit."""
     limit = max_broadcast_bytes(rows.sparkSession)

@@ -42,5 +42,4 @@ def first_bad_lines(damaged: DataFrame, decoded: DataFrame) -> DataFrame:
 
 def number_lines(decoded: DataFrame) -> DataFrame:
     """Drop repeated lines and add ``line_number``: from 1, blanks included, across the log's files."""
-    lines = decoded.dropDuplicates([*LOG, *LOG_ORDER])
-    return with_running_total(lines, LOG, LOG_ORDER, F.lit(1), "line_number")
+    return with_running_total(decoded, LOG, LOG_ORDER, F.lit(1), "line_number", prepare=DataFrame.distinct)

@@ -97,7 +97,7 @@ class DecodedLogs:
     def _attempts(self) -> DataFrame:
         totals = self._tasks().groupBy(*STAGE_ATTEMPT).agg(
             F.expr("count(*) as task_count"),
-            F.expr("sum(duration_ms) as total_duration_ms"),
-            F.expr("sum(shuffle_read_bytes) as shuffle_read_bytes"),
+            F.expr("try_sum(duration_ms) as total_duration_ms"),
+            F.expr("try_sum(shuffle_read_bytes) as shuffle_read_bytes"),
         )
         return stage_attempts(self.lines, totals).fillna(0, ["total_duration_ms", "shuffle_read_bytes"])

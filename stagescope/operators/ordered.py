@@ -1,11 +1,11 @@
-"""Order-dependent operations that never sort a whole group inside one task."""
+"""Order-dependent operations that never sort a hot group inside one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagescope.operators.hot_groups import skew_safe_join
+from stagescope.operators.hot_groups import HotGroups, by_group_size, skew_safe_join
 from stagescope.session import max_group_rows
 from stagescope.sources.workspace import checkpoint
 
@@ -26,44 +26,51 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    amount: Column,
+    name: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add the sum of ``amount`` over each row and all earlier rows of its group.
 
-    ``order`` must be unique within a group, free of nulls, and end in an integer column. Ranges of
-    that column form blocks of bounded size. Blocks are summed in parallel, and only one row per
-    block goes through the window over the whole group.
+    ``prepare`` reshapes the rows within their groups first, and shares the shuffle. After it, ``order``
+    must be unique within a group, free of nulls, and end in an integer column.
+
+    In a hot group, ranges of that column form blocks of bounded size. Blocks are summed in parallel,
+    and only one row per block goes through the window over the whole group.
     """
     *outer, last = order
     block = [*keys, *outer, "block"]
-    blocked = rows.withColumn("block", F.expr(f"{last} div {max_group_rows(rows.sparkSession)}"))
 
-    earlier_blocks = Window.partitionBy(*keys).orderBy(*outer, "block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        blocked.groupBy(*block)
-        .agg(F.sum(amount).alias("block_total"))
-        .select(*block, F.coalesce(F.sum("block_total").over(earlier_blocks), F.lit(0)).alias("offset"))
-    )
-    so_far = Window.partitionBy(*block).orderBy(last).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        blocked.join(offsets, block)
-        .withColumn(name, F.col("offset") + F.sum(amount).over(so_far))
-        .drop("block", "offset")
-    )
+    def in_one_window(small: DataFrame) -> DataFrame:
+        return prepare(small).withColumn(name, _sum_so_far(amount, keys, order))
+
+    def in_blocks(large: DataFrame, _: HotGroups) -> DataFrame:
+        width = max_group_rows(rows.sparkSession)
+        blocked = checkpoint(prepare(large).withColumn("block", F.expr(f"{last} div {width}")))
+        offsets = (
+            blocked.groupBy(*block)
+            .agg(F.sum(amount).alias("in_block"))
+            .select(*block, sum_before("in_block", keys, [*outer, "block"]).alias("offset"))
+        )
+        total = F.col("offset") + _sum_so_far(amount, block, [last])
+        return blocked.join(offsets, block).withColumn(name, total).drop("block", "offset")
+
+    return by_group_size(rows, keys, in_one_window, in_blocks)
 
 
 def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:
     """Rank a whole table by descending score. Equal scores share a rank, and leave a gap after it."""
     scores = _in_ranges(rows.groupBy(score).agg(F.expr("count(*) as tied")), [F.desc(score)])
-    earlier_ranges = Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)
     # One row per shuffle partition.
     offsets = (
         scores.groupBy("range_id")
         .agg(F.sum("tied").alias("in_range"))
-        .select("range_id", F.coalesce(F.sum("in_range").over(earlier_ranges), F.lit(0)).alias("offset"))
+        .select("range_id", sum_before("in_range", [], ["range_id"]).alias("offset"))
     )
-    so_far = F.sum("tied").over(Window.partitionBy("range_id").orderBy(F.desc(score)))
-    rank = F.col("offset") + so_far - F.col("tied") + 1
+    rank = 1 + F.col("offset") + sum_before("tied", ["range_id"], [F.desc(score)])
     ranks = scores.join(F.broadcast(offsets), "range_id").select(score, rank.cast("int").alias(name))
     return skew_safe_join(rows, checkpoint(ranks), [score])
 
@@ -95,6 +102,15 @@ def with_previous_values(
     )
 
 
+def sum_before(column: str, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+    """The sum of a column over the earlier rows of the group. A plain window, for groups known to be small."""
+    return _sum_so_far(F.col(column), keys, order) - F.col(column)
+
+
+def _sum_so_far(amount: Column, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+    return F.sum(amount).over(Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+
+
 def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut sorted rows into even ranges. The checkpoint pins the sampled bounds against recomputation."""
     return checkpoint(rows.repartitionByRange(*order).withColumn("range_id", F.spark_partition_id()))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagescope.functions.numbers import sorted_quantile
-from stagescope.operators.hot_groups import HotGroups, find_hot_groups
+from stagescope.operators.hot_groups import HotGroups, by_group_size
 
 
 def aggregate_with_quantiles(
@@ -25,18 +25,20 @@ def aggregate_with_quantiles(
 
     Groups known to be small are sorted inside one task. Hot groups stay spread over the cluster.
     """
-    hot = find_hot_groups(rows, keys)
-    small, large = hot.split(rows) if hot else (rows, None)
-    result = (
-        deduplicate(small.repartition(*keys))
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(column)).alias("ordered"), *aggregates)
-        .withColumns({name: sorted_quantile(F.col("ordered"), at) for name, at in quantiles.items()})
-        .drop("ordered")
-    )
-    if hot:
-        result = result.unionByName(_hot_quantiles(deduplicate(large), hot, column, quantiles, aggregates))
-    return result
+
+    def by_sorting(small: DataFrame) -> DataFrame:
+        return (
+            deduplicate(small)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(column)).alias("ordered"), *aggregates)
+            .withColumns({name: sorted_quantile(F.col("ordered"), at) for name, at in quantiles.items()})
+            .drop("ordered")
+        )
+
+    def by_selection(large: DataFrame, hot: HotGroups) -> DataFrame:
+        return _hot_quantiles(deduplicate(large), hot, column, quantiles, aggregates)
+
+    return by_group_size(rows, keys, by_sorting, by_selection)
 
 
 def _hot_quantiles(

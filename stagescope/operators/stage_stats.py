@@ -18,20 +18,21 @@ MIN_TASKS_FOR_P95 = 20
 IS_COMPARABLE = f"task_count >= {MIN_TASKS}"
 
 _TASK_GC_SHARE = "coalesce(try_divide(jvm_gc_time_ms, executor_run_time_ms), 0d)"
+# A total beyond 64 bits can only come from a broken log. It becomes null instead of failing all the others.
 _MEASURES = [
     "count(*) as task_count",
-    "sum(duration_ms) as total_duration_ms",
+    "try_sum(duration_ms) as total_duration_ms",
     "max(duration_ms) as max_task_ms",
-    "sum(executor_run_time_ms) as executor_run_time_ms",
-    "sum(jvm_gc_time_ms) as jvm_gc_time_ms",
-    "sum(input_bytes) as input_bytes",
-    "sum(input_records) as input_records",
-    "sum(shuffle_read_bytes) as shuffle_read_bytes",
+    "try_sum(executor_run_time_ms) as executor_run_time_ms",
+    "try_sum(jvm_gc_time_ms) as jvm_gc_time_ms",
+    "try_sum(input_bytes) as input_bytes",
+    "try_sum(input_records) as input_records",
+    "try_sum(shuffle_read_bytes) as shuffle_read_bytes",
     "max(shuffle_read_bytes) as largest_bytes",
-    "sum(shuffle_read_records) as shuffle_read_records",
+    "try_sum(shuffle_read_records) as shuffle_read_records",
     "max(shuffle_read_records) as largest_records",
-    "sum(shuffle_write_bytes) as shuffle_write_bytes",
-    "sum(spill_memory_bytes + spill_disk_bytes) as spill_bytes",
+    "try_sum(shuffle_write_bytes) as shuffle_write_bytes",
+    "try_sum(try_add(spill_memory_bytes, spill_disk_bytes)) as spill_bytes",
     f"max({_TASK_GC_SHARE}) as worst_gc_share",
     # Inverting the id makes the lowest one win a tie for the longest task.
     f"max(struct(duration_ms, ~task_id as inverted_id, {_TASK_GC_SHARE} as gc_share)) as slowest",
@@ -78,7 +79,7 @@ def stage_stats(
             "records_share": records_share,
             "shuffle_vs_uniform": vs_uniform(bytes_share, "task_count"),
             "records_vs_uniform": vs_uniform(records_share, "task_count"),
-            "spill_share": ratio("spill_bytes", F.expr("input_bytes + shuffle_read_bytes")),
+            "spill_share": ratio("spill_bytes", F.try_add("input_bytes", "shuffle_read_bytes")),
             "stage_gc_share": ratio("jvm_gc_time_ms", "executor_run_time_ms"),
             "slowest_task_id": F.expr("~slowest.inverted_id"),
             "slowest_gc_share": F.col("slowest.gc_share"),

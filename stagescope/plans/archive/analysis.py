@@ -66,8 +66,8 @@ def _analyze(
     write_report(stages, f"{output}/report", thresholds, notes)
     findings = with_evidence(diagnose(stages, thresholds, keep_healthy=True), thresholds).selectExpr(
         "log_id as log_path",
-        *["stage_id", "code", "finding_order", "stage_name", "stage_status", "task_count"],
-        *["explanation", "evidence"],
+        "stage_id", "code", "finding_order", "stage_name", "stage_status", "task_count",
+        "explanation", "evidence",
     )
     return write_table(findings, f"{output}/findings").drop("explanation", "evidence")
 
@@ -87,7 +87,7 @@ def summarize_runs(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     heaviest = heaviest_shuffle_stages(logs.stage_stats()).select(
         F.col("log_id").alias("log_path"),
-        *["stage_id", "stage_status", "task_count", "max_to_median"],
+        "stage_id", "stage_status", "task_count", "max_to_median",
         finding_list().alias("codes"),
         evidence_by_code().alias("evidence"),
     )

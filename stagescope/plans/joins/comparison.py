@@ -47,8 +47,8 @@ def verify_runs(runs: Sequence[JoinRun]) -> DataFrame:
         for run in runs
     ]
     return comparison.join(reduce(DataFrame.union, totals), "run_mode").selectExpr(
-        *["run_mode", "run_rows as row_count", "fact_value_sum", "dim_value_sum"],
-        *["left_only", "right_only", "results_equal", "wall_time_seconds"],
+        "run_mode", "run_rows as row_count", "fact_value_sum", "dim_value_sum",
+        "left_only", "right_only", "results_equal", "wall_time_seconds",
     )
 
 
@@ -94,9 +94,9 @@ def profile_joins(
     join_stages = heaviest_shuffle_stages(stages).select(
         F.substring_index("log_id", "/", 1).alias("run_mode"),
         F.concat(F.lit(f"{log_folder}/"), "log_id").alias("event_log"),
-        *["stage_id", "stage_status", "task_count", "median_task_ms", "max_task_ms", "max_to_median"],
-        *["shuffle_read_bytes", "bytes_share", "shuffle_vs_uniform"],
-        *["largest_records", "records_share", "records_vs_uniform", "spill_bytes", "jvm_gc_time_ms"],
+        "stage_id", "stage_status", "task_count", "median_task_ms", "max_task_ms", "max_to_median",
+        "shuffle_read_bytes", "bytes_share", "shuffle_vs_uniform",
+        "largest_records", "records_share", "records_vs_uniform", "spill_bytes", "jvm_gc_time_ms",
         finding_list(thresholds).alias("codes"),
         evidence_by_code(thresholds).alias("evidence"),
         (uneven_bytes(thresholds) | uneven_records(thresholds)).alias("data_uneven"),

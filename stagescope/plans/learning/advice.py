@@ -51,7 +51,8 @@ def recommend_mitigation(
         mitigation_pairs(runs)
         .select(F.col("run_mode").alias("tried"), F.log(if_positive(speedup())).alias("gain"), "baseline.*")
         .dropna(subset=["gain", "skewed"])
-        .select("tried", "gain", data_split(F.xxhash64("experiment_id")).alias("split"), _run_features().alias("features"))
+        .withColumns({"split": data_split(F.xxhash64("experiment_id")), "features": _run_features()})
+        .select("tried", "gain", "split", "features")
     )
     train, test = examples.where("split = 'train'"), examples.where("split = 'test'")
     history = train.groupBy("tried").agg(F.count("*"), F.avg("gain")).take(len(MITIGATIONS))
@@ -63,7 +64,7 @@ def recommend_mitigation(
         ridge = LinearRegression(
             labelCol="gain", predictionCol=f"{mode}_gain", solver="normal", regParam=_PRIOR_EXPERIMENTS / pair_count
         )
-        model = saved_copy(ridge.fit(train.where(F.col("tried") == mode)), f"{output}/models/{mode}")
+        model = saved_copy(spark, ridge.fit(train.where(F.col("tried") == mode)), f"{output}/models/{mode}")
         candidates = model.transform(candidates.drop(f"{mode}_gain"))
         test = model.transform(test.drop(f"{mode}_gain")).withColumn(f"{mode}_average", F.lit(average_gain))
 
@@ -82,7 +83,7 @@ def recommend_mitigation(
             else 'aqe'
         end"""
     return candidates.selectExpr(
-        *["run_id", "experiment_id", "workload", "wall_time_seconds"],
+        "run_id", "experiment_id", "workload", "wall_time_seconds",
         "exp(aqe_gain) as aqe_speedup",
         "exp(salted_gain) as salted_speedup",
         f"{choice} as recommended_mode",

@@ -11,7 +11,7 @@ from stagescope.operators.hot_groups import skew_safe_join
 from stagescope.operators.quantiles import aggregate_with_quantiles
 from stagescope.plans.learning.training import data_split, feature_vector
 from stagescope.plans.stages.measures import exported_tasks
-from stagescope.sources.sinks import write_table
+from stagescope.sources.sinks import claim, write_table
 from stagescope.sources.workspace import output_folder, scratch_table
 
 log = logging.getLogger(__name__)
@@ -38,6 +38,7 @@ def fit_durations(train: DataFrame, folder: str) -> None:
     """
     examples = _as_examples(train)
     model = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
+    claim(train.sparkSession, f"{folder}/fleet")
     model.write().overwrite().save(f"{folder}/fleet")
     residuals = model.transform(examples).selectExpr(*STAGE, "label - prediction as residual")
     paces = aggregate_with_quantiles(residuals, STAGE, "residual", {"typical": 0.5}, [F.expr("count(*) as tasks")])
@@ -89,5 +90,6 @@ def task_duration_model(spark: SparkSession, data_dir: str, output_dir: str | No
         "avg(abs(log1p(expected_ms) - log1p(duration_ms))) as model_error",
         f"avg(abs(log1p({median_ms or 0}) - log1p(duration_ms))) as constant_error",
     )
-    log.info("%d test tasks: error %s, against %s for a constant", *write_table(evaluation, f"{output}/evaluation").first())
+    errors = write_table(evaluation, f"{output}/evaluation").first()
+    log.info("%d test tasks: error %s, against %s for a constant", *errors)
     return predictions

@@ -107,7 +107,9 @@ def stage_anomaly_scores(
     norms = write_table(learn_norms(executions, min_executions), f"{output}/norms")
     departures = """
         transform(norms, norm -> struct(
-            abs(habits[norm.habit] - norm.usual) / norm.deviation as score, norm.habit as habit, norm.usual as usual))"""
+            abs(habits[norm.habit] - norm.usual) / norm.deviation as score,
+            norm.habit as habit,
+            norm.usual as usual))"""
     is_anomaly = f"(top.score >= {float(cutoff)}d) is true"
     return (
         skew_safe_join(executions, norms, ["stage_name"], "left")

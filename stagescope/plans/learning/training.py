@@ -5,10 +5,11 @@ from typing import TypeVar
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagescope.session import shuffle_partitions
+from stagescope.sources.sinks import claim
 from stagescope.sources.workspace import checkpoint
 
 Fitted = TypeVar("Fitted", bound=Model)
@@ -31,7 +32,8 @@ def in_fixed_order(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
     return checkpoint(examples.repartition(partitions, *keys).sortWithinPartitions(*keys))
 
 
-def saved_copy(model: Fitted, path: str) -> Fitted:
+def saved_copy(spark: SparkSession, model: Fitted, path: str) -> Fitted:
     """Save a model and load it again, so that what is scored now is what later jobs will get."""
+    claim(spark, path)
     model.write().overwrite().save(path)
     return type(model).load(path)

@@ -42,10 +42,8 @@ def calibrate_skew_thresholds(
     uniform_thresholds: Sequence[float] = (1.5, 2.0, 2.5, 4.0, 6.0),
 ) -> DataFrame:
     """Score a grid of skew thresholds against people's verdicts. Of equally good pairs the strictest is best."""
-    grid = {
-        f"{time}/{uniform}": Thresholds(time, uniform, uniform)
-        for time, uniform in product(time_thresholds, uniform_thresholds)
-    }
+    pairs = {f"{time}/{uniform}": (time, uniform) for time, uniform in product(time_thresholds, uniform_thresholds)}
+    grid = {name: Thresholds(time, uniform, uniform) for name, (time, uniform) in pairs.items()}
     outcomes = (
         exported_stage_stats(spark, data_dir)
         .where(IS_COMPARABLE)
@@ -59,15 +57,12 @@ def calibrate_skew_thresholds(
             F.expr("count_if(not fires and verdict = 'skew') as false_negatives"),
         )
     )
-    pairs = [
-        {"name": name, "time_threshold": limits.max_to_median_ratio, "uniform_threshold": limits.shuffle_vs_uniform_ratio}
-        for name, limits in grid.items()
-    ]
+    rows = [{"name": name, "time_threshold": pair[0], "uniform_threshold": pair[1]} for name, pair in pairs.items()]
     f1_score = ratio(F.expr("2 * true_positives"), F.expr("2 * true_positives + false_positives + false_negatives"))
     # The window holds one row per pair of thresholds.
     best_first = Window.orderBy(F.desc("f1_score"), F.desc("time_threshold"), F.desc("uniform_threshold"))
     return (
-        small_table(spark, pairs, "name string, time_threshold double, uniform_threshold double")
+        small_table(spark, rows, "name string, time_threshold double, uniform_threshold double")
         .join(outcomes, "name", "left")
         .drop("name")
         .fillna(0)
@@ -128,7 +123,7 @@ def stage_cause_classifier(
         scored = stages.withColumns({"predicted_verdict": F.lit("healthy"), "confidence": F.lit(0.0)})
     else:
         forest = RandomForestClassifier(numTrees=30, maxDepth=6, minInstancesPerNode=2, seed=seed)
-        scored = saved_copy(forest.fit(train), f"{output}/model").transform(stages)
+        scored = saved_copy(spark, forest.fit(train), f"{output}/model").transform(stages)
         scored = scored.withColumns(
             {
                 "predicted_verdict": F.lit(VERDICTS)[F.col("prediction").cast("int")],

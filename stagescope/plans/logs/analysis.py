@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 FINDING_COLUMNS = [
     *STAGE,
-    *["code", "finding_order", "stage_attempt_id", "stage_name", "stage_status", "task_count"],
+    "code", "finding_order", "stage_attempt_id", "stage_name", "stage_status", "task_count",
     *SIGNALS,
 ]
 
@@ -71,9 +71,9 @@ def analyze_one_stage(
     diagnosed = diagnose(logs.stage_stats(stage_id), thresholds, keep_healthy=True)
     findings = write_table(
         with_evidence(diagnosed, thresholds).selectExpr(
-            *["log_id", "code", "stage_id", "finding_order", "stage_name", "stage_status", "task_count"],
+            "log_id", "code", "stage_id", "finding_order", "stage_name", "stage_status", "task_count",
             f"if({IS_COMPARABLE}, max_to_median, null) as max_to_median",
-            *["explanation", "evidence"],
+            "explanation", "evidence",
         ),
         f"{output}/findings",
     )

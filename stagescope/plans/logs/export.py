@@ -58,7 +58,7 @@ def _export(logs: DecodedLogs, output: str) -> DataFrame:
     write_table(links, table_path(output, "stage_links"))
     records = stages.select(
         *LOG,
-        *["stage_id", "stage_attempt_id", "stage_name", "stage_status"],
+        "stage_id", "stage_attempt_id", "stage_name", "stage_status",
         logged_instant("submitted_ms").alias("submitted_at"),
         logged_instant("completed_ms").alias("completed_at"),
     )

@@ -11,47 +11,44 @@ from stagescope.operators.logs import EVENT_COLUMNS, DecodedLogs
 from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds
 from stagescope.plans.logs.analysis import explained_findings
 from stagescope.sources.batch_tables import AppendTable, GroupTable
-from stagescope.sources.tables import read_table, use_all_cores
+from stagescope.sources.tables import read_table, small_table, use_all_cores
 from stagescope.sources.workspace import checkpoint, output_folder
 
 
 class FindingsStore:
-    """All lines loaded so far, decoded, in ``lines``; and the findings they support, in ``findings``.
+    """The tables ``lines``, decoded and without repeats; ``findings`` on them; and the finished ``loads``.
 
-    A load's findings are written last and in one batch, which is also the record that the load is
-    finished. After a stop at any earlier point, applying the load again completes it.
+    A load's findings appear in one batch or not at all, and only then is the load recorded. Whatever
+    a stopped load left behind is completed by the next one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS):
+        self.spark = spark
+        self.thresholds = thresholds
         self.lines = AppendTable(spark, f"{folder}/lines")
         self.findings = GroupTable(spark, f"{folder}/findings", LOG)
-        self.thresholds = thresholds
-
-    def finished_loads(self) -> list[int]:
-        return list(self.findings.batches())
+        self.loads = AppendTable(spark, f"{folder}/loads")
 
-    def apply(self, raw_lines: DataFrame, load: int) -> None:
-        """Add a load of lines and diagnose again the logs it adds to. Load numbers must rise."""
-        finished, started = self.finished_loads(), self.lines.batches()
-        if load in finished:
-            return
-        if load < max(started, default=load):
-            raise ValueError(f"load {load} comes after load {max(started)}; give it a higher number")
+    def finished_loads(self) -> set[str]:
+        return {load.name for load in self.loads.read().collect()} if self.loads.batches() else set()
 
+    def apply(self, raw_lines: DataFrame, name: str) -> None:
+        """Add a load of lines and diagnose again the logs that it touches. Doing so twice changes nothing."""
+        batch = self.lines.next_batch()
         touched = raw_lines.select(*LOG)
-        # A load that was stopped and never repeated has left lines that still have to be diagnosed.
-        if unfinished := [number for number in started if number > max(finished, default=-1)]:
-            touched = touched.union(self.lines.read(unfinished).select(*LOG))
+        if undiagnosed := range(self.findings.next_batch(), batch):
+            touched = touched.union(self.lines.read(undiagnosed).select(*LOG))
         touched = checkpoint(touched.distinct())
 
         columns = [*EVENT_COLUMNS, "line_state"]
-        new_lines = decode_lines(raw_lines).select(*columns).distinct()
-        if started:
+        new_lines = decode_lines(use_all_cores(raw_lines)).select(*columns).distinct()
+        if batch > 0:
             new_lines = new_lines.join(self.lines.read_groups(touched), LINE, "left_anti").select(*columns)
-        self.lines.append(new_lines, load)
+        self.lines.append(new_lines, batch)
 
         stages = DecodedLogs(self.lines.read_groups(touched)).stage_stats()
-        self.findings.replace(touched, explained_findings(stages, self.thresholds), load)
+        self.findings.replace(touched, explained_findings(stages, self.thresholds), batch)
+        self.loads.append(small_table(self.spark, [{"name": name}], "name string"), batch)
 
 
 def incremental_diagnosis_refresh(
@@ -63,19 +60,18 @@ def incremental_diagnosis_refresh(
 ) -> DataFrame:
     """Load ``log_lines`` one UTC week of arrival at a time, and return the findings after the last.
 
-    A load is numbered by its Monday, such as 20260302. Weeks that an earlier run finished are
-    skipped, so a week should be complete when it is first loaded.
+    A rerun skips the weeks that are finished, unless they have gained lines since.
     """
     store = FindingsStore(spark, output_folder(spark, output_dir, "incremental_diagnosis_refresh"), thresholds)
     lines = read_table(spark, data_dir, "log_lines")
+    finished = store.finished_loads()
     # One row per calendar week.
-    weeks = lines.select(monday_of(utc_date("received_at")).alias("monday")).distinct().collect()
-    for monday in sorted(week.monday for week in weeks):
-        start, end = (f"timestamp '{day} 00:00:00Z'" for day in (monday, monday + timedelta(weeks=1)))
-        load = lines.where(f"received_at >= {start} and received_at < {end}")
-        store.apply(use_all_cores(load), int(f"{monday:%Y%m%d}"))
-    if not store.finished_loads():
-        store.apply(lines, load=0)
+    for monday, line_count in sorted(lines.groupBy(monday_of(utc_date("received_at"))).count().collect()):
+        if (name := f"week of {monday}, {line_count} lines") not in finished:
+            start, end = (f"timestamp '{day} 00:00:00Z'" for day in (monday, monday + timedelta(weeks=1)))
+            store.apply(lines.where(f"received_at >= {start} and received_at < {end}"), name)
+    if not store.findings.batches():
+        store.apply(lines, "no lines")
     return store.findings.read().select(
         *STAGE, "code", "finding_order", "stage_attempt_id", "stage_status", "task_count", "max_to_median"
     )

@@ -16,7 +16,7 @@ from stagescope.sources.workspace import checkpoint, output_folder, scratch_tabl
 
 STAGE_COLUMNS = [
     *STAGE_ATTEMPT,
-    *["stage_name", "stage_status", "task_count", "total_duration_ms", "shuffle_read_bytes"],
+    "stage_name", "stage_status", "task_count", "total_duration_ms", "shuffle_read_bytes",
 ]
 
 
@@ -27,7 +27,7 @@ def shipped_logs(spark: SparkSession, data_dir: str, keep: Kept = None) -> Decod
 def log_integrity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Judge each log ``ok``, ``truncated`` by a killed application, or ``corrupt`` in the middle.
+    """Tell whether each log is ``ok``, ``truncated`` by a killed application, or ``corrupt`` in the middle.
 
     Writes every bad line with its place to ``bad_lines``, and the logs concerned to ``quarantine``
     and ``warnings``. With ``strict``, a corrupt log fails the job; a truncated one only warns.

@@ -27,7 +27,7 @@ def stage_attempt_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .attempts()
         .select(
             *STAGE_ATTEMPT,
-            *["stage_name", "stage_status", "task_count", "stage_events", "failure_reason", "eligible"],
+            "stage_name", "stage_status", "task_count", "stage_events", "failure_reason", "eligible",
         )
     )
     return _with_chosen(attempts, chosen_attempts(attempts))

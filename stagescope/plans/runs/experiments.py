@@ -18,8 +18,8 @@ from stagescope.sources.tables import read_table
 from stagescope.sources.workspace import checkpoint, output_folder
 
 STAGE_METRICS = [
-    *["max_task_ms", "median_task_ms", "max_to_median"],
-    *["shuffle_read_bytes", "spill_bytes", "jvm_gc_time_ms"],
+    "max_task_ms", "median_task_ms", "max_to_median",
+    "shuffle_read_bytes", "spill_bytes", "jvm_gc_time_ms",
 ]
 
 
@@ -77,8 +77,8 @@ def run_comparison(
         .selectExpr("*", f"stack({len(metrics)}, {', '.join(metrics)}) as (metric_name, baseline_value, run_value)")
         .withColumn("ratio", F.when(is_finite(before) & is_finite(after), F.try_divide(after, before)))
         .selectExpr(
-            *["run_id", "metric_name", "experiment_id", "baseline.run_id as baseline_run_id", "run_mode"],
-            *["baseline_value", "run_value", "ratio"],
+            "run_id", "metric_name", "experiment_id", "baseline.run_id as baseline_run_id", "run_mode",
+            "baseline_value", "run_value", "ratio",
             "coalesce(baseline.codes, '') as baseline_codes",
             "coalesce(codes, '') as run_codes",
         )
@@ -123,7 +123,7 @@ def repeat_run_stability(
 def mitigation_scorecard(
     spark: SparkSession, data_dir: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Judge each mitigation per workload: did it remove the skew, was it faster, was the result the same?
+    """Score each mitigation per workload: did it remove the skew, was it faster, was the result the same?
 
     A run without evidence doesn't count as having removed anything.
     """
@@ -132,7 +132,7 @@ def mitigation_scorecard(
         mitigation_pairs(measured_runs(spark, data_dir, thresholds))
         .join(checked, "run_id", "left")
         .select(
-            *["workload", "run_mode", "skewed", "results_equal"],
+            "workload", "run_mode", "skewed", "results_equal",
             F.col("baseline.skewed").alias("was_skewed"),
             speedup().alias("speedup"),
         )
@@ -146,8 +146,8 @@ def mitigation_scorecard(
     ]
     scores = aggregate_with_quantiles(pairs, ["workload", "run_mode"], "speedup", {"median_speedup": 0.5}, counts)
     return scores.select(
-        *["workload", "run_mode", "pair_count", "skewed_baselines", "skew_removed"],
-        *["median_speedup", "checked_runs", "changed_results"],
+        "workload", "run_mode", "pair_count", "skewed_baselines", "skew_removed",
+        "median_speedup", "checked_runs", "changed_results",
     )
 
 
@@ -181,8 +181,8 @@ def experiment_conclusions(
         .join(changes, "run_id", "left")
         .withColumn("speedup", speedup())
         .selectExpr(
-            *["run_id", "experiment_id", "baseline.run_id as baseline_run_id", "workload", "run_mode"],
-            *["baseline.max_to_median as time_ratio_before", "max_to_median as time_ratio_after", "speedup"],
+            "run_id", "experiment_id", "baseline.run_id as baseline_run_id", "workload", "run_mode",
+            "baseline.max_to_median as time_ratio_before", "max_to_median as time_ratio_after", "speedup",
             f"{conclusion} as conclusion",
             f"{uncertainties} as uncertainties",
         )

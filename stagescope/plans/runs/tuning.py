@@ -46,9 +46,9 @@ def run_setting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("run_id", "parent_run_id", f"{changes} as changes")
         .selectExpr("run_id", "parent_run_id", "bigint(size(changes)) as change_count", "explode(changes)")
         .selectExpr(
-            *["run_id", "key as setting_name", "parent_run_id"],
-            *["value.old as parent_value", "value.new as run_value"],
-            *["change_count", "change_count > 1 as confounded"],
+            "run_id", "key as setting_name", "parent_run_id",
+            "value.old as parent_value", "value.new as run_value",
+            "change_count", "change_count > 1 as confounded",
         )
     )
 
@@ -70,7 +70,7 @@ def run_lineage_gain(spark: SparkSession, data_dir: str) -> DataFrame:
         "if(seconds is null, null, struct(seconds, node as run_id)) as value",
     )
     return trace_to_roots(forest).selectExpr(
-        *["node as run_id", "root as root_run_id", "steps as tuning_steps"],
+        "node as run_id", "root as root_run_id", "steps as tuning_steps",
         "root_value.seconds / value.seconds as speedup",
         "least.run_id as best_run_id",
     )
@@ -98,7 +98,7 @@ def stage_regressions(
     return (
         with_previous_values(rates, series, ["started_at", "run_id"], "ms_per_row", history, "earlier")
         .select(
-            *["run_id", "stage_name", "workload", "run_mode", "ms_per_row"],
+            "run_id", "stage_name", "workload", "run_mode", "ms_per_row",
             F.size("earlier").alias("history_runs"),
             sorted_quantile(F.sort_array("earlier"), 0.5).alias("usual_ms_per_row"),
         )

@@ -72,7 +72,7 @@ def stage_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(critical, _NODE, "left")
         .join(on_path, _NODE, "left")
         .selectExpr(
-            *["log_id", "node as stage_id", "weight_ms", "source as critical_parent_id", "path_ms", "path_stages"],
+            "log_id", "node as stage_id", "weight_ms", "source as critical_parent_id", "path_ms", "path_stages",
             "on_path is not null as on_critical_path",
         )
     )
@@ -90,7 +90,7 @@ def skew_downstream_stages(
         shortest_routes(edges.withColumn("length", F.lit(1)), children)
         .join(nodes, _NODE)
         .selectExpr(
-            *["log_id", "node as stage_id", "origins as skewed_ancestors", "origin as nearest_skewed_id"],
+            "log_id", "node as stage_id", "origins as skewed_ancestors", "origin as nearest_skewed_id",
             "int(distance) as hops",
             "skewed is true as also_skewed",
         )

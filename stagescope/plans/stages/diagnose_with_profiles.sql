@@ -1,5 +1,6 @@
 -- uses: stage_signals
-select profile_name, log_id, stage_id, code, if(by_default and by_profile, 'kept', if(by_profile, 'added', 'dropped')) as effect
+select profile_name, log_id, stage_id, code,
+    if(by_default and by_profile, 'kept', if(by_profile, 'added', 'dropped')) as effect
 from (
     select profile.profile_name, log_id, stage_id,
         unnest(['DATA_SKEW', 'GC_PRESSURE', 'SPILL_PRESSURE']) as code,

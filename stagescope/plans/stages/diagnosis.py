@@ -104,8 +104,8 @@ def heaviest_shuffle_stage(
     """Pick and diagnose the stage of each application that read the most shuffle data."""
     return heaviest_shuffle_stages(exported_stage_stats(spark, data_dir)).select(
         *STAGE,
-        *["task_count", "shuffle_read_bytes", "spill_bytes", "jvm_gc_time_ms"],
-        *["median_task_ms", "max_task_ms", "max_to_median"],
+        "task_count", "shuffle_read_bytes", "spill_bytes", "jvm_gc_time_ms",
+        "median_task_ms", "max_task_ms", "max_to_median",
         finding_list(thresholds).alias("codes"),
     )
 

@@ -1,4 +1,4 @@
--- Sums of products are taken in 128-bit integers, so only the last division rounds.
+-- Sums of products are taken in 128-bit integers, so only the last division is inexact.
 -- uses: tasks
 select log_id, stage_id, measure_name, task_count,
     xy::double / xx::double as ms_per_unit,

@@ -56,7 +56,7 @@ def recurring_stage_findings(
         .withColumn("named_stages", named_stages)
         .where(f"finding_rank is not null and flagged_logs >= {min_logs}")
         .selectExpr(
-            *["stage_name", "code", "flagged_stages", "flagged_logs", "named_stages"],
+            "stage_name", "code", "flagged_stages", "flagged_logs", "named_stages",
             "flagged_stages / named_stages as flagged_share",
             "worst.log_id as worst_log_id",
             "worst.stage_id as worst_stage_id",

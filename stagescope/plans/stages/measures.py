@@ -1,6 +1,6 @@
 """Measurements of every stage, whether or not a rule fires."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagescope.functions.numbers import power_of_two_floor
@@ -57,8 +57,8 @@ def stage_shuffle_skew(
         .selectExpr(
             *STAGE,
             "task_count",
-            *["shuffle_read_bytes as total_bytes", "largest_bytes", "bytes_share", "shuffle_vs_uniform"],
-            *["shuffle_read_records as total_records", "largest_records", "records_share", "records_vs_uniform"],
+            "shuffle_read_bytes as total_bytes", "largest_bytes", "bytes_share", "shuffle_vs_uniform",
+            "shuffle_read_records as total_records", "largest_records", "records_share", "records_vs_uniform",
         )
         .withColumn("records_only", uneven_records(thresholds) & ~uneven_bytes(thresholds))
     )
@@ -68,8 +68,8 @@ def stage_memory_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure spill against data read, and garbage collection for the stage, its worst and its slowest task."""
     return exported_stage_stats(spark, data_dir).selectExpr(
         *STAGE,
-        *["spill_bytes", "input_bytes + shuffle_read_bytes as read_bytes", "spill_share"],
-        *["stage_gc_share", "worst_gc_share", "slowest_task_id", "slowest_gc_share"],
+        "spill_bytes", "input_bytes + shuffle_read_bytes as read_bytes", "spill_share",
+        "stage_gc_share", "worst_gc_share", "slowest_task_id", "slowest_gc_share",
     )
 
 
@@ -126,21 +126,23 @@ def stage_tail_time(spark: SparkSession, data_dir: str) -> DataFrame:
     Starts and ends are swept in time order. A stretch with one task running adds its end and subtracts
     its start, so no point in time needs to know the next.
     """
-    changes = (
-        exported_tasks(spark, data_dir)
-        .where("launched_at is not null and duration_ms > 0")
-        .selectExpr(*STAGE, "unix_millis(launched_at) as start_ms", "duration_ms")
-        .selectExpr(*STAGE, "stack(2, start_ms, 1, start_ms + duration_ms, -1) as (at_ms, change)")
-        .groupBy(*STAGE, "at_ms")
-        .agg(F.expr("sum(change) as change"), F.expr("count_if(change > 0) as started"))
-    )
+    timed = read_table(spark, data_dir, "task_records").where("launched_at is not null and duration_ms > 0")
+
+    def as_changes(tasks: DataFrame) -> DataFrame:
+        return (
+            distinct_tasks(tasks)
+            .selectExpr(*STAGE, "unix_millis(launched_at) as start_ms", "duration_ms")
+            .selectExpr(*STAGE, "stack(2, start_ms, 1, start_ms + duration_ms, -1) as (at_ms, change)")
+            .groupBy(*STAGE, "at_ms")
+            .agg(F.expr("sum(change) as change"), F.expr("count_if(change > 0) as started"))
+        )
 
-    def time_while(condition: str):
+    def time_while(condition: str) -> Column:
         ended_or_began = f"int(running - change {condition}) - int(running {condition})"
         return F.expr(f"bigint(sum(cast(at_ms as decimal(19, 0)) * ({ended_or_began})))")
 
     return (
-        with_running_total(changes, STAGE, ["at_ms"], F.col("change"), "running")
+        with_running_total(timed, STAGE, ["at_ms"], F.col("change"), "running", as_changes)
         .groupBy(*STAGE)
         .agg(
             F.expr("sum(started) as timed_tasks"),
@@ -168,6 +170,7 @@ def small_input_stages(
         aggregate_with_quantiles(reading, STAGE, "input_bytes", {"median_input_bytes": 0.5}, totals, distinct_tasks)
         .where(f"reading_tasks >= {min_reading_tasks} and 2 * small_tasks > reading_tasks")
         .select(
-            *STAGE, "reading_tasks", "small_tasks", "input_bytes", "input_records", "median_input_bytes", "small_task_ms"
+            *STAGE, "reading_tasks", "small_tasks",
+            "input_bytes", "input_records", "median_input_bytes", "small_task_ms",
         )
     )

@@ -30,7 +30,7 @@ def _with_descriptions(measured: DataFrame, data_dir: str) -> DataFrame:
     return (
         exported_stages(measured.sparkSession, data_dir, *_DESCRIPTION)
         .join(measured, STAGE, "full")
-        .fillna({"stage_attempt_id": 0, "stage_status": "incomplete", "task_count": 0})
+        .fillna({"stage_attempt_id": 0, "stage_status": "incomplete"})
         .withColumn("stage_name", stage_name_or_default())
     )
 
@@ -47,50 +47,45 @@ def stage_report(
     Writes ``report`` as text, in which each finding is followed by its explanation and evidence.
     """
     output = output_folder(spark, output_dir, "stage_report")
-    stages = checkpoint(_with_descriptions(exported_stage_stats(spark, data_dir), data_dir))
+    stages = checkpoint(_with_descriptions(exported_stage_stats(spark, data_dir), data_dir).fillna({"task_count": 0}))
     write_report(stages, f"{output}/report", thresholds)
     return report_outline(stages, thresholds)
 
 
-def nest_tasks(tasks: DataFrame) -> DataFrame:
-    """Each stage's tasks as an array of structs in task order, in one row with ``part`` 0.
-
-    A stage too wide for one row takes several, whose ``part`` numbers rise with the task ids.
-    """
-    tasks = clean_tasks(tasks).withColumn("part", F.lit(0).cast("bigint"))
-    if hot := find_hot_groups(tasks, STAGE):
-        narrow, wide = hot.split(tasks)
-        by_id_range = F.expr(f"task_id div {max_group_rows(tasks.sparkSession)}")
-        tasks = narrow.union(wide.withColumn("part", by_id_range))
-    return (
-        distinct_tasks(tasks)
-        .groupBy(*STAGE, "part")
-        .agg(
-            F.expr("count(*) as task_count"),
-            F.sort_array(F.collect_list(F.struct("task_id", *TASK_METRICS))).alias("tasks"),
-        )
-    )
+def _in_parts(tasks: DataFrame) -> DataFrame:
+    """Add ``part``: 0, or in a stage too wide for one row, a number that rises with the task id."""
+    tasks = tasks.withColumn("part", F.expr("0L"))
+    hot = find_hot_groups(tasks, STAGE)
+    if hot is None:
+        return tasks
+    narrow, wide = hot.split(tasks)
+    return narrow.union(wide.withColumn("part", F.expr(f"task_id div {max_group_rows(tasks.sparkSession)}")))
 
 
 def stage_task_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export stages as nested records, and return the ids and durations of each stage's tasks in order.
 
-    Writes ``stages`` with all ten metrics per task. That table suits stages of any width; the returned
-    lists put the sorted parts of a stage end to end, which takes 16 bytes per task in a single row.
+    Writes ``stages`` with all ten metrics per task, where a very wide stage takes several rows, one per
+    ``part``. The returned lists put those sorted parts end to end, at 16 bytes per task in a single row.
     """
     output = output_folder(spark, output_dir, "stage_task_lists")
-    nested = _with_descriptions(nest_tasks(read_table(spark, data_dir, "task_records")), data_dir).withColumns(
-        {"part": F.expr("coalesce(part, 0)"), "tasks": F.expr("coalesce(tasks, array())")}
+    tasks, part = _in_parts(clean_tasks(read_table(spark, data_dir, "task_records"))), [*STAGE, "part"]
+    in_order = F.sort_array(F.collect_list(F.struct("task_id", *TASK_METRICS)))
+    nested = (
+        _with_descriptions(tasks.select(*part).distinct(), data_dir)
+        .fillna({"part": 0})
+        .join(distinct_tasks(tasks).groupBy(*part).agg(in_order.alias("tasks")), part, "left")
+        .withColumn("tasks", F.expr("coalesce(tasks, array())"))
+        .withColumn("task_count", F.expr("bigint(size(tasks))"))
     )
+    parts = F.expr("sort_array(collect_list(struct(part, tasks.task_id as ids, tasks.duration_ms as times)))")
     return (
         write_table(nested, f"{output}/stages")
         .groupBy(*STAGE, *_DESCRIPTION)
         .agg(
             F.expr("sum(task_count) as task_count"),
-            F.expr("sort_array(collect_list(struct(part, tasks.task_id as ids, tasks.duration_ms as times))) as parts"),
-        )
-        .selectExpr(
-            *STAGE, *_DESCRIPTION, "task_count", "flatten(parts.ids) as task_ids", "flatten(parts.times) as durations_ms"
+            F.flatten(parts["ids"]).alias("task_ids"),
+            F.flatten(parts["times"]).alias("durations_ms"),
         )
     )
 
@@ -112,7 +107,7 @@ def slowest_stages(
         .join(totals, LOG)
         .join(codes, STAGE, "left")
         .select(
-            *["log_id", "slow_rank", "stage_id", "stage_name", "elapsed_ms"],
+            "log_id", "slow_rank", "stage_id", "stage_name", "elapsed_ms",
             ratio("elapsed_ms", "log_elapsed_ms").alias("time_share"),
             F.expr("coalesce(codes, '') as codes"),
         )
@@ -124,8 +119,8 @@ def application_summary(
 ) -> DataFrame:
     """Give one line per application: work done, data moved, pressure, and time lost waiting on skew."""
     totals = [
-        *["task_count", "executor_run_time_ms", "input_bytes", "input_records"],
-        *["shuffle_read_bytes", "shuffle_write_bytes", "spill_bytes"],
+        "task_count", "executor_run_time_ms", "input_bytes", "input_records",
+        "shuffle_read_bytes", "shuffle_write_bytes", "spill_bytes",
     ]
     skew_wait = F.when(rules(thresholds)[DATA_SKEW], F.expr("max_task_ms - median_task_ms")).otherwise(0.0)
     return (

@@ -1,6 +1,6 @@
 """Whether the data explains the slow tasks, or the machines they ran on do."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagescope.functions.clock import monday_of, utc_date
@@ -28,7 +28,7 @@ def straggler_alignment(
     The skew rule doesn't ask for that, so a skew finding that isn't ``aligned`` deserves a second look.
     """
 
-    def task_with_most(metric: str):
+    def task_with_most(metric: str) -> Column:
         return F.max_by("task_id", F.when(F.col(metric) > 0, F.struct(metric, lowest_wins("task_id"))))
 
     largest = [
@@ -40,7 +40,7 @@ def straggler_alignment(
         .where(IS_COMPARABLE)
         .select(
             *STAGE,
-            *["slowest_task_id", "most_bytes_task_id", "most_records_task_id"],
+            "slowest_task_id", "most_bytes_task_id", "most_records_task_id",
             F.expr("(slowest_task_id in (most_bytes_task_id, most_records_task_id)) is true").alias("aligned"),
             rules(thresholds)[DATA_SKEW].alias("skew_found"),
         )
@@ -100,7 +100,7 @@ def weekly_host_summaries(daily: DataFrame) -> DataFrame:
             F.hll_union_agg("logs").alias("logs"),
         )
         .selectExpr(
-            *["host_name", "week_start", "task_count"],
+            "host_name", "week_start", "task_count",
             "double(kll_sketch_get_quantile_bigint(durations, 0.5d)) as median_task_ms",
             "double(kll_sketch_get_quantile_bigint(durations, 0.95d)) as p95_task_ms",
             "hll_sketch_estimate(logs) as log_count",

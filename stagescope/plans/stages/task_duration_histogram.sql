@@ -9,7 +9,8 @@ from (
         sum(shuffle_read_bytes)::bigint as shuffle_read_bytes,
         sum(shuffle_read_records)::bigint as shuffle_read_records
     from (
-        select *, coalesce(list_max([1::bigint << n for n in range(63) if 1::bigint << n <= duration_ms]), 0) as band_low_ms
+        select *,
+            coalesce(list_max([1::bigint << n for n in range(63) if 1::bigint << n <= duration_ms]), 0) as band_low_ms
         from tasks
     )
     group by all

@@ -4,12 +4,13 @@ import math
 import posixpath
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stagescope.functions.text import rolling_index
 from stagescope.operators.hot_groups import skew_safe_join
+from stagescope.operators.ordered import sum_before
 from stagescope.session import max_split_bytes
 from stagescope.sources import archive_io, folders
 from stagescope.sources.catalog import RUN_FOLDER_DEPTH, UNSUPPORTED_CODECS, catalog_logs, describe_files
@@ -126,15 +127,11 @@ class Archive:
             .agg(F.expr("count(*) as line_count"), F.expr("max(read_error) as read_error"))
         )
         rejected = checkpoint(self.rejected_logs(counted))
-        so_far = (
-            Window.partitionBy("log_path")
-            .orderBy(rolling_index("file_name"), "file_name", "split_no")
-            .rowsBetween(Window.unboundedPreceding, 0)
-        )
+        lines_before = sum_before("line_count", ["log_path"], [rolling_index("file_name"), "file_name", "split_no"])
         starts = (
             skew_safe_join(counted, rejected.select("log_id"), ["log_id"], "left_anti")
             .withColumnRenamed("log_id", "log_path")
-            .select(*split, (F.sum("line_count").over(so_far) - F.col("line_count")).alias("lines_before"))
+            .select(*split, lines_before.alias("lines_before"))
         )
         return self._read(self._splits.join(starts, split)), rejected
 
@@ -148,7 +145,7 @@ class Archive:
             .selectExpr("*", f"if(codec = 'plain', {width}, stored_bytes) as width")
             .selectExpr("*", "explode(sequence(0L, (stored_bytes - 1) div width)) as split_no")
             .selectExpr(
-                *["log_path", "file_path", "file_name", "codec", "stored_bytes", "split_no"],
+                "log_path", "file_path", "file_name", "codec", "stored_bytes", "split_no",
                 "split_no * width as start",
                 "least((split_no + 1) * width, stored_bytes) as end",
                 f"if(codec = 'plain', least(width, stored_bytes), stored_bytes * {_EXPANSION}) as text_bytes",

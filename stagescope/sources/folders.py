@@ -1,5 +1,7 @@
 """Folder operations on any file system that the session can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -51,3 +53,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _resolve(spark, source)
     if not file_system.rename(location, _resolve(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.create(location).close()
+
+
+def make_temporary(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder that is removed again when the application ends."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path

@@ -1,25 +1,44 @@
-"""Job outputs. Each write replaces the job's earlier output of that name, so a rerun adds no copies."""
+"""Job outputs. Each write replaces the library's earlier output of that name, so a rerun adds no copies."""
 
+import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from stagescope.errors import StagescopeError
+from stagescope.sources import folders
+
+
+def claim(spark: SparkSession, path: str) -> None:
+    """Mark a path as the library's own, by a hidden file beside it. Anyone else's is never replaced."""
+    parent, name = posixpath.split(path)
+    marker = f"{parent}/.{name}.stagescope"
+    if not folders.exists(spark, marker):
+        if folders.exists(spark, path):
+            raise StagescopeError(f"{path} exists and isn't an earlier output; choose another output folder")
+        folders.touch(spark, marker)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows as Parquet and return them as read back."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    _replacing(rows, path).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Store rows as JSON lines. Null fields stay, so that every line has the same keys."""
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    _replacing(rows, path).json(path, ignoreNullFields=False)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").csv(path, header=True, escape='"')
+    _replacing(rows, path).csv(path, header=True, escape='"')
 
 
 def write_text(rows: DataFrame, path: str, column: str, order: Sequence[str]) -> None:
     """Store a column as UTF-8 text. The part files, taken by name, hold the lines in the given order."""
-    rows.orderBy(*order).select(column).write.mode("overwrite").text(path)
+    _replacing(rows.orderBy(*order).select(column), path).text(path)
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    claim(rows.sparkSession, path)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from stagescope.errors import StagescopeError
+from stagescope.sources import folders
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +36,8 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, unused path for something that only the current job needs."""
-    return f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
+    """A new, unused path for something that is needed only while the application runs."""
+    return folders.make_temporary(spark, f"{shared_folder(spark)}/scratch") + "/data"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -15,11 +15,13 @@ from stagescope.model import TASK_METRICS
 from tests.support import LAUNCH_MS, at, completed, log_bytes, log_files, run, stage, submitted, task_end, task_start
 
 NAMES = ["scan", "Scan", "scan ", "größe 在庫 😀", "", 'say "hi", \\ bye', "Ａ", "50% [done]"]
+AMOUNTS = [[None], [0, None], [100], [10, 10, 10, 500], [1, 2**20, 2**40]]
 HOSTS = ["a.invalid", "A.invalid", "b.invalid", "", None]
 BLANKS = ["", " ", "\t", "\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}"]
 DAMAGE = ['{"Event":"SparkListenerTaskEnd","Stage ID":', "null", "[{}]", "{} {}", '{"a":1}]', "{'a':1}", '{"a":{"b":1}']
 SETTINGS = ["spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.Enabled"]
 SETTING_VALUES = ["true", " TRUE ", "false", "False", "-1", " -1", "10MB", "\t-1", "Ä", "", None]
+FLAG_ODDS = {"Failed": 0.04, "Killed": 0.04, "Speculative": 0.2}
 PLANS = ["SortMergeJoin", "SortMergeJoin(skew=true) BroadcastHashJoin", "Scan Joined xJoin2 Join", "éJoin", "", None]
 
 
@@ -39,7 +41,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "join_dims": _with_copies(random, _join_dims(random)),
         "threshold_profiles": [
             {"profile_name": ""},
-            {"profile_name": "zero", "max_to_median_ratio": 0.0, "spill_share_threshold": 0.0, "gc_share_threshold": 0.0},
+            {"profile_name": "zero", "max_to_median_ratio": 0, "spill_share_threshold": 0, "gc_share_threshold": 0},
             {"profile_name": 'né"g', "shuffle_vs_uniform_ratio": -1.0, "gc_share_threshold": 1e300},
         ],
     }
@@ -70,7 +72,7 @@ def _task_event(random: Random, task_id: int, stage_id: int, stage_attempt: int,
         attempt=pick([0, 0, 0, 1, -1]),
         duration=pick([0, -5, 100, 100, 100, 101, 300, 5000]),
         reason=pick(["Success"] * 12 + ["success", "TaskKilled", ""]),
-        info={name: random.random() < odds for name, odds in [("Failed", 0.04), ("Killed", 0.04), ("Speculative", 0.2)]},
+        info={name: random.random() < odds for name, odds in FLAG_ODDS.items()},
         metrics={
             "JVM GC Time": pick([0, 1, 20, 1000]),
             "Memory Bytes Spilled": pick([0, 0, 0, 50]),
@@ -97,12 +99,16 @@ def _log_text(random: Random, length: int) -> list[str]:
             {"Event": pick([submitted(), completed()])["Event"], "Stage ID": stage_id, "Stage Attempt ID": attempt},
             task_start(random.randrange(-1, length), LAUNCH_MS + random.randrange(9000), stage_id=stage_id),
             {"Event": "SparkListenerLogStart", "Spark Version": pick(["3.5.1", "4.0.0", "", "unknown", None])},
-            {"Event": "SparkListenerEnvironmentUpdate", "Spark Properties": {s: pick(SETTING_VALUES) for s in SETTINGS}},
+            {
+                "Event": "SparkListenerEnvironmentUpdate",
+                "Spark Properties": {name: pick(SETTING_VALUES) for name in SETTINGS},
+            },
             {"Event": sql_kind, "executionId": pick([0, 0, 1]), "physicalPlanDescription": pick(PLANS)},
             pick([{}, {"Event": "Note", "Stage ID": 2, "Quoted": task_end(0), "Text": "SparkListenerStageSubmitted"}]),
         ]
         event = _task_event(random, number, stage_id, attempt, length) if random.random() < 0.6 else pick(others)
-        text = json.dumps(_with_gaps(random, event), ensure_ascii=random.random() < 0.5, sort_keys=random.random() < 0.5)
+        event = _with_gaps(random, event)
+        text = json.dumps(event, ensure_ascii=random.random() < 0.5, sort_keys=random.random() < 0.5)
         lines.append(pick(BLANKS) + pick([text, text, text.replace("Listener", "\\u004cistener")]) + pick(BLANKS))
         if random.random() < 0.05:
             lines.append(pick(BLANKS))
@@ -181,16 +187,16 @@ def _task_records(random: Random) -> list[dict]:
     pick, rows = random.choice, []
     sizes = {key: pick([1, 2, 3, 5, 19, 20]) for key in _stage_keys(random)} | {("log-0", 1): 400}
     for (log_id, stage_id), size in sizes.items():
-        amounts = {name: pick([[None], [0, None], [100], [10, 10, 10, 500], [1, 2**20, 2**40]]) for name in TASK_METRICS}
+        amounts = {name: pick(AMOUNTS) for name in TASK_METRICS}
         durations = pick([[0], [0, 0, 7], [64], [100, 100, 300], [99, 100, 101, 1024, 2**33], range(500)])
         for task_id in random.sample(range(-5, 3 * size), size):
             launch = at(minutes=pick([0, 0, 5, 10, 20, 45, 10080]), microseconds=pick([-1, 0, 0, 1, 100_000, 64_999]))
             rows.append(
                 {
-                    **{"log_id": log_id, "stage_id": stage_id, "task_id": task_id},
-                    **{"host_name": pick(HOSTS), "launched_at": pick([launch] * 9 + [None])},
+                    "log_id": log_id, "stage_id": stage_id, "task_id": task_id,
+                    "host_name": pick(HOSTS), "launched_at": pick([launch] * 9 + [None]),
                     **{name: pick(choices) for name, choices in amounts.items()},
-                    **{"duration_ms": pick(durations), "executor_run_time_ms": pick([0, 50, 500, 5000])},
+                    "duration_ms": pick(durations), "executor_run_time_ms": pick([0, 50, 500, 5000]),
                 }
             )
     return rows
@@ -226,8 +232,8 @@ def _stage_reviews(random: Random) -> list[dict]:
     verdicts = ["healthy", "skew", "skew", "spill", "gc", "slow_host", None]
     return [
         {
-            **{"review_id": number, "log_id": log_id, "stage_id": stage_id},
-            **{"reviewed_at": at(days=random.randrange(2)), "verdict": random.choice(verdicts)},
+            "review_id": number, "log_id": log_id, "stage_id": stage_id,
+            "reviewed_at": at(days=random.randrange(2)), "verdict": random.choice(verdicts),
         }
         for number, (log_id, stage_id) in enumerate(random.choices(_stage_keys(random), k=200), -10)
     ]

@@ -109,8 +109,8 @@ def stage(stage_id: int, name: str = "count at job.py:1", *, log_id: str = "app"
 
 def run(run_id: int, mode: str = "baseline", **columns) -> dict:
     """A row of ``job_runs``."""
-    usual = {"experiment_id": 1, "workload": "nightly", "capture": "records", "started_at": MONDAY, "result_saved": True}
-    return {"run_id": run_id, "run_mode": mode, **usual, **columns}
+    usual = {"experiment_id": 1, "workload": "nightly", "capture": "records", "result_saved": True}
+    return {"run_id": run_id, "run_mode": mode, "started_at": MONDAY, **usual, **columns}
 
 
 def task_end(

@@ -52,7 +52,8 @@ class Unpacked:
         for file in query(data_dir, "from log_files"):
             parts = file["file_path"].split("/")
             log_path = "/".join(parts[:2])
-            if self.states[log_path] == "ok" and (len(parts) == 2 or len(parts) == 3 and parts[2].startswith("events_")):
+            is_event_file = len(parts) == 2 or (len(parts) == 3 and parts[2].startswith("events_"))
+            if self.states[log_path] == "ok" and is_event_file:
                 try:
                     texts[log_path][parts[-1]] = unpack(parts[-1], file["file_bytes"])
                 except (EOFError, UnicodeDecodeError):
@@ -73,7 +74,7 @@ class Unpacked:
             found[row["log_id"], row["stage_id"]].append((row["code"], row["finding_order"]))
         return [
             {
-                **{"log_path": row["log_id"], "stage_id": row["stage_id"], "code": code, "finding_order": order},
+                "log_path": row["log_id"], "stage_id": row["stage_id"], "code": code, "finding_order": order,
                 **{column: row[column] for column in ("stage_name", "stage_status", "task_count")},
             }
             for row in expected(self.data_dir, "ingest_log_stages")

@@ -36,7 +36,10 @@ CASES = {
     "gc on the slowest task": (one_of(32, {"jvm_gc_time_ms": 10}, duration=9000, jvm_gc_time_ms=3000), ["GC_PRESSURE"]),
     "gc on a fast task": (one_of(2, {}, duration=900, jvm_gc_time_ms=900), []),
     "gc on the higher of two slowest ids": (one_of(2, {}, jvm_gc_time_ms=900), []),
-    "spill without shuffle": (one_of(32, {"input_bytes": 1_000_000, "spill_memory_bytes": 150_000}), ["SPILL_PRESSURE"]),
+    "spill without shuffle": (
+        one_of(32, {"input_bytes": 1_000_000, "spill_memory_bytes": 150_000}),
+        ["SPILL_PRESSURE"],
+    ),
     "spill without anything read": (one_of(4, {"spill_disk_bytes": 500}), []),
     "a straggler without shuffle": (one_of(8, {"input_bytes": 1}, duration=9000, input_bytes=900), []),
     "a single task": ([{"jvm_gc_time_ms": 900, "input_bytes": 1, "spill_disk_bytes": 5}], []),
@@ -44,7 +47,8 @@ CASES = {
     "a median of zero": (one_of(3, {"duration": 0}, shuffle_read_bytes=9), ["DATA_SKEW"]),
     "the slowest task is not the largest": ([{"duration": 9000}, {}, {"shuffle_read_bytes": 9}], ["DATA_SKEW"]),
     "exactly on every threshold": (
-        one_of(5, {"shuffle_read_bytes": 10}, duration=3000, shuffle_read_bytes=40, jvm_gc_time_ms=600, spill_disk_bytes=8),
+        [{"shuffle_read_bytes": 10}] * 4
+        + [{"duration": 3000, "shuffle_read_bytes": 40, "jvm_gc_time_ms": 600, "spill_disk_bytes": 8}],
         ["DATA_SKEW", "GC_PRESSURE", "SPILL_PRESSURE"],
     ),
     "one bit below the threshold": (
@@ -103,14 +107,16 @@ def test_null_and_infinity_stay_recognisable_in_valid_json(findings):
 
 
 def test_the_explanation_names_what_fired(findings):
-    with_spill, records_only = (findings[case][0]["explanation"] for case in ("skew with spill", "skew in records only"))
+    with_spill = findings["skew with spill"][0]["explanation"]
+    records_only = findings["skew in records only"][0]["explanation"]
     assert "shuffle bytes" in with_spill and "memory pressure" in with_spill
     assert "shuffle records" in records_only and "shuffle bytes" not in records_only
     assert "memory" not in records_only
 
 
 def test_lower_thresholds_add_findings_and_remove_none(spark, findings):
-    sensitive = findings_of(spark, Thresholds(max_to_median_ratio=2, shuffle_vs_uniform_ratio=2, spill_share_threshold=0))
+    lowered = Thresholds(max_to_median_ratio=2, shuffle_vs_uniform_ratio=2, spill_share_threshold=0)
+    sensitive = findings_of(spark, lowered)
     assert [found["code"] for found in sensitive["mild skew"]] == ["DATA_SKEW"]
     assert sensitive["balanced"] == []
     for case in CASES:

@@ -13,11 +13,11 @@ STATES = {
     "blank": ["", " \t", "\N{NO-BREAK SPACE}", "\N{LINE SEPARATOR}\x85"],
     "sound": ["{}", "{ \t}", ' {"a": 1}\t', '\N{EM SPACE}{"a": "}"}', '{"a": {"b": [1e999]}}', '{"line_seal": "x"}'],
     "bad": [
-        *['{"a": 1', '{"a": {"b": 1}', '{"a": "}', '{"a":}', "{", "}", "{,}"],
-        *['{"a": 1}{"b": 2}', '{"a": 1},{"b": 2}', '{"a": 1} junk', '{"a": 1}}', '{"a": 1}] {}', "{}{}"],
-        *["null", "17", '"text"', "[]", '[{"a": 1}]'],
-        *["{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\\q"}', '{"a": "\t"}'],
-        *['{"Task Info": {"Index": 01}}', "\N{ZERO WIDTH NO-BREAK SPACE}{}", "\N{ZERO WIDTH SPACE}"],
+        '{"a": 1', '{"a": {"b": 1}', '{"a": "}', '{"a":}', "{", "}", "{,}",
+        '{"a": 1}{"b": 2}', '{"a": 1},{"b": 2}', '{"a": 1} junk', '{"a": 1}}', '{"a": 1}] {}', "{}{}",
+        "null", "17", '"text"', "[]", '[{"a": 1}]',
+        "{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": "\\q"}', '{"a": "\t"}',
+        '{"Task Info": {"Index": 01}}', "\N{ZERO WIDTH NO-BREAK SPACE}{}", "\N{ZERO WIDTH SPACE}",
     ],
 }
 
@@ -64,7 +64,8 @@ def test_bad_lines_show_no_fields(spark):
 def test_only_the_top_level_kind_counts_however_it_is_spelled(spark):
     escaped = json.dumps(submitted(4)).replace("StageSubmitted", "Stage\\u0053ubmitted")
     mention = {"Event": "SparkListenerJobStart", "Inner": submitted(5)}
-    assert values(decode_kinds(raw(spark, [submitted(3), escaped, mention]), STAGE_SUBMITTED), "stage_id") == [(3,), (4,)]
+    found = decode_kinds(raw(spark, [submitted(3), escaped, mention]), STAGE_SUBMITTED)
+    assert values(found, "stage_id") == [(3,), (4,)]
 
 
 def test_each_line_is_decoded_once_inside_the_jvm(spark, small_sample):

@@ -35,6 +35,6 @@ def test_skewed_ancestors_count_once_however_many_routes_lead_to_them(spark, tab
 
 
 def test_lineage_of_a_very_long_chain(spark, tables):
-    runs = [run(at, parent_run_id=at - 1, wall_time_seconds=float(abs(at - 700) + 100)) for at in range(1500)]
-    wanted = [(at, 0, at, 800 / (abs(at - 700) + 100), min(at, 700)) for at in range(1500)]
+    runs = [run(at, parent_run_id=at - 1, wall_time_seconds=float(abs(at - 700) + 100)) for at in range(LENGTH)]
+    wanted = [(at, 0, at, 800 / (abs(at - 700) + 100), min(at, 700)) for at in range(LENGTH)]
     assert values(jobs.run_lineage_gain(spark, tables(job_runs=runs))) == wanted

@@ -91,7 +91,8 @@ def test_previous_values_reach_across_short_ranges(spark, rows):
 
 @pytest.fixture(scope="module")
 def sides(spark):
-    left = spark.range(3000).selectExpr("id as salt", "case id % 6 when 0 then id % 50 when 1 then null else 7 end as key")
+    mostly_seven = "case id % 6 when 0 then id % 50 when 1 then null else 7 end as key"
+    left = spark.range(3000).selectExpr("id as salt", mostly_seven)
     right = spark.range(40).selectExpr("nullif(id % 30, 9) as key", "id as buckets")
     return left, right
 

@@ -32,7 +32,8 @@ def test_test_labels_do_not_reach_the_classifier(spark, awkward, tables):
 
     sql = f"""
         select log_id, stage_id, verdict as reviewed_verdict,
-            case when verdict is null then 'unlabelled' when review_id % 5 = 0 then 'test' else 'train' end as data_split
+            case when verdict is null then 'unlabelled' when review_id % 5 = 0 then 'test' else 'train' end
+                as data_split
         from ({sql_for("stage_signals")}) left join ({sql_for("stage_labels")}) using (log_id, stage_id)
         where task_count >= 2"""
     assert_same_rows(original.drop("predicted_verdict", "confidence"), query(awkward, sql))
@@ -101,7 +102,8 @@ def test_fewer_distinct_stages_than_clusters(spark, tables, kinds):
 
 def test_evenly_slow_and_oversized_executions_are_anomalies_that_no_rule_sees(spark, tables):
     random = Random(2)
-    factors = {f"usual-{number}": (1, 1) for number in range(30)} | {"slow": (6, 1), "oversized": (1, 40), "new": (9, 9)}
+    factors = {f"usual-{number}": (1, 1) for number in range(30)}
+    factors |= {"slow": (6, 1), "oversized": (1, 40), "new": (9, 9)}
     tasks = [
         task(task_id, int(random.uniform(900, 1100) * time), log_id=log_id, input_bytes=10**6 * size, input_records=500)
         for log_id, (time, size) in factors.items()

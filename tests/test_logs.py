@@ -18,6 +18,7 @@ from stagescope.sources.tables import SCHEMAS, small_table
 from tests.support import (
     LAUNCH_MS,
     assert_same_rows,
+    at,
     completed,
     expected,
     log_lines,
@@ -105,6 +106,14 @@ def test_metrics_and_their_defaults(spark):
     assert values(logs.stages(), "stage_name", "stage_status") == [("stage-0", "incomplete")]
 
 
+def test_absurd_numbers_in_one_log_do_not_stop_the_others(spark, tables):
+    most = 2**63 - 1
+    info, metrics = {"Launch Time": -most, "Finish Time": most}, {"Memory Bytes Spilled": most, "Disk Bytes Spilled": 1}
+    absurd = [task_end(at, remote_bytes=most, local_bytes=at // 2, info=info, metrics=metrics) for at in range(3)]
+    data = tables(log_lines=log_lines("absurd", absurd) + log_lines("sound", skewed_stage()))
+    assert values(jobs.analyze_shipped_logs(spark, data), "log_id", "code") == [("sound", "DATA_SKEW")]
+
+
 def test_rolling_files_are_ordered_by_number(spark, tables):
     lines = log_lines("app", [task_end(2, 0)], "events_10_app") + log_lines("app", [task_end(1, 0)], "events_2_app")
     assert values(jobs.ingest_log_tasks(spark, tables(log_lines=lines)), "task_id") == [(2,)]
@@ -188,7 +197,8 @@ def test_excerpts_are_logs_that_give_their_stage_the_same_findings(spark, sample
 
 
 def test_a_long_excerpt_rolls_over_into_several_files(spark):
-    lines = spark.createDataFrame([("a.gz", n, f"line {n}") for n in (25, 3, 1)], "log_id string, line_number long, line_text string")
+    rows = [("a.gz", number, f"line {number}") for number in (25, 3, 1)]
+    lines = spark.createDataFrame(rows, "log_id string, line_number bigint, line_text string")
     assert values(as_rolling_logs(lines, lines_per_file=10)) == [
         ("eventlog_v2_a%2Egz/events_1_a%2Egz", b"line 1\nline 3\n"),
         ("eventlog_v2_a%2Egz/events_3_a%2Egz", b"line 25\n"),
@@ -215,10 +225,10 @@ class TestIncrementalLoads:
         first = [line for lines, early in logs.values() for line in lines[:early]]
         second = [line for lines, early in logs.values() for line in lines[early:]] + first[:3]
         store = FindingsStore(spark, output)
-        store.apply(raw(spark, first), load=1)
+        store.apply(raw(spark, first), "first")
         assert values(store.findings.read(), "log_id") == [("spoiled",), ("untouched",), ("withdrawn",)]
         for _ in range(2):
-            store.apply(raw(spark, second * 2), load=2)
+            store.apply(raw(spark, second * 2), "second")
         assert values(store.findings.read(), "log_id") == [("raised",), ("untouched",)]
         assert len(values(store.lines.read(), *LINE)) == sum(len(lines) for lines, _ in logs.values())
         redone = spark.read.parquet(f"{output}/findings/contents=changes/batch=2")
@@ -229,15 +239,25 @@ class TestIncrementalLoads:
             raise ConnectionError
 
         store = FindingsStore(spark, output)
-        store.apply(raw(spark, log_lines("a", skewed_stage())), load=1)
+        store.apply(raw(spark, log_lines("a", skewed_stage())), "first")
         monkeypatch.setattr(store.findings, "replace", stop)
         with pytest.raises(ConnectionError):
-            store.apply(raw(spark, log_lines("b", skewed_stage())), load=2)
+            store.apply(raw(spark, log_lines("b", skewed_stage())), "second")
 
         resumed = FindingsStore(spark, output)
-        assert resumed.finished_loads() == [1]
+        assert resumed.finished_loads() == {"first"}
         assert values(resumed.findings.read(), "log_id") == [("a",)]
-        resumed.apply(raw(spark, log_lines("c", skewed_stage())), load=3)
+        resumed.apply(raw(spark, log_lines("c", skewed_stage())), "third")
         assert values(resumed.findings.read(), "log_id") == [("a",), ("b",), ("c",)]
-        with pytest.raises(ValueError, match="higher number"):
-            resumed.apply(raw(spark, []), load=0)
+
+    def test_a_rerun_skips_finished_weeks_but_not_one_that_has_grown(self, spark, tables, output):
+        earlier = log_lines("a", skewed_stage()) + log_lines("b", skewed_stage(), received_at=at(days=7))
+        later = log_lines("c", skewed_stage(), received_at=at(days=13))
+        jobs.incremental_diagnosis_refresh(spark, tables(log_lines=earlier), output)
+        findings = jobs.incremental_diagnosis_refresh(spark, tables(log_lines=earlier + later), output)
+        assert values(findings, "log_id") == [("a",), ("b",), ("c",)]
+        assert values(FindingsStore(spark, output).loads.read()) == [
+            ("week of 2026-03-02, 10 lines",),
+            ("week of 2026-03-09, 10 lines",),
+            ("week of 2026-03-09, 20 lines",),
+        ]

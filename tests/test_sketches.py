@@ -53,7 +53,7 @@ def test_weekly_host_summary(spark, data_dir):
 
 
 def key_counts(data_dir: str, table: str) -> Counter:
-    return Counter(row["join_key"] for row in query(data_dir, f"select join_key from {table} where join_key is not null"))
+    return Counter(row["join_key"] for row in query(data_dir, f"from {table} where join_key is not null"))
 
 
 def test_hot_keys(spark, data_dir):

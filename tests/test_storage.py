@@ -7,6 +7,7 @@ import pytest
 
 from stagescope.errors import StagescopeError
 from stagescope.sources.batch_tables import AppendTable, GroupTable, SnapshotTable, UpsertTable
+from stagescope.sources.sinks import write_table
 from stagescope.sources.tables import small_table
 from stagescope.sources.workspace import scratch_table, shared_folder
 from tests.support import values
@@ -14,7 +15,10 @@ from tests.support import values
 
 @pytest.fixture
 def pairs(spark):
-    return lambda *rows: small_table(spark, [{"key": key, "value": value} for key, value in rows], "key string, value int")
+    def table(*rows):
+        return small_table(spark, [{"key": key, "value": value} for key, value in rows], "key string, value int")
+
+    return table
 
 
 def test_a_repeated_batch_adds_nothing(spark, output, pairs):
@@ -80,3 +84,13 @@ def test_a_cluster_is_never_given_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StagescopeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_output_replaces_an_earlier_one_but_never_someone_elses_folder(spark, output):
+    for size in (5, 2):
+        written = write_table(spark.range(size), f"{output}/ours")
+    assert values(written) == [(0,), (1,)]
+    spark.range(3).write.parquet(f"{output}/theirs")
+    with pytest.raises(StagescopeError, match="isn't an earlier output"):
+        write_table(spark.range(1), f"{output}/theirs")
+    assert spark.read.parquet(f"{output}/theirs").count() == 3
