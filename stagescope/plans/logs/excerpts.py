@@ -15,6 +15,9 @@ from stagescope.sources.workspace import checkpoint, output_folder
 
 LINES_PER_FILE = 5_000
 
+# File systems allow 255 bytes per name. A log whose id would come close goes by the id's hash.
+_LONGEST_NAME = 200
+
 
 def extract_stage_evidence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep of each log only its start and the events of its heaviest shuffle stage, verbatim.
@@ -42,7 +45,8 @@ def extract_stage_evidence(spark: SparkSession, data_dir: str, output_dir: str |
 def as_rolling_logs(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) -> DataFrame:
     """Pack numbered lines into the files of one rolling log per ``log_id``, each of bounded length."""
     # Dots are escaped too, so that no log id can pass for a codec's suffix.
-    name = "replace(url_encode(log_id), '.', '%2E')"
+    escaped = "replace(url_encode(log_id), '.', '%2E')"
+    name = f"if(length({escaped}) <= {_LONGEST_NAME}, {escaped}, sha2(log_id, 256))"
     return (
         lines.groupBy(*LOG, F.expr(f"line_number div {lines_per_file} + 1 as file_index"))
         .agg(F.sort_array(F.collect_list(F.struct("line_number", "line_text"))).alias("lines"))

@@ -68,4 +68,15 @@ def max_split_bytes(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The partitions for a shuffle that adaptive execution can't resize, such as one into a stream's state.
+
+    That is the session's setting, or one per core on a single machine where nobody chose one.
+    """
+    name, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if spark.conf.get(name, None) is None and is_local(spark):
+        return context.defaultParallelism
+    return int(spark.conf.get(name))
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

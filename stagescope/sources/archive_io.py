@@ -75,10 +75,11 @@ def list_folders(batches: Batches, root_uri: str, recursive: bool) -> Batches:
                 entries.append(record)
                 continue
             folder = f"{root}/{record['file_path']}".rstrip("/")
-            entries += [
-                {"file_path": info.path[len(root) + 1 :], "stored_bytes": info.size, "is_folder": not info.is_file}
-                for info in file_system.get_file_info(fs.FileSelector(folder, recursive=recursive))
-            ]
+            for info in file_system.get_file_info(fs.FileSelector(folder, recursive=recursive)):
+                is_folder = info.type == fs.FileType.Directory
+                if is_folder or info.is_file:
+                    file_path = info.path.removeprefix(f"{root}/")
+                    entries.append({"file_path": file_path, "stored_bytes": info.size, "is_folder": is_folder})
         yield pa.RecordBatch.from_pylist(entries, LISTING)
 
 

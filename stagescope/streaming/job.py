@@ -6,7 +6,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stagescope.session import scoped_settings
+from stagescope.session import scoped_settings, shuffle_partitions
 from stagescope.sources.workspace import checkpoint
 
 # State is never expired, so it is kept on disk rather than on the heap unless the session says otherwise.
@@ -56,7 +56,8 @@ class StreamJob(ABC):
             .foreachBatch(self._store_once)
         )
         unset = {name: value for name, value in _STATE_DEFAULTS.items() if self.spark.conf.get(name, None) is None}
-        with scoped_settings(self.spark, unset):
+        partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(self.spark))}
+        with scoped_settings(self.spark, unset | partitions):
             return writer.start()
 
     def catch_up(self, inbox: str, *, files_per_batch: int | None = None) -> None:
