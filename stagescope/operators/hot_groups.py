@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
@@ -71,6 +71,22 @@ def by_group_size(
     return ordinary(small.repartition(*keys)).unionByName(hot(large, found))
 
 
+def above_group_minimum(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Subtract from each of ``columns`` its least value in the row's group."""
+
+    def by_window(small: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        return small.withColumns({name: F.col(name) - F.min(name).over(group) for name in columns})
+
+    def by_lookup(large: DataFrame, _: HotGroups) -> DataFrame:
+        # One row per hot group, and their number is bounded.
+        lowest = large.groupBy(*keys).agg(F.struct(*[F.min(name).alias(name) for name in columns]).alias("lowest"))
+        shifted = {name: F.col(name) - F.col("lowest")[name] for name in columns}
+        return large.join(F.broadcast(lowest), list(keys)).withColumns(shifted).drop("lowest")
+
+    return by_group_size(rows, keys, by_window, by_lookup)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table, uncompressed, against the broadcast limit."""
     limit = max_broadcast_bytes(rows.sparkSession)
@@ -117,7 +133,7 @@ def skew_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
         return rows.join(F.broadcast(lookup), keys, how)
     hot = find_hot_groups(rows, keys)
     if hot is None:
-        return rows.join(lookup, keys, how)
+        return rows.join(lookup.hint("merge"), keys, how)
 
     spark = rows.sparkSession
     salt, buckets = unused_name("salt", rows, lookup), unused_name("buckets", rows, lookup)
@@ -133,4 +149,4 @@ def skew_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     salted_lookup = lookup.join(plan, keys, "left").withColumn(
         salt, F.explode(F.sequence(F.lit(0), bucket_count - 1))
     )
-    return salted_rows.drop(buckets).join(salted_lookup.drop(buckets), [*keys, salt], how).drop(salt)
+    return salted_rows.drop(buckets).join(salted_lookup.drop(buckets).hint("merge"), [*keys, salt], how).drop(salt)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stagescope.functions.numbers import power_of_two_floor
 from stagescope.model import STAGE
+from stagescope.operators.hot_groups import above_group_minimum
 from stagescope.operators.ordered import with_running_total
 from stagescope.operators.quantiles import aggregate_with_quantiles
 from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, uneven_bytes, uneven_records
@@ -97,8 +98,11 @@ def duration_data_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     A correlation near 1 says that the data explains the spread of times; near 0, that something else does.
     """
     measures = "stack(2, 'bytes', shuffle_read_bytes, 'records', shuffle_read_records) as (measure_name, amount)"
+    tasks = clean_tasks(read_table(spark, data_dir, "task_records"))
+    # Shifting changes no fit, and keeps small differences between large numbers from being lost in doubles.
+    shifted = above_group_minimum(tasks, STAGE, ["duration_ms", "shuffle_read_bytes", "shuffle_read_records"])
     return (
-        exported_tasks(spark, data_dir)
+        distinct_tasks(shifted)
         .selectExpr(*STAGE, "duration_ms", measures)
         .groupBy(*STAGE, "measure_name")
         .agg(

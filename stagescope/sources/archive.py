@@ -15,7 +15,7 @@ from stagescope.session import max_split_bytes
 from stagescope.sources import archive_io, folders
 from stagescope.sources.catalog import RUN_FOLDER_DEPTH, UNSUPPORTED_CODECS, catalog_logs, describe_files
 from stagescope.sources.tables import small_table
-from stagescope.sources.workspace import checkpoint
+from stagescope.sources.workspace import checkpoint, scratch_table
 
 # Event logs shrink about tenfold when compressed. This only serves to give tasks similar amounts of text.
 _EXPANSION = 10
@@ -64,12 +64,13 @@ def list_entries(entries: DataFrame, root: str) -> DataFrame:
 
 
 class Archive:
-    """The logs under ``root``. ``files`` is their listing, as ``describe_files`` returns it."""
+    """The logs that lie ``depth`` levels below ``root``, given a ``listing`` of their files."""
 
-    def __init__(self, root: str, files: DataFrame):
-        self.spark = files.sparkSession
+    def __init__(self, root: str, listing: DataFrame, depth: int):
+        self.spark = listing.sparkSession
         self.root = root
-        self.files = files
+        # Spark takes a listing for as small as the one row it grew from. Stored, its true size is known.
+        self.files = describe_files(scratch_table(listing), depth)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, depth: int | None = None) -> "Archive":
@@ -84,7 +85,7 @@ class Archive:
         if depth is None:
             depth = _guess_depth(spark, path)
         root, entry = folders.parent_and_name(spark, path) if depth == 0 else (path, "")
-        return cls(root, describe_files(checkpoint(list_files(spark, root, entry)), max(depth, 1)))
+        return cls(root, list_files(spark, root, entry), max(depth, 1))
 
     def catalog(self) -> DataFrame:
         return catalog_logs(self.files)

@@ -54,8 +54,8 @@ class ArchiveWatch(StreamJob):
             .groupBy("log_path")
             .agg(F.expr("max(stored_bytes) as stored_bytes"), F.expr("any(layout = 'rolling') as is_folder"))
         )
-        listing = checkpoint(list_entries(touched.withColumnRenamed("log_path", "file_path"), self.root))
-        logs = DecodedLogs.from_archive(Archive(self.root, describe_files(listing, self.depth)))
+        listing = list_entries(touched.withColumnRenamed("log_path", "file_path"), self.root)
+        logs = DecodedLogs.from_archive(Archive(self.root, listing, self.depth))
         counts = logs.stage_stats().groupBy(F.col("log_id").alias("log_path")).agg(
             F.expr("count(*) as stage_count"), *finding_counts(self.thresholds)
         )

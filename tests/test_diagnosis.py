@@ -147,6 +147,17 @@ def test_the_95th_percentile_needs_twenty_tasks(spark, tables):
     assert stats == [(19, 900, None), (20, 950, pytest.approx(1805))]
 
 
+def test_the_fit_is_not_blurred_by_large_constants(spark, tables):
+    points = [(1, 2), (2, 9), (4, 5), (8, 17), (9, 11)]
+    tasks = [
+        task(at, offset + duration, stage_id=stage_id, shuffle_read_bytes=offset + size)
+        for stage_id, offset in enumerate([0, 2**60])
+        for at, (size, duration) in enumerate(points)
+    ]
+    plain, shifted = values(jobs.duration_data_fit(spark, tables(task_records=tasks)), "ms_per_unit", "correlation")
+    assert shifted == pytest.approx(plain, rel=1e-12)
+
+
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 def test_skew_evidence_table(spark, request, data):
     data_dir = request.getfixturevalue(data)
