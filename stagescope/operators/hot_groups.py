@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task, and joining around them.
+"""Finding the groups that are too large for one task, and working around them.
 
 One long-lived application, one very wide stage or one join key can hold a third of a table.
 """
@@ -21,6 +21,9 @@ MOST_HOT_GROUPS = 20_000
 
 LEFT_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
+# Several buckets per task even out the collisions of hash partitioning.
+_BUCKETS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class HotGroups:
@@ -36,16 +39,31 @@ class HotGroups:
         same_group = reduce(and_, [F.col(key) == F.col(f"hot_{key}") for key in self.keys])
         return rows.join(hot, same_group, "left_anti"), rows.join(hot, same_group, "left_semi")
 
+    def spread(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Put each row in one of its group's buckets. Rows with a null key match nothing and go anywhere."""
+        unmatchable, scatter = reduce(or_, map(F.isnull, self.keys)), row_hash(rows)
+        return self._salted(rows, salt, lambda count: F.when(unmatchable, scatter).otherwise(F.pmod(scatter, count)))
+
+    def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
+        """Put a copy of each row in every one of its group's buckets."""
+        return self._salted(rows, salt, lambda count: F.explode(F.sequence(F.lit(0), count - 1)))
+
+    def _salted(self, rows: DataFrame, salt: str, from_bucket_count: Callable[[Column], Column]) -> DataFrame:
+        # Both sides of a join must agree on the counts, even if they come from different sessions.
+        spark = self.sizes.sparkSession
+        tasks = F.least(F.ceil(F.col("group_rows") / max_group_rows(spark)), F.lit(shuffle_partitions(spark)))
+        counts = F.broadcast(self.sizes.select(*self.keys, (_BUCKETS_PER_TASK * tasks).alias(salt)))
+        return rows.join(counts, self.keys, "left").withColumn(salt, from_bucket_count(F.coalesce(salt, F.lit(1))))
+
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     """Count rows per key, reading the key columns only. None if every group fits one task."""
-    spark = rows.sparkSession
-    sizes = (
-        rows.groupBy(*keys)
-        .agg(F.expr("count(*) as group_rows"))
-        .where(f"group_rows > {max_group_rows(spark)}")
-    )
-    hot = sizes.orderBy(F.desc("group_rows")).take(MOST_HOT_GROUPS)
+    return _oversized(rows.groupBy(*keys).agg(F.expr("count(*) as group_rows")), keys)
+
+
+def _oversized(sizes: DataFrame, keys: Sequence[str]) -> HotGroups | None:
+    spark = sizes.sparkSession
+    hot = sizes.where(f"group_rows > {max_group_rows(spark)}").orderBy(F.desc("group_rows")).take(MOST_HOT_GROUPS)
     if not hot:
         return None
     table = small_table(spark, [group.asDict() for group in hot], sizes.schema)
@@ -87,6 +105,58 @@ def above_group_minimum(rows: DataFrame, keys: Sequence[str], columns: Sequence[
     return by_group_size(rows, keys, by_window, by_lookup)
 
 
+def skew_safe_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to ``lookup``, whose keys are not.
+
+    A lookup that measures small is broadcast. Otherwise each hot key is salted over as many buckets as
+    its rows need, and the other keys join as usual. Measuring reads both sides an extra time, so
+    checkpoint a costly lookup, and for costly rows name as ``sized_by`` the table they were reduced from.
+    """
+    require_left_preserving(how)
+    keys = list(keys)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    return _salted_join(rows, lookup, keys, how, find_hot_groups(rows if sized_by is None else sized_by, keys))
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, and is hot by the rows it produces.
+
+    Such a key's larger side is spread over buckets and its smaller side copied. Both are read repeatedly.
+    """
+    keys = list(keys)
+    sides = left.selectExpr(*keys, "true as is_left").union(right.selectExpr(*keys, "false"))
+    hot = _oversized(
+        sides.groupBy(*keys).agg(
+            F.expr("greatest(count(*), count_if(is_left) * count_if(not is_left)) as group_rows"),
+            F.expr("count_if(is_left) >= count_if(not is_left) as left_is_larger"),
+        ),
+        keys,
+    )
+    if hot is None:
+        return left.join(right, keys)
+    right_heavy = HotGroups(keys, hot.sizes.where("not left_is_larger"), hot.largest)
+    (left, few_left), (right, many_right) = right_heavy.split(left), right_heavy.split(right)
+    return _salted_join(left, right, keys, "inner", hot).unionByName(
+        _salted_join(many_right, few_left, keys, "inner", hot)
+    )
+
+
+def _salted_join(many: DataFrame, few: DataFrame, keys: list[str], how: str, hot: HotGroups | None) -> DataFrame:
+    if hot is None:
+        return many.join(few.hint("merge"), keys, how)
+    salt = unused_name("salt", many, few)
+    return hot.spread(many, salt).join(hot.replicate(few, salt).hint("merge"), [*keys, salt], how).drop(salt)
+
+
+def require_left_preserving(how: str) -> None:
+    """A join that keeps unmatched rows of the copied side would keep every copy."""
+    if how not in LEFT_PRESERVING_JOINS:
+        raise ValueError(f"how must be one of {', '.join(LEFT_PRESERVING_JOINS)}, not {how!r}")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table, uncompressed, against the broadcast limit."""
     limit = max_broadcast_bytes(rows.sparkSession)
@@ -106,9 +176,7 @@ def _stored_bytes(field: StructField) -> str:
 
 def row_hash(rows: DataFrame) -> Column:
     """A hash of the row's contents. Unlike a random salt, it is the same when a task is retried."""
-    return F.xxhash64(
-        *[F.to_json(f"`{name}`") if "map<" in kind else f"`{name}`" for name, kind in rows.dtypes]
-    )
+    return F.xxhash64(*[F.to_json(f"`{name}`") if "map<" in kind else f"`{name}`" for name, kind in rows.dtypes])
 
 
 def unused_name(wanted: str, *tables: DataFrame) -> str:
@@ -117,36 +185,3 @@ def unused_name(wanted: str, *tables: DataFrame) -> str:
     while wanted in taken:
         wanted += "_"
     return wanted
-
-
-def skew_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to ``lookup``, whose keys are not.
-
-    A lookup that measures small is broadcast. Otherwise each hot key is salted over as many buckets
-    as its rows need, and the other keys join as usual. The lookup is read more than once, so
-    checkpoint it first if it is costly to compute.
-    """
-    if how not in LEFT_PRESERVING_JOINS:
-        raise ValueError(f"how must be one of {', '.join(LEFT_PRESERVING_JOINS)}, not {how!r}")
-    keys = list(keys)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    hot = find_hot_groups(rows, keys)
-    if hot is None:
-        return rows.join(lookup.hint("merge"), keys, how)
-
-    spark = rows.sparkSession
-    salt, buckets = unused_name("salt", rows, lookup), unused_name("buckets", rows, lookup)
-    needed = F.least(F.ceil(F.col("group_rows") / max_group_rows(spark)), F.lit(shuffle_partitions(spark)))
-    # Several buckets per task even out the collisions of hash partitioning.
-    plan = F.broadcast(hot.sizes.select(*keys, (4 * needed).alias(buckets)))
-    bucket_count = F.coalesce(buckets, F.lit(1))
-    # A null key matches nothing, so such rows may go anywhere.
-    unmatchable = reduce(or_, map(F.isnull, keys))
-    salted_rows = rows.join(plan, keys, "left").withColumn(
-        salt, F.when(unmatchable, row_hash(rows)).otherwise(F.pmod(row_hash(rows), bucket_count))
-    )
-    salted_lookup = lookup.join(plan, keys, "left").withColumn(
-        salt, F.explode(F.sequence(F.lit(0), bucket_count - 1))
-    )
-    return salted_rows.drop(buckets).join(salted_lookup.drop(buckets).hint("merge"), [*keys, salt], how).drop(salt)

@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagescope.operators.hot_groups import LEFT_PRESERVING_JOINS, row_hash, unused_name
+from stagescope.operators.hot_groups import require_left_preserving, row_hash, unused_name
 
 SALT_BUCKETS = 16
 
@@ -64,11 +64,9 @@ def salted_join(
     """The rows of the plain join, with the work for each hot key spread over ``buckets`` tasks.
 
     A hot fact's bucket follows the integer column ``spread_by``, or else a hash of the row, so a
-    retried task sends it to the same place. Joins that keep unmatched dimension rows aren't offered,
-    as they would keep every copy.
+    retried task sends it to the same place.
     """
-    if how not in LEFT_PRESERVING_JOINS:
-        raise ValueError(f"how must be one of {', '.join(LEFT_PRESERVING_JOINS)}, not {how!r}")
+    require_left_preserving(how)
     dimension_key = dimension_key or key
     salt = unused_name("salt", facts, dimension)
     spread = F.col(spread_by) if spread_by else row_hash(facts)

@@ -64,7 +64,7 @@ class DecodedLogs:
         unusable = self.damaged.where("verdict = 'corrupt'").select(*LOG)
         if self.rejected is not None:
             unusable = unusable.union(self.rejected.select(*LOG))
-        return skew_safe_join(rows, unusable, LOG, "left_anti")
+        return skew_safe_join(rows, unusable, LOG, "left_anti", sized_by=self.lines)
 
     def tasks(self) -> DataFrame:
         """The latest successful attempt of every task, in every stage attempt."""
@@ -72,7 +72,8 @@ class DecodedLogs:
 
     def tasks_of(self, stages: DataFrame) -> DataFrame:
         """The tasks of the given stage attempts only."""
-        return skew_safe_join(self._tasks(), stages.select(*STAGE_ATTEMPT), STAGE_ATTEMPT, "left_semi")
+        wanted = stages.select(*STAGE_ATTEMPT)
+        return latest_attempts(skew_safe_join(successful_attempts(self.lines), wanted, STAGE_ATTEMPT, "left_semi"))
 
     def attempts(self) -> DataFrame:
         """Every stage attempt with its task count, total task time and shuffle bytes."""

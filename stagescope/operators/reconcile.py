@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagescope.errors import ResultMismatchError
-from stagescope.operators.hot_groups import skew_safe_join
-from stagescope.sources.workspace import checkpoint
+from stagescope.operators.hot_groups import many_to_many_join, skew_safe_join
+from stagescope.sources.workspace import checkpoint, scratch_table
 
 # Given how many rows two results have in common, whether either has any beyond those.
 _VERDICT = [
@@ -61,7 +61,7 @@ def compare_runs(results: DataFrame, pairs: DataFrame, columns: Sequence[str]) -
     copies = _copies(results, columns)
     baselines = copies.selectExpr("run_id as baseline_run_id", "row", "copies as baseline_copies")
     shared = (
-        skew_safe_join(copies, pairs.select("run_id", "baseline_run_id"), ["run_id"])
+        skew_safe_join(copies, pairs.select("run_id", "baseline_run_id"), ["run_id"], sized_by=results)
         .join(baselines, ["baseline_run_id", "row"])
         .groupBy("run_id")
         .agg(F.expr("sum(least(copies, baseline_copies)) as shared_rows"))
@@ -80,9 +80,9 @@ def run_differences(results: DataFrame, pairs: DataFrame, columns: Sequence[str]
     """Every row that a run and its baseline hold a different number of times, with both counts."""
     pair = ["run_id", "baseline_run_id"]
     pairs = checkpoint(pairs.select(*pair))
-    copies = _copies(results, columns)
+    copies = scratch_table(_copies(results, columns))
     own = skew_safe_join(copies, pairs, ["run_id"]).selectExpr(*pair, "row", "0L as expected", "copies as found")
-    expected = skew_safe_join(copies.withColumnRenamed(*pair), pairs, ["baseline_run_id"])
+    expected = many_to_many_join(copies.withColumnRenamed("run_id", "baseline_run_id"), pairs, ["baseline_run_id"])
     return (
         own.union(expected.selectExpr(*pair, "row", "copies", "0L"))
         .groupBy(*pair, "row")

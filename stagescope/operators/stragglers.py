@@ -13,7 +13,7 @@ from stagescope.operators.stage_stats import IS_COMPARABLE, clean_tasks, stage_s
 from stagescope.sources.workspace import checkpoint
 
 
-def judge_tasks(tasks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def assess_tasks(tasks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Hold every task of a stage with several tasks against that stage.
 
     ``is_straggler`` applies the time threshold to the task. ``data_heavy``, ``gc_heavy`` and
@@ -38,8 +38,14 @@ def judge_tasks(tasks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -
         records_multiple >= thresholds.records_vs_uniform_ratio
     )
     gc_heavy = ratio("jvm_gc_time_ms", "executor_run_time_ms") >= thresholds.gc_share_threshold
+    own = clean_tasks(tasks).select(
+        *TASK,
+        "host_name", "duration_ms", "shuffle_read_bytes", "shuffle_read_records",
+        gc_heavy.alias("gc_heavy"),
+        F.expr("spill_memory_bytes > 0 or spill_disk_bytes > 0").alias("spilled"),
+    )
     return (
-        skew_safe_join(clean_tasks(tasks), stages, STAGE)
+        skew_safe_join(own, stages, STAGE)
         .select(
             *TASK,
             "host_name",
@@ -47,8 +53,8 @@ def judge_tasks(tasks: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -
             slow.alias("is_straggler"),
             ratio("duration_ms", "median_task_ms", if_zero=math.inf).alias("times_median"),
             data_heavy.alias("data_heavy"),
-            gc_heavy.alias("gc_heavy"),
-            F.expr("spill_memory_bytes > 0 or spill_disk_bytes > 0").alias("spilled"),
+            "gc_heavy",
+            "spilled",
         )
         .distinct()
         .withColumn("unexplained", F.expr("not (data_heavy or gc_heavy or spilled)"))

@@ -7,7 +7,7 @@ from stagescope.functions.numbers import if_positive, sorted_quantile
 from stagescope.functions.text import setting_value
 from stagescope.model import LOG, STAGE
 from stagescope.operators.graphs import trace_to_roots
-from stagescope.operators.hot_groups import skew_safe_join
+from stagescope.operators.hot_groups import many_to_many_join, skew_safe_join
 from stagescope.operators.ordered import with_previous_values
 from stagescope.plans.stages.measures import exported_tasks
 from stagescope.plans.stages.reports import exported_stages
@@ -89,10 +89,10 @@ def stage_regressions(
     )
     runs = (
         read_table(spark, data_dir, "job_runs")
-        .where("capture = 'records' and input_rows > 0")
+        .where("capture = 'records' and input_rows > 0 and log_id is not null")
         .select(*LOG, "run_id", "workload", "run_mode", "started_at", "input_rows")
     )
-    rates = checkpoint(skew_safe_join(per_name, runs, LOG).withColumn("ms_per_row", F.expr("task_ms / input_rows")))
+    rates = checkpoint(many_to_many_join(per_name, runs, LOG).withColumn("ms_per_row", F.expr("task_ms / input_rows")))
     series = ["workload", "run_mode", "stage_name"]
     slower = F.col("ms_per_row") > F.col("usual_ms_per_row") * slowdown
     return (

@@ -9,7 +9,7 @@ from stagescope.model import LOG, STAGE, TASK
 from stagescope.operators.ordered import with_rank
 from stagescope.operators.rules import DATA_SKEW, DEFAULT_THRESHOLDS, Thresholds, rules
 from stagescope.operators.stage_stats import IS_COMPARABLE, MIN_TASKS_FOR_P95
-from stagescope.operators.stragglers import judge_tasks
+from stagescope.operators.stragglers import assess_tasks
 from stagescope.plans.stages.diagnosis import exported_stage_stats
 from stagescope.sources.sinks import write_table
 from stagescope.sources.tables import read_table
@@ -51,8 +51,8 @@ def straggler_tasks(
     spark: SparkSession, data_dir: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """List every slow task with what could explain it: too much data, garbage collection or spill."""
-    judged = judge_tasks(read_table(spark, data_dir, "task_records"), thresholds)
-    return judged.where("is_straggler").drop("is_straggler")
+    assessed = assess_tasks(read_table(spark, data_dir, "task_records"), thresholds)
+    return assessed.where("is_straggler").drop("is_straggler")
 
 
 def slow_host_ranking(
@@ -60,7 +60,7 @@ def slow_host_ranking(
 ) -> DataFrame:
     """Rank machines by the share of their tasks that were slow for no reason visible in the metrics."""
     hosts = checkpoint(
-        judge_tasks(read_table(spark, data_dir, "task_records"), thresholds)
+        assess_tasks(read_table(spark, data_dir, "task_records"), thresholds)
         .where("host_name is not null")
         .groupBy("host_name")
         .agg(

@@ -12,6 +12,7 @@ import sys
 import uuid
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,6 +37,8 @@ LINES = pa.schema(
 
 _BATCH_CHARACTERS = 8 << 20
 _SEEK_BYTES = 64 << 10
+# On an object store every read is a request, so reads have to be large.
+_READ_BYTES = 8 << 20
 # Arrow reports damaged zstd data as a plain OSError with one of these messages.
 _ZSTD_DAMAGE = ("ZSTD decompress failed", "Truncated compressed stream")
 
@@ -75,7 +78,9 @@ def list_folders(batches: Batches, root_uri: str, recursive: bool) -> Batches:
                 entries.append(record)
                 continue
             folder = f"{root}/{record['file_path']}".rstrip("/")
-            for info in file_system.get_file_info(fs.FileSelector(folder, recursive=recursive)):
+            # The top folder has to exist, but one found in it may since have been cleaned away.
+            selector = fs.FileSelector(folder, allow_not_found=recursive, recursive=recursive)
+            for info in file_system.get_file_info(selector):
                 is_folder = info.type == fs.FileType.Directory
                 if is_folder or info.is_file:
                     file_path = info.path.removeprefix(f"{root}/")
@@ -86,24 +91,23 @@ def list_folders(batches: Batches, root_uri: str, recursive: bool) -> Batches:
 def read_splits(batches: Batches, root_uri: str) -> Batches:
     """Stream the lines of each file split, numbered on from its ``lines_before``.
 
-    Damaged content ends the split with one ``read_error`` row. Any other failure is raised, so that
-    Spark retries the task instead of a storage hiccup being blamed on the log.
+    A damaged or vanished file ends its split with one ``read_error`` row. Any other failure is raised,
+    so that Spark retries the task instead of a storage hiccup being blamed on the log.
     """
     file_system, root = _file_system(root_uri)
     pending, pending_bytes = [], 0
     for split in _records(batches):
-        with file_system.open_input_file(f"{root}/{split['file_path']}") as stored:
-            for lines in _split_lines(stored, split):
-                pending.append(lines)
-                pending_bytes += lines.nbytes
-                if pending_bytes >= _BATCH_CHARACTERS:
-                    yield pa.concat_batches(pending)
-                    pending, pending_bytes = [], 0
+        for lines in _split_lines(file_system, root, split):
+            pending.append(lines)
+            pending_bytes += lines.nbytes
+            if pending_bytes >= _BATCH_CHARACTERS:
+                yield pa.concat_batches(pending)
+                pending, pending_bytes = [], 0
     if pending:
         yield pa.concat_batches(pending)
 
 
-def _split_lines(stored: pa.NativeFile, split: dict) -> Batches:
+def _split_lines(file_system: fs.FileSystem, root: str, split: dict) -> Batches:
     line_no = split["lines_before"]
 
     def as_batch(texts: pa.Array, error: str | None = None) -> pa.RecordBatch:
@@ -115,29 +119,36 @@ def _split_lines(stored: pa.NativeFile, split: dict) -> Batches:
         return pa.record_batch([log_id, file_name, numbers, texts, errors], LINES)
 
     try:
-        text = io.TextIOWrapper(_content(stored, split), encoding="utf-8", newline=None)
-        while lines := text.readlines(_BATCH_CHARACTERS):
-            yield as_batch(pc.ascii_rtrim(pa.array(lines, pa.string()), "\n"))
-            line_no += len(lines)
-    except UnicodeDecodeError:
-        yield as_batch(pa.array([""]), "not valid UTF-8")
-    except (EOFError, zlib.error, OSError) as error:
-        if isinstance(error, OSError) and not isinstance(error, gzip.BadGzipFile):
-            if not str(error).startswith(_ZSTD_DAMAGE):
-                raise
-        yield as_batch(pa.array([""]), f"damaged {split['codec']} data: {error}")
-
-
-def _content(stored: pa.NativeFile, split: dict):
+        with file_system.open_input_file(f"{root}/{split['file_path']}") as stored:
+            text = io.TextIOWrapper(_content(stored, split), encoding="utf-8", newline=None)
+            while lines := text.readlines(_BATCH_CHARACTERS):
+                yield as_batch(pc.ascii_rtrim(pa.array(lines, pa.string()), "\n"))
+                line_no += len(lines)
+    except (UnicodeDecodeError, EOFError, zlib.error, OSError) as error:
+        if (damage := _damage(error, split["codec"])) is None:
+            raise
+        yield as_batch(pa.array([""]), damage)
+
+
+def _damage(error: Exception, codec: str) -> str | None:
+    """What is wrong with the file, or None if the fault lies with the storage."""
+    if isinstance(error, UnicodeDecodeError):
+        return "not valid UTF-8"
+    if isinstance(error, FileNotFoundError):
+        return "renamed or removed since it was listed"
+    if isinstance(error, EOFError | zlib.error | gzip.BadGzipFile) or str(error).startswith(_ZSTD_DAMAGE):
+        return f"damaged {codec} data: {error}"
+    return None
+
+
+def _content(stored: pa.NativeFile, split: dict) -> BinaryIO:
     """The split's bytes. Only the listed length is read, in case the file is still growing."""
-    size = split["stored_bytes"]
-    if split["codec"] == "gzip":
-        return gzip.GzipFile(fileobj=stored.get_stream(0, size), mode="rb")
-    if split["codec"] == "zstd":
-        return pa.CompressedInputStream(stored.get_stream(0, size), "zstd")
     start = _next_line_start(stored, split["start"], split["end"])
-    end = start if start == split["end"] else _next_line_start(stored, split["end"], size)
-    return stored.get_stream(start, end - start)
+    end = start if start == split["end"] else _next_line_start(stored, split["end"], split["stored_bytes"])
+    raw = pa.BufferedInputStream(stored.get_stream(start, end - start), _READ_BYTES)
+    if split["codec"] == "gzip":
+        return gzip.GzipFile(fileobj=raw, mode="rb")
+    return pa.CompressedInputStream(raw, "zstd") if split["codec"] == "zstd" else raw
 
 
 def _next_line_start(stored: pa.NativeFile, offset: int, limit: int) -> int:

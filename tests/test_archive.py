@@ -10,6 +10,7 @@ import zstandard
 
 from stagescope import jobs
 from stagescope.errors import BadLogError, NoStagesError
+from stagescope.operators.logs import DecodedLogs
 from stagescope.plans.archive.analysis import analyze_event_logs
 from stagescope.session import MAX_SPLIT_BYTES, scoped_settings
 from stagescope.sources.archive import Archive, write_files
@@ -181,6 +182,15 @@ def test_the_report_lists_stages_in_order_with_notes_explanations_and_evidence(s
     assert re.fullmatch("\n".join(wanted) + "\n", text_of(f"{output}/report"))
 
 
+def test_a_log_that_is_renamed_after_the_listing_does_not_stop_the_others(spark, tmp_path):
+    root = lay_out(tmp_path, dict.fromkeys(["a", "b.inprogress"], log_bytes(skewed_stage())))
+    archive = Archive.open(spark, root)
+    (tmp_path / "b.inprogress").rename(tmp_path / "b")
+    logs = DecodedLogs.from_archive(archive)
+    assert values(logs.stages(), "log_id") == [("a",)]
+    assert values(logs.problems(), "log_id", "reason") == [("b.inprogress", "unreadable")]
+
+
 def test_asking_for_a_stage_that_is_not_there_fails_clearly(spark, tmp_path):
     root = lay_out(tmp_path, {"app": log_bytes(skewed_stage(1))})
     with pytest.raises(NoStagesError, match="no stage 7"):

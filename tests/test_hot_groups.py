@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stagescope.operators import hot_groups
-from stagescope.operators.hot_groups import find_hot_groups, fits_broadcast, skew_safe_join
+from stagescope.operators.hot_groups import find_hot_groups, fits_broadcast, many_to_many_join, skew_safe_join
 from stagescope.operators.ordered import with_previous_values, with_rank, with_running_total
 from stagescope.operators.quantiles import aggregate_with_quantiles
 from stagescope.session import MAX_BROADCAST_BYTES, scoped_settings
@@ -109,6 +109,15 @@ def test_a_hot_key_and_the_null_key_are_spread_over_tasks(spark, sides, as_if_hu
     assert max(per_task)[0] < 0.3 * sum(count for (count,) in per_task)
 
 
+def test_a_many_to_many_join_spreads_whichever_side_is_larger(spark, as_if_huge):
+    left = spark.range(420).selectExpr("id as a", "case when id < 400 then 1 when id < 402 then 2 else id end as key")
+    right = spark.range(410).selectExpr("id as b", "case when id < 400 then 2 when id < 402 then 1 else id end as key")
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = many_to_many_join(left, right, ["key"])
+        assert_same_rows(joined, records(left.join(right, "key")))
+        assert max(values(joined.groupBy("key", F.spark_partition_id()).count(), "count"))[0] < 300
+
+
 def test_joins_that_would_keep_the_copies_are_refused(sides):
     with pytest.raises(ValueError, match="how must be"):
         skew_safe_join(*sides, ["key"], "full")
