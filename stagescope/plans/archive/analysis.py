@@ -1,5 +1,7 @@
 """Diagnosing event-log files from end to end."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from stagescope.sources.sinks import write_json, write_table
 from stagescope.sources.tables import read_table
 from stagescope.sources.workspace import checkpoint, output_folder
 
+log = logging.getLogger(__name__)
+
 
 def analyze_event_logs(
     spark: SparkSession,
@@ -121,4 +125,6 @@ def summarize_runs(spark: SparkSession, data_dir: str, output_dir: str | None =
         )
     )
     write_json(summaries.withColumn("evidence", F.parse_json("evidence")), f"{output}/summaries")
+    for state, runs in summaries.where("run_state != 'ok'").groupBy("run_state").count().collect():
+        log.warning("%d runs are in state %s; see %s/summaries", runs, state, output)
     return summaries.drop("problem", "evidence")

@@ -72,7 +72,8 @@ class JoinRun:
 
 
 def join_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "join_facts"), read_table(spark, data_dir, "join_dims")
+    facts = read_table(spark, data_dir, "join_facts").select("fact_id", "join_key", "fact_value")
+    return facts, read_table(spark, data_dir, "join_dims").select("join_key", "dim_value")
 
 
 def mode_settings(spark: SparkSession, mode: str, tuning: JoinTuning) -> dict[str, str]:

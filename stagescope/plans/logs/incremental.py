@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagescope.functions.clock import monday_of, utc_date
 from stagescope.model import LINE, LOG, STAGE
-from stagescope.operators.events import decode_lines
+from stagescope.operators.events import bad_text, decode_lines
 from stagescope.operators.logs import EVENT_COLUMNS, DecodedLogs
 from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds
 from stagescope.plans.logs.analysis import explained_findings
@@ -40,8 +40,9 @@ class FindingsStore:
             touched = touched.union(self.lines.read(undiagnosed).select(*LOG))
         touched = checkpoint(touched.distinct())
 
-        columns = [*EVENT_COLUMNS, "line_state"]
-        new_lines = decode_lines(use_all_cores(raw_lines)).select(*columns).distinct()
+        columns = [*EVENT_COLUMNS, "line_state", "bad_text"]
+        decoded = decode_lines(use_all_cores(raw_lines)).withColumn("bad_text", bad_text())
+        new_lines = decoded.select(*columns).distinct()
         if batch > 0:
             new_lines = new_lines.join(self.lines.read_groups(touched), LINE, "left_anti").select(*columns)
         self.lines.append(new_lines, batch)

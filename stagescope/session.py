@@ -35,7 +35,8 @@ def build_session(
 def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the caller's back.
 
-    Spark reads settings when an action runs, so the action has to be inside the block.
+    Spark reads settings when an action runs, so the action has to be inside the block. Jobs that run at
+    the same time should each get a session of their own, from ``spark.newSession()``.
     """
     before = {name: spark.conf.get(name, None) for name in settings}
     try:

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from stagescope.session import MAX_GROUP_ROWS, MAX_SPLIT_BYTES, build_session, scoped_settings
+from stagescope.session import build_session, scoped_settings
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import TINY_LIMITS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -58,7 +58,5 @@ def output(tmp_path) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Limits so low that small tables take the paths meant for hot groups, large lookups and large files."""
-    limits = {MAX_GROUP_ROWS: "12", MAX_SPLIT_BYTES: "3000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with scoped_settings(spark, limits):
+    with scoped_settings(spark, TINY_LIMITS):
         yield

@@ -12,11 +12,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from stagescope.plain_sql import sql_for
+from stagescope.session import MAX_GROUP_ROWS, MAX_SPLIT_BYTES
 from stagescope.sources.tables import SCHEMAS
 
 MONDAY = datetime(2026, 3, 2, tzinfo=timezone.utc)
 LAUNCH_MS = 1_772_409_600_000
 
+# Limits so low that small tables take the paths meant for hot groups, large files and large lookups.
+TINY_LIMITS = {MAX_GROUP_ROWS: "12", MAX_SPLIT_BYTES: "3000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def at(**offset) -> datetime:
     return MONDAY + timedelta(**offset)

@@ -1,39 +1,55 @@
-"""Every job whose result can be stated in SQL gives that result."""
+"""Every job whose result can be stated in SQL gives that result, and every job copes with empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from stagescope import jobs
 from stagescope.plain_sql import has_sql
-from stagescope.session import scoped_settings
 from stagescope.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, expected, write_tables
-
-STATED = [name for name in jobs.__all__ if has_sql(name)]
+from tests.support import TINY_LIMITS, assert_same_rows, expected, records, write_tables
 
+SETTINGS = {
+    "sample": {},
+    "awkward": {**TINY_LIMITS, "spark.sql.session.timeZone": "Pacific/Chatham"},
+    "empty": {},
+}
+CASES = [(name, data) for data in SETTINGS for name in jobs.__all__ if has_sql(name) or data == "empty"]
 
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
-
+ROWS_WITHOUT_INPUT = {"approx_join_size": 1, "compare_join_mitigations": 3, "profile_join_mitigations": 3}
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample(spark, sample, name):
-    assert_same_rows(getattr(jobs, name)(spark, sample), expected(sample, name))
 
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_in_hot_groups_and_a_far_time_zone(spark, awkward, as_if_huge, name):
-    wanted = expected(awkward, name)
-    assert wanted
-    with scoped_settings(spark, {"spark.sql.session.timeZone": "Pacific/Chatham"}):
-        assert_same_rows(getattr(jobs, name)(spark, awkward), wanted)
+@pytest.fixture(scope="module")
+def data_dirs(sample, awkward, tmp_path_factory):
+    empty = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+    return {"sample": sample, "awkward": awkward, "empty": empty}
 
 
-@pytest.mark.parametrize("name", jobs.__all__)
-def test_on_empty_tables(spark, empty, name):
-    result = getattr(jobs, name)(spark, empty)
-    if name in STATED:
-        assert_same_rows(result, expected(empty, name))
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs):
+    """Run the selected cases side by side, each in its own session, since one small job leaves most cores idle."""
+
+    def run(name, data):
+        session = spark.newSession()
+        for setting in SETTINGS[data].items():
+            session.conf.set(*setting)
+        return records(getattr(jobs, name)(session, data_dirs[data]))
+
+    batch_jobs, streams = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    yield {
+        (case["name"], case["data"]): (streams if case["name"].startswith("stream") else batch_jobs).submit(run, **case)
+        for case in selected
+    }
+    for pool in (batch_jobs, streams):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_result(results, data_dirs, name, data):
+    found = results[name, data].result()
+    if has_sql(name):
+        assert_same_rows(found, expected(data_dirs[data], name))
+        assert found or data == "empty"
     else:
-        fixed_rows = {"approx_join_size": 1, "compare_join_mitigations": 3, "profile_join_mitigations": 3}
-        assert len(result.collect()) == fixed_rows.get(name, 0)
+        assert len(found) == ROWS_WITHOUT_INPUT.get(name, 0)
