@@ -94,11 +94,12 @@ _STRICT_JSON = {
 }
 
 
-def decode_lines(lines: DataFrame) -> DataFrame:
+def decode_lines(lines: DataFrame, task_starts: bool = False) -> DataFrame:
     """Add ``file_index``, ``line_state``, ``event_kind`` and the event's fields to each raw line.
 
     ``line_state`` is ``blank``, ``sound`` for exactly one JSON object, or ``bad``. Only sound lines
     have a kind and fields. A field of an unexpected type reads as null. Works on streams too.
+    Task starts are nearly half of a log, and are only validated unless ``task_starts`` asks for them.
 
     ``from_json`` stops at the end of the first object and would accept two events glued together. So
     a seal is added as a last field, before the line's final brace: the parser reaches it only if that
@@ -107,7 +108,8 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     raw = F.col("line_text")
     text = F.when(_in_braces(raw), raw).otherwise(F.btrim(raw, F.lit(WHITE_SPACE)))
     sealed = F.expr("""concat(string(left(binary(text), octet_length(text) - 1)), ',"line_seal":', seal, '}')""")
-    parsed = F.from_json("sealed", f"{EVENT_SCHEMA}, line_seal bigint, parse_error string", _STRICT_JSON)
+    wanted = F.when(F.lit(task_starts) | ~raw.startswith(f'{{"Event":"{TASK_START}"'), F.col("sealed"))
+    parsed = F.from_json(wanted, f"{EVENT_SCHEMA}, line_seal bigint, parse_error string", _STRICT_JSON)
     fields = {**STAGE_IDS, **STAGE_FIELDS, **TASK_FIELDS, **FURTHER_FIELDS}
     return (
         lines.withColumns({"file_index": rolling_index("file_name"), "text": text, "seal": F.xxhash64(raw)})
@@ -128,9 +130,11 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
 
 def _line_state() -> Column:
-    # A parse error may be a mere type mismatch, so those few lines get a second, untyped look.
+    # Lines that weren't decoded get an untyped look, as do those whose error may be a mere type mismatch.
     untyped = F.from_json("sealed", "line_seal string, parse_error string", _STRICT_JSON)
-    whole = F.expr("event.line_seal = seal") & (F.isnull("event.parse_error") | F.isnull(untyped.parse_error))
+    whole = F.expr("event.line_seal = seal and event.parse_error is null") | (
+        untyped == F.expr("struct(string(seal) as line_seal, string(null) as parse_error)")
+    )
     # An empty object has no field for the seal to follow, and is recognised by its shape.
     empty_object = F.col("text").rlike(r"^\{[ \t\r\n]*\}\z")
     return F.when(F.col("text") == "", "blank").when(whole | empty_object, "sound").otherwise("bad")

@@ -21,6 +21,8 @@ from stagescope.sources.workspace import checkpoint, scratch_table
 _EXPANSION = 10
 # Until the lines of earlier splits have been counted, each split numbers its own from a multiple of this.
 _SPLIT_STRIDE = 1 << 40
+# Dealing several splits to each task keeps tasks even, and lets a single middling log use every core.
+_SPLITS_PER_TASK = 8
 _LISTING = from_arrow_schema(archive_io.LISTING)
 
 
@@ -139,7 +141,7 @@ class Archive:
     @cached_property
     def _splits(self) -> DataFrame:
         """Plain files in byte ranges. A compressed file can only be read from its start."""
-        width = max_split_bytes(self.spark)
+        width = math.ceil(max_split_bytes(self.spark) / _SPLITS_PER_TASK)
         return (
             self.files.where(F.col("is_event_file") & ~F.col("codec").isin(*UNSUPPORTED_CODECS))
             .where("stored_bytes > 0")
@@ -170,7 +172,7 @@ class Archive:
         def scan(oversized: bool) -> DataFrame:
             return (
                 splits.where((F.col("text_bytes") > width) == oversized)
-                .repartition(tasks(oversized), "file_path", "split_no")
+                .repartition(tasks(oversized))
                 .mapInArrow(read, from_arrow_schema(archive_io.LINES))
             )
 

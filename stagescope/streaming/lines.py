@@ -94,7 +94,7 @@ class UnfinishedTasks(StreamJob):
     def transform(self, rows: DataFrame) -> DataFrame:
         start = F.when(is_kind(TASK_START), F.struct(*LOG_ORDER, "stage_id", "host_name", "launch_ms"))
         return (
-            decode_lines(rows)
+            decode_lines(rows, task_starts=True)
             .where(is_kind(TASK_START, TASK_END))
             .groupBy(*LOG, "task_id")
             .agg(

@@ -138,7 +138,7 @@ def lay_out(folder: Path, files: dict[str, bytes]) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("split_bytes", [1, 2, 7])
+@pytest.mark.parametrize("split_bytes", [1, 2, 7, 16, 56])
 def test_where_a_file_is_split_does_not_matter(spark, tmp_path, split_bytes):
     texts = {"mixed": "é1\r\n\r\n2\r3\n\n\na long line of 在庫\r\r\nlast", "carriage": "a\rb\r\rc\r", "feeds": "\n\nx\n"}
     root = lay_out(tmp_path / "logs", {name: text.encode() for name, text in texts.items()})

@@ -7,7 +7,7 @@ import pytest
 
 from stagescope.operators.events import STAGE_SUBMITTED, decode_kinds, decode_lines
 from stagescope.sources.tables import SCHEMAS, small_table
-from tests.support import log_lines, records, submitted, task_end, values
+from tests.support import log_lines, records, submitted, task_end, task_start, values
 
 STATES = {
     "blank": ["", " \t", "\N{NO-BREAK SPACE}", "\N{LINE SEPARATOR}\x85"],
@@ -61,6 +61,14 @@ def test_bad_lines_show_no_fields(spark):
     assert values(decode_lines(raw(spark, [glued])), "event_kind", "task_id") == [(None, None)]
 
 
+def test_task_starts_are_always_validated_but_decoded_only_on_request(spark):
+    start = json.dumps(task_start(4), separators=(",", ":"))
+    lines = raw(spark, [start, start[:-1], start * 2])
+    states = ["line_no", "line_state", "task_id"]
+    assert values(decode_lines(lines), *states) == [(1, "sound", None), (2, "bad", None), (3, "bad", None)]
+    assert values(decode_lines(lines, task_starts=True), *states)[0] == (1, "sound", 4)
+
+
 def test_only_the_top_level_kind_counts_however_it_is_spelled(spark):
     escaped = json.dumps(submitted(4)).replace("StageSubmitted", "Stage\\u0053ubmitted")
     mention = {"Event": "SparkListenerJobStart", "Inner": submitted(5)}
