@@ -39,16 +39,43 @@ THRESHOLD_OPTIONS = {
     "gc_share_threshold": "--gc-share",
 }
 
+OPTION_HELP = {
+    "path": "an event log, a folder of logs, or a folder of run folders",
+    "data_dir": "the folder that holds the input tables",
+    "output_dir": "where the job writes its tables",
+    "depth": "how many levels below the path the logs lie",
+    "stage_id": "look at this stage only",
+    "strict": "fail on a bad log or a changed result instead of reporting it",
+    "deliveries": "how many batches to feed the table in",
+    "max_to_median_ratio": "longest over median task time",
+    "shuffle_vs_uniform_ratio": "a task's shuffle bytes over an even share",
+    "records_vs_uniform_ratio": "a task's shuffle records over an even share",
+    "spill_share_threshold": "bytes spilled over bytes read",
+    "gc_share_threshold": "garbage collection over run time",
+    "mode": "baseline, aqe or salted; comparisons also take all",
+    "hot_keys": "the join keys to salt",
+    "buckets": "salt buckets per hot key",
+    "shares": "a key is hot if it fills one of this many even shares",
+    "skew_factor": "divide partitions above this multiple of the median one",
+    "skew_threshold_bytes": "divide only partitions above this size",
+    "partitions": "how many ways to divide the rows by key",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stagescope", description="Explain why Spark jobs are slow.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter in _parameters(job):
             if parameter.default is parameter.empty:
-                command.add_argument(parameter.name)
+                command.add_argument(parameter.name, help=OPTION_HELP.get(parameter.name))
             elif is_dataclass(group := _plain_type(parameter.annotation)):
                 for field, annotation in get_type_hints(group).items():
                     _add_option(command, field, annotation, getattr(parameter.default, field, None))
@@ -109,7 +136,7 @@ def _plain_type(annotation: Any) -> type:
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
     flag = THRESHOLD_OPTIONS.get(name, f"--{name.replace('_', '-')}")
     if annotation is bool:
-        command.add_argument(flag, dest=name, action="store_true", default=argparse.SUPPRESS)
+        command.add_argument(flag, dest=name, action="store_true", default=argparse.SUPPRESS, help=OPTION_HELP[name])
         return
     command.add_argument(
         flag,
@@ -117,7 +144,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, de
         type=_plain_type(annotation),
         nargs="+" if get_origin(annotation) in (tuple, Sequence) else None,
         default=argparse.SUPPRESS,
-        help=None if default is None else f"default: {default}",
+        help=OPTION_HELP.get(name, "") + ("" if default is None else f" (default: {default})"),
     )
 
 

@@ -1,6 +1,7 @@
 """Order-dependent operations that never sort a hot group inside one task."""
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,13 +66,10 @@ def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:
     """Rank a whole table by descending score. Equal scores share a rank, and leave a gap after it."""
     scores = _in_ranges(rows.groupBy(score).agg(F.expr("count(*) as tied")), [F.desc(score)])
     # One row per shuffle partition.
-    offsets = (
-        scores.groupBy("range_id")
-        .agg(F.sum("tied").alias("in_range"))
-        .select("range_id", sum_before("in_range", [], ["range_id"]).alias("offset"))
-    )
-    rank = 1 + F.col("offset") + sum_before("tied", ["range_id"], [F.desc(score)])
-    ranks = scores.join(F.broadcast(offsets), "range_id").select(score, rank.cast("int").alias(name))
+    sizes = dict(scores.groupBy("range_id").sum("tied").collect())
+    offsets = F.lit(list(accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=0)))
+    rank = 1 + offsets[F.col("range_id")] + sum_before("tied", ["range_id"], [F.desc(score)])
+    ranks = scores.select(score, rank.cast("int").alias(name))
     return skew_safe_join(rows, checkpoint(ranks), [score])
 
 

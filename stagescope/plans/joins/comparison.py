@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagescope.functions.numbers import ratio
@@ -101,23 +101,22 @@ def profile_joins(
         evidence_by_code(thresholds).alias("evidence"),
         (uneven_bytes(thresholds) | uneven_records(thresholds)).alias("data_uneven"),
     )
-
-    def of_baseline(column: str):
-        # The window holds one row per mode.
-        return F.max(F.when(F.col("run_mode") == "baseline", F.col(column))).over(Window.partitionBy())
-
-    profile = checkpoint(
+    measured = checkpoint(
         verify_runs(runs)
         .select("run_mode", "row_count", "results_equal", "wall_time_seconds")
         .join(join_stages, "run_mode", "left")
-        .fillna({"task_count": 0, "codes": "", "evidence": "{}", "data_uneven": False})
-        .withColumns(
-            {
-                "largest_task_vs_baseline": ratio("largest_records", of_baseline("largest_records"), if_zero=1.0),
-                "skew_removed": of_baseline("data_uneven") & ~F.col("data_uneven"),
-            }
-        )
+        .fillna({"task_count": 0, "largest_records": 0, "codes": "", "evidence": "{}", "data_uneven": False})
+    )
+    baseline = measured.where("run_mode = 'baseline'").first()
+    remaining = ratio("largest_records", F.lit(baseline.largest_records), if_zero=1.0)
+    effect = (
+        F.when(F.col("run_mode") == "baseline", "control")
+        .when(F.lit(not baseline.data_uneven), "no_skew_to_fix")
+        .when(~F.col("data_uneven"), "removed")
+        .when(remaining <= 0.5, "reduced")
+        .otherwise("remains")
     )
+    profile = measured.withColumns({"largest_task_vs_baseline": remaining, "skew_effect": effect})
     write_json(profile.withColumn("evidence", F.parse_json("evidence")), f"{output}/profile")
     return profile.drop("evidence", "event_log")
 
@@ -133,10 +132,11 @@ def profile_join_mitigations(
 ) -> DataFrame:
     """Run each join mode with an event log of its own, and show from those whether the skew went away.
 
-    ``skew_removed`` is judged on how the data fell on the tasks, which repeats from run to run; the time
-    ratio and the ``codes`` that depend on it don't. Unless tuned otherwise, each mitigation gets its best
-    chance: the hot keys come from the data, and no partition is too small to divide. Writes the results,
-    ``event_logs`` and ``profile`` as JSON with evidence.
+    ``skew_effect`` is ``removed`` if the data fell evenly on the tasks, and ``reduced`` if at least the
+    largest task was halved. That repeats from run to run; the time ratio, and the ``codes`` that depend
+    on it, don't. Unless tuned otherwise, each mitigation gets its best chance: the hot keys come from the
+    data, and no partition is too small to divide. Writes the results, ``event_logs``, and ``profile`` as
+    JSON with evidence.
     """
     facts, dims = join_tables(spark, data_dir)
     tuning = tuning or JoinTuning(hot_keys=tuple(find_hot_keys(facts, "join_key")), skew_threshold_bytes=0)

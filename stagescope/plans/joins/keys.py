@@ -116,12 +116,13 @@ def copartition_join_tables(
         F.expr("count(*) as key_count"), F.expr("sum(fact_rows) as fact_rows"), F.expr("sum(dim_rows) as dim_rows")
     )
     rows = F.expr("fact_rows + dim_rows")
+    even_share = placement.agg(F.sum(rows) / partitions).first()[0]
     sizes = write_table(
         spark.range(partitions, numPartitions=1)
         .selectExpr("int(id) as partition_id")
         .join(filled, "partition_id", "left")
         .fillna(0)
-        .withColumn("vs_uniform", ratio(rows, F.avg(rows).over(Window.partitionBy()))),
+        .withColumn("vs_uniform", ratio(rows, F.lit(even_share))),
         f"{output}/partition_sizes",
     )
     largest = sizes.orderBy(F.desc("vs_uniform")).first()

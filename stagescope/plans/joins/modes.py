@@ -50,7 +50,7 @@ class JoinRun:
     wall_time_seconds: float
 
     def divided_partitions(self) -> int:
-        """How many shuffle partitions were shared among several tasks, judged by who wrote their rows."""
+        """How many shuffle partitions were shared among several tasks, going by who wrote their rows."""
         if self.mode != "aqe":
             return 0
         partition = hash_partition("join_key", int(self.settings["spark.sql.shuffle.partitions"]))

@@ -6,7 +6,7 @@ from itertools import product
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagescope.functions.features import signal_features
@@ -59,16 +59,14 @@ def calibrate_skew_thresholds(
     )
     rows = [{"name": name, "time_threshold": pair[0], "uniform_threshold": pair[1]} for name, pair in pairs.items()]
     f1_score = ratio(F.expr("2 * true_positives"), F.expr("2 * true_positives + false_positives + false_negatives"))
-    # The window holds one row per pair of thresholds.
-    best_first = Window.orderBy(F.desc("f1_score"), F.desc("time_threshold"), F.desc("uniform_threshold"))
-    return (
+    scores = checkpoint(
         small_table(spark, rows, "name string, time_threshold double, uniform_threshold double")
         .join(outcomes, "name", "left")
-        .drop("name")
         .fillna(0)
         .withColumn("f1_score", f1_score)
-        .withColumn("is_best", F.row_number().over(best_first) == 1)
     )
+    best = scores.orderBy(F.desc("f1_score"), F.desc("time_threshold"), F.desc("uniform_threshold")).first()
+    return scores.withColumn("is_best", F.col("name") == best.name).drop("name")
 
 
 def _stage_features(spark: SparkSession, data_dir: str) -> DataFrame:

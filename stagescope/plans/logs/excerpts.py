@@ -13,7 +13,7 @@ from stagescope.sources.archive import write_files
 from stagescope.sources.sinks import write_table
 from stagescope.sources.workspace import checkpoint, output_folder
 
-LINES_PER_FILE = 5_000
+LINES_PER_FILE = 1_000
 
 # File systems allow 255 bytes per name. A log whose id would come close goes by the id's hash.
 _LONGEST_NAME = 200

@@ -10,15 +10,14 @@ from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, diagnose,
 from stagescope.operators.stage_stats import IS_COMPARABLE
 from stagescope.plans.stages.diagnosis import exported_stage_stats
 from stagescope.plans.stages.reports import exported_stages
+from stagescope.sources.workspace import checkpoint
 
 
 def finding_overlap(
     spark: SparkSession, data_dir: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Show how often skew, spill and garbage collection occur alone or together, and the task time in each."""
-    # Three codes make at most eight combinations.
-    all_combinations = Window.partitionBy()
-    return (
+    combinations = checkpoint(
         exported_stage_stats(spark, data_dir)
         .where(IS_COMPARABLE)
         .groupBy(finding_list(thresholds).alias("codes"))
@@ -27,12 +26,13 @@ def finding_overlap(
             F.count_distinct(*LOG).alias("log_count"),
             F.expr("sum(total_duration_ms) as total_duration_ms"),
         )
-        .withColumns(
-            {
-                "stage_share": ratio("stage_count", F.sum("stage_count").over(all_combinations)),
-                "time_share": ratio("total_duration_ms", F.sum("total_duration_ms").over(all_combinations)),
-            }
-        )
+    )
+    all_stages, all_time = combinations.agg(F.sum("stage_count"), F.sum("total_duration_ms")).first()
+    return combinations.withColumns(
+        {
+            "stage_share": ratio("stage_count", F.lit(all_stages)),
+            "time_share": ratio("total_duration_ms", F.lit(all_time)),
+        }
     )
 
 
@@ -69,13 +69,21 @@ def daily_finding_trend(
 ) -> DataFrame:
     """Count skewed and memory-pressed stages per UTC day, with the skewed share of the last seven days."""
     submitted = exported_stages(spark, data_dir, "submitted_at").dropna()
-    # The window runs over one row per calendar day.
-    last_week = Window.orderBy(F.unix_date("stage_date")).rangeBetween(-6, 0)
-    return (
+    days = (
         exported_stage_stats(spark, data_dir)
         .where(IS_COMPARABLE)
         .join(submitted, STAGE)
-        .groupBy(utc_date("submitted_at").alias("stage_date"))
-        .agg(F.expr("count(*) as stage_count"), *finding_counts(thresholds))
-        .withColumn("skew_share_7d", F.sum("skew_stages").over(last_week) / F.sum("stage_count").over(last_week))
+        .groupBy(utc_date("submitted_at").alias("day"))
+        .agg(F.struct(F.expr("count(*) as stage_count"), *finding_counts(thresholds)).alias("counts"))
+    )
+    # Each day counts towards its own week and those of the six days after it.
+    return (
+        days.withColumn("stage_date", F.explode(F.array(*[F.date_add("day", ahead) for ahead in range(7)])))
+        .groupBy("stage_date")
+        .agg(
+            F.expr("max(counts) filter (where day = stage_date) as own"),
+            F.expr("sum(counts.skew_stages) / sum(counts.stage_count) as skew_share_7d"),
+        )
+        .where("own is not null")
+        .select("stage_date", "own.*", "skew_share_7d")
     )

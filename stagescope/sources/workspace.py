@@ -31,7 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     """Where a job puts its tables: the caller's folder, or a new one in the shared folder."""
-    folder = str(output_dir or f"{shared_folder(spark)}/output/{job}-{uuid.uuid4().hex}").rstrip("/")
+    if output_dir:
+        return str(output_dir).rstrip("/")
+    folder = f"{shared_folder(spark)}/output/{job}-{uuid.uuid4().hex}"
     log.info("%s writes to %s", job, folder)
     return folder
 

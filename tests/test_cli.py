@@ -33,6 +33,14 @@ def test_options_left_out_keep_the_jobs_own_defaults():
     }
 
 
+def test_every_job_explains_itself(capsys):
+    parser = cli.build_parser()
+    for name, job in cli.COMMANDS.items():
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([name, "--help"])
+        assert job.__doc__.split()[0] in capsys.readouterr().out
+
+
 @pytest.fixture
 def event_log(spark, tmp_path):
     path = tmp_path / "app-1"

@@ -115,7 +115,7 @@ def test_real_event_logs_show_the_skew_and_both_mitigations_relieving_it(spark,
     assert round(baseline["records_share"], 3) == 0.736
     assert baseline["records_vs_uniform"] > baseline["shuffle_vs_uniform"] > 15
     assert adaptive["task_count"] > 32 and adaptive["largest_task_vs_baseline"] < 0.35
-    assert salted["largest_task_vs_baseline"] < 0.35
+    assert salted["largest_task_vs_baseline"] < 0.35 and salted["skew_effect"] == "reduced"
     assert all(Path(row["event_log"]).exists() for row in json_of(f"{output}/profile"))
 
     workload = SkewedWorkload()
@@ -128,10 +128,10 @@ def test_real_event_logs_show_the_skew_and_both_mitigations_relieving_it(spark,
 
 def test_profiling_the_sample_finds_its_skew_removed(spark, large_sample):
     profile = jobs.profile_join_mitigations(spark, large_sample)
-    assert values(profile, "run_mode", "data_uneven", "skew_removed") == [
-        ("aqe", False, True),
-        ("baseline", True, False),
-        ("salted", False, True),
+    assert values(profile, "run_mode", "data_uneven", "skew_effect") == [
+        ("aqe", False, "removed"),
+        ("baseline", True, "control"),
+        ("salted", False, "removed"),
     ]
     forecast = jobs.shuffle_balance_forecast(spark, large_sample, partition_counts=[32])
     measured = profile.where("run_mode != 'aqe'")
