@@ -36,8 +36,8 @@ class FindingsStore:
         """Add a load of lines and diagnose again the logs that it touches. Doing so twice changes nothing."""
         batch = self.lines.next_batch()
         touched = raw_lines.select(*LOG)
-        if undiagnosed := range(self.findings.next_batch(), batch):
-            touched = touched.union(self.lines.read(undiagnosed).select(*LOG))
+        if (undiagnosed := self.findings.next_batch()) < batch:
+            touched = touched.union(self.lines.read_from(undiagnosed).select(*LOG))
         touched = checkpoint(touched.distinct())
 
         columns = [*EVENT_COLUMNS, "line_state", "bad_text"]

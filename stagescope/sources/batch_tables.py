@@ -6,7 +6,6 @@ of a write follows the size of the batch rather than that of the table. A table
 """
 
 import re
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,26 +18,42 @@ from stagescope.operators.ordered import first_per_group
 from stagescope.sources import folders
 from stagescope.sources.workspace import checkpoint
 
-_FINISHED = re.compile(r"/contents=(changes|all)/batch=(\d+)/_SUCCESS$")
+COMPACT_EVERY = 16
 
+_FINISHED = re.compile(r"/since=(\d+)/batch=(\d+)/_SUCCESS$")
 
-class _BatchTable(ABC):
-    def __init__(self, spark: SparkSession, path: str):
+
+class _BatchTable:
+    """Folders ``since=<first>/batch=<last>``, each holding the changes of that range of batches.
+
+    To keep reads short, every 16th batch absorbs the 15 before it, every 256th the 255 before it, and so
+    on. Absorbed folders stay for readers that still use them, and may be removed at any later time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, compact_every: int | None = COMPACT_EVERY):
+        if compact_every is not None and compact_every < 2:
+            raise ValueError(f"compact_every must be at least 2, not {compact_every}")
         self.spark = spark
         self.path = path
+        self.compact_every = compact_every
         self._schema: StructType | None = None
 
-    def batches(self) -> dict[int, str]:
-        """The finished batches in order, and whether each holds ``changes`` or ``all`` rows."""
-        markers = folders.glob(self.spark, self.path, "contents=*/batch=*/_SUCCESS")
-        return dict(sorted((int(found[2]), found[1]) for found in map(_FINISHED.search, markers)))
+    def batches(self) -> dict[int, int]:
+        """The folders that make up the table, oldest first: the last batch in each, and its first."""
+        markers = map(_FINISHED.search, folders.glob(self.spark, self.path, "since=*/batch=*/_SUCCESS"))
+        current: dict[int, int] = {}
+        for last, first in sorted((int(marker[2]), int(marker[1])) for marker in markers):
+            current = {batch: since for batch, since in current.items() if batch < first} | {last: first}
+        return current
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The table as of its last finished batch."""
+        batches = self.batches()
+        changes = self._scan(batches)
+        return _without_deletions(self._merge(changes) if len(batches) > 1 else changes).drop("is_deleted", "batch")
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
         """The rows that match ``groups`` on all its columns, the first of which should rise with time.
@@ -50,38 +65,45 @@ class _BatchTable(ABC):
         candidates = self.read().where(leading.between(F.lit(lowest), F.lit(highest)))
         return skew_safe_join(candidates, groups, groups.columns, "left_semi")
 
-    @staticmethod
-    def _current(batches: dict[int, str]) -> dict[int, str]:
-        start = max((batch for batch, contents in batches.items() if contents == "all"), default=0)
-        return {batch: contents for batch, contents in batches.items() if batch >= start}
-
-    def _folder(self, batch: int, contents: str) -> str:
-        return f"{self.path}/contents={contents}/batch={batch}"
+    def _merge(self, changes: DataFrame) -> DataFrame:
+        """Keep those of several batches' rows, deletions included, that still count."""
+        return changes
 
-    def _write(self, rows: DataFrame, batch: int, contents: str) -> None:
+    def _commit(self, changes: DataFrame, batch: int) -> None:
+        batches = self.batches()
+        if batch <= max(batches, default=-1):
+            return
+        span = 1
+        while self.compact_every and (batch + 1) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        first = batch + 1 - span
+        if absorbed := {last: since for last, since in batches.items() if last >= first}:
+            together = self._scan(absorbed).unionByName(changes.withColumn("batch", F.lit(batch)))
+            changes, first = self._merge(together).select(*changes.columns), min(absorbed.values())
+        self._write(_without_deletions(changes) if absorbed == batches else changes, first, batch)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(batch, contents))
+        writer.mode("overwrite").parquet(f"{self.path}/since={first}/batch={last}")
         self._schema = rows.schema
 
-    def _scan(self, batches: dict[int, str]) -> DataFrame:
+    def _scan(self, batches: dict[int, int]) -> DataFrame:
         if not batches:
             raise StagescopeError(f"nothing has been written to {self.path} yet")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        paths = [self._folder(batch, contents) for batch, contents in batches.items()]
-        return reader.option("basePath", self.path).parquet(*paths).drop("contents")
+        paths = [f"{self.path}/since={first}/batch={last}" for last, first in batches.items()]
+        return reader.option("basePath", self.path).parquet(*paths).drop("since")
 
 
 class AppendTable(_BatchTable):
-    """A table to which each batch adds rows."""
+    """A table to which each batch adds rows. Without compaction it is also plain partitioned Parquet."""
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        if batch not in self.batches():
-            self._write(rows, batch, "changes")
+        self._commit(rows, batch)
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of all finished batches, or of the given ones."""
-        finished = self.batches()
-        return self._scan({batch: finished[batch] for batch in batches or finished}).drop("batch")
+    def read_from(self, batch: int) -> DataFrame:
+        """At least the rows of this batch and all later ones."""
+        return self._scan({last: first for last, first in self.batches().items() if last >= batch}).drop("batch")
 
 
 class SnapshotTable(_BatchTable):
@@ -89,51 +111,10 @@ class SnapshotTable(_BatchTable):
 
     def replace(self, rows: DataFrame, batch: int) -> None:
         if batch >= self.next_batch():
-            self._write(rows, batch, "all")
-
-    def read(self) -> DataFrame:
-        return self._scan(self._current(self.batches())).drop("batch")
-
-
-class _MergedTable(_BatchTable):
-    """A table whose batches override one another by key and are merged when it is read.
-
-    Every ``compact_after`` batches the merged table is written whole, and readers start from there.
-    Older folders stay for readers that still use them; expiring them is left to the storage's policy.
-    """
+            self._write(rows, 0, batch)
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.compact_after = compact_after
-
-    def read(self) -> DataFrame:
-        current = self._current(self.batches())
-        changes = self._scan(current)
-        merged = self._merge(changes) if len(current) > 1 else changes
-        return merged.where("not is_deleted").drop("is_deleted", "batch")
 
-    @abstractmethod
-    def _merge(self, changes: DataFrame) -> DataFrame:
-        """Keep those of several batches' rows, deletions included, that still count."""
-
-    def _commit(self, rows: DataFrame, deleted_keys: DataFrame | None, batch: int) -> None:
-        finished = self.batches()
-        if batch <= max(finished, default=-1):
-            return
-        changes = rows.withColumn("is_deleted", F.lit(False))
-        if deleted_keys is not None:
-            deletions = deleted_keys.select(*self.keys, F.lit(True).alias("is_deleted"))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        current = self._current(finished)
-        if len(current) < self.compact_after:
-            self._write(changes, batch, "changes")
-        else:
-            merged = self._merge(self._scan(current).unionByName(changes.withColumn("batch", F.lit(batch))))
-            self._write(merged.where("not is_deleted").select(*changes.columns), batch, "all")
-
-
-class UpsertTable(_MergedTable):
+class UpsertTable(_BatchTable):
     """One row per key. The row with the greatest ``precedence`` wins, then that of the later batch."""
 
     def __init__(
@@ -142,28 +123,44 @@ class UpsertTable(_MergedTable):
         path: str,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
-        compact_after: int = 16,
+        compact_every: int = COMPACT_EVERY,
     ):
-        super().__init__(spark, path, keys, compact_after)
+        super().__init__(spark, path, compact_every)
+        self.keys = list(keys)
         self.precedence = list(precedence)
 
     def upsert(self, rows: DataFrame, batch: int, deleted_keys: DataFrame | None = None) -> None:
         """Insert or update ``rows`` and remove ``deleted_keys``. A key may come once per batch."""
         if deleted_keys is not None and self.precedence:
             raise ValueError("a table ordered by precedence can't tell when a deletion applies")
-        self._commit(rows, deleted_keys, batch)
+        self._commit(_with_deletions(rows, deleted_keys, self.keys), batch)
 
     def _merge(self, changes: DataFrame) -> DataFrame:
         return first_per_group(changes, self.keys, [F.desc(name) for name in [*self.precedence, "batch"]])
 
 
-class GroupTable(_MergedTable):
+class GroupTable(_BatchTable):
     """Any number of rows per key, such as the tasks of a log, which are always replaced together."""
 
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY):
+        super().__init__(spark, path, compact_every)
+        self.keys = list(keys)
+
     def replace(self, groups: DataFrame, rows: DataFrame, batch: int | None = None) -> None:
         """Drop the stored rows of the keys in ``groups`` and put ``rows`` in their place."""
-        self._commit(rows, groups if self.batches() else None, self.next_batch() if batch is None else batch)
+        self._commit(_with_deletions(rows, groups, self.keys), self.next_batch() if batch is None else batch)
 
     def _merge(self, changes: DataFrame) -> DataFrame:
         latest = checkpoint(changes.groupBy(*self.keys).agg(F.max("batch").alias("batch")))
         return skew_safe_join(changes, latest, [*self.keys, "batch"], "left_semi").select(*changes.columns)
+
+
+def _with_deletions(rows: DataFrame, deleted: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    kept = rows.withColumn("is_deleted", F.lit(False))
+    if deleted is None:
+        return kept
+    return kept.unionByName(deleted.select(*keys, F.lit(True).alias("is_deleted")), allowMissingColumns=True)
+
+
+def _without_deletions(changes: DataFrame) -> DataFrame:
+    return changes.where("not is_deleted") if "is_deleted" in changes.columns else changes

@@ -61,7 +61,7 @@ class SkewedJoin(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, dimension: DataFrame, buckets: int = SALT_BUCKETS):
         super().__init__(spark, folder)
         self.dimension, self.buckets = dimension, buckets
-        self.joined = AppendTable(spark, f"{folder}/joined")
+        self.joined = AppendTable(spark, f"{folder}/joined", compact_every=None)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.where("join_key is not null")

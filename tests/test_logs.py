@@ -231,7 +231,7 @@ class TestIncrementalLoads:
             store.apply(raw(spark, second * 2), "second")
         assert values(store.findings.read(), "log_id") == [("raised",), ("untouched",)]
         assert len(values(store.lines.read(), *LINE)) == sum(len(lines) for lines, _ in logs.values())
-        redone = spark.read.parquet(f"{output}/findings/contents=changes/batch=2")
+        redone = spark.read.parquet(f"{output}/findings/since=1/batch=1")
         assert ("untouched",) not in values(redone, "log_id")
 
     def test_a_stopped_load_stays_hidden_until_it_is_made_good(self, spark, output, monkeypatch):

@@ -1,6 +1,7 @@
 """Tables that change in batches, and the shared folder."""
 
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -32,21 +33,36 @@ def test_a_half_written_batch_is_invisible_and_can_be_redone(spark, output, pair
     table = UpsertTable(spark, output, ["key"])
     table.upsert(pairs(("a", 1)), 0)
     unmarked = pairs(("a", 99)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.parquet(f"{output}/contents=changes/batch=1")
+    unmarked.parquet(f"{output}/since=1/batch=1")
     assert values(table.read()) == [("a", 1)]
     table.upsert(pairs(("a", 2)), 1)
     assert values(table.read()) == [("a", 2)]
 
 
 def test_upserts_and_deletes_survive_compaction(spark, output, pairs):
-    table = UpsertTable(spark, output, ["key"], compact_after=2)
+    table = UpsertTable(spark, output, ["key"], compact_every=2)
     table.upsert(pairs(("a", 1), ("b", 1), ("c", 1)), 0)
     table.upsert(pairs(("a", 2)), 1, deleted_keys=pairs(("b", None)))
     table.upsert(pairs(("d", 3)), 2, deleted_keys=pairs(("c", None)))
     assert values(table.read()) == [("a", 2), ("d", 3)]
     table.upsert(pairs(("b", 4)), 3)
     assert values(UpsertTable(spark, output, ["key"]).read()) == [("a", 2), ("b", 4), ("d", 3)]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=2", "batch=3"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=3"}
+
+
+def test_a_long_history_is_read_from_few_folders_and_loses_nothing(spark, output, pairs):
+    random, latest, everything = Random(4), {}, []
+    upserted = UpsertTable(spark, f"{output}/upserted", ["key"], compact_every=3)
+    appended = AppendTable(spark, f"{output}/appended", compact_every=3)
+    for batch in range(16):
+        changed, deleted = random.sample("abcdef", 2)
+        upserted.upsert(pairs((changed, batch)), batch, deleted_keys=pairs((deleted, None)))
+        appended.append(pairs((changed, batch)), batch)
+        latest = {key: value for key, value in latest.items() if key != deleted} | {changed: batch}
+        everything.append((changed, batch))
+        assert values(upserted.read()) == sorted(latest.items())
+    assert values(appended.read()) == sorted(everything)
+    assert appended.batches() == upserted.batches() == {8: 0, 11: 9, 14: 12, 15: 15}
 
 
 def test_precedence_outranks_arrival(spark, output, pairs):
@@ -57,13 +73,13 @@ def test_precedence_outranks_arrival(spark, output, pairs):
 
 
 def test_groups_are_replaced_whole_also_by_nothing(spark, output, pairs):
-    table = GroupTable(spark, output, ["key"], compact_after=2)
+    table = GroupTable(spark, output, ["key"], compact_every=2)
     table.replace(pairs(), pairs(("a", 1), ("a", 2), ("b", 1), ("c", 1)))
     table.replace(pairs(("a", None), ("b", None)), pairs(("a", 3)))
     assert values(table.read()) == [("a", 3), ("c", 1)]
     table.replace(pairs(("b", None)), pairs(("b", 4), ("b", 4)))
     assert values(table.read()) == [("a", 3), ("b", 4), ("b", 4), ("c", 1)]
-    assert table.batches() == {0: "changes", 1: "changes", 2: "all"}
+    assert table.batches() == {1: 0, 2: 2}
 
 
 def test_a_snapshot_shows_only_its_last_batch(spark, output, pairs):
