@@ -45,10 +45,13 @@ def power_of_two_floor(column: str) -> Column:
     return F.expr(f"if({column} < 1, 0L, shiftleft(1L, length(bin({column})) - 1))")
 
 
+def interpolate(place: Column, lower: Column, upper: Column) -> Column:
+    """The value at a fractional ``place``, given those at the whole places below and above it."""
+    below, lower, upper = F.floor(place), lower.cast("double"), upper.cast("double")
+    return F.when(lower == upper, lower).otherwise((below + 1 - place) * lower + (place - below) * upper)
+
+
 def sorted_quantile(ordered: Column, fraction: float) -> Column:
     """The linearly interpolated quantile of a sorted array; null if the array is empty."""
     place = (F.size(ordered) - 1) * fraction
-    below = F.floor(place)
-    lower = F.get(ordered, below.cast("int")).cast("double")
-    upper = F.get(ordered, F.ceil(place).cast("int")).cast("double")
-    return F.when(lower == upper, lower).otherwise((below + 1 - place) * lower + (place - below) * upper)
+    return interpolate(place, F.get(ordered, F.floor(place).cast("int")), F.get(ordered, F.ceil(place).cast("int")))

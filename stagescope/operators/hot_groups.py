@@ -27,11 +27,10 @@ _BUCKETS_PER_TASK = 4
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The oversized groups of a table: their ``keys`` and ``group_rows``, and the size of the largest."""
+    """The oversized groups of a table: ``sizes`` has their ``keys`` and ``group_rows``."""
 
     keys: list[str]
     sizes: DataFrame
-    largest: int
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Divide rows, without a shuffle, into those of ordinary groups and those of hot ones."""
@@ -67,14 +66,14 @@ def _oversized(sizes: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     if not hot:
         return None
     table = small_table(spark, [group.asDict() for group in hot], sizes.schema)
-    return HotGroups(list(keys), table, hot[0].group_rows)
+    return HotGroups(list(keys), table)
 
 
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],
     ordinary: Callable[[DataFrame], DataFrame],
-    hot: Callable[[DataFrame, HotGroups], DataFrame],
+    hot: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Compute the same thing in two ways, and unite the results.
 
@@ -86,7 +85,7 @@ def by_group_size(
     if found is None:
         return ordinary(rows.repartition(*keys))
     small, large = found.split(rows)
-    return ordinary(small.repartition(*keys)).unionByName(hot(large, found))
+    return ordinary(small.repartition(*keys)).unionByName(hot(large))
 
 
 def above_group_minimum(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -96,7 +95,7 @@ def above_group_minimum(rows: DataFrame, keys: Sequence[str], columns: Sequence[
         group = Window.partitionBy(*keys)
         return small.withColumns({name: F.col(name) - F.min(name).over(group) for name in columns})
 
-    def by_lookup(large: DataFrame, _: HotGroups) -> DataFrame:
+    def by_lookup(large: DataFrame) -> DataFrame:
         # One row per hot group, and their number is bounded.
         lowest = large.groupBy(*keys).agg(F.struct(*[F.min(name).alias(name) for name in columns]).alias("lowest"))
         shifted = {name: F.col(name) - F.col("lowest")[name] for name in columns}
@@ -137,7 +136,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     )
     if hot is None:
         return left.join(right, keys)
-    right_heavy = HotGroups(keys, hot.sizes.where("not left_is_larger"), hot.largest)
+    right_heavy = HotGroups(keys, hot.sizes.where("not left_is_larger"))
     (left, few_left), (right, many_right) = right_heavy.split(left), right_heavy.split(right)
     return _salted_join(left, right, keys, "inner", hot).unionByName(
         _salted_join(many_right, few_left, keys, "inner", hot)

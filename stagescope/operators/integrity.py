@@ -1,6 +1,6 @@
 """Telling sound logs from damaged ones, and numbering their lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagescope.model import LOG, LOG_ORDER
@@ -19,7 +19,7 @@ def damaged_logs(decoded: DataFrame) -> DataFrame:
         F.expr("max(line_no) filter (where line_state != 'blank') as last_no"),
     )
 
-    def position(line_no: str):
+    def position(line_no: str) -> Column:
         return F.when(F.isnotnull(line_no), F.expr(f"struct(file_index, file_name, {line_no} as line_no)"))
 
     return (

@@ -14,16 +14,11 @@ SALT_BUCKETS = 16
 EVEN_SHARES = 32
 
 
-def key_counts(rows: DataFrame, key: str, name: str = "fact_rows") -> DataFrame:
-    """Rows per non-null key."""
-    return rows.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias(name))
-
-
 def find_hot_keys(rows: DataFrame, key: str, shares: int = EVEN_SHARES) -> dict[Any, int]:
     """The hot keys with their row counts, heaviest first. There can be no more of them than ``shares``."""
-    keyed_rows = rows.where(F.isnotnull(key)).count()
-    counts = key_counts(rows, key, "key_rows").where(F.col("key_rows") * shares >= keyed_rows)
-    return dict(counts.orderBy(F.desc("key_rows"), key).take(shares))
+    keys = rows.select(F.col(key).alias("key")).where("key is not null")
+    hot = keys.groupBy("key").count().where(F.col("count") * shares >= keys.count())
+    return dict(hot.orderBy(F.desc("count"), "key").take(shares))
 
 
 def is_hot(key: str, hot_keys: Sequence[Any]) -> Column:

@@ -1,12 +1,11 @@
 """Order-dependent operations that never sort a hot group inside one task."""
 
 from collections.abc import Callable, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagescope.operators.hot_groups import HotGroups, by_group_size, skew_safe_join
+from stagescope.operators.hot_groups import by_group_size, skew_safe_join
 from stagescope.session import max_group_rows
 from stagescope.sources.workspace import checkpoint
 
@@ -48,7 +47,7 @@ def with_running_total(
     def in_one_window(small: DataFrame) -> DataFrame:
         return prepare(small).withColumn(name, _sum_so_far(amount, keys, order))
 
-    def in_blocks(large: DataFrame, _: HotGroups) -> DataFrame:
+    def in_blocks(large: DataFrame) -> DataFrame:
         width = max_group_rows(rows.sparkSession)
         blocked = checkpoint(prepare(large).withColumn("block", F.expr(f"{last} div {width}")))
         offsets = (
@@ -62,14 +61,32 @@ def with_running_total(
     return by_group_size(rows, keys, in_one_window, in_blocks)
 
 
+def count_in_order(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Per group and distinct value of ``column``: its ``copies``, the ``rows_before`` it and ``group_rows``.
+
+    For a bounded number of groups, each of any size. The values are sorted into even ranges, and each
+    range learns from a table of range totals how many rows lie before it.
+    """
+    counts = _in_ranges(rows.groupBy(*keys, column).agg(F.expr("count(*) as copies")), [*keys, column])
+    piece = [*keys, "range_id"]
+    # Ranges are contiguous, so this has no more rows than there are groups and ranges together.
+    offsets = (
+        counts.groupBy(*piece)
+        .agg(F.expr("sum(copies) as in_range"))
+        .select(
+            *piece,
+            sum_before("in_range", keys, ["range_id"]).alias("offset"),
+            F.sum("in_range").over(Window.partitionBy(*keys)).alias("group_rows"),
+        )
+    )
+    rows_before = F.col("offset") + sum_before("copies", piece, [column])
+    return counts.join(F.broadcast(offsets), piece).withColumn("rows_before", rows_before).drop("range_id", "offset")
+
+
 def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:
     """Rank a whole table by descending score. Equal scores share a rank, and leave a gap after it."""
-    scores = _in_ranges(rows.groupBy(score).agg(F.expr("count(*) as tied")), [F.desc(score)])
-    # One row per shuffle partition.
-    sizes = dict(scores.groupBy("range_id").sum("tied").collect())
-    offsets = F.lit(list(accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=0)))
-    rank = 1 + offsets[F.col("range_id")] + sum_before("tied", ["range_id"], [F.desc(score)])
-    ranks = scores.select(score, rank.cast("int").alias(name))
+    scores = count_in_order(rows.select(score, F.lit(0).alias("everything")), ["everything"], score)
+    ranks = scores.selectExpr(score, f"int(1 + group_rows - rows_before - copies) as {name}")
     return skew_safe_join(rows, checkpoint(ranks), [score])
 
 

@@ -1,13 +1,14 @@
 """Exact quantiles per group, for groups of any size."""
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagescope.functions.numbers import sorted_quantile
-from stagescope.operators.hot_groups import HotGroups, by_group_size
+from stagescope.functions.numbers import interpolate, sorted_quantile
+from stagescope.operators.hot_groups import by_group_size
+from stagescope.operators.ordered import count_in_order
+from stagescope.sources.workspace import checkpoint
 
 
 def aggregate_with_quantiles(
@@ -15,7 +16,7 @@ def aggregate_with_quantiles(
     keys: Sequence[str],
     column: str,
     quantiles: Mapping[str, float],
-    aggregates: Sequence[Column] = (),
+    aggregates: Sequence[Column],
     deduplicate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Group by ``keys`` and return ``aggregates`` beside exact, interpolated quantiles of ``column``.
@@ -23,10 +24,11 @@ def aggregate_with_quantiles(
     ``quantiles`` maps output names to fractions; nulls are ignored. ``deduplicate`` removes surplus
     rows within a group. It is applied here, so that it shares the shuffle of the aggregation.
 
-    Groups known to be small are sorted inside one task. Hot groups stay spread over the cluster.
+    A group known to be small is sorted inside one task. A hot one is reduced to a count per distinct
+    value, and those are sorted across the cluster.
     """
 
-    def by_sorting(small: DataFrame) -> DataFrame:
+    def in_one_task(small: DataFrame) -> DataFrame:
         return (
             deduplicate(small)
             .groupBy(*keys)
@@ -35,30 +37,23 @@ def aggregate_with_quantiles(
             .drop("ordered")
         )
 
-    def by_selection(large: DataFrame, hot: HotGroups) -> DataFrame:
-        return _hot_quantiles(deduplicate(large), hot, column, quantiles, aggregates)
+    def across_tasks(large: DataFrame) -> DataFrame:
+        large = deduplicate(large)
+        totals = large.groupBy(*keys).agg(*aggregates)
+        if not quantiles:
+            return totals
+        counted = count_in_order(large.where(F.isnotnull(column)), keys, column)
+        found = counted.groupBy(*keys).agg(*[_quantile(column, at).alias(name) for name, at in quantiles.items()])
+        return totals.join(checkpoint(found), list(keys), "left")
 
-    return by_group_size(rows, keys, by_sorting, by_selection)
+    return by_group_size(rows, keys, in_one_task, across_tasks)
 
 
-def _hot_quantiles(
-    rows: DataFrame, hot: HotGroups, column: str, quantiles: Mapping[str, float], aggregates: Sequence[Column]
-) -> DataFrame:
-    """Two-pass selection, after Munro and Paterson (1980), with about sqrt(n) values in any task.
+def _quantile(column: str, fraction: float) -> Column:
+    """An aggregate over the rows of ``count_in_order`` that picks the two values around the quantile."""
+    place = (F.col("group_rows") - 1) * fraction
 
-    A sketch with a guaranteed rank error brackets each quantile. Clamping all values into that
-    bracket leaves the quantile as it is, and leaves few distinct values for ``percentile`` to count.
-    """
-    accuracy = max(2, math.isqrt(hot.largest))
-    margin = 3 / accuracy
-    edges = [min(1.0, max(0.0, at + side)) for at in quantiles.values() for side in (-margin, margin)]
-    # The margin covers the sketch's error plus the neighbour used for interpolation only if one part
-    # in ``accuracy`` is at least a row. A group with fewer values than that needs no bracket.
-    bracket = F.when(F.count(column) > accuracy, F.percentile_approx(column, edges, accuracy))
-    brackets = rows.groupBy(*hot.keys).agg(bracket.alias("edges"))
-    exact = []
-    for at, (name, fraction) in enumerate(quantiles.items()):
-        clamped = F.expr(f"least(greatest({column}, edges[{2 * at}]), edges[{2 * at + 1}])")
-        exact.append(F.percentile(F.when(F.isnotnull(column), clamped), fraction).alias(name))
-    # There is one row of brackets per hot group, and their number is bounded.
-    return rows.join(F.broadcast(brackets), hot.keys, "left").groupBy(*hot.keys).agg(*aggregates, *exact)
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when(F.col("rows_before") <= rank, F.col(column)))
+
+    return interpolate(F.max(place), value_at(F.floor(place)), value_at(F.ceil(place)))

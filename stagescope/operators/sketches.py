@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # Partial sketches are merged in this many groups first, so that no task receives one from every split.
@@ -93,5 +93,5 @@ def _both_sides(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return facts.selectExpr(f"{key} as key", "true as is_fact").union(dimension.selectExpr(key, "false")).dropna()
 
 
-def _in_merge_groups(rows: DataFrame):
+def _in_merge_groups(rows: DataFrame) -> GroupedData:
     return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("merge_group")

@@ -1,7 +1,7 @@
 """Per-stage statistics of a task table, and the signals that diagnosis reads from them."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +50,11 @@ def distinct_tasks(tasks: DataFrame) -> DataFrame:
     return tasks.dropDuplicates(TASK)
 
 
+def stage_totals(tasks: DataFrame) -> DataFrame:
+    """One row per stage with its totals and shares, for callers that can do without the time quantiles."""
+    return _measure(tasks, STAGE, {}, [], distinct_tasks)
+
+
 def stage_stats(
     tasks: DataFrame,
     extra: Sequence[Column] = (),
@@ -61,20 +66,27 @@ def stage_stats(
     Everything comes from one aggregation, to which ``extra`` adds further aggregates. Spark prunes
     whatever the caller doesn't select, down to the columns of the scan.
     """
-    measured = aggregate_with_quantiles(
-        clean_tasks(tasks),
-        keys,
-        "duration_ms",
-        {"median_task_ms": 0.5, "p95_task_ms": 0.95},
-        [*map(F.expr, _MEASURES), *extra],
-        deduplicate,
+    return _measure(tasks, keys, {"median_task_ms": 0.5, "p95_task_ms": 0.95}, extra, deduplicate).withColumns(
+        {
+            "p95_task_ms": F.expr(f"if(task_count >= {MIN_TASKS_FOR_P95}, p95_task_ms, null)"),
+            "max_to_median": ratio("max_task_ms", "median_task_ms", if_zero=math.inf),
+        }
     )
+
+
+def _measure(
+    tasks: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, float],
+    extra: Sequence[Column],
+    deduplicate: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    aggregates = [*map(F.expr, _MEASURES), *extra]
+    measured = aggregate_with_quantiles(clean_tasks(tasks), keys, "duration_ms", quantiles, aggregates, deduplicate)
     bytes_share = ratio("largest_bytes", "shuffle_read_bytes")
     records_share = ratio("largest_records", "shuffle_read_records")
     return measured.withColumns(
         {
-            "p95_task_ms": F.expr(f"if(task_count >= {MIN_TASKS_FOR_P95}, p95_task_ms, null)"),
-            "max_to_median": ratio("max_task_ms", "median_task_ms", if_zero=math.inf),
             "bytes_share": bytes_share,
             "records_share": records_share,
             "shuffle_vs_uniform": vs_uniform(bytes_share, "task_count"),

@@ -1,8 +1,9 @@
 """Learning from past experiments which mitigation to try on a skewed run."""
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,37 @@ def _run_features() -> Column:
     return feature_vector([best_gain, *signal_features().values(), "records_share", F.log("task_count")])
 
 
+def _examples(runs: DataFrame) -> DataFrame:
+    """One row per timed trial: the mode ``tried``, its ``gain`` as a log speedup, and the baseline's features."""
+    return checkpoint(
+        mitigation_pairs(runs)
+        .select(F.col("run_mode").alias("tried"), F.log(if_positive(speedup())).alias("gain"), "baseline.*")
+        .dropna(subset=["gain", "skewed"])
+        .withColumns({"split": data_split(F.xxhash64("experiment_id")), "features": _run_features()})
+        .select("tried", "gain", "split", "features")
+    )
+
+
+def _with_predicted_gains(rows: DataFrame, models: Mapping[str, LinearRegressionModel]) -> DataFrame:
+    """Add ``<mode>_gain`` for each mode; null for one that has never been tried."""
+    for mode in MITIGATIONS:
+        if mode in models:
+            rows = models[mode].transform(rows).withColumnRenamed("prediction", f"{mode}_gain")
+        else:
+            rows = rows.withColumn(f"{mode}_gain", F.expr("double(null)"))
+    return rows
+
+
+def _report_errors(test: DataFrame, path: str) -> None:
+    evaluation = test.groupBy(F.col("tried").alias("run_mode")).agg(
+        F.expr("count(*) as test_pairs"),
+        F.expr("avg(abs(gain - if(tried = 'aqe', aqe_gain, salted_gain))) as model_error"),
+        F.expr("avg(abs(gain - average_gain)) as constant_error"),
+    )
+    for errors in write_table(evaluation, path).take(len(MITIGATIONS)):
+        log.info("%s, %d test pairs: error %s, against %s for a constant", *errors)
+
+
 def recommend_mitigation(
     spark: SparkSession,
     data_dir: str,
@@ -47,46 +79,30 @@ def recommend_mitigation(
     """
     output = output_folder(spark, output_dir, "recommend_mitigation")
     runs = checkpoint(measured_runs(spark, data_dir, thresholds))
-    examples = checkpoint(
-        mitigation_pairs(runs)
-        .select(F.col("run_mode").alias("tried"), F.log(if_positive(speedup())).alias("gain"), "baseline.*")
-        .dropna(subset=["gain", "skewed"])
-        .withColumns({"split": data_split(F.xxhash64("experiment_id")), "features": _run_features()})
-        .select("tried", "gain", "split", "features")
-    )
+    examples = _examples(runs)
     train, test = examples.where("split = 'train'"), examples.where("split = 'test'")
-    history = train.groupBy("tried").agg(F.count("*"), F.avg("gain")).take(len(MITIGATIONS))
-
-    unknown = {f"{mode}_{name}": F.lit(None).cast("double") for mode in MITIGATIONS for name in ("gain", "average")}
-    candidates = runs.where("run_mode = 'baseline' and skewed").withColumns({"features": _run_features(), **unknown})
-    test = test.withColumns(unknown)
-    for mode, pair_count, average_gain in history:
-        ridge = LinearRegression(
-            labelCol="gain", predictionCol=f"{mode}_gain", solver="normal", regParam=_PRIOR_EXPERIMENTS / pair_count
-        )
-        model = saved_copy(spark, ridge.fit(train.where(F.col("tried") == mode)), f"{output}/models/{mode}")
-        candidates = model.transform(candidates.drop(f"{mode}_gain"))
-        test = model.transform(test.drop(f"{mode}_gain")).withColumn(f"{mode}_average", F.lit(average_gain))
+    # One row per mode.
+    history = train.groupBy("tried").agg(F.expr("count(*) as trials"), F.expr("avg(gain) as average_gain"))
+    trials = dict(history.select("tried", "trials").collect())
 
-    evaluation = test.groupBy(F.col("tried").alias("run_mode")).agg(
-        F.expr("count(*) as test_pairs"),
-        F.expr("avg(abs(gain - if(tried = 'aqe', aqe_gain, salted_gain))) as model_error"),
-        F.expr("avg(abs(gain - if(tried = 'aqe', aqe_average, salted_average))) as constant_error"),
-    )
-    for errors in write_table(evaluation, f"{output}/evaluation").take(len(MITIGATIONS)):
-        log.info("%s, %d test pairs: error %s, against %s for a constant", *errors)
+    models = {}
+    for mode, count in trials.items():
+        ridge = LinearRegression(labelCol="gain", solver="normal", regParam=_PRIOR_EXPERIMENTS / count)
+        models[mode] = saved_copy(spark, ridge.fit(train.where(F.col("tried") == mode)), f"{output}/models/{mode}")
+    _report_errors(_with_predicted_gains(test, models).join(F.broadcast(history), "tried"), f"{output}/evaluation")
 
+    candidates = runs.where("run_mode = 'baseline' and skewed").withColumn("features", _run_features())
     choice = f"""
         case
             when exp(greatest(aqe_gain, salted_gain)) < {float(min_speedup)}d then 'none'
             when salted_gain > aqe_gain or (aqe_gain is null and salted_gain is not null) then 'salted'
             else 'aqe'
         end"""
-    return candidates.selectExpr(
+    return _with_predicted_gains(candidates, models).selectExpr(
         "run_id", "experiment_id", "workload", "wall_time_seconds",
         "exp(aqe_gain) as aqe_speedup",
         "exp(salted_gain) as salted_speedup",
         f"{choice} as recommended_mode",
         "exp(greatest(aqe_gain, salted_gain)) as expected_speedup",
-        f"{sum(pair_count for _, pair_count, _ in history)}L as learned_from",
+        f"{sum(trials.values())}L as learned_from",
     )

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from stagescope.model import LOG, STAGE
 from stagescope.operators.graphs import shortest_routes
 from stagescope.operators.hot_groups import skew_safe_join
-from stagescope.operators.ordered import first_per_group
+from stagescope.operators.ordered import first_per_group, with_running_total
 from stagescope.operators.rules import DATA_SKEW, DEFAULT_THRESHOLDS, Thresholds, rules
 from stagescope.plans.stages.diagnosis import exported_stage_stats
-from stagescope.plans.stages.reports import exported_stages
 from stagescope.sources.tables import read_table
 from stagescope.sources.workspace import checkpoint
 
@@ -21,19 +20,17 @@ def _stage_graph(spark: SparkSession, data_dir: str, facts: DataFrame) -> tuple[
     """The exported stages as nodes with the columns of ``facts``, and the edges from parents to children.
 
     Spark numbers a stage after its parents, so a link that runs the other way is damage and is ignored.
+    Nodes count each log's stages without gaps, so that sparse ids don't scatter a chain over many blocks.
     """
-    nodes = checkpoint(
-        exported_stages(spark, data_dir).join(facts, STAGE, "left").withColumnRenamed("stage_id", "node")
-    )
-    links = (
-        read_table(spark, data_dir, "stage_links")
-        .selectExpr(*LOG, "parent_stage_id as source", "stage_id as node")
-        .where("source < node")
-        .distinct()
-    )
-    for end in (_NODE, _SOURCE):
-        links = skew_safe_join(links, nodes.select(*_NODE).toDF(*end), end, "left_semi")
-    return nodes, checkpoint(links)
+    stages = read_table(spark, data_dir, "stage_records").select(*STAGE)
+    numbered = with_running_total(stages, LOG, ["stage_id"], F.lit(1), "node", prepare=DataFrame.distinct)
+    nodes = checkpoint(numbered.join(facts, STAGE, "left"))
+    raw_links = read_table(spark, data_dir, "stage_links").where("parent_stage_id < stage_id")
+    links = raw_links.distinct()
+    for stage_column, node_column in [("stage_id", "node"), ("parent_stage_id", "source")]:
+        ends = nodes.select(*STAGE, "node").toDF(*LOG, stage_column, node_column)
+        links = skew_safe_join(links, ends, [*LOG, stage_column], sized_by=raw_links)
+    return nodes, checkpoint(links.drop("stage_id"))
 
 
 def stage_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +69,7 @@ def stage_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(critical, _NODE, "left")
         .join(on_path, _NODE, "left")
         .selectExpr(
-            "log_id", "node as stage_id", "weight_ms", "source as critical_parent_id", "path_ms", "path_stages",
+            *STAGE, "weight_ms", "parent_stage_id as critical_parent_id", "path_ms", "path_stages",
             "on_path is not null as on_critical_path",
         )
     )
@@ -84,13 +81,14 @@ def skew_downstream_stages(
     """Find every stage that waits, directly or not, on skewed stages: how many, and which is nearest."""
     verdicts = exported_stage_stats(spark, data_dir).select(*STAGE, rules(thresholds)[DATA_SKEW].alias("skewed"))
     nodes, edges = _stage_graph(spark, data_dir, verdicts)
-    skewed = nodes.where("skewed").select(*_NODE).toDF(*_SOURCE)
+    skewed = nodes.where("skewed").selectExpr(*LOG, "node as source", "stage_id as nearest_skewed_id")
     children = skew_safe_join(edges, skewed, _SOURCE).selectExpr(*_NODE, "1 as distance", "source as origin")
+    routes = shortest_routes(edges.withColumn("length", F.lit(1)), children).withColumnRenamed("origin", "source")
     return (
-        shortest_routes(edges.withColumn("length", F.lit(1)), children)
+        skew_safe_join(checkpoint(routes), skewed, _SOURCE)
         .join(nodes, _NODE)
         .selectExpr(
-            "log_id", "node as stage_id", "origins as skewed_ancestors", "origin as nearest_skewed_id",
+            *STAGE, "origins as skewed_ancestors", "nearest_skewed_id",
             "int(distance) as hops",
             "skewed is true as also_skewed",
         )

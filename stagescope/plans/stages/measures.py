@@ -9,7 +9,7 @@ from stagescope.operators.hot_groups import above_group_minimum
 from stagescope.operators.ordered import with_running_total
 from stagescope.operators.quantiles import aggregate_with_quantiles
 from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, uneven_bytes, uneven_records
-from stagescope.operators.stage_stats import MIN_TASKS_FOR_P95, clean_tasks, distinct_tasks
+from stagescope.operators.stage_stats import MIN_TASKS_FOR_P95, clean_tasks, distinct_tasks, stage_totals
 from stagescope.plans.stages.diagnosis import exported_stage_stats
 from stagescope.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def stage_shuffle_skew(
     Rows of one hot key compress well, so bytes can hide what records show: ``records_only`` marks that.
     """
     return (
-        exported_stage_stats(spark, data_dir)
+        stage_totals(read_table(spark, data_dir, "task_records"))
         .selectExpr(
             *STAGE,
             "task_count",
@@ -67,7 +67,7 @@ def stage_shuffle_skew(
 
 def stage_memory_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure spill against data read, and garbage collection for the stage, its worst and its slowest task."""
-    return exported_stage_stats(spark, data_dir).selectExpr(
+    return stage_totals(read_table(spark, data_dir, "task_records")).selectExpr(
         *STAGE,
         "spill_bytes", "input_bytes + shuffle_read_bytes as read_bytes", "spill_share",
         "stage_gc_share", "worst_gc_share", "slowest_task_id", "slowest_gc_share",

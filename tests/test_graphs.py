@@ -1,5 +1,7 @@
 """Dependency chains far longer than any number of passes that a job could afford."""
 
+from itertools import pairwise
+
 from stagescope import jobs
 from tests.support import run, stage, task, values
 
@@ -34,6 +36,14 @@ def test_skewed_ancestors_count_once_however_many_routes_lead_to_them(spark, tab
     assert values(jobs.skew_downstream_stages(spark, chain(tables, tasks))) == wanted
 
 
+def test_widely_spaced_stage_ids_cost_no_extra_passes(spark, tables):
+    ids = [place * 10**12 for place in range(-500, 500)]
+    links = [{"log_id": "app", "stage_id": child, "parent_stage_id": parent} for parent, child in pairwise(ids)]
+    data = tables(stage_records=map(stage, ids), stage_links=links, task_records=[task(0, 5, stage_id=ids[-1])])
+    found = values(jobs.stage_critical_path(spark, data), "stage_id", "critical_parent_id", "path_stages")
+    assert found == list(zip(ids, [None, *ids], range(1, 1001)))
+
+
 def test_lineage_of_a_very_long_chain(spark, tables):
     runs = [run(at, parent_run_id=at - 1, wall_time_seconds=float(abs(at - 700) + 100)) for at in range(LENGTH)]
     wanted = [(at, 0, at, 800 / (abs(at - 700) + 100), min(at, 700)) for at in range(LENGTH)]

@@ -59,7 +59,7 @@ def test_quantiles_of_ordinary_groups(rows, groups):
 
 
 def test_quantiles_of_hot_groups(rows, groups, as_if_huge):
-    assert find_hot_groups(rows, ["key"]).largest == 20_000
+    assert dict(values(find_hot_groups(rows, ["key"]).sizes))["wide range"] == 20_000
     check_quantiles(rows, groups)
 
 
