@@ -12,12 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from stagescope.session import max_broadcast_bytes, max_group_rows, shuffle_partitions
-from stagescope.sources.tables import small_table
-
-# Bounds the broadcast list of hot groups. A group that doesn't make the list holds less than one
-# part in this many of all rows, and is processed whole like any ordinary group.
-MOST_HOT_GROUPS = 20_000
+from stagescope.session import broadcasts_allowed, max_broadcast_bytes, max_group_rows, shuffle_partitions
+from stagescope.sources.workspace import checkpoint
 
 LEFT_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -27,16 +23,16 @@ _BUCKETS_PER_TASK = 4
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The oversized groups of a table: ``sizes`` has their ``keys`` and ``group_rows``."""
+    """All oversized groups of a table: ``sizes`` has their ``keys`` and ``group_rows``, in ``size_bytes``."""
 
     keys: list[str]
     sizes: DataFrame
+    size_bytes: int
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Divide rows, without a shuffle, into those of ordinary groups and those of hot ones."""
-        hot = F.broadcast(self.sizes.select(*[F.col(key).alias(f"hot_{key}") for key in self.keys]))
-        same_group = reduce(and_, [F.col(key) == F.col(f"hot_{key}") for key in self.keys])
-        return rows.join(hot, same_group, "left_anti"), rows.join(hot, same_group, "left_semi")
+        """Divide rows into those of ordinary groups and those of hot ones."""
+        hot = self.sizes.select(*self.keys)
+        return tuple(_join_per_group(rows, hot, self.size_bytes, self.keys, how) for how in ("left_anti", "left_semi"))
 
     def spread(self, rows: DataFrame, salt: str) -> DataFrame:
         """Put each row in one of its group's buckets. Rows with a null key match nothing and go anywhere."""
@@ -51,8 +47,26 @@ class HotGroups:
         # Both sides of a join must agree on the counts, even if they come from different sessions.
         spark = self.sizes.sparkSession
         tasks = F.least(F.ceil(F.col("group_rows") / max_group_rows(spark)), F.lit(shuffle_partitions(spark)))
-        counts = F.broadcast(self.sizes.select(*self.keys, (_BUCKETS_PER_TASK * tasks).alias(salt)))
-        return rows.join(counts, self.keys, "left").withColumn(salt, from_bucket_count(F.coalesce(salt, F.lit(1))))
+        counts = self.sizes.select(*self.keys, (_BUCKETS_PER_TASK * tasks).alias(salt))
+        counted = _join_per_group(rows, counts, self.size_bytes, self.keys, "left")
+        return counted.withColumn(salt, from_bucket_count(F.coalesce(salt, F.lit(1))))
+
+
+def _join_per_group(rows: DataFrame, lookup: DataFrame, lookup_bytes: int, keys: list[str], how: str) -> DataFrame:
+    """Join rows to a lookup with one row per hot group, keeping their columns in front.
+
+    A lookup too large to broadcast is copied once per salt instead. Each of its rows stands for more rows
+    than there are salts, so the copies are still fewer than the rows.
+    """
+    spark = lookup.sparkSession
+    if lookup_bytes <= max_broadcast_bytes(spark):
+        joined = rows.join(F.broadcast(lookup), keys, how)
+    else:
+        salt = unused_name("lookup_salt", rows, lookup)
+        salts = min(_BUCKETS_PER_TASK * shuffle_partitions(spark), max_group_rows(spark))
+        copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).hint("merge")
+        joined = rows.withColumn(salt, F.pmod(row_hash(rows), salts)).join(copies, [*keys, salt], how).drop(salt)
+    return joined.select(*[f"`{name}`" for name in dict.fromkeys([*rows.columns, *joined.columns])])
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
@@ -61,12 +75,9 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
 
 
 def _oversized(sizes: DataFrame, keys: Sequence[str]) -> HotGroups | None:
-    spark = sizes.sparkSession
-    hot = sizes.where(f"group_rows > {max_group_rows(spark)}").orderBy(F.desc("group_rows")).take(MOST_HOT_GROUPS)
-    if not hot:
-        return None
-    table = small_table(spark, [group.asDict() for group in hot], sizes.schema)
-    return HotGroups(list(keys), table)
+    hot = checkpoint(sizes.where(f"group_rows > {max_group_rows(sizes.sparkSession)}"))
+    size_bytes = measure_bytes(hot)
+    return HotGroups(list(keys), hot, size_bytes) if size_bytes else None
 
 
 def by_group_size(
@@ -96,10 +107,10 @@ def above_group_minimum(rows: DataFrame, keys: Sequence[str], columns: Sequence[
         return small.withColumns({name: F.col(name) - F.min(name).over(group) for name in columns})
 
     def by_lookup(large: DataFrame) -> DataFrame:
-        # One row per hot group, and their number is bounded.
-        lowest = large.groupBy(*keys).agg(F.struct(*[F.min(name).alias(name) for name in columns]).alias("lowest"))
-        shifted = {name: F.col(name) - F.col("lowest")[name] for name in columns}
-        return large.join(F.broadcast(lowest), list(keys)).withColumns(shifted).drop("lowest")
+        least = F.struct(*[F.min(name).alias(name) for name in columns]).alias("lowest")
+        lowest = checkpoint(large.groupBy(*keys).agg(least))
+        joined = _join_per_group(large, lowest, measure_bytes(lowest), list(keys), "inner")
+        return joined.withColumns({name: F.col(name) - F.col("lowest")[name] for name in columns}).drop("lowest")
 
     return by_group_size(rows, keys, by_window, by_lookup)
 
@@ -136,7 +147,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     )
     if hot is None:
         return left.join(right, keys)
-    right_heavy = HotGroups(keys, hot.sizes.where("not left_is_larger"))
+    right_heavy = HotGroups(keys, hot.sizes.where("not left_is_larger"), hot.size_bytes)
     (left, few_left), (right, many_right) = right_heavy.split(left), right_heavy.split(right)
     return _salted_join(left, right, keys, "inner", hot).unionByName(
         _salted_join(many_right, few_left, keys, "inner", hot)
@@ -158,11 +169,13 @@ def require_left_preserving(how: str) -> None:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure a table, uncompressed, against the broadcast limit."""
-    limit = max_broadcast_bytes(rows.sparkSession)
-    if limit < 0:
-        return False
+    spark = rows.sparkSession
+    return broadcasts_allowed(spark) and measure_bytes(rows) <= max_broadcast_bytes(spark)
+
+
+def measure_bytes(rows: DataFrame) -> int:
     row_bytes = " + ".join(["16L", *map(_stored_bytes, rows.schema)])
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
 def _stored_bytes(field: StructField) -> str:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagescope.operators.hot_groups import by_group_size, skew_safe_join
+from stagescope.operators.hot_groups import by_group_size, skew_safe_join, unused_name
 from stagescope.session import max_group_rows
 from stagescope.sources.workspace import checkpoint
 
@@ -22,7 +22,8 @@ def top_per_group(
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    return top_per_group(rows, keys, order, 1, "place_in_group").drop("place_in_group")
+    place = unused_name("place_in_group", rows)
+    return top_per_group(rows, keys, order, 1, place).drop(place)
 
 
 def with_running_total(
@@ -64,12 +65,11 @@ def with_running_total(
 def count_in_order(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Per group and distinct value of ``column``: its ``copies``, the ``rows_before`` it and ``group_rows``.
 
-    For a bounded number of groups, each of any size. The values are sorted into even ranges, and each
+    For any number of groups, each of any size. The values are sorted into even ranges, and each
     range learns from a table of range totals how many rows lie before it.
     """
     counts = _in_ranges(rows.groupBy(*keys, column).agg(F.expr("count(*) as copies")), [*keys, column])
     piece = [*keys, "range_id"]
-    # Ranges are contiguous, so this has no more rows than there are groups and ranges together.
     offsets = (
         counts.groupBy(*piece)
         .agg(F.expr("sum(copies) as in_range"))
@@ -80,7 +80,8 @@ def count_in_order(rows: DataFrame, keys: Sequence[str], column: str) -> DataFra
         )
     )
     rows_before = F.col("offset") + sum_before("copies", piece, [column])
-    return counts.join(F.broadcast(offsets), piece).withColumn("rows_before", rows_before).drop("range_id", "offset")
+    # The join and the window share one shuffle, and no piece is larger than a range.
+    return counts.join(offsets.hint("merge"), piece).withColumn("rows_before", rows_before).drop("range_id", "offset")
 
 
 def with_rank(rows: DataFrame, score: str, name: str) -> DataFrame:

@@ -56,10 +56,13 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))
 
 
+def broadcasts_allowed(spark: SparkSession) -> bool:
+    """Whether tables of data may be broadcast at all. A list of hot keys is held to the size limit alone."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured table that may be broadcast; negative if the session forbids broadcasts."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
+    """The largest measured table that may be broadcast."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 << 20)))
 
 

@@ -63,9 +63,21 @@ def test_quantiles_of_hot_groups(rows, groups, as_if_huge):
     check_quantiles(rows, groups)
 
 
-def test_groups_beyond_the_list_of_hot_ones_are_still_exact(rows, groups, as_if_huge, monkeypatch):
-    monkeypatch.setattr(hot_groups, "MOST_HOT_GROUPS", 2)
-    check_quantiles(rows, groups)
+def test_hot_groups_too_many_to_broadcast_give_the_same_results(spark, rows, groups, sides, as_if_huge):
+    with scoped_settings(spark, {MAX_BROADCAST_BYTES: "0"}):
+        check_quantiles(rows, groups)
+        joined = skew_safe_join(*sides, ["key"], "left")
+        assert_same_rows(joined, records(sides[0].join(sides[1], "key", "left")))
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+        lowest = F.min("value").over(Window.partitionBy("key"))
+        shifted = hot_groups.above_group_minimum(rows, ["key"], ["value"])
+        assert values(shifted) == values(rows.withColumn("value", F.col("value") - lowest))
+
+
+def test_every_oversized_group_is_found_however_many_there_are(spark, as_if_huge):
+    rows = spark.range(13 * 25_000 + 12).selectExpr("id div 13 as key")
+    ordinary, hot = find_hot_groups(rows, ["key"]).split(rows)
+    assert (ordinary.count(), hot.count()) == (12, 13 * 25_000)
 
 
 def test_running_total(rows, as_if_huge):
