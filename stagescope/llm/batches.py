@@ -15,7 +15,8 @@ T = TypeVar("T")
 
 Batches = Iterator[pa.RecordBatch]
 
-SLICE_BYTES = 8 << 20
+# Array code needs some twenty times the size of its texts while it runs.
+SLICE_BYTES = 2 << 20
 
 
 def column_function(
@@ -23,10 +24,11 @@ def column_function(
 ) -> Callable[..., Column]:
     """Turn a function of Arrow arrays, the first of them texts, into one of columns. Null texts arrive empty."""
 
-    def in_slices(texts, *others):
-        texts = texts.fill_null("")
-        slices = list(text_slices(texts, slice_bytes)) or [slice(0, 0)]
-        return pa.concat_arrays([compute(texts[rows], *(column[rows] for column in others)) for rows in slices])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts, *others = batch if isinstance(batch, tuple) else [batch]
+            for rows in text_slices(texts, slice_bytes):
+                yield compute(texts[rows].fill_null(""), *(column[rows] for column in others))
 
     # The mark keeps Spark from computing the function once for a filter on its result and again for the result.
     return F.arrow_udf(in_slices, result_type).asNondeterministic()
@@ -34,12 +36,14 @@ def column_function(
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of rows that hold about ``slice_bytes``. A text is never cut, however long it is."""
-    bounds = bounds_of(pc.binary_length(texts).to_numpy())
+    bounds = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
         stop = min(int(np.searchsorted(bounds, bounds[start] + slice_bytes)), len(texts))
         yield slice(start, stop)
         start = stop
+        # Python workers outlive their tasks, and Arrow would keep for them the most that they ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def per_worker(spark: SparkSession, value: T) -> Callable[[], T]:

@@ -70,6 +70,6 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     are runs of letters.
     """
     shared = per_worker(documents.sparkSession, model)
-    # A slice holds several numbers per word and language.
-    slice_bytes = 4 * SLICE_BYTES // max(4, len(model.languages))
+    # More texts in a slice share the steps of forward-backward, but it holds several numbers per word and language.
+    slice_bytes = 8 * SLICE_BYTES // max(4, len(model.languages))
     return with_fields(documents, column_function(lambda texts: shared().label(texts), _LABELLED, slice_bytes)("text"))

@@ -6,6 +6,7 @@ often, and only those that a worker hasn't met lately go to the tokenizer.
 """
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,12 +15,14 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stagescope.llm.batches import as_lists, utf8_of
+from stagescope.llm.words import SpanHasher
 
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 20 << 20
 
 # The characters beyond ASCII that Unicode counts as white space.
 _WIDE_SPACES = "\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 _SEGMENTS_PER_CALL = 512
+_SLOT_BITS = 21
 _PROBE = "It's  a probe,\n\nwith 1234 digits\tand \u00a0 naïve ends.\r\n "
 
 
@@ -58,45 +61,71 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache_bytes = cache_bytes
-        self._known = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
-        self._uses = np.zeros(0, np.float32)
-        if self.encode(pa.array([_PROBE])).ids.tolist() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+        self._cache: _SegmentCache | None = None
+        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        if self._tokenize(_segments(pa.array([_PROBE]))[0]).values.to_pylist() != whole:
             raise ValueError(f"the pre-tokens of {path} don't end where white space begins")
 
     def encode(self, texts: pa.Array) -> Encoded:
+        self._cache = self._cache or _SegmentCache(self._tokenize, self._cache_bytes)
         segments, text_bounds = _segments(texts)
-        places = pc.index_in(segments, self._known).fill_null(-1).to_numpy().copy()
-        unknown = places < 0
-        fresh = segments.filter(unknown).dictionary_encode()
-        places[unknown] = len(self._known) + fresh.indices.to_numpy()
-        self._learn(fresh.dictionary)
-        ids = self._known_ids.take(places)
-        self._uses += np.bincount(places, minlength=len(self._uses))
-        if self._known.nbytes + self._known_ids.nbytes > self._cache_bytes:
-            self._forget_rare_segments()
+        distinct = segments.dictionary_encode()
+        ids = self._cache.ids_of(distinct.dictionary).take(distinct.indices)
         return Encoded(segments, text_bounds, ids.values.to_numpy(), ids.offsets.to_numpy())
 
-    def _learn(self, segments: pa.Array) -> None:
-        if not len(segments):
-            return
-        learned = [self._known_ids]
+    def _tokenize(self, segments: pa.Array) -> pa.ListArray:
+        ids = []
         for start in range(0, len(segments), _SEGMENTS_PER_CALL):
             some = segments[start : start + _SEGMENTS_PER_CALL].to_pylist()
             tokens = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             bounds = np.searchsorted(np.array(tokens.word_ids, np.int32), np.arange(len(some) + 1))
-            learned.append(as_lists(np.array(tokens.ids, np.uint32), bounds))
-        self._known = pa.concat_arrays([self._known, segments])
-        self._known_ids = pa.concat_arrays(learned)
-        self._uses = np.pad(self._uses, (0, len(segments)))
+            ids.append(as_lists(np.array(tokens.ids, np.uint32), bounds))
+        return pa.concat_arrays(ids)
+
+
+class _SegmentCache:
+    """The ids of the segments used most, in arrays, which hold several times as many as a dictionary would.
+
+    A hash leads to the one entry that may be the segment. The segment itself is then compared, so a
+    collision only costs a call of the tokenizer.
+    """
+
+    def __init__(self, tokenize: Callable[[pa.Array], pa.ListArray], max_bytes: int):
+        self._tokenize, self._max_bytes = tokenize, max_bytes
+        # Unused slots lead to entry 0, the empty text, which is never a segment.
+        self._segments, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
+        self._uses, self._entries = np.zeros(1, np.float32), np.zeros(1 << _SLOT_BITS, np.int32)
+
+    def ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        slots = _slots(distinct)
+        entries = self._entries[slots]
+        missing = np.flatnonzero(pc.not_equal(self._segments.take(entries), distinct).to_numpy(zero_copy_only=False))
+        if len(missing):
+            fresh = distinct.take(missing)
+            entries[missing] = self._entries[slots[missing]] = len(self._segments) + np.arange(len(missing))
+            self._segments = pa.concat_arrays([self._segments, fresh])
+            self._ids = pa.concat_arrays([self._ids, self._tokenize(fresh)])
+            self._uses = np.pad(self._uses, (0, len(missing)))
+        self._uses[entries] += 1
+        ids = self._ids.take(entries)
+        if self._segments.nbytes + self._ids.nbytes > self._max_bytes:
+            self._forget_rare_segments()
+        return ids
 
     def _forget_rare_segments(self) -> None:
         """Keep what saves most per byte, in two thirds of the room, and let earlier uses count less."""
-        sizes = 8 + pc.binary_length(self._known).to_numpy() + 4 * np.diff(self._known_ids.offsets.to_numpy())
-        best = np.argsort(-self._uses / sizes)
-        kept = np.sort(best[np.cumsum(sizes[best]) <= self._cache_bytes * 2 // 3])
-        self._known, self._known_ids = self._known.take(kept), self._known_ids.take(kept)
+        sizes = 8 + pc.binary_length(self._segments).to_numpy() + 4 * np.diff(self._ids.offsets.to_numpy())
+        best = np.argsort(-self._uses / sizes.astype(np.float32))
+        kept = np.zeros(len(best), bool)
+        kept[0] = kept[best[np.cumsum(sizes[best]) <= self._max_bytes * 2 // 3]] = True
+        self._segments, self._ids = self._segments.filter(kept), self._ids.filter(kept)
         self._uses = self._uses[kept] * np.float32(0.9)
+        self._entries = ((np.cumsum(kept, dtype=np.int32) - 1) * kept)[self._entries]
+
+
+def _slots(segments: pa.Array) -> np.ndarray:
+    utf8, bounds = utf8_of(segments)
+    return SpanHasher(np.frombuffer(utf8, np.uint8), _SLOT_BITS).buckets(bounds[:-1], bounds[1:])
 
 
 def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

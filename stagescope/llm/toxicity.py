@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagescope.llm.batches import SLICE_BYTES, as_struct, column_function, per_worker
+from stagescope.llm.batches import as_struct, column_function, per_worker
 from stagescope.llm.convnet import ConvNet, sigmoid
 from stagescope.llm.rows import balanced_sample
 from stagescope.llm.text import or_empty
@@ -95,7 +95,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None, column: st
     if model is None:
         return documents.withColumn(column, F.lit(0.0))
     shared = per_worker(documents.sparkSession, model)
-    score = column_function(lambda texts: shared().scores(texts), "double", SLICE_BYTES // 2)
+    score = column_function(lambda texts: shared().scores(texts), "double")
     return documents.withColumn(column, score("text"))
 
 
@@ -127,7 +127,7 @@ def _logit_counts(examples: DataFrame, net: ConvNet, guesser: LanguageGuesser) -
         return as_struct(language=languages.guess(words), step=steps.astype(np.int64))
 
     shared = per_worker(examples.sparkSession, (net, guesser))
-    measured = column_function(measure, "struct<language: long, step: long>", SLICE_BYTES // 2)("text")
+    measured = column_function(measure, "struct<language: long, step: long>")("text")
     cells = examples.select("toxic", measured.alias("at")).groupBy("at.language", "toxic", "at.step").count()
     language, toxic, step, count = (column.to_numpy() for column in cells.toArrow().columns)
     counts = np.zeros((len(guesser.log_shares), 2, _STEPS), np.int64)

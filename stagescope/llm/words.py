@@ -57,6 +57,22 @@ class Words:
         return sums
 
 
+class SpanHasher:
+    """Hashes any spans of an array into ``2 ** bits`` buckets, each in constant time, from running sums."""
+
+    def __init__(self, values: np.ndarray, bits: int):
+        self._shift, self._sums = np.uint64(64 - bits), np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * np.full(len(values), _BASE, np.uint64).cumprod(), out=self._sums[1:])
+        self._inverse_powers = np.full(len(values), pow(_BASE, -1, 1 << 64), np.uint64).cumprod()
+
+    def buckets(self, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+        hashes = (self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts] + np.uint64(seed << 32)
+        for multiplier in _SCATTER:
+            hashes ^= hashes >> np.uint64(31)
+            hashes *= np.uint64(multiplier)
+        return (hashes >> self._shift).view(np.int64)
+
+
 class WordParts:
     """Hashes parts of words into ``2 ** bits`` buckets. Each word stands between two marks for its ends."""
 
@@ -64,10 +80,8 @@ class WordParts:
         marked = pc.binary_join_element_wise("<", words.cast(pa.string()), ">", "")
         letters = np.frombuffer(str(utf8_of(marked)[0], "utf-8").encode("utf-32-le"), np.uint32)
         bounds = bounds_of(pc.utf8_length(marked).to_numpy())
-        self._starts, self._ends, self._shift = bounds[:-1], bounds[1:], np.uint64(64 - bits)
-        self._sums = np.zeros(len(letters) + 1, np.uint64)
-        np.cumsum(letters * np.full(len(letters), _BASE, np.uint64).cumprod(), out=self._sums[1:])
-        self._inverse_powers = np.full(len(letters), pow(_BASE, -1, 1 << 64), np.uint64).cumprod()
+        self._starts, self._ends = bounds[:-1], bounds[1:]
+        self._buckets = SpanHasher(letters, bits).buckets
 
     def whole(self, seed: int = 0) -> np.ndarray:
         return self._buckets(self._starts, self._ends, seed)
@@ -83,10 +97,3 @@ class WordParts:
         word, place = runs_of(np.maximum(self._ends - self._starts - letters + 1, 0))
         starts = self._starts[word] + place
         return word, self._buckets(starts, starts + letters, 300 + letters)
-
-    def _buckets(self, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
-        hashes = (self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts] + np.uint64(seed << 32)
-        for multiplier in _SCATTER:
-            hashes ^= hashes >> np.uint64(31)
-            hashes *= np.uint64(multiplier)
-        return (hashes >> self._shift).view(np.int64)
