@@ -1,29 +1,32 @@
 """Token ids for many texts at once, from a vocabulary file of the ``tokenizers`` library.
 
-A text is cut into *segments* wherever white space follows anything else. No pre-token reaches across such
-a cut, so each segment encodes alone exactly as it does in its text. A corpus repeats few segments very
-often, and only those that a worker hasn't met lately go to the tokenizer.
+A text is cut into *segments* wherever white space follows anything else, and wherever a stop follows an ASCII
+letter. No pre-token reaches across such a cut, so each segment encodes alone exactly as it does in its text.
+A corpus repeats few segments very often, and only those that a worker hasn't met lately go to the tokenizer.
 """
 
 import os
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from stagescope.llm.batches import as_lists, utf8_of
+from stagescope.llm.batches import as_lists, bounds_of, utf8_of
 from stagescope.llm.words import SpanHasher
 
-CACHE_BYTES = 20 << 20
+CACHE_BYTES = 32 << 20
 
 # The characters beyond ASCII that Unicode counts as white space.
 _WIDE_SPACES = "\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+_STOPS = ",.;:!?"
 _SEGMENTS_PER_CALL = 512
-_SLOT_BITS = 21
-_PROBE = "It's  a probe,\n\nwith 1234 digits\tand \u00a0 naïve ends.\r\n "
+_SLOT_BITS = 22
+_PROBE = "It's  a probe,\n\nwith 1234 digits\tand \u00a0 naïve ends.Go!\r\n "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -62,9 +65,10 @@ class Encoder:
         self._tokenizer.no_padding()
         self._cache_bytes = cache_bytes
         self._cache: _SegmentCache | None = None
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        if self._tokenize(_segments(pa.array([_PROBE]))[0]).values.to_pylist() != whole:
-            raise ValueError(f"the pre-tokens of {path} don't end where white space begins")
+        probe = _PROBE + " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        if self._tokenize(_segments(pa.array([probe]))[0]).values.to_pylist() != whole:
+            raise ValueError(f"the pre-tokens of {path} don't end where words do")
 
     def encode(self, texts: pa.Array) -> Encoded:
         self._cache = self._cache or _SegmentCache(self._tokenize, self._cache_bytes)
@@ -74,13 +78,22 @@ class Encoder:
         return Encoded(segments, text_bounds, ids.values.to_numpy(), ids.offsets.to_numpy())
 
     def _tokenize(self, segments: pa.Array) -> pa.ListArray:
-        ids = []
-        for start in range(0, len(segments), _SEGMENTS_PER_CALL):
-            some = segments[start : start + _SEGMENTS_PER_CALL].to_pylist()
-            tokens = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(np.array(tokens.word_ids, np.int32), np.arange(len(some) + 1))
-            ids.append(as_lists(np.array(tokens.ids, np.uint32), bounds))
-        return pa.concat_arrays(ids)
+        """Segments that begin with a space and end in no white space make a text again, which is twice as fast."""
+        spaced = pc.and_not(pc.starts_with(segments, " "), pc.utf8_is_space(pc.utf8_slice_codeunits(segments, -1)))
+        spaced = spaced.to_numpy(zero_copy_only=False)
+        ids, counts = array("I"), []
+        for joined in (False, True):
+            kind = segments.filter(spaced == joined)
+            for start in range(0, len(kind), _SEGMENTS_PER_CALL):
+                some = kind[start : start + _SEGMENTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+                given = "".join(some) if joined else some
+                tokens = self._tokenizer.encode(given, is_pretokenized=not joined, add_special_tokens=False)
+                places = map(itemgetter(0), tokens.offsets) if joined else tokens.word_ids
+                bounds = bounds_of(list(map(len, some))) if joined else np.arange(len(some) + 1)
+                counts.append(np.diff(np.fromiter(places, np.int64).searchsorted(bounds)))
+                ids.extend(tokens.ids)
+        by_kind = as_lists(np.asarray(ids), bounds_of(np.concatenate(counts)))
+        return by_kind.take(np.argsort(np.argsort(spaced, kind="stable")))
 
 
 class _SegmentCache:
@@ -132,8 +145,10 @@ def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     utf8, byte_bounds = utf8_of(texts)
     data = np.frombuffer(utf8, np.uint8)
     space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    letter = (data | 0x20) - ord("a") < 26
+    stop = np.any([data == byte for byte in _STOPS.encode()], axis=0)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = space[1:] & ~space[:-1]
+    is_cut[1:-1] = (space[1:] & ~space[:-1]) | (stop[1:] & letter[:-1])
 
     after_wide = 1 + np.flatnonzero(is_cut[1:] & (data >= 0x80))
     last_bytes = sum(data.take(after_wide - back, mode="clip").astype(np.int32) << 8 * (back - 1) for back in (1, 2, 3))

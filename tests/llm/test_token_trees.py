@@ -24,7 +24,7 @@ def plainly_edited(text, edits):
 
 
 def random_edits(chance, size):
-    replacements = ["", " ", "\n", "x", "'s", "\u00a0", "\u0301", "🙂 ", prose(size, 30)]
+    replacements = ["", " ", "\n", "x", ".", "'s", "\u00a0", "\u0301", "🙂 ", prose(size, 30)]
     return [
         (chance.randint(-3, size + 3), chance.choice([0, 0, 1, 2, 40, size]), chance.choice(replacements))
         for _ in range(chance.randint(0, 12))
