@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import is_dataclass, replace
+from itertools import islice
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from stagescope.streaming.archive import watch_event_logs
 
 Job = Callable[..., DataFrame]
 
+PRINTED_LINES = 2000
+
 COMMANDS: dict[str, Job] = {
     job.__name__: job
     for job in [
@@ -58,6 +61,7 @@ OPTION_HELP = {
     "shares": "a key is hot if it fills one of this many even shares",
     "skew_factor": "divide partitions above this multiple of the median one",
     "skew_threshold_bytes": "divide only partitions above this size",
+    "broadcast_bytes": "the largest input that could be broadcast",
     "partitions": "how many ways to divide the rows by key",
 }
 
@@ -117,8 +121,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if options.save:
         result.write.parquet(options.save)
     elif print_report:
-        for line in _text_lines(spark, f"{arguments['output_dir']}/report"):
-            print(line)
+        _print_report(spark, f"{arguments['output_dir']}/report")
     else:
         result.show(options.show, truncate=False)
     return 0
@@ -148,6 +151,13 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, de
     )
 
 
+def _print_report(spark: SparkSession, folder: str) -> None:
+    lines = _text_lines(spark, folder)
+    print(*islice(lines, PRINTED_LINES), sep="\n")
+    if next(lines, None) is not None:
+        print("The report goes on. Give --output-dir to keep all of it.", file=sys.stderr)
+
+
 def _text_lines(spark: SparkSession, folder: str) -> Iterator[str]:
     for part in folders.glob(spark, folder, "part-*"):
         for row in spark.read.text(part).toLocalIterator():

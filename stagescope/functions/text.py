@@ -32,3 +32,8 @@ def join_kinds(plan_description: Column | str) -> Column:
     """The distinct join operators that a physical plan names, sorted and joined by commas."""
     words = F.regexp_extract_all(plan_description, F.lit("(?<![A-Za-z])[A-Za-z]*Join(?![A-Za-z])"), 0)
     return F.array_join(F.sort_array(F.array_distinct(words)), ",")
+
+
+def whole_number(text: Column) -> Column:
+    """The value of 1 to 18 ASCII digits, which always fits 64 bits, and null for any other text."""
+    return F.when(text.rlike(r"^[0-9]{1,18}\z"), text.try_cast("bigint"))

@@ -19,8 +19,9 @@ TASK_COLUMNS = [*TASK_SLOT, "task_id", "attempt", *TASK_METRICS]
 TASK_PRECEDENCE = ["attempt", *LOG_ORDER]
 
 # A task without a finish time has no duration; one without a launch time is taken to have begun at 0.
+DURATION = "greatest(try_subtract(nullif(finish_ms, 0), coalesce(launch_ms, 0)), 0)"
 _DERIVED_METRICS = {
-    "duration_ms": "greatest(try_subtract(nullif(finish_ms, 0), coalesce(launch_ms, 0)), 0)",
+    "duration_ms": DURATION,
     "shuffle_read_bytes": "try_add(coalesce(remote_read_bytes, 0), coalesce(local_read_bytes, 0))",
 }
 

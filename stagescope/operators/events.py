@@ -11,22 +11,26 @@ STAGE_SUBMITTED = "SparkListenerStageSubmitted"
 STAGE_COMPLETED = "SparkListenerStageCompleted"
 TASK_START = "SparkListenerTaskStart"
 TASK_END = "SparkListenerTaskEnd"
+JOB_START = "SparkListenerJobStart"
+JOB_END = "SparkListenerJobEnd"
+EXECUTOR_ADDED = "SparkListenerExecutorAdded"
+EXECUTOR_REMOVED = "SparkListenerExecutorRemoved"
 # SQL events are logged under their full class names, which end in these.
 SQL_START = "SparkListenerSQLExecutionStart"
 SQL_REPLAN = "SparkListenerSQLAdaptiveExecutionUpdate"
 
 # The parts of Spark's event-log format that the library reads. Other kinds and fields are ignored.
-EVENT_SCHEMA = """
+_SCHEMA = """
     Event string,
     `Stage ID` bigint,
     `Stage Attempt ID` bigint,
     `Stage Info` struct<
         `Stage ID` bigint, `Stage Attempt ID` bigint, `Stage Name` string, `Failure Reason` string,
         `Submission Time` bigint, `Completion Time` bigint, `Parent IDs` array<bigint>>,
-    `Task End Reason` struct<Reason string>,
+    `Task End Reason` struct<Reason string{end_reason}>,
     `Task Info` struct<
         `Task ID` bigint, Index bigint, Attempt bigint, `Launch Time` bigint, `Finish Time` bigint,
-        Host string, Speculative boolean, Failed boolean, Killed boolean>,
+        Host string, Speculative boolean, Failed boolean, Killed boolean{task_info}>,
     `Task Metrics` struct<
         `Executor Run Time` bigint, `JVM GC Time` bigint,
         `Memory Bytes Spilled` bigint, `Disk Bytes Spilled` bigint,
@@ -37,8 +41,19 @@ EVENT_SCHEMA = """
     `Spark Version` string,
     `Spark Properties` map<string, string>,
     executionId bigint,
-    physicalPlanDescription string
+    physicalPlanDescription string{event}
 """
+EVENT_SCHEMA = _SCHEMA.format(end_reason="", task_info="", event="")
+# With jobs, executors and operator metrics, which take longer to decode than all the rest.
+CLUSTER_SCHEMA = _SCHEMA.format(
+    end_reason=", `Block Manager Address` struct<`Executor ID` string>",
+    task_info=", `Executor ID` string, `Partition ID` bigint, Accumulables array<struct<ID bigint, Update string>>",
+    event=""",
+        `Job ID` bigint, `Submission Time` bigint, `Completion Time` bigint, `Stage IDs` array<bigint>,
+        Properties struct<`spark.sql.execution.id` string>, `Job Result` struct<Result string>,
+        Timestamp bigint, `Executor ID` string, `Executor Info` struct<`Total Cores` bigint>, `Removed Reason` string,
+        description string, sparkPlanInfo struct<nodeName string>""",
+)
 
 IS_STAGE_EVENT = f"event_kind in ('{STAGE_SUBMITTED}', '{STAGE_COMPLETED}')"
 
@@ -86,20 +101,41 @@ FURTHER_FIELDS = {
     "execution_id": "event.executionId",
     "plan_description": "event.physicalPlanDescription",
 }
+CLUSTER_FIELDS = {
+    "job_id": "event.`Job ID`",
+    "job_submitted_ms": "event.`Submission Time`",
+    "job_completed_ms": "event.`Completion Time`",
+    "job_stage_ids": "event.`Stage IDs`",
+    "job_execution": "event.Properties.`spark.sql.execution.id`",
+    "job_result": "event.`Job Result`.Result",
+    "timestamp_ms": "event.Timestamp",
+    "executor_id": "event.`Executor ID`",
+    "total_cores": "event.`Executor Info`.`Total Cores`",
+    "removed_reason": "event.`Removed Reason`",
+    "description": "event.description",
+    "has_plan": "event.sparkPlanInfo is not null",
+    "ran_on": "event.`Task Info`.`Executor ID`",
+    "partition_id": "event.`Task Info`.`Partition ID`",
+    "metric_updates": "event.`Task Info`.Accumulables",
+    "fetched_from": "event.`Task End Reason`.`Block Manager Address`.`Executor ID`",
+}
 
 _STRICT_JSON = {
+    # By default the parser gives up on deep plan trees and on very long values.
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "parse_error",
 }
 
 
-def decode_lines(lines: DataFrame, task_starts: bool = False) -> DataFrame:
+def decode_lines(lines: DataFrame, task_starts: bool = False, cluster: bool = False) -> DataFrame:
     """Add ``file_index``, ``line_state``, ``event_kind`` and the event's fields to each raw line.
 
     ``line_state`` is ``blank``, ``sound`` for exactly one JSON object, or ``bad``. Only sound lines
     have a kind and fields. A field of an unexpected type reads as null. Works on streams too.
     Task starts are nearly half of a log, and are only validated unless ``task_starts`` asks for them.
+    ``cluster`` adds the fields about jobs, executors and operators.
 
     ``from_json`` stops at the end of the first object and would accept two events glued together. So
     a seal is added as a last field, before the line's final brace: the parser reaches it only if that
@@ -109,8 +145,9 @@ def decode_lines(lines: DataFrame, task_starts: bool = False) -> DataFrame:
     text = F.when(_in_braces(raw), raw).otherwise(F.btrim(raw, F.lit(WHITE_SPACE)))
     sealed = F.expr("""concat(string(left(binary(text), octet_length(text) - 1)), ',"line_seal":', seal, '}')""")
     wanted = F.when(F.lit(task_starts) | ~raw.startswith(f'{{"Event":"{TASK_START}"'), F.col("sealed"))
-    parsed = F.from_json(wanted, f"{EVENT_SCHEMA}, line_seal bigint, parse_error string", _STRICT_JSON)
-    fields = {**STAGE_IDS, **STAGE_FIELDS, **TASK_FIELDS, **FURTHER_FIELDS}
+    schema, more_fields = (CLUSTER_SCHEMA, CLUSTER_FIELDS) if cluster else (EVENT_SCHEMA, {})
+    parsed = F.from_json(wanted, f"{schema}, line_seal bigint, parse_error string", _STRICT_JSON)
+    fields = {**STAGE_IDS, **STAGE_FIELDS, **TASK_FIELDS, **FURTHER_FIELDS, **more_fields}
     return (
         lines.withColumns({"file_index": rolling_index("file_name"), "text": text, "seal": F.xxhash64(raw)})
         .withColumn("sealed", F.when(_in_braces(F.col("text")), sealed))

@@ -6,7 +6,7 @@ One long-lived application, one very wide stage or one join key can hold a third
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,17 +116,23 @@ def above_group_minimum(rows: DataFrame, keys: Sequence[str], columns: Sequence[
 
 
 def skew_safe_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sized_by: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sized_by: DataFrame | None = None,
+    fits: bool | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to ``lookup``, whose keys are not.
 
     A lookup that measures small is broadcast. Otherwise each hot key is salted over as many buckets as
     its rows need, and the other keys join as usual. Measuring reads both sides an extra time, so
     checkpoint a costly lookup, and for costly rows name as ``sized_by`` the table they were reduced from.
+    For a lookup that is joined often, ``fits`` takes what ``fits_broadcast`` said of it.
     """
     require_left_preserving(how)
     keys = list(keys)
-    if fits_broadcast(lookup):
+    if fits or (fits is None and fits_broadcast(lookup)):
         return rows.join(F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how, find_hot_groups(rows if sized_by is None else sized_by, keys))
 

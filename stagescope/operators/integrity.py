@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagescope.functions.json_faults import json_fault
 from stagescope.model import LOG, LOG_ORDER
 from stagescope.operators.hot_groups import skew_safe_join
 from stagescope.operators.ordered import with_running_total
@@ -30,13 +31,20 @@ def damaged_logs(decoded: DataFrame) -> DataFrame:
     )
 
 
-def first_bad_lines(damaged: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Each damaged log with its verdict as ``reason`` and the ``line_number`` of its first bad line."""
+def first_bad_lines(damaged: DataFrame, decoded: DataFrame, fits: bool | None = None) -> DataFrame:
+    """Each damaged log with its verdict as ``reason``, and the ``line_number`` and ``detail`` of its first bad line."""
+    position = F.struct(*LOG_ORDER)
     return (
-        skew_safe_join(decoded.select(*LOG, *LOG_ORDER), damaged, LOG)
-        .where(F.struct(*LOG_ORDER) <= F.col("first_bad"))
-        .groupBy(*LOG, F.col("verdict").alias("reason"))
-        .agg(F.count_distinct("file_name", "line_no").alias("line_number"))
+        skew_safe_join(decoded.select(*LOG, *LOG_ORDER, "bad_text"), damaged, LOG, fits=fits)
+        .where(position <= F.col("first_bad"))
+        .groupBy(*LOG, "verdict", "first_bad")
+        .agg(F.count_distinct("file_name", "line_no").alias("line_number"), F.max("bad_text").alias("bad_text"))
+        .select(
+            *LOG,
+            F.col("verdict").alias("reason"),
+            "line_number",
+            F.concat_ws(": ", "first_bad.file_name", json_fault("bad_text")).alias("detail"),
+        )
     )
 
 

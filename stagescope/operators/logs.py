@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from stagescope.model import LINE, LOG, LOG_ORDER, STAGE_ATTEMPT
 from stagescope.operators import integrity
 from stagescope.operators.attempts import chosen_attempts, latest_attempts, stage_attempts, successful_attempts
-from stagescope.operators.events import STAGE_FIELDS, STAGE_IDS, TASK_FIELDS, decode_lines
-from stagescope.operators.hot_groups import skew_safe_join
+from stagescope.operators.events import STAGE_FIELDS, STAGE_IDS, TASK_FIELDS, bad_text, decode_lines
+from stagescope.operators.hot_groups import fits_broadcast, skew_safe_join
 from stagescope.operators.stage_stats import stage_stats
-from stagescope.sources.archive import Archive
+from stagescope.sources.archive import Archive, rejected_logs
 from stagescope.sources.tables import require_columns
 from stagescope.sources.workspace import checkpoint, scratch_table
 
@@ -22,6 +22,19 @@ EVENT_COLUMNS = [*LOG, *LOG_ORDER, "event_kind", *STAGE_IDS, *STAGE_FIELDS, *TAS
 Kept = Mapping[str, Column] | None
 
 
+def decode_events(raw_lines: DataFrame, keep: Kept = None, cluster: bool = False) -> DataFrame:
+    """What is worth storing of each line."""
+    require_columns(raw_lines, [*LINE, "line_text"], "log line")
+    kept = [value.alias(name) for name, value in {"bad_text": bad_text(), **(keep or {})}.items()]
+    return decode_lines(raw_lines, cluster=cluster).select(*EVENT_COLUMNS, "line_state", *kept)
+
+
+def decode_archive(archive: Archive, keep: Kept = None) -> tuple[DataFrame, DataFrame]:
+    """The stored events of an archive, and its files that can't be read."""
+    kept = {**(keep or {}), "read_bytes": F.col("read_bytes"), "read_error": F.col("read_error")}
+    return archive.read(lambda lines: decode_events(lines, kept))
+
+
 class DecodedLogs:
     """A set of logs whose lines have been decoded and stored, so that the JSON is parsed only once.
 
@@ -34,15 +47,13 @@ class DecodedLogs:
         self.rejected = rejected
 
     @classmethod
-    def from_lines(cls, raw_lines: DataFrame, keep: Kept = None) -> "DecodedLogs":
-        require_columns(raw_lines, [*LINE, "line_text"], "log line")
-        kept = [value.alias(name) for name, value in (keep or {}).items()]
-        return cls(scratch_table(decode_lines(raw_lines).select(*EVENT_COLUMNS, "line_state", *kept)))
+    def from_lines(cls, raw_lines: DataFrame, keep: Kept = None, cluster: bool = False) -> "DecodedLogs":
+        return cls(scratch_table(decode_events(raw_lines, keep, cluster)))
 
     @classmethod
     def from_archive(cls, archive: Archive, keep: Kept = None) -> "DecodedLogs":
-        lines = cls.from_lines(archive.lines(), {**(keep or {}), "read_error": F.col("read_error")}).lines
-        return cls(lines, checkpoint(archive.rejected_logs(lines)))
+        lines, unreadable = decode_archive(archive, keep)
+        return cls(lines, checkpoint(rejected_logs(archive.files, unreadable)))
 
     def ids(self) -> DataFrame:
         return self.lines.select(*LOG).distinct()
@@ -54,7 +65,7 @@ class DecodedLogs:
 
     def problems(self) -> DataFrame:
         """One row per damaged or rejected log: the ``reason``, any bad ``line_number`` and any ``detail``."""
-        damaged = integrity.first_bad_lines(self.damaged, self.lines).withColumn("detail", F.expr("string(null)"))
+        damaged = integrity.first_bad_lines(self.damaged, self.lines, self._few_have_problems)
         if self.rejected is None:
             return damaged
         return damaged.join(self.rejected, LOG, "left_anti").unionByName(self.rejected, allowMissingColumns=True)
@@ -64,7 +75,7 @@ class DecodedLogs:
         unusable = self.damaged.where("verdict = 'corrupt'").select(*LOG)
         if self.rejected is not None:
             unusable = unusable.union(self.rejected.select(*LOG))
-        return skew_safe_join(rows, unusable, LOG, "left_anti", sized_by=self.lines)
+        return skew_safe_join(rows, unusable, LOG, "left_anti", sized_by=self.lines, fits=self._few_have_problems)
 
     def tasks(self) -> DataFrame:
         """The latest successful attempt of every task, in every stage attempt."""
@@ -77,11 +88,11 @@ class DecodedLogs:
 
     def attempts(self) -> DataFrame:
         """Every stage attempt with its task count, total task time and shuffle bytes."""
-        return self.usable(self._attempts())
+        return self.usable(self._attempts(self._tasks()))
 
-    def stages(self) -> DataFrame:
-        """The chosen attempt of every stage, with the same totals."""
-        return self.usable(chosen_attempts(self._attempts()))
+    def stages(self, tasks: DataFrame | None = None) -> DataFrame:
+        """The chosen attempt of every stage, with the same totals. Pass ``tasks()`` if they are stored already."""
+        return self.usable(chosen_attempts(self._attempts(self._tasks() if tasks is None else tasks)))
 
     def stage_stats(self, stage_id: int | None = None) -> DataFrame:
         """The chosen attempt of every stage, or of one stage id, with full statistics and signals."""
@@ -89,16 +100,30 @@ class DecodedLogs:
         if stage_id is not None:
             events = events.where(F.expr("coalesce(stage_id, -1)") == stage_id)
         # Measuring every attempt and then choosing spares a join at the grain of tasks.
-        stats = stage_stats(successful_attempts(events), keys=STAGE_ATTEMPT, deduplicate=latest_attempts)
-        return self.usable(chosen_attempts(stage_attempts(events, stats)))
+        return self.usable(chosen_attempts(_attempt_stats(events)))
+
+    def attempt_stats(self) -> DataFrame:
+        """Every stage attempt with full statistics and signals."""
+        return self.usable(_attempt_stats(self.lines))
+
+    @cached_property
+    def _few_have_problems(self) -> bool:
+        if self.rejected is None:
+            return fits_broadcast(self.damaged)
+        return fits_broadcast(self.damaged.unionByName(self.rejected.select(*LOG), allowMissingColumns=True))
 
     def _tasks(self) -> DataFrame:
         return latest_attempts(successful_attempts(self.lines))
 
-    def _attempts(self) -> DataFrame:
-        totals = self._tasks().groupBy(*STAGE_ATTEMPT).agg(
-            F.expr("count(*) as task_count"),
-            F.expr("try_sum(duration_ms) as total_duration_ms"),
-            F.expr("try_sum(shuffle_read_bytes) as shuffle_read_bytes"),
+    def _attempts(self, tasks: DataFrame) -> DataFrame:
+        sums = {"total_duration_ms": "duration_ms", "shuffle_read_bytes": "shuffle_read_bytes"}
+        totals = tasks.groupBy(*STAGE_ATTEMPT).agg(
+            F.expr("count(*) as task_count"), *[F.try_sum(metric).alias(name) for name, metric in sums.items()]
         )
-        return stage_attempts(self.lines, totals).fillna(0, ["total_duration_ms", "shuffle_read_bytes"])
+        or_zero = {name: F.expr(f"if(task_count = 0, 0, {name})") for name in sums}
+        return stage_attempts(self.lines, totals).withColumns(or_zero)
+
+
+def _attempt_stats(events: DataFrame) -> DataFrame:
+    stats = stage_stats(successful_attempts(events), keys=STAGE_ATTEMPT, deduplicate=latest_attempts)
+    return stage_attempts(events, stats)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stagescope.errors import NoStagesError
 from stagescope.operators.evidence import evidence_by_code, with_evidence
+from stagescope.operators.hot_groups import skew_safe_join
 from stagescope.operators.logs import DecodedLogs
 from stagescope.operators.report import write_report
 from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, diagnose, finding_list
@@ -14,6 +15,7 @@ from stagescope.operators.stage_stats import heaviest_shuffle_stages
 from stagescope.plans.archive.inventory import archived_logs_per_run, restore_archive
 from stagescope.plans.quarantine import set_aside
 from stagescope.sources.archive import Archive
+from stagescope.sources.catalog import describe_files
 from stagescope.sources.sinks import write_json, write_table
 from stagescope.sources.tables import read_table
 from stagescope.sources.workspace import checkpoint, output_folder
@@ -58,7 +60,7 @@ def analyze_log_archive(
     Writes the same tables and report as ``analyze_event_logs``.
     """
     output = output_folder(spark, output_dir, "analyze_log_archive")
-    return _analyze(restore_archive(spark, data_dir), output, stage_id, thresholds, strict)
+    return _analyze(restore_archive(read_table(spark, data_dir, "log_files")), output, stage_id, thresholds, strict)
 
 
 def _analyze(
@@ -83,7 +85,10 @@ def summarize_runs(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``summaries`` as JSON, with the evidence of each finding under its code.
     """
     output = output_folder(spark, output_dir, "summarize_runs")
-    logs = DecodedLogs.from_archive(restore_archive(spark, data_dir))
+    claims = checkpoint(archived_logs_per_run(spark, data_dir))
+    files = describe_files(read_table(spark, data_dir, "log_files"))
+    only_logs = claims.select("log_path").dropna()
+    logs = DecodedLogs.from_archive(restore_archive(skew_safe_join(files, only_logs, ["log_path"], "left_semi")))
     bad_logs = (
         set_aside(logs.problems(), output)
         .where("reason != 'truncated'")
@@ -95,7 +100,6 @@ def summarize_runs(spark: SparkSession, data_dir: str, output_dir: str | None =
         finding_list().alias("codes"),
         evidence_by_code().alias("evidence"),
     )
-    claims = checkpoint(archived_logs_per_run(spark, data_dir))
     outcomes = claims.join(heaviest.unionByName(bad_logs, allowMissingColumns=True), "log_path")
     run_state = """
         case

@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from stagescope.functions.text import WHITE_SPACE
 from stagescope.operators.hot_groups import skew_safe_join
-from stagescope.sources.archive import Archive, write_files
+from stagescope.sources.archive import Archive, listing_of, write_files
 from stagescope.sources.catalog import RUN_FOLDER_DEPTH, catalog_logs, describe_files
 from stagescope.sources.sinks import write_table
 from stagescope.sources.tables import read_table
 from stagescope.sources.workspace import checkpoint, output_folder, scratch_folder
 
 
-def restore_archive(spark: SparkSession, data_dir: str) -> Archive:
-    """Lay the ``log_files`` table out as a new folder tree in shared storage, and open it."""
-    folder = scratch_folder(spark)
-    write_files(read_table(spark, data_dir, "log_files"), folder)
-    return Archive.open(spark, folder, RUN_FOLDER_DEPTH)
+def restore_archive(files: DataFrame) -> Archive:
+    """Lay rows of the ``log_files`` table out as a new folder tree in shared storage, and open it."""
+    folder = scratch_folder(files.sparkSession)
+    write_files(files, folder)
+    return Archive(folder, checkpoint(listing_of(files)), RUN_FOLDER_DEPTH)
 
 
 def log_archive_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def read_log_archive(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes ``lines``, and ``quarantine`` with the logs that can't be read from start to end.
     """
     output = output_folder(spark, output_dir, "read_log_archive")
-    lines, rejected = restore_archive(spark, data_dir).numbered_lines()
+    lines, rejected = restore_archive(read_table(spark, data_dir, "log_files")).numbered_lines()
     write_table(rejected.withColumnRenamed("log_id", "log_path"), f"{output}/quarantine")
     filled = lines.where(F.col("line_text").rlike(f"[^{WHITE_SPACE}]")).selectExpr(
         "log_id as log_path", "line_no as line_number", "file_name", "line_text"

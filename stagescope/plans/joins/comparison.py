@@ -1,14 +1,14 @@
 """Running the join modes side by side: are their results equal, and did the skew go away?"""
 
+import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stagescope.functions.numbers import ratio
 from stagescope.operators.evidence import evidence_by_code
 from stagescope.operators.joins import EVEN_SHARES, find_hot_keys
 from stagescope.operators.logs import DecodedLogs
@@ -16,27 +16,33 @@ from stagescope.operators.reconcile import compare_tables, require_equal
 from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, finding_list, uneven_bytes, uneven_records
 from stagescope.operators.stage_stats import heaviest_shuffle_stages
 from stagescope.plans.joins.modes import DEFAULT_TUNING, MODES, JoinRun, JoinTuning, join_tables, run_join
+from stagescope.plans.quarantine import set_aside
 from stagescope.session import shuffle_partitions
 from stagescope.sources.archive import Archive
 from stagescope.sources.catalog import RUN_FOLDER_DEPTH
 from stagescope.sources.recording import recorded_events
-from stagescope.sources.sinks import write_json
-from stagescope.sources.tables import has_few_splits, use_all_cores
+from stagescope.sources.sinks import withdraw_json, write_json
+from stagescope.sources.tables import small_table
 from stagescope.sources.workload import SkewedWorkload
 from stagescope.sources.workspace import checkpoint, output_folder
 
 
 def chosen_modes(mode: str) -> Sequence[str]:
-    """The modes to run for ``all`` or for one mode, which is checked against the baseline as well."""
     if mode not in ("all", *MODES):
         raise ValueError(f"unknown mode {mode!r}; choose from all, {', '.join(MODES)}")
-    return [name for name in MODES if mode == "all" or name in ("baseline", mode)]
+    return MODES if mode == "all" else [mode]
 
 
 def verify_runs(runs: Sequence[JoinRun]) -> DataFrame:
-    """Describe each run's stored result, and fail unless all hold exactly the baseline's rows."""
-    comparison = checkpoint(compare_tables({run.mode: run.result for run in runs}, "baseline", "run_mode"))
+    """Describe each run's stored result, and fail unless all hold exactly the baseline's rows.
+
+    Without a baseline among the runs nothing is compared, and the verdict is null.
+    """
+    comparison = checkpoint(compare_tables({run.mode: run.result for run in runs}, runs[0].mode, "run_mode"))
     require_equal(comparison, "run_mode")
+    compared = F.lit(runs[0].mode == "baseline")
+    verdict = {name: F.when(compared, F.col(name)) for name in ("left_only", "right_only", "results_equal")}
+    comparison = comparison.withColumns(verdict)
     totals = [
         run.result.agg(
             F.lit(run.mode).alias("run_mode"),
@@ -62,13 +68,16 @@ def compare_join_mitigations(
 ) -> DataFrame:
     """Run the join as baseline, adaptive and salted, and prove that the stored results hold the same rows.
 
-    Writes ``<mode>/result`` for each mode and, only once the proof has passed, ``summary`` as JSON.
+    Writes ``<mode>/result`` for each mode and, only once the proof has passed, ``summary`` as JSON. An
+    earlier summary is emptied before any result is replaced. A single mode runs alone and proves nothing.
     """
     modes = chosen_modes(mode)
     output = output_folder(spark, output_dir, "compare_join_mitigations")
     facts, dims = join_tables(spark, data_dir)
+    withdraw_json(spark, f"{output}/summary")
     summary = checkpoint(verify_runs([run_join(facts, dims, name, output, tuning) for name in modes]))
-    write_json(summary, f"{output}/summary")
+    if mode == "all":
+        write_json(summary, f"{output}/summary")
     return summary
 
 
@@ -85,13 +94,16 @@ def profile_joins(
     # With few partitions even a very hot key is less than the multiple that counts as uneven.
     tuning = replace(tuning, partitions=tuning.partitions or max(EVEN_SHARES, shuffle_partitions(spark)))
     log_folder = f"{output}/event_logs/{uuid.uuid4().hex}"
+    withdraw_json(spark, f"{output}/profile")
     runs = []
     for name in chosen_modes(mode):
         with recorded_events(spark, f"{log_folder}/{name}"):
             runs.append(run_join(facts, dims, name, output, tuning))
 
-    stages = DecodedLogs.from_archive(Archive.open(spark, log_folder, RUN_FOLDER_DEPTH)).stage_stats()
-    join_stages = heaviest_shuffle_stages(stages).select(
+    logs = DecodedLogs.from_archive(Archive.open(spark, log_folder, RUN_FOLDER_DEPTH))
+    # These runs finished, so even a cut-off log has lost evidence, perhaps that of the slowest task.
+    stages = logs.stage_stats().join(set_aside(logs.problems(), output), "log_id", "left_anti")
+    join_stages = heaviest_shuffle_stages(stages).where("stage_status = 'completed'").select(
         F.substring_index("log_id", "/", 1).alias("run_mode"),
         F.concat(F.lit(f"{log_folder}/"), "log_id").alias("event_log"),
         "stage_id", "stage_status", "task_count", "median_task_ms", "max_task_ms", "max_to_median",
@@ -105,13 +117,18 @@ def profile_joins(
         verify_runs(runs)
         .select("run_mode", "row_count", "results_equal", "wall_time_seconds")
         .join(join_stages, "run_mode", "left")
-        .fillna({"task_count": 0, "largest_records": 0, "codes": "", "evidence": "{}", "data_uneven": False})
+        .join(_conditions(runs, facts, tuning), "run_mode")
+    )
+    # One row per mode.
+    baseline = F.max(F.expr("if(run_mode = 'baseline', struct(data_uneven, largest_records), null)")).over(
+        Window.partitionBy()
     )
-    baseline = measured.where("run_mode = 'baseline'").first()
-    remaining = ratio("largest_records", F.lit(baseline.largest_records), if_zero=1.0)
+    remaining = F.try_divide("largest_records", baseline["largest_records"])
     effect = (
-        F.when(F.col("run_mode") == "baseline", "control")
-        .when(F.lit(not baseline.data_uneven), "no_skew_to_fix")
+        F.when(F.isnull("data_uneven"), "no_evidence")
+        .when(F.col("run_mode") == "baseline", "control")
+        .when(baseline["data_uneven"].isNull(), "no_evidence" if mode == "all" else "not_compared")
+        .when(~baseline["data_uneven"], "no_skew_to_fix")
         .when(~F.col("data_uneven"), "removed")
         .when(remaining <= 0.5, "reduced")
         .otherwise("remains")
@@ -121,6 +138,13 @@ def profile_joins(
     return profile.drop("evidence", "event_log")
 
 
+def _conditions(runs: Sequence[JoinRun], facts: DataFrame, tuning: JoinTuning) -> DataFrame:
+    shared = {"input_splits": facts.rdd.getNumPartitions(), "tuning": json.dumps(asdict(tuning))}
+    rows = [{"run_mode": run.mode, "divided_partitions": run.divided_partitions(), **shared} for run in runs]
+    schema = "run_mode string, input_splits int, divided_partitions int, tuning string"
+    return small_table(facts.sparkSession, rows, schema)
+
+
 def profile_join_mitigations(
     spark: SparkSession,
     data_dir: str,
@@ -132,17 +156,17 @@ def profile_join_mitigations(
 ) -> DataFrame:
     """Run each join mode with an event log of its own, and show from those whether the skew went away.
 
-    ``skew_effect`` is ``removed`` if the data fell evenly on the tasks, and ``reduced`` if at least the
-    largest task was halved. That repeats from run to run; the time ratio, and the ``codes`` that depend
-    on it, don't. Unless tuned otherwise, each mitigation gets its best chance: the hot keys come from the
-    data, and no partition is too small to divide. Writes the results, ``event_logs``, and ``profile`` as
-    JSON with evidence.
+    ``skew_effect`` is ``removed`` if the data fell evenly on the tasks, ``reduced`` if at least the largest
+    task was halved, and ``no_evidence`` if a log that it needs is missing or damaged. That repeats from run
+    to run; the time ratio, and the ``codes`` that depend on it, don't.
+
+    The input is profiled as it lies. Adaptive execution can divide a partition only between the
+    ``input_splits`` that fed it, so on a single split the skew ``remains``. Unless tuned otherwise, the hot
+    keys come from the data and no partition is too small to divide. Writes the results, ``event_logs``,
+    and ``profile`` as JSON with evidence.
     """
     facts, dims = join_tables(spark, data_dir)
     tuning = tuning or JoinTuning(hot_keys=tuple(find_hot_keys(facts, "join_key")), skew_threshold_bytes=0)
-    if has_few_splits(facts):
-        # Adaptive execution divides a partition between the input splits that fed it, so it needs several.
-        facts = checkpoint(use_all_cores(facts))
     output = output_folder(spark, output_dir, "profile_join_mitigations")
     return profile_joins(facts, dims, output, mode, tuning, thresholds)
 

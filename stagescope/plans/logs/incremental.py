@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagescope.functions.clock import monday_of, utc_date
 from stagescope.model import LINE, LOG, STAGE
-from stagescope.operators.events import bad_text, decode_lines
-from stagescope.operators.logs import EVENT_COLUMNS, DecodedLogs
+from stagescope.operators.logs import DecodedLogs, decode_events
 from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds
 from stagescope.plans.logs.analysis import explained_findings
 from stagescope.sources.batch_tables import AppendTable, GroupTable
@@ -40,11 +39,9 @@ class FindingsStore:
             touched = touched.union(self.lines.read_from(undiagnosed).select(*LOG))
         touched = checkpoint(touched.distinct())
 
-        columns = [*EVENT_COLUMNS, "line_state", "bad_text"]
-        decoded = decode_lines(use_all_cores(raw_lines)).withColumn("bad_text", bad_text())
-        new_lines = decoded.select(*columns).distinct()
+        new_lines = decode_events(use_all_cores(raw_lines)).distinct()
         if batch > 0:
-            new_lines = new_lines.join(self.lines.read_groups(touched), LINE, "left_anti").select(*columns)
+            new_lines = new_lines.join(self.lines.read_groups(touched), LINE, "left_anti").select(*new_lines.columns)
         self.lines.append(new_lines, batch)
 
         stages = DecodedLogs(self.lines.read_groups(touched)).stage_stats()

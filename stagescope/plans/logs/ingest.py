@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagescope.functions.json_faults import fault_message, json_fault
 from stagescope.model import LINE, LOG, LOG_ORDER, STAGE_ATTEMPT
 from stagescope.operators.attempts import TASK_COLUMNS
-from stagescope.operators.events import IS_STAGE_EVENT, STAGE_FIELDS, STAGE_IDS, TASK_END, TASK_FIELDS, bad_text
+from stagescope.operators.events import IS_STAGE_EVENT, STAGE_FIELDS, STAGE_IDS, TASK_END, TASK_FIELDS
+from stagescope.operators.hot_groups import skew_safe_join
 from stagescope.operators.integrity import number_lines
 from stagescope.operators.logs import EVENT_COLUMNS, DecodedLogs, Kept
 from stagescope.plans.quarantine import set_aside
-from stagescope.sources.batch_tables import GroupTable
+from stagescope.sources.loads import load_groups
 from stagescope.sources.sinks import write_table
 from stagescope.sources.tables import read_table, use_all_cores
 from stagescope.sources.workspace import checkpoint, output_folder, scratch_table
@@ -33,10 +35,9 @@ def log_integrity(
     and ``warnings``. With ``strict``, a corrupt log fails the job; a truncated one only warns.
     """
     output = output_folder(spark, output_dir, "log_integrity")
-    logs = shipped_logs(spark, data_dir, keep={"line_text": bad_text()})
-    lines = scratch_table(number_lines(logs.lines.select(*LOG, *LOG_ORDER, "line_state", "line_text")))
-    bad_lines = lines.where("line_state = 'bad'").select(*LINE, "line_number", "line_text")
-    write_table(bad_lines, f"{output}/bad_lines")
+    logs = shipped_logs(spark, data_dir)
+    lines = scratch_table(_numbered(logs.lines))
+    write_table(_explained_bad_lines(lines), f"{output}/bad_lines")
 
     verdicts = checkpoint(
         lines.groupBy(*LOG)
@@ -49,20 +50,41 @@ def log_integrity(
         .join(logs.damaged.drop("first_bad"), LOG, "left")
         .fillna({"verdict": "ok"})
     )
-    problems = verdicts.where("verdict != 'ok'").selectExpr(
-        *LOG, "verdict as reason", "first_bad_line as line_number", "string(null) as detail"
-    )
-    set_aside(problems, output, strict)
+    set_aside(logs.problems(), output, strict)
     return verdicts
 
 
+def bad_line_reasons(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Say of every bad line where it is and why it can't be read, so that its writer or shipper can be mended.
+
+    The ``reason`` is ``not_object``, ``glued``, ``trailing_text``, ``cut_off`` or ``malformed``. The last
+    line of a truncated log is a ``warning`` and any other an ``error``. Writes them with their text to
+    ``bad_lines``, and each damaged log with its first one to ``quarantine`` or ``warnings``.
+    """
+    output = output_folder(spark, output_dir, "bad_line_reasons")
+    logs = shipped_logs(spark, data_dir)
+    set_aside(logs.problems(), output)
+    severities = logs.damaged.selectExpr(*LOG, "if(verdict = 'truncated', 'warning', 'error') as severity")
+    bad_lines = _explained_bad_lines(_numbered(skew_safe_join(logs.lines, severities, LOG), "severity"))
+    return write_table(bad_lines, f"{output}/bad_lines").select(*LINE, "line_number", "reason", "severity", "message")
+
+
+def _numbered(lines: DataFrame, *columns: str) -> DataFrame:
+    return number_lines(lines.select(*LOG, *LOG_ORDER, "line_state", F.col("bad_text").alias("line_text"), *columns))
+
+
+def _explained_bad_lines(lines: DataFrame) -> DataFrame:
+    bad_lines = lines.where("line_state = 'bad'").drop("line_state", "file_index")
+    return bad_lines.withColumn("reason", json_fault("line_text")).withColumn("message", fault_message(F.col("reason")))
+
+
 def decode_log_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode stage events and task ends once into the typed table ``events``, for later jobs to query.
 
     Values are as logged, without defaults. Bad lines go to ``bad_lines``; the rest of their log stays.
     """
     output = output_folder(spark, output_dir, "decode_log_events")
-    lines = shipped_logs(spark, data_dir, keep={"line_text": bad_text()}).lines
+    lines = shipped_logs(spark, data_dir).lines.withColumnRenamed("bad_text", "line_text")
     write_table(lines.where("line_state = 'bad'").select(*LINE, "line_text").distinct(), f"{output}/bad_lines")
 
     is_task_end = f"event_kind = '{TASK_END}'"
@@ -86,9 +108,7 @@ def ingest_log_tasks(
     output = output_folder(spark, output_dir, "ingest_log_tasks")
     logs = shipped_logs(spark, data_dir)
     set_aside(logs.problems(), output, strict)
-    table = GroupTable(spark, f"{output}/tasks", LOG)
-    table.replace(logs.ids(), logs.tasks().select(*TASK_COLUMNS))
-    return table.read()
+    return load_groups(logs.tasks().select(*TASK_COLUMNS), logs.ids(), f"{output}/tasks")
 
 
 def ingest_log_stages(
@@ -102,9 +122,8 @@ def ingest_log_stages(
     output = output_folder(spark, output_dir, "ingest_log_stages")
     logs = shipped_logs(spark, data_dir)
     set_aside(logs.problems(), output, strict)
-    stages = checkpoint(logs.stages().select(*STAGE_COLUMNS))
-    tasks = logs.tasks_of(stages).select(*TASK_COLUMNS)
-    GroupTable(spark, f"{output}/stage_tasks", LOG).replace(logs.ids(), tasks)
-    table = GroupTable(spark, f"{output}/stages", LOG)
-    table.replace(logs.ids(), stages)
-    return table.read()
+    tasks, given = scratch_table(logs.tasks().select(*TASK_COLUMNS)), logs.ids()
+    stages = checkpoint(logs.stages(tasks).select(*STAGE_COLUMNS))
+    chosen = skew_safe_join(tasks, stages.select(*STAGE_ATTEMPT), STAGE_ATTEMPT, "left_semi")
+    load_groups(chosen, given, f"{output}/stage_tasks")
+    return load_groups(stages, given, f"{output}/stages")

@@ -1,29 +1,41 @@
-"""A folder tree of plain, compressed and rolling event logs, listed and read by the executors."""
+"""A folder tree of plain, compressed and rolling event logs, read through Spark's file sources."""
 
-import math
 import posixpath
-from functools import cached_property, partial
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stagescope.functions.text import rolling_index
 from stagescope.operators.hot_groups import skew_safe_join
 from stagescope.operators.ordered import sum_before
-from stagescope.session import max_split_bytes
+from stagescope.session import max_split_bytes, scoped_settings, shuffle_partitions
 from stagescope.sources import archive_io, folders
 from stagescope.sources.catalog import RUN_FOLDER_DEPTH, UNSUPPORTED_CODECS, catalog_logs, describe_files
 from stagescope.sources.tables import small_table
 from stagescope.sources.workspace import checkpoint, scratch_table
 
+FILE = ["log_id", "file_name"]
+
+# The low bits of ``monotonically_increasing_id``, which count the rows of one task.
+_ROW_BITS = 33
+_PIECE_BYTES = 1 << 20
 # Event logs shrink about tenfold when compressed. This only serves to give tasks similar amounts of text.
 _EXPANSION = 10
-# Until the lines of earlier splits have been counted, each split numbers its own from a multiple of this.
-_SPLIT_STRIDE = 1 << 40
-# Dealing several splits to each task keeps tasks even, and lets a single middling log use every core.
-_SPLITS_PER_TASK = 8
-_LISTING = from_arrow_schema(archive_io.LISTING)
+_BYTE_ORDER_MARK_BYTES = 3
+
+# Plain files go through the text source. Those that it would decode by their suffix, and not strictly, come
+# as bytes. Only files that Spark passes over by name, or that are too large for a row, are opened directly.
+_ROUTE = rf"""
+    case
+        when not is_event_file or stored_bytes = 0 or codec in {UNSUPPORTED_CODECS} then null
+        when file_path rlike r'(^|/)[_.]|\._COPYING_(/|\z)' then 'direct'
+        when codec = 'plain' and file_name not rlike r'(?i)\.(bz2|deflate|gzip|lzo)\z' then 'text'
+        when stored_bytes <= {1 << 29} then 'binaryFile'
+        else 'direct'
+    end"""
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -41,53 +53,74 @@ def write_files(files: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def listing_of(files: DataFrame) -> DataFrame:
+    """The listing of the folder that ``write_files`` makes of a table."""
+    return files.selectExpr("file_path", "bigint(octet_length(file_bytes)) as stored_bytes")
+
+
 def list_files(spark: SparkSession, root: str, entry: str = "") -> DataFrame:
-    """``file_path``, relative to ``root``, and ``stored_bytes`` of all its files, or of one entry's."""
+    """``file_path``, relative to ``root``, and ``stored_bytes`` of all its files, or of one entry's.
+
+    As everywhere in Spark, names in a folder that start with ``_`` or ``.`` are passed over.
+    """
     path = posixpath.join(root, entry)
     if folders.is_file(spark, path):
-        record = {"file_path": entry, "stored_bytes": folders.file_size(spark, path), "is_folder": False}
-        return small_table(spark, [record], _LISTING).drop("is_folder")
-    children = partial(archive_io.list_folders, root_uri=folders.qualified_uri(spark, root), recursive=False)
-    top = small_table(spark, [{"file_path": entry, "is_folder": True}], _LISTING)
-    return list_entries(top.mapInArrow(children, _LISTING), root)
+        record = {"file_path": entry, "stored_bytes": folders.file_size(spark, path)}
+        return small_table(spark, [record], "file_path string, stored_bytes bigint")
+    source = _source(spark, "binaryFile", [path])
+    # A scan has no row for an empty file, but its index knows of it.
+    named = folders.indexed_files(source).select(_below(spark, root, F.col("address")).alias("file_path"))
+    sizes = _with_file(source, root).select("file_path", "stored_bytes")
+    return scratch_table(named.join(sizes, "file_path", "left").fillna(0))
+
+
+def locate_logs(spark: SparkSession, path: str, depth: int | None = None) -> tuple[str, str, int]:
+    """The folder from which the logs at ``path`` are named, the one entry of it to read if any, and their depth.
+
+    Depth 0 is one log, 1 a folder of logs as Spark writes it, and 2 a folder of run folders.
+    Without a depth, the names in the folder decide.
+    """
+    path = str(path).rstrip("/")
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(f"there is no event log or archive at {path}")
+    if depth is None:
+        depth = _guess_depth(spark, path)
+    return (*folders.parent_and_name(spark, path), 1) if depth == 0 else (path, "", depth)
 
 
-def list_entries(entries: DataFrame, root: str) -> DataFrame:
-    """Replace, in parallel, each entry marked ``is_folder`` by all the files below it."""
-    spark = entries.sparkSession
-    descendants = partial(archive_io.list_folders, root_uri=folders.qualified_uri(spark, root), recursive=True)
+def rejected_logs(files: DataFrame, unreadable: DataFrame) -> DataFrame:
+    """``log_id``, ``reason`` and ``detail`` of the logs that their files' names or ``read_error`` rule out."""
+    by_name = (
+        catalog_logs(files)
+        .where("verdict != 'ok'")
+        .selectExpr("log_path as log_id", "verdict as reason", "nullif(codecs, '') as detail")
+    )
+    by_content = unreadable.selectExpr("log_id", "'unreadable'", "concat(file_name, ': ', read_error)")
     return (
-        entries.select(*_LISTING.names)
-        .repartition(spark.sparkContext.defaultParallelism, "file_path")
-        .mapInArrow(descendants, _LISTING)
-        .where("not is_folder")
-        .drop("is_folder")
+        by_name.union(by_content)
+        .groupBy("log_id")
+        .agg(F.expr("min(struct(reason = 'unreadable', reason, detail)) as first"))
+        .select("log_id", "first.reason", "first.detail")
     )
 
 
 class Archive:
-    """The logs that lie ``depth`` levels below ``root``, given a ``listing`` of their files."""
+    """The logs that lie ``depth`` levels below ``root``, given a ``listing`` of the files under its ``entries``."""
 
-    def __init__(self, root: str, listing: DataFrame, depth: int):
-        self.spark = listing.sparkSession
-        self.root = root
-        # Spark takes a listing for as small as the one row it grew from. Stored, its true size is known.
-        self.files = describe_files(scratch_table(listing), depth)
+    def __init__(self, root: str, listing: DataFrame, depth: int, entries: Sequence[str] = ("",)):
+        self.spark, self.root, self.depth = listing.sparkSession, root, depth
+        self.files = self._routed(listing)
+        self._largest = dict(self.files.groupBy("route").max("stored_bytes").collect())
+        paths = [posixpath.join(root, entry) for entry in entries]
+        self._sources = {
+            kind: self._routed(_with_file(_source(self.spark, kind, paths), root)).where(F.col("route") == kind)
+            for kind in {"text"} | ({"binaryFile"} & set(self._largest))
+        }
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, depth: int | None = None) -> "Archive":
-        """List the logs that lie ``depth`` levels below ``path``.
-
-        Depth 0 is one log, 1 a folder of logs as Spark writes it, and 2 a folder of run folders.
-        Without a depth, the names in the folder decide.
-        """
-        path = str(path).rstrip("/")
-        if not folders.exists(spark, path):
-            raise FileNotFoundError(f"there is no event log or archive at {path}")
-        if depth is None:
-            depth = _guess_depth(spark, path)
-        root, entry = folders.parent_and_name(spark, path) if depth == 0 else (path, "")
-        return cls(root, list_files(spark, root, entry), max(depth, 1))
+        root, entry, depth = locate_logs(spark, path, depth)
+        return cls(root, list_files(spark, root, entry), depth, [entry])
 
     def catalog(self) -> DataFrame:
         return catalog_logs(self.files)
@@ -95,94 +128,139 @@ class Archive:
     def lines(self) -> DataFrame:
         """Every line of every event file in a supported codec, in the shape of shipped log lines.
 
-        ``log_id`` is the log's path. ``line_no`` orders the lines of a file but jumps between splits.
-        A file that can't be decoded to its end adds a blank line with a ``read_error``.
+        ``log_id`` is the log's path. ``line_no`` orders the lines of a file but has gaps. Some rows carry
+        a ``read_error`` or count ``read_bytes``, and rows without a ``line_no`` do nothing else.
         """
-        return self._read(self._splits.withColumn("lines_before", F.col("split_no") * _SPLIT_STRIDE))
-
-    def rejected_logs(self, lines: DataFrame) -> DataFrame:
-        """``log_id``, ``reason`` and ``detail`` of the logs that can't be read, given what ``lines`` met."""
-        by_name = (
-            self.catalog()
-            .where("verdict != 'ok'")
-            .selectExpr("log_path as log_id", "verdict as reason", "nullif(codecs, '') as detail")
-        )
-        by_content = lines.where("read_error is not null").selectExpr(
-            "log_id", "'unreadable' as reason", "concat(file_name, ': ', read_error) as detail"
-        )
-        return (
-            by_name.unionByName(by_content)
-            .groupBy("log_id")
-            .agg(F.expr("min(struct(reason = 'unreadable', reason, detail)) as first"))
-            .select("log_id", "first.reason", "first.detail")
+        plain = self._sources["text"].selectExpr(
+            "file_path",
+            # All splits of a file but the last have one length, so this rises with the split.
+            f"least(_metadata.file_block_start div _metadata.file_block_length, {(1 << 63 - _ROW_BITS) - 1})",
+            "binary(value)",
+            "octet_length(value) + 1L",
+            "string(null)",
         )
+        pieces = [plain.toDF(*archive_io.PIECES.names)]
+        if "binaryFile" in self._largest:
+            pieces.append(self._unpacked(self._sources["binaryFile"], self._largest["binaryFile"]))
+        if "direct" in self._largest:
+            pieces.append(self._opened(self.files.where("route = 'direct'"), self._largest["direct"]))
+        return self._as_lines(reduce(DataFrame.union, pieces))
 
-    def numbered_lines(self) -> tuple[DataFrame, DataFrame]:
-        """The lines of the readable logs with ``line_no`` running across each log, and the rejected logs.
+    def read(self, decode: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> tuple[DataFrame, DataFrame]:
+        """Store all lines as ``decode`` leaves them, and name the files that have a ``read_error``.
 
-        A first pass only counts and checks each split. The second then knows where every split starts,
-        so the text itself is never shuffled.
+        ``decode`` may drop no column but ``line_text``. Every listed byte is accounted for: that shows
+        the files that have vanished, and those from which the text source took a byte-order mark.
         """
-        split = ["log_path", "file_name", "split_no"]
-        counted = checkpoint(
-            self.lines()
-            .groupBy("log_id", "file_name", F.expr(f"line_no div {_SPLIT_STRIDE} as split_no"))
-            .agg(F.expr("count(*) as line_count"), F.expr("max(read_error) as read_error"))
-        )
-        rejected = checkpoint(self.rejected_logs(counted))
-        lines_before = sum_before("line_count", ["log_path"], [rolling_index("file_name"), "file_name", "split_no"])
-        starts = (
-            skew_safe_join(counted, rejected.select("log_id"), ["log_id"], "left_anti")
-            .withColumnRenamed("log_id", "log_path")
-            .select(*split, lines_before.alias("lines_before"))
+        with scoped_settings(self.spark, {"spark.sql.files.maxPartitionBytes": str(max_split_bytes(self.spark))}):
+            stored = scratch_table(decode(self.lines()))
+        odd = self._odd_files(stored)
+        if not (marked := odd.where("read_error is null")).isEmpty():
+            verbatim = scratch_table(decode(self._as_lines(self._opened(marked, self._largest["text"]))))
+            stored = skew_safe_join(stored, marked.select(*FILE), FILE, "left_anti").unionByName(verbatim)
+            odd = self._odd_files(stored)
+        return stored.where("line_no is not null").drop("read_bytes", "read_error"), odd.select(*FILE, "read_error")
+
+    def numbered_lines(self) -> tuple[DataFrame, DataFrame]:
+        """The lines of the readable logs with ``line_no`` running across each log, and the rejected logs."""
+        lines, unreadable = self.read()
+        lines = lines.withColumn("split_no", F.shiftright("line_no", _ROW_BITS))
+        rejected = checkpoint(rejected_logs(self.files, unreadable))
+        split = [*FILE, "split_no"]
+        counted = lines.groupBy(*split).agg(F.expr("count(*) as line_count"), F.expr("min(line_no) as first_no"))
+        lines_before = sum_before("line_count", ["log_id"], [rolling_index("file_name"), "file_name", "split_no"])
+        shifts = skew_safe_join(counted, rejected.select("log_id"), ["log_id"], "left_anti").select(
+            *split, (lines_before + 1 - F.col("first_no")).alias("shift")
         )
-        return self._read(self._splits.join(starts, split)), rejected
+        numbered = skew_safe_join(lines, checkpoint(shifts), split)
+        return numbered.selectExpr(*FILE, "line_no + shift as line_no", "line_text"), rejected
+
+    def _routed(self, files: DataFrame) -> DataFrame:
+        return describe_files(files, self.depth).withColumn("route", F.expr(_ROUTE))
+
+    def _opened(self, files: DataFrame, largest: int) -> DataFrame:
+        return self._unpacked(files.repartition(self.spark.sparkContext.defaultParallelism), largest)
+
+    def _unpacked(self, files: DataFrame, largest: int) -> DataFrame:
+        width = max_split_bytes(self.spark)
+        root_uri = folders.qualified_uri(self.spark, self.root)
+        unpack = partial(archive_io.unpack_files, root_uri=root_uri, piece_bytes=min(width, _PIECE_BYTES))
+        needed = [name for name in ("file_path", "stored_bytes", "codec", "content") if name in files.columns]
+        pieces = files.select(*needed).mapInArrow(unpack, from_arrow_schema(archive_io.PIECES))
+        if largest * _EXPANSION <= width:
+            return pieces
+        # One task has to unpack a large file, but the costly parsing is shared out.
+        return pieces.repartition(shuffle_partitions(self.spark), "file_path", "split_no")
 
-    @cached_property
-    def _splits(self) -> DataFrame:
-        """Plain files in byte ranges. A compressed file can only be read from its start."""
-        width = math.ceil(max_split_bytes(self.spark) / _SPLITS_PER_TASK)
+    def _as_lines(self, pieces: DataFrame) -> DataFrame:
+        unended = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
+        lines = rf"split(replace(replace({unended}, '\r\n', '\n'), '\r', '\n'), '\n')"
         return (
-            self.files.where(F.col("is_event_file") & ~F.col("codec").isin(*UNSUPPORTED_CODECS))
-            .where("stored_bytes > 0")
-            .selectExpr("*", f"if(codec = 'plain', {width}, stored_bytes) as width")
-            .selectExpr("*", "explode(sequence(0L, (stored_bytes - 1) div width)) as split_no")
+            pieces.withColumn("text", F.col("text").cast("string"))
             .selectExpr(
-                "log_path", "file_path", "file_name", "codec", "stored_bytes", "split_no",
-                "split_no * width as start",
-                "least((split_no + 1) * width, stored_bytes) as end",
-                f"if(codec = 'plain', least(width, stored_bytes), stored_bytes * {_EXPANSION}) as text_bytes",
+                f"substring_index(file_path, '/', {self.depth}) as log_id",
+                "substring_index(file_path, '/', -1) as file_name",
+                "split_no",
+                "read_bytes",
+                "if(not is_valid_utf8(text), 'not valid UTF-8', read_error) as read_error",
+                "text",
+            )
+            .selectExpr("*", rf"posexplode(if(contains(text, '\n') or contains(text, '\r'), {lines}, array(text)))")
+            .selectExpr(
+                *FILE,
+                f"shiftleft(split_no, {_ROW_BITS}) + monotonically_increasing_id() % {1 << _ROW_BITS} as line_no",
+                "col as line_text",
+                "if(pos = 0, read_bytes, null) as read_bytes",
+                "read_error",
             )
         )
 
-    @cached_property
-    def _text_bytes(self) -> dict[bool, int]:
-        """The expected amount of text in oversized splits (True) and in the others (False)."""
-        oversized = F.col("text_bytes") > max_split_bytes(self.spark)
-        return dict(self._splits.groupBy(oversized).sum("text_bytes").take(2))
+    def _odd_files(self, lines: DataFrame) -> DataFrame:
+        """The files that have a ``read_error``, and those that came out shorter than they are without one."""
+        seen = lines.groupBy(*FILE).agg(F.sum("read_bytes").alias("read_bytes"))
+        errors = lines.where("read_error is not null").select(*FILE, "read_error")
+        listed = self.files.where("route is not null").withColumnRenamed("log_path", "log_id")
+        parts = [listed.select(*FILE, "file_path", "codec", "stored_bytes"), seen, errors]
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        vanished = F.expr(f"read_bytes is null and stored_bytes != {_BYTE_ORDER_MARK_BYTES}")
+        return checkpoint(
+            together.groupBy(*FILE)
+            .agg(*[F.max(name).alias(name) for name in together.columns if name not in FILE])
+            .where("read_error is not null or coalesce(read_bytes, 0) < stored_bytes")
+            .withColumn("read_error", F.coalesce("read_error", F.when(vanished, archive_io.VANISHED)))
+        )
 
-    def _read(self, splits: DataFrame) -> DataFrame:
-        width = max_split_bytes(self.spark)
-        read = partial(archive_io.read_splits, root_uri=folders.qualified_uri(self.spark, self.root))
 
-        def tasks(oversized: bool) -> int:
-            needed = math.ceil(self._text_bytes.get(oversized, 0) / width)
-            return max(needed, self.spark.sparkContext.defaultParallelism)
+def _source(spark: SparkSession, kind: str, paths: Sequence[str]) -> DataFrame:
+    """One of Spark's file sources over some paths, which are listed now."""
+    options = {
+        "recursiveFileLookup": True,
+        "ignoreMissingFiles": True,
+        "__globPaths__": False,
+        # Carriage returns then stay in the text, so that the lines of a file add up to its size.
+        "lineSep": "\n",
+        # A log copied to a local disk may lie beside a checksum file that no longer fits it.
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": True,
+    }
+    tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with scoped_settings(spark, tasks):
+        return spark.read.format(kind).options(**options).load(list(paths))
+
+
+def _with_file(source: DataFrame, root: str) -> DataFrame:
+    path = _below(source.sparkSession, root, F.col("_metadata.file_path"))
+    return source.select("*", "_metadata", path.alias("file_path"), F.col("_metadata.file_size").alias("stored_bytes"))
 
-        def scan(oversized: bool) -> DataFrame:
-            return (
-                splits.where((F.col("text_bytes") > width) == oversized)
-                .repartition(tasks(oversized))
-                .mapInArrow(read, from_arrow_schema(archive_io.LINES))
-            )
 
-        if True not in self._text_bytes:
-            return scan(False)
-        # One task has to unpack a large compressed file, but the costly parsing is shared out.
-        return scan(False).union(scan(True).repartition(tasks(True), "log_id", "file_name", "line_no"))
+def _below(spark: SparkSession, root: str, address: Column) -> Column:
+    """The path from ``root`` to a file, given the file's percent-encoded address."""
+    levels = folders.levels(spark, root)
+    relative = F.regexp_replace(address, f"^[^/]*(?://[^/]*)?+/(?:[^/]+/){{{levels}}}", "")
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
 
 
 def _guess_depth(spark: SparkSession, path: str) -> int:
-    if folders.is_file(spark, path) or folders.glob(spark, path, "{events,appstatus}_*"):
+    if folders.is_file(spark, path) or folders.has_match(spark, path, "{events,appstatus}_*"):
         return 0
-    return 1 if folders.glob(spark, path, "eventlog_v2_*") else RUN_FOLDER_DEPTH
+    return 1 if folders.has_match(spark, path, "eventlog_v2_*") else RUN_FOLDER_DEPTH

@@ -1,21 +1,18 @@
-"""File access that runs inside Spark tasks, as ``mapInArrow`` functions.
+"""The little that Spark's own sources and sinks can't do for an archive, as ``mapInArrow`` functions.
 
-Spark's own file sources don't suit an archive that has to be accounted for file by file: they skip
-empty files and names starting with ``_`` or ``.``, fail the whole scan on one cut-off gzip file, and
-read a cut-off zstd file as if it were whole.
+Spark writes no files of given names and bytes. It fails a whole scan on one cut-off gzip file, reads a
+cut-off zstd file as if it were whole, and won't open a file whose name starts with ``_`` or ``.``.
 """
 
 import gzip
-import io
 import posixpath
 import sys
 import uuid
 import zlib
 from collections.abc import Iterator
-from typing import BinaryIO
+from itertools import count
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -24,26 +21,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-LISTING = pa.schema([("file_path", pa.string()), ("stored_bytes", pa.int64()), ("is_folder", pa.bool_())])
-LINES = pa.schema(
+# A piece is one or more whole lines of a file, without the last line feed.
+PIECES = pa.schema(
     [
-        ("log_id", pa.string()),
-        ("file_name", pa.string()),
-        ("line_no", pa.int64()),
-        ("line_text", pa.string()),
+        ("file_path", pa.string()),
+        ("split_no", pa.int64()),
+        ("text", pa.binary()),
+        ("read_bytes", pa.int64()),
         ("read_error", pa.string()),
     ]
 )
+VANISHED = "renamed or removed since it was listed"
 
-_BATCH_CHARACTERS = 8 << 20
-_SEEK_BYTES = 64 << 10
+_BATCH_BYTES = 8 << 20
 # On an object store every read is a request, so reads have to be large.
 _READ_BYTES = 8 << 20
 # Arrow reports damaged zstd data as a plain OSError with one of these messages.
 _ZSTD_DAMAGE = ("ZSTD decompress failed", "Truncated compressed stream")
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+def file_system_of(uri: str) -> tuple[fs.FileSystem, str]:
     file_system, root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
     return file_system, root.rstrip("/")
 
@@ -55,8 +52,8 @@ def _records(batches: Batches) -> Iterator[dict]:
 
 def write_files(batches: Batches, root_uri: str, staging_uri: str) -> Batches:
     """Write each row's bytes to its path. A file appears whole or not at all, so tasks can be retried."""
-    file_system, root = _file_system(root_uri)
-    _, staging = _file_system(staging_uri)
+    file_system, root = file_system_of(root_uri)
+    _, staging = file_system_of(staging_uri)
     for record in _records(batches):
         if {"", ".", ".."} & set(record["file_path"].split("/")):
             raise ValueError(f"not a plain relative path: {record['file_path']!r}")
@@ -68,95 +65,56 @@ def write_files(batches: Batches, root_uri: str, staging_uri: str) -> Batches:
     yield from ()
 
 
-def list_folders(batches: Batches, root_uri: str, recursive: bool) -> Batches:
-    """Replace the folders of a listing by their contents, and pass its files through."""
-    file_system, root = _file_system(root_uri)
-    for batch in batches:
-        entries = []
-        for record in batch.to_pylist():
-            if not record["is_folder"]:
-                entries.append(record)
-                continue
-            folder = f"{root}/{record['file_path']}".rstrip("/")
-            # The top folder has to exist, but one found in it may since have been cleaned away.
-            selector = fs.FileSelector(folder, allow_not_found=recursive, recursive=recursive)
-            for info in file_system.get_file_info(selector):
-                is_folder = info.type == fs.FileType.Directory
-                if is_folder or info.is_file:
-                    file_path = info.path.removeprefix(f"{root}/")
-                    entries.append({"file_path": file_path, "stored_bytes": info.size, "is_folder": is_folder})
-        yield pa.RecordBatch.from_pylist(entries, LISTING)
-
-
-def read_splits(batches: Batches, root_uri: str) -> Batches:
-    """Stream the lines of each file split, numbered on from its ``lines_before``.
-
-    A damaged or vanished file ends its split with one ``read_error`` row. Any other failure is raised,
-    so that Spark retries the task instead of a storage hiccup being blamed on the log.
+def unpack_files(batches: Batches, root_uri: str, piece_bytes: int) -> Batches:
+    """Unpack each file's ``content`` strictly into pieces. A file that comes without it is opened here.
+
+    Every file ends in a row without text, which has its size and any ``read_error``. A failure that isn't
+    damage is raised, so that Spark retries the task instead of a storage hiccup being blamed on the log.
     """
-    file_system, root = _file_system(root_uri)
     pending, pending_bytes = [], 0
-    for split in _records(batches):
-        for lines in _split_lines(file_system, root, split):
-            pending.append(lines)
-            pending_bytes += lines.nbytes
-            if pending_bytes >= _BATCH_CHARACTERS:
-                yield pa.concat_batches(pending)
+    for file in _records(batches):
+        for piece in _pieces(file, root_uri, piece_bytes):
+            pending.append({"file_path": file["file_path"], **piece})
+            pending_bytes += len(piece.get("text", b""))
+            if pending_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(pending, PIECES)
                 pending, pending_bytes = [], 0
-    if pending:
-        yield pa.concat_batches(pending)
-
-
-def _split_lines(file_system: fs.FileSystem, root: str, split: dict) -> Batches:
-    line_no = split["lines_before"]
+    yield pa.RecordBatch.from_pylist(pending, PIECES)
 
-    def as_batch(texts: pa.Array, error: str | None = None) -> pa.RecordBatch:
-        log_id, file_name, errors = (
-            pa.repeat(pa.scalar(value, pa.string()), len(texts))
-            for value in (split["log_path"], split["file_name"], error)
-        )
-        numbers = pa.array(range(line_no + 1, line_no + 1 + len(texts)), pa.int64())
-        return pa.record_batch([log_id, file_name, numbers, texts, errors], LINES)
 
+def _pieces(file: dict, root_uri: str, piece_bytes: int) -> Iterator[dict]:
+    numbers, unfinished, damage = count(), bytearray(), None
     try:
-        with file_system.open_input_file(f"{root}/{split['file_path']}") as stored:
-            text = io.TextIOWrapper(_content(stored, split), encoding="utf-8", newline=None)
-            while lines := text.readlines(_BATCH_CHARACTERS):
-                yield as_batch(pc.ascii_rtrim(pa.array(lines, pa.string()), "\n"))
-                line_no += len(lines)
-    except (UnicodeDecodeError, EOFError, zlib.error, OSError) as error:
-        if (damage := _damage(error, split["codec"])) is None:
+        with _open(file, root_uri) as stream:
+            if file["codec"] == "gzip":
+                stream = gzip.GzipFile(fileobj=stream, mode="rb")
+            elif file["codec"] == "zstd":
+                stream = pa.CompressedInputStream(stream, "zstd")
+            while block := stream.read(piece_bytes):
+                lines, line_feed, rest = block.rpartition(b"\n")
+                if line_feed:
+                    yield {"split_no": next(numbers), "text": unfinished + lines}
+                    unfinished = bytearray()
+                unfinished += rest
+        if unfinished:
+            yield {"split_no": next(numbers), "text": unfinished}
+    except (EOFError, zlib.error, OSError) as error:
+        if (damage := _damage(error, file["codec"])) is None:
             raise
-        yield as_batch(pa.array([""]), damage)
+    yield {"read_bytes": file["stored_bytes"], "read_error": damage}
+
+
+def _open(file: dict, root_uri: str) -> pa.NativeFile:
+    if "content" in file:
+        return pa.BufferReader(file["content"])
+    file_system, root = file_system_of(root_uri)
+    return file_system.open_input_stream(f"{root}/{file['file_path']}", compression=None, buffer_size=_READ_BYTES)
 
 
 def _damage(error: Exception, codec: str) -> str | None:
     """What is wrong with the file, or None if the fault lies with the storage."""
-    if isinstance(error, UnicodeDecodeError):
-        return "not valid UTF-8"
     if isinstance(error, FileNotFoundError):
-        return "renamed or removed since it was listed"
+        return VANISHED
     if isinstance(error, EOFError | zlib.error | gzip.BadGzipFile) or str(error).startswith(_ZSTD_DAMAGE):
         return f"damaged {codec} data: {error}"
     return None
-
-
-def _content(stored: pa.NativeFile, split: dict) -> BinaryIO:
-    """The split's bytes. Only the listed length is read, in case the file is still growing."""
-    start = _next_line_start(stored, split["start"], split["end"])
-    end = start if start == split["end"] else _next_line_start(stored, split["end"], split["stored_bytes"])
-    raw = pa.BufferedInputStream(stored.get_stream(start, end - start), _READ_BYTES)
-    if split["codec"] == "gzip":
-        return gzip.GzipFile(fileobj=raw, mode="rb")
-    return pa.CompressedInputStream(raw, "zstd") if split["codec"] == "zstd" else raw
-
-
-def _next_line_start(stored: pa.NativeFile, offset: int, limit: int) -> int:
-    """The first offset from ``offset`` on that follows a line feed, or ``limit`` if there is none."""
-    if offset == 0:
-        return 0
-    for position in range(offset - 1, limit, _SEEK_BYTES):
-        found = stored.read_at(min(_SEEK_BYTES, limit - position), position).find(b"\n")
-        if found >= 0:
-            return position + found + 1
-    return limit

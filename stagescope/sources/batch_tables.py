@@ -8,13 +8,15 @@ of a write follows the size of the batch rather than that of the table. A table
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stagescope.errors import StagescopeError
-from stagescope.operators.hot_groups import skew_safe_join
+from stagescope.model import LOG
+from stagescope.operators.hot_groups import row_hash, skew_safe_join
 from stagescope.operators.ordered import first_per_group
+from stagescope.session import scoped_settings
 from stagescope.sources import folders
 from stagescope.sources.workspace import checkpoint
 
@@ -52,18 +54,27 @@ class _BatchTable:
     def read(self) -> DataFrame:
         """The table as of its last finished batch."""
         batches = self.batches()
-        changes = self._scan(batches)
-        return _without_deletions(self._merge(changes) if len(batches) > 1 else changes).drop("is_deleted", "batch")
+        return self._current(self._scan(batches), batches)
 
     def read_groups(self, groups: DataFrame) -> DataFrame:
-        """The rows that match ``groups`` on all its columns, the first of which should rise with time.
-
-        Application ids do, so the range of the wanted ones lets the scan skip most older files.
-        """
-        leading = F.col(groups.columns[0])
-        lowest, highest = groups.agg(F.min(leading), F.max(leading)).first()
-        candidates = self.read().where(leading.between(F.lit(lowest), F.lit(highest)))
-        return skew_safe_join(candidates, groups, groups.columns, "left_semi")
+        """The rows that match ``groups`` on all its columns, from only the files that hold any of their logs."""
+        batches = self.batches()
+        contents = self.spark.read.parquet(*map(self._contents, self._folders(batches)))
+        wanted = contents.join(groups.select(*LOG).distinct(), LOG, "left_semi").select("file").distinct()
+        files = [f"{self.path}/{row.file}" for row in wanted.collect()]
+        changes = self._scan(batches, files) if files else self._scan(batches).limit(0)
+        return self._current(skew_safe_join(changes, groups, groups.columns, "left_semi"), batches)
+
+    def _contents(self, folder: str) -> str:
+        """A hidden table of the logs in each file of a folder, made when it is first needed."""
+        path = f"{folder}/_index/logs"
+        if not folders.exists(self.spark, f"{path}/_SUCCESS"):
+            file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
+            self._reader().parquet(folder).select(*LOG, file).distinct().write.mode("overwrite").parquet(path)
+        return path
+
+    def _current(self, changes: DataFrame, batches: dict[int, int]) -> DataFrame:
+        return _without_deletions(self._merge(changes) if len(batches) > 1 else changes).drop("is_deleted", "batch")
 
     def _merge(self, changes: DataFrame) -> DataFrame:
         """Keep those of several batches' rows, deletions included, that still count."""
@@ -80,19 +91,29 @@ class _BatchTable:
         if absorbed := {last: since for last, since in batches.items() if last >= first}:
             together = self._scan(absorbed).unionByName(changes.withColumn("batch", F.lit(batch)))
             changes, first = self._merge(together).select(*changes.columns), min(absorbed.values())
+        if LOG[0] in changes.columns:
+            # Keep each log in few files. Application ids rise with time, so ranges also keep the live ones together.
+            by_range = changes.repartitionByRange(*LOG, row_hash(changes))
+            changes = by_range if absorbed else changes.hint("rebalance", *LOG)
         self._write(_without_deletions(changes) if absorbed == batches else changes, first, batch)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/since={first}/batch={last}")
+        # Stateful streams switch adaptive execution off, and it is what spreads a very large log over several files.
+        with scoped_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            writer.mode("overwrite").parquet(f"{self.path}/since={first}/batch={last}")
         self._schema = rows.schema
 
-    def _scan(self, batches: dict[int, int]) -> DataFrame:
+    def _scan(self, batches: dict[int, int], files: Sequence[str] = ()) -> DataFrame:
+        return self._reader().option("basePath", self.path).parquet(*files or self._folders(batches)).drop("since")
+
+    def _folders(self, batches: dict[int, int]) -> list[str]:
         if not batches:
             raise StagescopeError(f"nothing has been written to {self.path} yet")
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        paths = [f"{self.path}/since={first}/batch={last}" for last, first in batches.items()]
-        return reader.option("basePath", self.path).parquet(*paths).drop("since")
+        return [f"{self.path}/since={first}/batch={last}" for last, first in batches.items()]
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self._schema) if self._schema else self.spark.read
 
 
 class AppendTable(_BatchTable):

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -37,11 +37,33 @@ def parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
     return location.getParent().toString(), location.getName()
 
 
+def levels(spark: SparkSession, path: str) -> int:
+    """How many folders deep a path lies in its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a pattern. The folder's own name is taken literally."""
+    return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    return len(_matches(spark, folder, pattern)) > 0
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str):
     literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in str(folder))
     file_system, location = _resolve(spark, f"{literal}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return file_system.globStatus(location) or []
+
+
+def indexed_files(source: DataFrame) -> DataFrame:
+    """The ``address`` of every file in the index that Spark keeps for a file source, without leaving the JVM."""
+    spark = source.sparkSession
+    addresses = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(source._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(addresses, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("address")
 
 
 def make(spark: SparkSession, path: str) -> None:

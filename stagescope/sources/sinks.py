@@ -30,6 +30,12 @@ def write_json(rows: DataFrame, path: str) -> None:
     _replacing(rows, path).json(path, ignoreNullFields=False)
 
 
+def withdraw_json(spark: SparkSession, path: str) -> None:
+    """Empty an earlier output that is about to become untrue."""
+    if folders.exists(spark, path):
+        write_json(spark.range(0), path)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     _replacing(rows, path).csv(path, header=True, escape='"')
 
@@ -41,4 +47,5 @@ def write_text(rows: DataFrame, path: str, column: str, order: Sequence[str]) ->
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     claim(rows.sparkSession, path)
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

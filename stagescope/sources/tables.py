@@ -11,6 +11,7 @@ from stagescope.errors import MissingColumnsError
 
 SCHEMAS = {
     "log_lines": "log_id string, file_name string, line_no bigint, line_text string, received_at timestamp",
+    "cluster_log_lines": "log_id bigint, file_name string, line_no bigint, line_text string, received_at timestamp",
     "log_files": "file_path string, run_id bigint, modified_at timestamp, file_bytes binary",
     "task_records": """
         log_id string, stage_id bigint, task_id bigint, host_name string, launched_at timestamp,
@@ -53,14 +54,10 @@ def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> None
         raise MissingColumnsError(f"the {table} table lacks required columns: {', '.join(missing)}")
 
 
-def has_few_splits(rows: DataFrame) -> bool:
-    """Whether a scan would leave half of the cluster's cores or more without work."""
-    return 2 * rows.rdd.getNumPartitions() <= rows.sparkSession.sparkContext.defaultParallelism
-
-
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small scan before costly per-row work. A large one is left as it is."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if has_few_splits(rows) else rows
+    """Spread a scan that would leave half of the cores or more without work. A larger one is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def small_table(spark: SparkSession, records: Iterable[Mapping], schema: StructType | str) -> DataFrame:

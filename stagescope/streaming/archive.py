@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagescope.operators.logs import DecodedLogs
+from stagescope.model import LOG
+from stagescope.operators.logs import DecodedLogs, decode_archive
 from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, finding_counts
 from stagescope.sources import folders
-from stagescope.sources.archive import Archive, list_entries, list_files, write_files
-from stagescope.sources.batch_tables import UpsertTable
-from stagescope.sources.catalog import RUN_FOLDER_DEPTH, describe_files
+from stagescope.sources.archive import FILE, Archive, list_files, listing_of, locate_logs, rejected_logs, write_files
+from stagescope.sources.batch_tables import GroupTable, UpsertTable
+from stagescope.sources.catalog import RUN_FOLDER_DEPTH
 from stagescope.sources.tables import SCHEMAS
-from stagescope.sources.workspace import checkpoint, output_folder
+from stagescope.sources.workspace import checkpoint, output_folder, scratch_table
 from stagescope.streaming.job import StreamJob
 from stagescope.streaming.replay import DELIVERIES, deliver
 
@@ -18,10 +19,9 @@ from stagescope.streaming.replay import DELIVERIES, deliver
 class ArchiveWatch(StreamJob):
     """Keeps ``logs``, with the state and finding counts of every log under ``root``, and ``quarantine``.
 
-    The stream carries notices of files rather than their contents, because Spark's file source passes
-    over empty and hidden files. A notice makes the job read that file's whole log again, so the files of
-    a rolling log may come in any order. ``poll`` makes the notices by listing the folder; a storage
-    system's own notifications can be fed to ``start`` instead.
+    The stream carries notices of files rather than their contents, because Spark's file stream passes over
+    empty files and those that grow. A file is parsed when it is noticed, and its ``events`` are kept, so the
+    files of a rolling log may come in any order. A storage system's own notifications can be fed to ``start``.
     """
 
     schema = "file_path string, stored_bytes bigint"
@@ -36,40 +36,51 @@ class ArchiveWatch(StreamJob):
     ):
         super().__init__(spark, folder)
         self.root, self.depth, self.thresholds = root, depth, thresholds
+        self.files = UpsertTable(spark, f"{folder}/files", [*LOG, "file_path"])
+        self.events = GroupTable(spark, f"{folder}/events", FILE)
         self.logs = UpsertTable(spark, f"{folder}/logs", ["log_path"])
         self.quarantine = UpsertTable(spark, f"{folder}/quarantine", ["log_path"])
 
-    def poll(self) -> None:
-        """Take in the files that are new, or have grown, since the last poll."""
+    def notice(self, listing: DataFrame) -> None:
+        """Take in those of the listed files that are new or have grown."""
         inbox = f"{self.folder}/notices"
         folders.make(self.spark, inbox)
         noticed = self.spark.read.schema(self.schema).parquet(inbox)
-        new_files = list_files(self.spark, self.root).join(noticed, noticed.columns, "left_anti")
-        new_files.write.mode("append").parquet(inbox)
+        listing.join(noticed, noticed.columns, "left_anti").write.mode("append").parquet(inbox)
         self.catch_up(inbox)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        touched = (
-            describe_files(rows, self.depth)
-            .groupBy("log_path")
-            .agg(F.expr("max(stored_bytes) as stored_bytes"), F.expr("any(layout = 'rolling') as is_folder"))
-        )
-        listing = list_entries(touched.withColumnRenamed("log_path", "file_path"), self.root)
-        logs = DecodedLogs.from_archive(Archive(self.root, listing, self.depth))
-        counts = logs.stage_stats().groupBy(F.col("log_id").alias("log_path")).agg(
+        touched = self._parse(checkpoint(rows.groupBy("file_path").max().toDF(*rows.columns)), batch)
+        files = self.files.read_groups(touched)
+        rejected = rejected_logs(files.withColumnRenamed("log_id", "log_path"), files.where("read_error is not null"))
+        logs = DecodedLogs(scratch_table(self.events.read_groups(touched)), checkpoint(rejected))
+        counts = logs.stage_stats().groupBy(*LOG).agg(
             F.expr("count(*) as stage_count"), *finding_counts(self.thresholds)
         )
-        problems = logs.problems().withColumnRenamed("log_id", "log_path")
+        problems = logs.problems()
         states = checkpoint(
-            touched.join(problems, "log_path", "left")
-            .join(counts, "log_path", "left")
+            touched.join(problems, LOG, "left")
+            .join(counts, LOG, "left")
             .fillna(0, counts.columns)
-            .withColumn("log_state", F.expr("coalesce(reason, 'ok')"))
+            .selectExpr("*", "log_id as log_path", "coalesce(reason, 'ok') as log_state")
         )
         usable = F.col("log_state").isin("ok", "truncated")
-        self.quarantine.upsert(states.where(~usable).select(*problems.columns), batch, states.where(usable))
+        unusable = states.where(~usable).select("log_path", *problems.columns[1:])
+        self.quarantine.upsert(unusable, batch, states.where(usable))
         self.logs.upsert(states.select("log_path", "log_state", *counts.columns[1:]), batch)
 
+    def _parse(self, notices: DataFrame, batch: int) -> DataFrame:
+        """Store the events and the state of the noticed files, and return their logs."""
+        # A file source is given its files by name, and refuses any that has been renamed since.
+        paths = [notice.file_path for notice in notices.collect()]
+        present = [path for path in paths if folders.exists(self.spark, f"{self.root}/{path}")]
+        archive = Archive(self.root, notices, self.depth, present)
+        events, unreadable = decode_archive(archive)
+        files = archive.files.withColumnRenamed("log_path", "log_id")
+        self.events.replace(files.where("is_event_file"), events, batch)
+        self.files.upsert(files.join(unreadable, FILE, "left"), batch)
+        return checkpoint(files.select(*LOG).distinct())
+
     def result(self) -> DataFrame:
         return self.logs.read()
 
@@ -79,12 +90,13 @@ def watch_event_logs(
     path: str,
     output_dir: str,
     *,
-    depth: int = RUN_FOLDER_DEPTH,
+    depth: int | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Bring the state of the logs under ``path`` up to date, reading only those changed since the last call."""
-    watch = ArchiveWatch(spark, output_dir, path, depth, thresholds)
-    watch.poll()
+    """Bring the state of the logs under ``path`` up to date, reading only the files changed since the last call."""
+    root, entry, depth = locate_logs(spark, path, depth)
+    watch = ArchiveWatch(spark, output_dir, root, depth, thresholds)
+    watch.notice(list_files(spark, root, entry))
     return watch.result()
 
 
@@ -100,6 +112,7 @@ def stream_log_archive(
     output = output_folder(spark, output_dir, "stream_log_archive")
     watch = ArchiveWatch(spark, output, f"{output}/archive", thresholds=thresholds)
     for delivery in deliver(spark, data_dir, "log_files", f"{output}/inbox", deliveries):
-        write_files(spark.read.schema(SCHEMAS["log_files"]).parquet(delivery), watch.root)
-        watch.poll()
+        files = spark.read.schema(SCHEMAS["log_files"]).parquet(delivery)
+        write_files(files, watch.root)
+        watch.notice(listing_of(files))
     return watch.result()

@@ -8,6 +8,12 @@ from tests.awkward import awkward_tables
 from tests.support import TINY_LIMITS, write_tables
 
 
+def sample_folder(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -27,17 +33,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

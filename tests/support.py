@@ -179,9 +179,9 @@ def as_line(event: dict | str) -> str:
     return event if isinstance(event, str) else json.dumps(event)
 
 
-def log_lines(log_id: str, events: Iterable[dict | str], file_name: str | None = None, **columns) -> list[dict]:
-    """Rows of ``log_lines`` for one file."""
-    file = {"log_id": log_id, "file_name": file_name or log_id, "received_at": MONDAY, **columns}
+def log_lines(log_id: str | int, events: Iterable[dict | str], file_name: str | None = None, **columns) -> list[dict]:
+    """Rows of ``log_lines``, or with a numeric id of ``cluster_log_lines``, for one file."""
+    file = {"log_id": log_id, "file_name": file_name or str(log_id), "received_at": MONDAY, **columns}
     return [{**file, "line_no": number, "line_text": as_line(event)} for number, event in enumerate(events, 1)]
 
 

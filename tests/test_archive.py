@@ -149,6 +149,21 @@ def test_where_a_file_is_split_does_not_matter(spark, tmp_path, split_bytes):
         ]
 
 
+def test_plain_logs_are_scanned_without_python(spark, tmp_path):
+    root = lay_out(tmp_path, {"app": log_bytes(skewed_stage()), "roll/events_1_b": b"{}", "roll/appstatus_b": b""})
+    plan = Archive.open(spark, root, depth=1).lines()._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan text" in plan and not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_logs_are_read_from_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    text = log_bytes(skewed_stage())
+    lay_out(tmp_path / "a b+c", {"plain %41+": text, "packed.gz": gzip.compress(text), "cut.zst": b"(\xb5/\xfd"})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tests.link./logs", tmp_path.as_uri())
+    logs = DecodedLogs.from_archive(Archive.open(spark, "viewfs://tests/logs/a b+c"))
+    assert values(logs.stages(), "log_id", "task_count") == [("packed.gz", 8), ("plain %41+", 8)]
+    assert values(logs.problems(), "log_id", "reason") == [("cut.zst", "unreadable")]
+
+
 def test_a_path_may_be_a_log_a_folder_of_logs_or_an_archive(spark, tmp_path):
     names = ["run-1/app-1.gz", "run-1/eventlog_v2_app-2/events_1_app-2", "run-1/eventlog_v2_app-2/appstatus_app-2"]
     root = lay_out(tmp_path / "archive", dict.fromkeys(names, b""))

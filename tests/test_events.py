@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from stagescope.functions.json_faults import json_fault
 from stagescope.operators.events import STAGE_SUBMITTED, decode_kinds, decode_lines
 from stagescope.sources.tables import SCHEMAS, small_table
 from tests.support import log_lines, records, submitted, task_end, task_start, values
@@ -50,6 +51,22 @@ def test_mutated_events_are_judged_like_a_strict_json_parser_does(spark):
     assert [text for text, state in judged if (state == "sound") != is_object(text)] == []
 
 
+FAULTS = {
+    "not_object": ["null", '"{"', " [{}]", "x{}", "\N{ZERO WIDTH NO-BREAK SPACE}{}"],
+    "glued": ["{}{}", '\N{EM SPACE}{"a": "}"}\N{EM SPACE} {broken'],
+    "trailing_text": ['{"a": [1, {}]}}', "{},{}", '{} "', "{} 1"],
+    "cut_off": ["{", '{"a": -', '{"a": 1.', '{"a": 1e+', '{"a": nul', '{"a\\u00', '{"a": 1, ', '{"a":' + "[" * 5000],
+    "malformed": ["{,", '{"a": 01', '{"a": 1.e', '{"a": nul ', '{"a": "\\q', '{"a": [}', '{"a": 1,}', '{"a" 1', '{"\t'],
+}
+
+
+def test_the_fault_of_a_bad_line_is_named(spark):
+    event = json.dumps({"text": 'é "\\', "numbers": [-1.5e-7, 0, 10], "flags": [True, False, None, {}, []]})
+    wanted = {line: fault for fault, lines in FAULTS.items() for line in lines}
+    wanted |= {event[:end]: "cut_off" for end in range(1, len(event))} | {'{"a": "' + "x\\n" * 50_000: "cut_off"}
+    assert dict(values(raw(spark, wanted).select("line_text", json_fault("line_text")))) == wanted
+
+
 def test_a_field_of_the_wrong_type_is_null_and_costs_nothing_else(spark):
     [line] = records(decode_lines(raw(spark, [task_end(5, info={"Attempt": "first"}, metrics={"Input Metrics": []})])))
     assert (line["line_state"], line["attempt"], line["input_bytes"]) == ("sound", None, None)

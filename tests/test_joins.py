@@ -1,6 +1,7 @@
 """The skewed join and its mitigations."""
 
 from collections import Counter
+from contextlib import nullcontext
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 from stagescope import jobs
 from stagescope.errors import ResultMismatchError
 from stagescope.operators.joins import find_hot_keys, forecast_shuffle, merge_join, salted_join
+from stagescope.plans.archive.analysis import analyze_event_logs
 from stagescope.plans.joins import comparison, modes
 from stagescope.plans.joins.modes import JoinTuning, run_workload
 from stagescope.sources.workload import SkewedWorkload
@@ -96,10 +98,17 @@ def test_a_mismatch_names_mode_and_direction_and_leaves_no_summary(spark, small_
         run = modes.run_join(facts, dims, mode, *rest)
         return replace(run, result=run.result.union(run.result.limit(1))) if mode == "salted" else run
 
+    jobs.compare_join_mitigations(spark, small_sample, output)
     monkeypatch.setattr(comparison, "run_join", with_a_repeated_row)
     with pytest.raises(ResultMismatchError, match="salted has rows that the baseline lacks"):
-        jobs.compare_join_mitigations(spark, small_sample, output, mode="salted")
-    assert sorted(path.name for path in Path(output).iterdir()) == ["baseline", "salted"]
+        jobs.compare_join_mitigations(spark, small_sample, output)
+    assert json_of(f"{output}/summary") == []
+
+
+def test_one_mode_runs_alone_and_claims_no_equality(spark, small_sample, output):
+    summary = jobs.compare_join_mitigations(spark, small_sample, output, mode="salted")
+    assert values(summary, "run_mode", "left_only", "results_equal") == [("salted", None, None)]
+    assert [path.name for path in Path(output).iterdir()] == ["salted"]
 
 
 def test_an_unknown_mode_is_refused(spark, small_sample):
@@ -126,12 +135,45 @@ def test_real_event_logs_show_the_skew_and_both_mitigations_relieving_it(spark,
     ]
 
 
-def test_profiling_the_sample_finds_its_skew_removed(spark, large_sample):
+def test_a_recorded_log_of_the_skewed_join_is_diagnosed(spark):
+    findings = analyze_event_logs(spark, str(Path(__file__).with_name("recorded_skewed_join.jsonl")))
+    assert values(findings, "code", "stage_status", "task_count") == [("DATA_SKEW", "completed", 32)]
+
+
+def test_a_damaged_or_missing_log_is_no_evidence(spark, small_sample, monkeypatch):
+    record = comparison.recorded_events
+
+    def unreliably(session, folder):
+        if folder.endswith("baseline"):
+            return record(session, folder)
+        if folder.endswith("aqe"):
+            Path(folder).mkdir(parents=True)
+            Path(folder, "app").write_text("damage made up for the test\n{}\n")
+        return nullcontext()
+
+    monkeypatch.setattr(comparison, "recorded_events", unreliably)
+    profile = jobs.profile_join_mitigations(spark, small_sample)
+    assert values(profile, "run_mode", "task_count", "skew_effect") == [
+        ("aqe", None, "no_evidence"),
+        ("baseline", 32, "control"),
+        ("salted", None, "no_evidence"),
+    ]
+
+
+def test_the_input_is_profiled_as_it_lies(spark, large_sample, tmp_path):
+    facts, dims = modes.join_tables(spark, large_sample)
+    facts.repartition(4).write.parquet(f"{tmp_path}/join_facts.parquet")
+    dims.write.parquet(f"{tmp_path}/join_dims.parquet")
+    assert values(jobs.profile_join_mitigations(spark, str(tmp_path)), "run_mode", "input_splits", "skew_effect") == [
+        ("aqe", 4, "removed"),
+        ("baseline", 4, "control"),
+        ("salted", 4, "removed"),
+    ]
     profile = jobs.profile_join_mitigations(spark, large_sample)
-    assert values(profile, "run_mode", "data_uneven", "skew_effect") == [
-        ("aqe", False, "removed"),
-        ("baseline", True, "control"),
-        ("salted", False, "removed"),
+    assert values(profile, "run_mode", "input_splits", "skew_effect") == [
+        ("aqe", 1, "remains"),
+        ("baseline", 1, "control"),
+        ("salted", 1, "removed"),
     ]
     forecast = jobs.shuffle_balance_forecast(spark, large_sample, partition_counts=[32])
     measured = profile.where("run_mode != 'aqe'")

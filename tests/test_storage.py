@@ -65,6 +65,16 @@ def test_a_long_history_is_read_from_few_folders_and_loses_nothing(spark, output
     assert appended.batches() == upserted.batches() == {8: 0, 11: 9, 14: 12, 15: 15}
 
 
+def test_reading_an_old_and_a_new_log_skips_the_files_in_between(spark, output, pairs):
+    table = UpsertTable(spark, output, ["log_id"])
+    for batch, log_id in enumerate(["app-1", "app-2", "app-3", "app-4", "app-1"]):
+        table.upsert(pairs((log_id, batch)).toDF("log_id", "value"), batch)
+    found = table.read_groups(pairs(("app-1", 0), ("app-4", 0)).selectExpr("key as log_id"))
+    assert values(found) == [("app-1", 4), ("app-4", 3)]
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"batch=0", "batch=3", "batch=4"}
+    assert values(table.read_groups(pairs(("app-9", 0)).selectExpr("key as log_id"))) == []
+
+
 def test_precedence_outranks_arrival(spark, output, pairs):
     table = UpsertTable(spark, output, ["key"], precedence=["value"])
     table.upsert(pairs(("a", 5), ("b", 5)), 0)
