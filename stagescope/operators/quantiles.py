@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stagescope.functions.numbers import interpolate, sorted_quantile
 from stagescope.operators.hot_groups import by_group_size
 from stagescope.operators.ordered import count_in_order
-from stagescope.sources.workspace import checkpoint
+from stagescope.sources.workspace import checkpoint, scratch_table
 
 
 def aggregate_with_quantiles(
@@ -38,10 +38,8 @@ def aggregate_with_quantiles(
         )
 
     def across_tasks(large: DataFrame) -> DataFrame:
-        large = deduplicate(large)
+        large = scratch_table(deduplicate(large))
         totals = large.groupBy(*keys).agg(*aggregates)
-        if not quantiles:
-            return totals
         counted = count_in_order(large.where(F.isnotnull(column)), keys, column)
         found = counted.groupBy(*keys).agg(*[_quantile(column, at).alias(name) for name, at in quantiles.items()])
         return totals.join(checkpoint(found), list(keys), "left")

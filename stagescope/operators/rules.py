@@ -71,12 +71,13 @@ def rules(limits: Limits = DEFAULT_THRESHOLDS) -> Mapping[str, Column]:
     Garbage collection is judged on the longest task, because that is the one the stage waited for.
     """
     comparable = F.expr(IS_COMPARABLE)
-    shuffled = F.expr("shuffle_read_bytes > 0 or shuffle_read_records > 0")
+    # A stage with tasks lacks a total only if that is too large to be counted.
+    shuffled = F.expr("(shuffle_read_bytes > 0 or shuffle_read_records > 0) is not false")
     straggled = F.col("max_to_median") >= limits["max_to_median_ratio"]
     return {
         DATA_SKEW: comparable & shuffled & straggled & (uneven_bytes(limits) | uneven_records(limits)),
         GC_PRESSURE: comparable & (F.col("slowest_gc_share") >= limits["gc_share_threshold"]),
-        SPILL_PRESSURE: comparable & F.expr("spill_bytes > 0") & spill_elevated(limits),
+        SPILL_PRESSURE: comparable & F.expr("(spill_bytes > 0) is not false") & spill_elevated(limits),
     }
 
 

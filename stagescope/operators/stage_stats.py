@@ -1,7 +1,7 @@
 """Per-stage statistics of a task table, and the signals that diagnosis reads from them."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,15 @@ MIN_TASKS_FOR_P95 = 20
 IS_COMPARABLE = f"task_count >= {MIN_TASKS}"
 
 _TASK_GC_SHARE = "coalesce(try_divide(jvm_gc_time_ms, executor_run_time_ms), 0d)"
-# A total beyond 64 bits can only come from a broken log. It becomes null instead of failing all the others.
+# A total beyond 64 bits is reported as null. Its shares then come from a sum of doubles, so it is still diagnosed.
+_ROUGH_TOTALS = {
+    "shuffle_read_bytes": "shuffle_read_bytes",
+    "shuffle_read_records": "shuffle_read_records",
+    "spill_bytes": "double(spill_memory_bytes) + spill_disk_bytes",
+    "read_bytes": "double(input_bytes) + shuffle_read_bytes",
+    "jvm_gc_time_ms": "jvm_gc_time_ms",
+    "executor_run_time_ms": "executor_run_time_ms",
+}
 _MEASURES = [
     "count(*) as task_count",
     "try_sum(duration_ms) as total_duration_ms",
@@ -32,7 +40,9 @@ _MEASURES = [
     "try_sum(shuffle_read_records) as shuffle_read_records",
     "max(shuffle_read_records) as largest_records",
     "try_sum(shuffle_write_bytes) as shuffle_write_bytes",
-    "try_sum(try_add(spill_memory_bytes, spill_disk_bytes)) as spill_bytes",
+    "try_add(try_sum(spill_memory_bytes), try_sum(spill_disk_bytes)) as spill_bytes",
+    "try_add(try_sum(input_bytes), try_sum(shuffle_read_bytes)) as read_bytes",
+    *[f"sum(double({amount})) as rough_{name}" for name, amount in _ROUGH_TOTALS.items()],
     f"max({_TASK_GC_SHARE}) as worst_gc_share",
     # Inverting the id makes the lowest one win a tie for the longest task.
     f"max(struct(duration_ms, ~task_id as inverted_id, {_TASK_GC_SHARE} as gc_share)) as slowest",
@@ -52,7 +62,7 @@ def distinct_tasks(tasks: DataFrame) -> DataFrame:
 
 def stage_totals(tasks: DataFrame) -> DataFrame:
     """One row per stage with its totals and shares, for callers that can do without the time quantiles."""
-    return _measure(tasks, STAGE, {}, [], distinct_tasks)
+    return _with_shares(distinct_tasks(clean_tasks(tasks)).groupBy(*STAGE).agg(*map(F.expr, _MEASURES)))
 
 
 def stage_stats(
@@ -66,7 +76,9 @@ def stage_stats(
     Everything comes from one aggregation, to which ``extra`` adds further aggregates. Spark prunes
     whatever the caller doesn't select, down to the columns of the scan.
     """
-    return _measure(tasks, keys, {"median_task_ms": 0.5, "p95_task_ms": 0.95}, extra, deduplicate).withColumns(
+    quantiles, aggregates = {"median_task_ms": 0.5, "p95_task_ms": 0.95}, [*map(F.expr, _MEASURES), *extra]
+    measured = aggregate_with_quantiles(clean_tasks(tasks), keys, "duration_ms", quantiles, aggregates, deduplicate)
+    return _with_shares(measured).withColumns(
         {
             "p95_task_ms": F.expr(f"if(task_count >= {MIN_TASKS_FOR_P95}, p95_task_ms, null)"),
             "max_to_median": ratio("max_task_ms", "median_task_ms", if_zero=math.inf),
@@ -74,36 +86,29 @@ def stage_stats(
     )
 
 
-def _measure(
-    tasks: DataFrame,
-    keys: Sequence[str],
-    quantiles: Mapping[str, float],
-    extra: Sequence[Column],
-    deduplicate: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    aggregates = [*map(F.expr, _MEASURES), *extra]
-    measured = aggregate_with_quantiles(clean_tasks(tasks), keys, "duration_ms", quantiles, aggregates, deduplicate)
-    bytes_share = ratio("largest_bytes", "shuffle_read_bytes")
-    records_share = ratio("largest_records", "shuffle_read_records")
+def _with_shares(measured: DataFrame) -> DataFrame:
+    total = {name: F.coalesce(name, f"rough_{name}") for name in _ROUGH_TOTALS}
+    bytes_share = ratio("largest_bytes", total["shuffle_read_bytes"])
+    records_share = ratio("largest_records", total["shuffle_read_records"])
     return measured.withColumns(
         {
             "bytes_share": bytes_share,
             "records_share": records_share,
             "shuffle_vs_uniform": vs_uniform(bytes_share, "task_count"),
             "records_vs_uniform": vs_uniform(records_share, "task_count"),
-            "spill_share": ratio("spill_bytes", F.try_add("input_bytes", "shuffle_read_bytes")),
-            "stage_gc_share": ratio("jvm_gc_time_ms", "executor_run_time_ms"),
+            "spill_share": ratio(total["spill_bytes"], total["read_bytes"]),
+            "stage_gc_share": ratio(total["jvm_gc_time_ms"], total["executor_run_time_ms"]),
             "slowest_task_id": F.expr("~slowest.inverted_id"),
             "slowest_gc_share": F.col("slowest.gc_share"),
         }
-    ).drop("slowest")
+    ).drop("slowest", *[f"rough_{name}" for name in _ROUGH_TOTALS])
 
 
 def shuffle_stages(stages: DataFrame) -> DataFrame:
     """The stages that could show skew in bytes: several tasks, and some shuffle data read."""
-    return stages.where(f"{IS_COMPARABLE} and shuffle_read_bytes > 0")
+    return stages.where(f"{IS_COMPARABLE} and (shuffle_read_bytes > 0) is not false")
 
 
 def heaviest_shuffle_stages(stages: DataFrame) -> DataFrame:
     """Each log's shuffle stage that read the most bytes; a tie goes to the lowest stage id."""
-    return first_per_group(shuffle_stages(stages), LOG, [F.desc("shuffle_read_bytes"), "stage_id"])
+    return first_per_group(shuffle_stages(stages), LOG, [F.desc_nulls_first("shuffle_read_bytes"), "stage_id"])

@@ -22,7 +22,8 @@ HABITS = {
     "bytes_read": "double(input_bytes) + shuffle_read_bytes",
     "median_task_ms": "median_task_ms",
     "ms_per_million_records": "try_divide(1e6 * total_duration_ms, double(input_records) + shuffle_read_records)",
-    "longest_task_excess": "least(max_to_median, 100d) - 1",
+    # In multiples of the median. Times are whole milliseconds, so a median of 0 is one below half of that.
+    "longest_task_excess": "(max_task_ms - median_task_ms) / greatest(median_task_ms, 0.5d)",
     "shuffle_unevenness": "greatest(shuffle_vs_uniform, records_vs_uniform)",
     "spill_percent": "100 * spill_share",
     "gc_percent": "100 * stage_gc_share",

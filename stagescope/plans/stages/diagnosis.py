@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict
-from functools import reduce
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagescope.model import SIGNALS, STAGE
 from stagescope.operators.evidence import by_code, evidence_fields, measurements, skew_signals, with_evidence
+from stagescope.operators.hot_groups import fits_broadcast
 from stagescope.operators.rules import (
     DATA_SKEW,
     DEFAULT_THRESHOLDS,
@@ -17,7 +16,6 @@ from stagescope.operators.rules import (
     SPILL_PRESSURE,
     Thresholds,
     diagnose,
-    each_of,
     finding_codes,
     finding_list,
     spill_elevated,
@@ -27,8 +25,6 @@ from stagescope.sources.sinks import write_table
 from stagescope.sources.tables import read_table
 from stagescope.sources.workspace import checkpoint, output_folder
 
-_PROFILES_PER_PASS = 200
-
 
 def exported_stage_stats(spark: SparkSession, data_dir: str, extra: Sequence[Column] = ()) -> DataFrame:
     return stage_stats(read_table(spark, data_dir, "task_records"), extra)
@@ -113,20 +109,16 @@ def heaviest_shuffle_stage(
 def diagnose_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which findings each set in ``threshold_profiles`` keeps, adds or drops against the defaults.
 
-    Stages are measured once. Profiles are configuration: they enter the plan as literals, a bounded
-    number at a time, and need no join.
+    Stages are measured once. Profiles are configuration, and are broadcast if they measure as small as that.
     """
     defaults = asdict(DEFAULT_THRESHOLDS)
-    profiles = read_table(spark, data_dir, "threshold_profiles").fillna(defaults).toLocalIterator()
+    profiles = read_table(spark, data_dir, "threshold_profiles").fillna(defaults)
+    profiles = profiles.select("profile_name", F.struct(*defaults).alias("profile"))
     stages = checkpoint(
         exported_stage_stats(spark, data_dir)
         .select(*STAGE, *SIGNALS, "task_count", "shuffle_read_bytes", "shuffle_read_records", "spill_bytes")
         .withColumn("by_default", finding_codes())
     )
-    passes = []
-    while (some := list(islice(profiles, _PROFILES_PER_PASS))) or not passes:
-        named = {row.profile_name: Thresholds(*(row[name] for name in defaults)) for row in some}
-        passes.append(stages.withColumn("profile", each_of(named)))
     effect = """
         case
             when not array_contains(by_default, code) then 'added'
@@ -134,8 +126,8 @@ def diagnose_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
             else 'kept'
         end"""
     return (
-        reduce(DataFrame.union, passes)
+        stages.join(profiles.hint("broadcast" if fits_broadcast(profiles) else "shuffle_replicate_nl"))
         .withColumn("by_profile", finding_codes(F.col("profile")))
         .withColumn("code", F.explode(F.array_union("by_default", "by_profile")))
-        .selectExpr("profile.name as profile_name", *STAGE, "code", f"{effect} as effect")
+        .selectExpr("profile_name", *STAGE, "code", f"{effect} as effect")
     )

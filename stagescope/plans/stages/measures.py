@@ -69,7 +69,7 @@ def stage_memory_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure spill against data read, and garbage collection for the stage, its worst and its slowest task."""
     return stage_totals(read_table(spark, data_dir, "task_records")).selectExpr(
         *STAGE,
-        "spill_bytes", "input_bytes + shuffle_read_bytes as read_bytes", "spill_share",
+        "spill_bytes", "read_bytes", "spill_share",
         "stage_gc_share", "worst_gc_share", "slowest_task_id", "slowest_gc_share",
     )
 

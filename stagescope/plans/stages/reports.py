@@ -6,13 +6,11 @@ from pyspark.sql import functions as F
 from stagescope.functions.numbers import ratio
 from stagescope.functions.text import stage_name_or_default
 from stagescope.model import LOG, STAGE, TASK_METRICS
-from stagescope.operators.hot_groups import find_hot_groups
 from stagescope.operators.ordered import top_per_group
 from stagescope.operators.report import report_outline, write_report
 from stagescope.operators.rules import DATA_SKEW, DEFAULT_THRESHOLDS, Thresholds, finding_list, rules
 from stagescope.operators.stage_stats import clean_tasks, distinct_tasks
 from stagescope.plans.stages.diagnosis import exported_stage_stats
-from stagescope.session import max_group_rows
 from stagescope.sources.sinks import write_table
 from stagescope.sources.tables import read_table
 from stagescope.sources.workspace import checkpoint, output_folder
@@ -52,41 +50,22 @@ def stage_report(
     return report_outline(stages, thresholds)
 
 
-def _in_parts(tasks: DataFrame) -> DataFrame:
-    """Add ``part``: 0, or in a stage too wide for one row, a number that rises with the task id."""
-    tasks = tasks.withColumn("part", F.expr("0L"))
-    hot = find_hot_groups(tasks, STAGE)
-    if hot is None:
-        return tasks
-    narrow, wide = hot.split(tasks)
-    return narrow.union(wide.withColumn("part", F.expr(f"task_id div {max_group_rows(tasks.sparkSession)}")))
-
-
 def stage_task_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export stages as nested records, and return the ids and durations of each stage's tasks in order.
 
-    Writes ``stages`` with all ten metrics per task, where a very wide stage takes several rows, one per
-    ``part``. The returned lists put those sorted parts end to end, at 16 bytes per task in a single row.
+    Writes ``stages``: one record per stage, however wide, with all ten metrics of each task. A record
+    takes about a hundred bytes per task, and has to fit the memory of the Spark task that makes it.
     """
     output = output_folder(spark, output_dir, "stage_task_lists")
-    tasks, part = _in_parts(clean_tasks(read_table(spark, data_dir, "task_records"))), [*STAGE, "part"]
+    tasks = distinct_tasks(clean_tasks(read_table(spark, data_dir, "task_records")))
     in_order = F.sort_array(F.collect_list(F.struct("task_id", *TASK_METRICS)))
     nested = (
-        _with_descriptions(tasks.select(*part).distinct(), data_dir)
-        .fillna({"part": 0})
-        .join(distinct_tasks(tasks).groupBy(*part).agg(in_order.alias("tasks")), part, "left")
+        _with_descriptions(tasks.groupBy(*STAGE).agg(in_order.alias("tasks")), data_dir)
         .withColumn("tasks", F.expr("coalesce(tasks, array())"))
         .withColumn("task_count", F.expr("bigint(size(tasks))"))
     )
-    parts = F.expr("sort_array(collect_list(struct(part, tasks.task_id as ids, tasks.duration_ms as times)))")
-    return (
-        write_table(nested, f"{output}/stages")
-        .groupBy(*STAGE, *_DESCRIPTION)
-        .agg(
-            F.expr("sum(task_count) as task_count"),
-            F.flatten(parts["ids"]).alias("task_ids"),
-            F.flatten(parts["times"]).alias("durations_ms"),
-        )
+    return write_table(nested, f"{output}/stages").selectExpr(
+        *STAGE, *_DESCRIPTION, "task_count", "tasks.task_id as task_ids", "tasks.duration_ms as durations_ms"
     )
 
 

@@ -177,10 +177,10 @@ def test_the_written_report_is_the_outline_with_details(spark, sample, output):
             assert written[at + 1].startswith("    ") and json.loads(written[at + 2])
 
 
-def test_a_wide_stage_is_exported_in_parts_of_bounded_size(spark, tables, output, as_if_huge):
+def test_each_stage_is_exported_as_one_record_with_all_metrics(spark, tables, output, as_if_huge):
     tasks = [task(task_id) for task_id in range(30)] + [task(task_id, stage_id=1) for task_id in (11, 12)]
     jobs.stage_task_lists(spark, tables(task_records=tasks, stage_records=[stage(2)]), output)
     stored = spark.read.parquet(f"{output}/stages")
-    assert values(stored, "stage_id", "part", "task_count") == [(0, 0, 12), (0, 1, 12), (0, 2, 6), (1, 0, 2), (2, 0, 0)]
+    assert values(stored, "stage_id", "task_count") == [(0, 30), (1, 2), (2, 0)]
     [(nested,)] = values(stored.where("stage_id = 1"), "tasks")
     assert [(row["task_id"], row["spill_disk_bytes"], len(row)) for row in nested] == [(11, 0, 11), (12, 0, 11)]
