@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagescope.functions.numbers import if_positive, is_finite
-from stagescope.model import LOG, SIGNALS
+from stagescope.model import JOIN_RESULT, LOG, SIGNALS
 from stagescope.operators.hot_groups import skew_safe_join
 from stagescope.operators.ordered import first_per_group
 from stagescope.operators.quantiles import aggregate_with_quantiles
+from stagescope.operators.reconcile import compare_runs
 from stagescope.operators.rules import DATA_SKEW, DEFAULT_THRESHOLDS, Thresholds, finding_list, rules
 from stagescope.operators.stage_stats import heaviest_shuffle_stages
 from stagescope.plans.runs.results import verify_run_results
-from stagescope.plans.runs.tuning import run_setting_changes
+from stagescope.plans.runs.tuning import changed_settings
 from stagescope.plans.stages.diagnosis import exported_stage_stats
 from stagescope.sources.sinks import write_csv
 from stagescope.sources.tables import read_table
@@ -37,7 +38,7 @@ def measured_runs(spark: SparkSession, data_dir: str, thresholds: Thresholds = D
     runs = (
         read_table(spark, data_dir, "job_runs")
         .where("capture = 'records'")
-        .select(*LOG, "run_id", "experiment_id", "workload", "run_mode", "wall_time_seconds")
+        .select(*LOG, "run_id", "experiment_id", "workload", "run_mode", "wall_time_seconds", "result_saved")
     )
     return skew_safe_join(runs, stages, LOG, "left")
 
@@ -157,16 +158,26 @@ def experiment_conclusions(
     """Draw the conclusion that each mitigation run supports, and say what it leaves uncertain.
 
     Only ``fixed`` is a success: the baseline was skewed, the run isn't, it was faster, and its result is
-    not known to differ. ``uncertainties`` lists the checks that a careful write-up would still owe.
+    not known to differ. A run that evened the load but wasn't timed is ``balanced_untimed``.
+    ``uncertainties`` lists the checks that a careful write-up would still owe. Times, results and settings
+    are all held against the one run that ``baseline_run_id`` names.
     """
-    checked = verify_run_results(spark, data_dir).select("run_id", "results_equal")
-    changes = run_setting_changes(spark, data_dir).select("run_id", "confounded").distinct()
+    runs = read_table(spark, data_dir, "job_runs")
+    pairs = checkpoint(
+        mitigation_pairs(measured_runs(spark, data_dir, thresholds)).withColumns(
+            {"baseline_run_id": F.col("baseline.run_id"), "speedup": speedup()}
+        )
+    )
+    ids = ["run_id", "baseline_run_id"]
+    saved = pairs.where("result_saved and baseline.result_saved").select(*ids)
+    checked = compare_runs(read_table(spark, data_dir, "run_results"), saved, JOIN_RESULT)
     conclusion = """
         case
             when not results_equal then 'result_changed'
             when baseline.skewed is null or skewed is null then 'no_evidence'
             when not baseline.skewed then 'no_skew_to_fix'
             when skewed then 'skew_remains'
+            when speedup is null then 'balanced_untimed'
             when speedup > 1 then 'fixed'
             else 'balanced_without_gain'
         end"""
@@ -174,14 +185,12 @@ def experiment_conclusions(
         concat_ws(',',
             if(speedup is null, 'not_timed', null),
             if(results_equal is null, 'result_unchecked', null),
-            if(confounded, 'several_settings_changed', null))"""
+            if(array_size(map_keys(changes)) > 1, 'several_settings_changed', null))"""
     return (
-        mitigation_pairs(measured_runs(spark, data_dir, thresholds))
-        .join(checked, "run_id", "left")
-        .join(changes, "run_id", "left")
-        .withColumn("speedup", speedup())
+        pairs.join(checked, ids, "left")
+        .join(changed_settings(runs, pairs.select(*ids)), ids, "left")
         .selectExpr(
-            "run_id", "experiment_id", "baseline.run_id as baseline_run_id", "workload", "run_mode",
+            "run_id", "experiment_id", "baseline_run_id", "workload", "run_mode",
             "baseline.max_to_median as time_ratio_before", "max_to_median as time_ratio_after", "speedup",
             f"{conclusion} as conclusion",
             f"{uncertainties} as uncertainties",

@@ -1,11 +1,5 @@
-with settings as (
-    select run_id as owner, entry.setting_name,
-        translate(trim(entry.setting_value, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') as cleaned
-    from (select run_id, unnest(run_settings) as entry, generate_subscripts(run_settings, 1) as place from job_runs)
-    where entry.setting_name is not null
-    qualify row_number() over (partition by run_id, entry.setting_name order by place desc) = 1
-),
-changes as (
+-- uses: noted_settings
+with changes as (
     select run_id, setting_name, parent_run_id,
         max(cleaned) filter (owner = parent_run_id) as parent_value,
         max(cleaned) filter (owner = run_id) as run_value
@@ -14,7 +8,7 @@ changes as (
         from job_runs r join job_runs p on p.run_id = r.parent_run_id
         where r.run_settings is not null and p.run_settings is not null
     )
-    join settings using (owner)
+    join noted_settings using (owner)
     group by run_id, setting_name, parent_run_id
     having parent_value is distinct from run_value
 )

@@ -26,24 +26,31 @@ def _settings_in_force(noted: str) -> Column:
     return F.map_from_arrays(names, values)
 
 
-def run_setting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the settings that each run changed against the run it was derived from.
+def changed_settings(runs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For pairs of a ``run_id`` and the id of an earlier run, the map ``changes`` of ``old`` and ``new`` values.
 
-    A run that changed several is ``confounded``: its gain or loss can't be put down to any one of them.
+    A pair is left out if the settings of either run weren't noted.
     """
-    runs = checkpoint(
-        read_table(spark, data_dir, "job_runs")
-        .where("run_settings is not null")
-        .select("run_id", "parent_run_id", _settings_in_force("run_settings").alias("settings"))
+    earlier_id = pairs.columns[1]
+    noted = checkpoint(
+        runs.where("run_settings is not null").select("run_id", _settings_in_force("run_settings").alias("settings"))
     )
-    parents = runs.selectExpr("run_id as parent_run_id", "settings as parent_settings")
     changes = """
         map_filter(
-            map_zip_with(parent_settings, settings, (name, old, new) -> struct(old as old, new as new)),
+            map_zip_with(earlier_settings, settings, (name, old, new) -> struct(old as old, new as new)),
             (name, value) -> value.old is distinct from value.new)"""
+    both = skew_safe_join(pairs, noted.toDF(earlier_id, "earlier_settings"), [earlier_id]).join(noted, "run_id")
+    return both.selectExpr(*pairs.columns, f"{changes} as changes")
+
+
+def run_setting_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the settings that each run changed against the run it was derived from.
+
+    A run that changed several is ``confounded``: its gain or loss can't be put down to any one of them.
+    """
+    runs = read_table(spark, data_dir, "job_runs")
     return (
-        skew_safe_join(runs, parents, ["parent_run_id"])
-        .selectExpr("run_id", "parent_run_id", f"{changes} as changes")
+        changed_settings(runs, runs.select("run_id", "parent_run_id"))
         .selectExpr("run_id", "parent_run_id", "bigint(size(changes)) as change_count", "explode(changes)")
         .selectExpr(
             "run_id", "key as setting_name", "parent_run_id",
