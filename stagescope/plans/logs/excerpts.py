@@ -7,6 +7,7 @@ from stagescope.model import LINE, LOG, LOG_ORDER
 from stagescope.operators.events import LOG_START, STAGE_COMPLETED, STAGE_SUBMITTED, TASK_END, is_kind
 from stagescope.operators.hot_groups import skew_safe_join
 from stagescope.operators.integrity import number_lines
+from stagescope.operators.ordered import with_running_total
 from stagescope.operators.stage_stats import heaviest_shuffle_stages
 from stagescope.plans.logs.ingest import shipped_logs
 from stagescope.sources.archive import write_files
@@ -17,6 +18,9 @@ LINES_PER_FILE = 1_000
 
 # File systems allow 255 bytes per name. A log whose id would come close goes by the id's hash.
 _LONGEST_NAME = 200
+# Dots are escaped too, so that no log id can pass for a codec's suffix.
+_ESCAPED = "replace(url_encode(log_id), '.', '%2E')"
+_NAME = f"if(length({_ESCAPED}) <= {_LONGEST_NAME}, {_ESCAPED}, sha2(log_id, 256))"
 
 
 def extract_stage_evidence(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,7 +28,7 @@ def extract_stage_evidence(spark: SparkSession, data_dir: str, output_dir: str |
 
     Such an excerpt is small enough to attach to a ticket, and gives the stage the same findings as the
     whole log. Writes the table ``excerpts`` and, in its subfolder ``_logs``, each excerpt as a rolling
-    event log. Both are replaced together by a rerun.
+    event log, which the table names in ``excerpt_path``. Both are replaced together by a rerun.
     """
     output = output_folder(spark, output_dir, "extract_stage_evidence")
     wanted = is_kind(LOG_START, STAGE_SUBMITTED, STAGE_COMPLETED, TASK_END)
@@ -37,21 +41,26 @@ def extract_stage_evidence(spark: SparkSession, data_dir: str, output_dir: str |
         .join(number_lines(logs.lines.select(*LOG, *LOG_ORDER)), LINE)
         .selectExpr(*LOG, "line_number", "heaviest_id as stage_id", "line_text")
     )
-    excerpts = write_table(kept, f"{output}/excerpts")
+    located = kept.withColumn("excerpt_path", F.expr(f"concat('_logs/eventlog_v2_', {_NAME})"))
+    excerpts = write_table(located, f"{output}/excerpts")
     write_files(as_rolling_logs(excerpts), f"{output}/excerpts/_logs")
-    return excerpts
+    return excerpts.drop("excerpt_path")
 
 
 def as_rolling_logs(lines: DataFrame, lines_per_file: int = LINES_PER_FILE) -> DataFrame:
-    """Pack numbered lines into the files of one rolling log per ``log_id``, each of bounded length."""
-    # Dots are escaped too, so that no log id can pass for a codec's suffix.
-    escaped = "replace(url_encode(log_id), '.', '%2E')"
-    name = f"if(length({escaped}) <= {_LONGEST_NAME}, {escaped}, sha2(log_id, 256))"
-    return (
-        lines.groupBy(*LOG, F.expr(f"line_number div {lines_per_file} + 1 as file_index"))
-        .agg(F.sort_array(F.collect_list(F.struct("line_number", "line_text"))).alias("lines"))
+    """Pack numbered lines into one rolling log per ``log_id``, in files of bounded length.
+
+    Spark's own reader wants the files numbered from 1 without a gap, and a status marker beside them.
+    """
+    folder = f"'eventlog_v2_', {_NAME}"
+    events = (
+        with_running_total(lines.select(*LOG, "line_number", "line_text"), LOG, ["line_number"], F.lit(1), "place")
+        .groupBy(*LOG, F.expr(f"(place - 1) div {lines_per_file} + 1 as file_index"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "line_text"))).alias("lines"))
         .selectExpr(
-            f"concat('eventlog_v2_', {name}, '/events_', file_index, '_', {name}) as file_path",
+            f"concat({folder}, '/events_', file_index, '_', {_NAME}) as file_path",
             r"binary(concat(array_join(lines.line_text, '\n'), '\n')) as file_bytes",
         )
     )
+    markers = lines.select(*LOG).distinct().selectExpr(f"concat({folder}, '/appstatus_', {_NAME})", "binary('')")
+    return events.union(markers)

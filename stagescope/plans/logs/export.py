@@ -1,19 +1,18 @@
 """Turning event logs into task, stage and link records, so that every job on records can run on them too."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagescope.functions.clock import logged_instant
 from stagescope.model import LOG, LOG_ORDER, STAGE, STAGE_ATTEMPT, TASK, TASK_METRICS
 from stagescope.operators.events import IS_STAGE_EVENT
 from stagescope.operators.logs import DecodedLogs, Kept
-from stagescope.operators.ordered import first_per_group
 from stagescope.plans.logs.ingest import shipped_logs
 from stagescope.plans.quarantine import set_aside
 from stagescope.sources.archive import Archive
 from stagescope.sources.sinks import write_table
 from stagescope.sources.tables import table_path
-from stagescope.sources.workspace import checkpoint, output_folder
+from stagescope.sources.workspace import checkpoint, output_folder, scratch_table
 
 _SCHEDULE = ["submitted_ms", "completed_ms", "parent_ids"]
 
@@ -21,7 +20,8 @@ _SCHEDULE = ["submitted_ms", "completed_ms", "parent_ids"]
 def export_log_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write shipped logs as ``task_records``, ``stage_records`` and ``stage_links``, and return the stages.
 
-    The output folder can then be given as the data folder to any job that reads those tables.
+    The output folder can then be given as the data folder to any job that reads those tables. A task whose
+    id one with a lower index already has can't be a record, and goes to ``quarantined_tasks``.
     """
     output = output_folder(spark, output_dir, "export_log_records")
     return _export(shipped_logs(spark, data_dir, _schedule()), output)
@@ -41,13 +41,16 @@ def _schedule() -> Kept:
 
 def _export(logs: DecodedLogs, output: str) -> DataFrame:
     set_aside(logs.problems(), output)
-    # Every stage event repeats all that is known of its attempt, so the last one says it all.
+    # A stage event may leave out what an earlier one said, so each field keeps its last known value.
     events = logs.lines.where(IS_STAGE_EVENT).fillna({"stage_id": -1, "stage_attempt_id": 0})
-    last_events = first_per_group(events, STAGE_ATTEMPT, [F.desc(column) for column in LOG_ORDER])
-    stages = checkpoint(logs.stages().join(last_events.select(*STAGE_ATTEMPT, *_SCHEDULE), STAGE_ATTEMPT, "left"))
+    last_known = [F.max_by(name, F.when(F.isnotnull(name), F.struct(*LOG_ORDER))).alias(name) for name in _SCHEDULE]
+    stages = checkpoint(logs.stages().join(events.groupBy(*STAGE_ATTEMPT).agg(*last_known), STAGE_ATTEMPT, "left"))
 
     # Records promise one row per task id and no negative metric, which a damaged log may not keep to.
-    tasks = first_per_group(logs.tasks_of(stages), TASK, ["task_index"]).select(
+    place = F.row_number().over(Window.partitionBy(*TASK).orderBy("task_index"))
+    numbered = scratch_table(logs.tasks_of(stages).withColumn("place", place))
+    write_table(numbered.where("place > 1").drop("place"), f"{output}/quarantined_tasks")
+    tasks = numbered.where("place = 1").select(
         *TASK,
         "host_name",
         logged_instant("launch_ms").alias("launched_at"),

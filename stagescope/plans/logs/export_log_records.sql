@@ -5,8 +5,8 @@ select log_id, stage_id, stage_attempt_id, stage_name, stage_status,
 from ingest_log_stages
 left join (
     select log_id, coalesce(stage_id, -1) as stage_id, coalesce(stage_attempt_id, 0) as stage_attempt_id,
-        (arg_max(event, line_number) ->> '/Stage Info/Submission Time')::bigint as submitted_ms,
-        (arg_max(event, line_number) ->> '/Stage Info/Completion Time')::bigint as completed_ms
+        arg_max(event ->> '/Stage Info/Submission Time', line_number)::bigint as submitted_ms,
+        arg_max(event ->> '/Stage Info/Completion Time', line_number)::bigint as completed_ms
     from sound_events
     where is_stage_event
     group by 1, 2, 3

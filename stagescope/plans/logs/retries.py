@@ -1,9 +1,9 @@
 """Accounting for the attempts that diagnosis leaves out."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stagescope.model import LOG, LOG_ORDER, STAGE, STAGE_ATTEMPT, TASK_SLOT
+from stagescope.model import LOG, LOG_ORDER, STAGE_ATTEMPT, TASK_SLOT
 from stagescope.operators.attempts import (
     HAS_FAILED,
     HAS_VALID_IDS,
@@ -13,6 +13,7 @@ from stagescope.operators.attempts import (
     chosen_attempts,
 )
 from stagescope.operators.events import TASK_END, is_kind
+from stagescope.operators.ordered import first_per_group
 from stagescope.operators.rules import DATA_SKEW, DEFAULT_THRESHOLDS, Thresholds, rules
 from stagescope.plans.logs.ingest import shipped_logs
 from stagescope.sources.workspace import checkpoint
@@ -85,25 +86,34 @@ def task_attempt_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def speculation_payoff(
     spark: SparkSession, data_dir: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Show per stage how often a speculative copy of a task won, and the run time burnt by those that lost.
+    """Show per stage attempt how often a speculative copy of a task won, and the run time burnt by the losers.
 
-    A copy rescues a task from a slow machine, but gets the same oversized partition as the original.
-    Speculation is ``futile`` where the stage is skewed and no copy won.
+    A task's race is won by its earliest success. Every other copy loses, and so does the original unless it
+    had ended before the first copy began. A copy rescues a task from a slow machine, but gets the same
+    oversized partition as the original. Speculation is ``futile`` where the attempt is skewed and no copy won.
     """
     logs = shipped_logs(spark, data_dir)
-    copies = (
-        logs.lines.where(is_kind(TASK_END) & F.expr(f"speculative and {HAS_VALID_IDS}"))
-        .selectExpr(*STAGE, *LOG_ORDER, f"{IS_SUCCESS} as won", "executor_run_time_ms")
-        .distinct()
-        .groupBy(*STAGE)
+    ends = logs.lines.where(is_kind(TASK_END) & F.expr(HAS_VALID_IDS)).fillna({"stage_attempt_id": 0})
+    slot = Window.partitionBy(*TASK_SLOT)
+    by_finish = slot.orderBy(F.expr(IS_SUCCESS).desc(), F.expr("nullif(finish_ms, 0)").asc_nulls_last(), *LOG_ORDER)
+    races = first_per_group(ends, [*TASK_SLOT, "task_id"], LOG_ORDER).withColumns(
+        {
+            "won": F.expr(IS_SUCCESS) & (F.row_number().over(by_finish) == 1),
+            "first_copy_ms": F.expr("min(if(speculative, coalesce(launch_ms, 0), null))").over(slot),
+        }
+    )
+    lost = "not won and (speculative is true or (nullif(finish_ms, 0) > first_copy_ms) is not false)"
+    payoff = (
+        races.where("first_copy_ms is not null")
+        .groupBy(*STAGE_ATTEMPT)
         .agg(
-            F.expr("count(*) as speculative_attempts"),
-            F.expr("count_if(won) as won_attempts"),
-            F.expr("coalesce(sum(executor_run_time_ms) filter (where not won), 0) as wasted_run_time_ms"),
+            F.expr("count_if(speculative) as speculative_attempts"),
+            F.expr("count_if(speculative and won) as won_attempts"),
+            F.expr(f"coalesce(sum(executor_run_time_ms) filter (where {lost}), 0) as wasted_run_time_ms"),
         )
     )
-    stages = logs.stage_stats().select(*STAGE, "stage_name", rules(thresholds)[DATA_SKEW].alias("skewed"))
-    return stages.join(copies, STAGE).withColumn("futile", F.expr("skewed and won_attempts = 0"))
+    attempts = logs.attempt_stats().select(*STAGE_ATTEMPT, "stage_name", rules(thresholds)[DATA_SKEW].alias("skewed"))
+    return attempts.join(payoff, STAGE_ATTEMPT).withColumn("futile", F.expr("skewed and won_attempts = 0"))
 
 
 def _totals() -> list[Column]:
