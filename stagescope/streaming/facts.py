@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from stagescope.model import JOIN_RESULT
 from stagescope.operators.hot_groups import skew_safe_join
-from stagescope.operators.joins import EVEN_SHARES, SALT_BUCKETS, find_hot_keys, salted_join
+from stagescope.operators.joins import EVEN_SHARES
+from stagescope.session import scoped_settings, shuffle_partitions
 from stagescope.sources.batch_tables import AppendTable, SnapshotTable
 from stagescope.sources.tables import SCHEMAS, read_table
-from stagescope.sources.workspace import output_folder
+from stagescope.sources.workspace import checkpoint, output_folder
 from stagescope.streaming.job import StreamJob
 from stagescope.streaming.replay import DELIVERIES, replay
 
@@ -52,24 +53,26 @@ class HotKeys(StreamJob):
 class SkewedJoin(StreamJob):
     """Appends to ``joined`` the rows of each batch of facts joined to a fixed dimension, exactly once.
 
-    The dimension is cut down to the batch's keys before it is shuffled, and the join is salted on the
-    keys that are hot in that batch.
+    The dimension is bucketed and sorted by key once, so a batch shuffles only the rows of it that it needs.
+    Every key with more rows in a batch than one task should get is salted in proportion.
     """
 
     schema = SCHEMAS["join_facts"]
 
-    def __init__(self, spark: SparkSession, folder: str, dimension: DataFrame, buckets: int = SALT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, dimension: DataFrame):
         super().__init__(spark, folder)
-        self.dimension, self.buckets = dimension, buckets
+        # Only a plan that isn't adaptive passes its partitioning and order on to its checkpoint.
+        with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            bucketed = dimension.where("join_key is not null").repartition(shuffle_partitions(spark), "join_key")
+            self.dimension = checkpoint(bucketed.sortWithinPartitions("join_key"))
         self.joined = AppendTable(spark, f"{folder}/joined", compact_every=None)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.where("join_key is not null")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        needed = skew_safe_join(self.dimension, rows.select("join_key").distinct(), ["join_key"], "left_semi")
-        hot = list(find_hot_keys(rows, "join_key"))
-        joined = salted_join(rows, needed, "join_key", hot, buckets=self.buckets, spread_by="fact_id")
+        needed = self.dimension.join(rows.select("join_key").distinct().hint("merge"), "join_key", "left_semi")
+        joined = skew_safe_join(rows, checkpoint(needed), ["join_key"])
         self.joined.append(joined.select(*JOIN_RESULT), batch)
 
     def result(self) -> DataFrame:
@@ -95,9 +98,8 @@ def stream_skewed_join(
     output_dir: str | None = None,
     *,
     deliveries: int = DELIVERIES,
-    buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Stream ``join_facts`` through a join to ``join_dims``, appending each joined row exactly once."""
     dimension = read_table(spark, data_dir, "join_dims")
-    job = SkewedJoin(spark, output_folder(spark, output_dir, "stream_skewed_join"), dimension, buckets)
+    job = SkewedJoin(spark, output_folder(spark, output_dir, "stream_skewed_join"), dimension)
     return replay(job, data_dir, "join_facts", deliveries)
