@@ -58,14 +58,14 @@ def shortest_routes(edges: DataFrame, starts: DataFrame) -> DataFrame:
         "binary(null) as origin_bits",
     )
 
-    ahead, arrivals = edges, starts
-    while not (crossing := ahead.where(~_within_block(width))).isEmpty():
-        arrivals = checkpoint(_cross(crossing, checkpoint(_sweep(ahead, arrivals, width))))
-        starts = checkpoint(starts.unionByName(arrivals))
-        # Only logs with routes still under way need another pass, and only from the earliest of them on.
-        under_way = checkpoint(arrivals.groupBy("log_id").agg(F.min("node").alias("earliest")))
-        ahead = skew_safe_join(ahead, under_way, ["log_id"]).where("source >= earliest")
-        ahead = checkpoint(ahead.drop("earliest"))
+    crossing, arrivals = edges.where(~_within_block(width)), starts
+    under_way = not crossing.isEmpty()
+    while under_way:
+        # A pass sweeps only the blocks in which routes have just arrived.
+        reached = checkpoint(arrivals.selectExpr("log_id", f"node div {width} as block").distinct())
+        inside = skew_safe_join(edges.withColumn("block", F.expr(f"node div {width}")), reached, reached.columns)
+        arrivals = checkpoint(_cross(crossing, checkpoint(_sweep(inside.drop("block"), arrivals, width))))
+        starts, under_way = checkpoint(starts.unionByName(arrivals)), not arrivals.isEmpty()
 
     return (
         _sweep(edges, starts, width)
@@ -128,6 +128,28 @@ def _sweep_block(rows: Iterator[tuple]) -> Iterator[tuple]:
             yield log_id, node, lane, distance, origin, bits.to_bytes((bits.bit_length() + 7) // 8, "little")
 
 
+def climb_forest(nodes: DataFrame) -> DataFrame:
+    """Give each node its ``depth`` from 1 at a root, and set ``marked`` on all ancestors of marked nodes.
+
+    ``nodes`` has ``log_id``, ``node``, ``parent`` (null for a root) and ``marked``. In each pass a node
+    hands its mark to the ancestor it points at and then points where that one does, which doubles its reach.
+    """
+    node, target = ["log_id", "node"], ["log_id", "parent"]
+    climbed = scratch_table(nodes.selectExpr(*node, "parent", "1 as depth", "marked"))
+    while not (climbing := climbed.where("parent is not null")).isEmpty():
+        above = climbed.selectExpr("log_id", "node as parent", "parent as next_parent", "depth as further")
+        advanced = skew_safe_join(climbing, above, target).selectExpr(*node, "next_parent", "depth + further", "marked")
+        handed = climbing.where("marked").selectExpr(*target, "null", "0", "true")
+        climbed = scratch_table(
+            climbed.where("parent is null")
+            .union(advanced)
+            .union(handed)
+            .groupBy(*node)
+            .agg(*[F.max(name).alias(name) for name in ("parent", "depth", "marked")])
+        )
+    return climbed.drop("parent")
+
+
 def trace_to_roots(nodes: DataFrame) -> DataFrame:
     """Add to each node of a forest its ``root``, ``root_value``, the ``steps`` up and the ``least`` value met.
 

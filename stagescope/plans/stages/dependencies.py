@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagescope.model import LOG, STAGE
-from stagescope.operators.graphs import shortest_routes
+from stagescope.operators.graphs import climb_forest, shortest_routes
 from stagescope.operators.hot_groups import skew_safe_join
 from stagescope.operators.ordered import first_per_group, with_running_total
 from stagescope.operators.rules import DATA_SKEW, DEFAULT_THRESHOLDS, Thresholds, rules
@@ -51,27 +51,13 @@ def stage_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
         ).selectExpr(*_NODE, "-distance as path_ms")
     )
     parents = skew_safe_join(edges, paths.withColumnRenamed("node", "source"), _SOURCE)
-    critical = checkpoint(first_per_group(parents, _NODE, [F.desc("path_ms"), "source"]).drop("path_ms"))
-    lengths = shortest_routes(
-        critical.withColumn("length", F.lit(-1)), nodes.selectExpr(*_NODE, "-1 as distance", "0 as origin")
-    ).selectExpr(*_NODE, "int(-distance) as path_stages")
-
-    # Inverted ids run the other way, which turns the walk back from each log's last stage into a walk forward.
-    last_stages = first_per_group(paths, LOG, [F.desc("path_ms"), "node"])
-    on_path = shortest_routes(
-        critical.selectExpr(*LOG, "~node as source", "~source as node", "0 as length"),
-        last_stages.selectExpr(*LOG, "~node as node", "0 as distance", "0 as origin"),
-    ).selectExpr(*LOG, "~node as node", "true as on_path")
-
-    return (
-        nodes.join(paths, _NODE)
-        .join(lengths, _NODE)
-        .join(critical, _NODE, "left")
-        .join(on_path, _NODE, "left")
-        .selectExpr(
-            *STAGE, "weight_ms", "parent_stage_id as critical_parent_id", "path_ms", "path_stages",
-            "on_path is not null as on_critical_path",
-        )
+    critical = first_per_group(parents, _NODE, [F.desc("path_ms"), "source"]).drop("path_ms")
+    last_stages = first_per_group(paths, LOG, [F.desc("path_ms"), "node"]).selectExpr(*_NODE, "true as is_last")
+    stages = checkpoint(nodes.join(paths, _NODE).join(critical, _NODE, "left").join(last_stages, _NODE, "left"))
+    chains = climb_forest(stages.selectExpr(*_NODE, "source as parent", "is_last is true as marked"))
+    return stages.join(chains, _NODE).selectExpr(
+        *STAGE, "weight_ms", "parent_stage_id as critical_parent_id", "path_ms",
+        "depth as path_stages", "marked as on_critical_path",
     )
 
 
@@ -93,3 +79,44 @@ def skew_downstream_stages(
             "skewed is true as also_skewed",
         )
     )
+
+
+def avoidable_shuffle_joins(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    broadcast_bytes: int = 10 << 20,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Find the stages that shuffle a large input only to meet one small enough to broadcast.
+
+    Such a stage has exactly two parents, of which one wrote at most ``broadcast_bytes`` and the other more.
+    A broadcast saves the large shuffle unless it has ``other_readers``, and also cures any ``skew_found``.
+    """
+    stats = checkpoint(
+        exported_stage_stats(spark, data_dir).select(
+            *STAGE, "shuffle_read_bytes", "shuffle_write_bytes", "total_duration_ms",
+            rules(thresholds)[DATA_SKEW].alias("skew_found"),
+        )
+    )
+    parent = [*LOG, "parent_stage_id"]
+    links = checkpoint(read_table(spark, data_dir, "stage_links").where("parent_stage_id < stage_id").distinct())
+    parents = checkpoint(
+        links.groupBy(*parent)
+        .agg(F.expr("count(*) - 1 as other_readers"))
+        .join(stats.selectExpr(*LOG, "stage_id as parent_stage_id", "shuffle_write_bytes as bytes"), parent)
+    )
+    described = "struct(bytes, parent_stage_id, other_readers)"
+    return (
+        skew_safe_join(links, parents, parent, "left")
+        .groupBy(*STAGE)
+        .agg(F.expr("count(*) as parents"), F.expr(f"min({described}) as small"), F.expr(f"max({described}) as large"))
+        .where(f"parents = 2 and small.bytes between 1 and {broadcast_bytes} and large.bytes > {broadcast_bytes}")
+        .join(stats.where("shuffle_read_bytes > 0"), STAGE)
+        .selectExpr(
+            *STAGE,
+            "small.parent_stage_id as small_stage_id", "small.bytes as small_bytes",
+            "large.parent_stage_id as large_stage_id", "large.bytes as large_bytes",
+            "total_duration_ms", "large.other_readers", "skew_found",
+        )
+    )
