@@ -2,6 +2,8 @@
 
 from stagescope.plans.archive.analysis import analyze_log_archive, summarize_runs
 from stagescope.plans.archive.inventory import log_archive_catalog, read_log_archive, run_log_check
+from stagescope.plans.cluster.executors import executor_idle_time, executor_loss_impact
+from stagescope.plans.cluster.queries import job_level_summary, query_operator_findings
 from stagescope.plans.joins.comparison import compare_join_mitigations, profile_join_mitigations
 from stagescope.plans.joins.keys import (
     approx_hot_keys,
@@ -27,7 +29,13 @@ from stagescope.plans.logs.audits import logged_join_check, metric_coverage_by_v
 from stagescope.plans.logs.excerpts import extract_stage_evidence
 from stagescope.plans.logs.export import export_log_records
 from stagescope.plans.logs.incremental import incremental_diagnosis_refresh
-from stagescope.plans.logs.ingest import decode_log_events, ingest_log_stages, ingest_log_tasks, log_integrity
+from stagescope.plans.logs.ingest import (
+    bad_line_reasons,
+    decode_log_events,
+    ingest_log_stages,
+    ingest_log_tasks,
+    log_integrity,
+)
 from stagescope.plans.logs.retries import speculation_payoff, stage_attempt_history, task_attempt_outcomes
 from stagescope.plans.runs.experiments import (
     experiment_conclusions,
@@ -37,7 +45,7 @@ from stagescope.plans.runs.experiments import (
 )
 from stagescope.plans.runs.results import result_differences, result_fingerprints, verify_run_results
 from stagescope.plans.runs.tuning import run_lineage_gain, run_setting_changes, stage_regressions
-from stagescope.plans.stages.dependencies import skew_downstream_stages, stage_critical_path
+from stagescope.plans.stages.dependencies import avoidable_shuffle_joins, skew_downstream_stages, stage_critical_path
 from stagescope.plans.stages.diagnosis import (
     data_skew_evidence,
     diagnose_stages,
@@ -68,92 +76,4 @@ from stagescope.streaming.facts import stream_hot_keys, stream_skewed_join
 from stagescope.streaming.lines import stream_stage_status, stream_task_upserts, stream_unfinished_tasks
 from stagescope.streaming.tasks import stream_activity_sessions, stream_pressure_windows, stream_stage_findings
 
-__all__ = [
-    "adaptive_skewed_join",
-    "analyze_log_archive",
-    "analyze_one_stage",
-    "analyze_shipped_logs",
-    "application_summary",
-    "approx_hot_keys",
-    "approx_join_size",
-    "approx_stage_quantiles",
-    "approx_weekly_host_summary",
-    "auto_salted_outer_join",
-    "baseline_skewed_join",
-    "calibrate_skew_thresholds",
-    "compare_join_mitigations",
-    "copartition_join_tables",
-    "daily_finding_trend",
-    "data_skew_evidence",
-    "decode_log_events",
-    "diagnose_stages",
-    "diagnose_with_profiles",
-    "duration_data_fit",
-    "experiment_conclusions",
-    "export_log_records",
-    "extract_stage_evidence",
-    "finding_overlap",
-    "generated_skew_join",
-    "heaviest_shuffle_stage",
-    "incremental_diagnosis_refresh",
-    "ingest_log_stages",
-    "ingest_log_tasks",
-    "join_key_profile",
-    "join_size_forecast",
-    "log_archive_catalog",
-    "log_integrity",
-    "logged_join_check",
-    "metric_coverage_by_version",
-    "mitigation_scorecard",
-    "no_signal_triage",
-    "pressure_evidence",
-    "profile_join_mitigations",
-    "read_log_archive",
-    "recommend_mitigation",
-    "recurring_stage_findings",
-    "repeat_run_stability",
-    "result_differences",
-    "result_fingerprints",
-    "run_comparison",
-    "run_control_audit",
-    "run_lineage_gain",
-    "run_log_check",
-    "run_setting_changes",
-    "salt_bucket_balance",
-    "salted_dimension",
-    "salted_skewed_join",
-    "shuffle_balance_forecast",
-    "skew_downstream_stages",
-    "slow_host_ranking",
-    "slowest_stages",
-    "small_input_stages",
-    "speculation_payoff",
-    "stage_anomaly_scores",
-    "stage_attempt_history",
-    "stage_cause_classifier",
-    "stage_critical_path",
-    "stage_duration_stats",
-    "stage_memory_pressure",
-    "stage_profile_clusters",
-    "stage_regressions",
-    "stage_report",
-    "stage_shuffle_skew",
-    "stage_tail_time",
-    "stage_task_lists",
-    "straggler_alignment",
-    "straggler_tasks",
-    "stream_activity_sessions",
-    "stream_hot_keys",
-    "stream_log_archive",
-    "stream_pressure_windows",
-    "stream_skewed_join",
-    "stream_stage_findings",
-    "stream_stage_status",
-    "stream_task_upserts",
-    "stream_unfinished_tasks",
-    "summarize_runs",
-    "task_attempt_outcomes",
-    "task_duration_histogram",
-    "task_duration_model",
-    "verify_run_results",
-]
+__all__ = sorted(name for name, job in globals().items() if callable(job))

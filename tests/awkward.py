@@ -12,7 +12,19 @@ from random import Random
 import zstandard
 
 from stagescope.model import TASK_METRICS
-from tests.support import LAUNCH_MS, at, completed, log_bytes, log_files, run, stage, submitted, task_end, task_start
+from tests.support import (
+    LAUNCH_MS,
+    at,
+    completed,
+    log_bytes,
+    log_files,
+    log_lines,
+    run,
+    stage,
+    submitted,
+    task_end,
+    task_start,
+)
 
 NAMES = ["scan", "Scan", "scan ", "größe 在庫 😀", "", 'say "hi", \\ bye', "Ａ", "50% [done]"]
 AMOUNTS = [[None], [0, None], [100], [10, 10, 10, 500], [1, 2**20, 2**40]]
@@ -47,7 +59,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         random.shuffle(rows)
-    return tables
+    return {**tables, "cluster_log_lines": _with_copies(random, _cluster_log_lines(random))}
 
 
 def _with_copies(random: Random, rows: list[dict]) -> list[dict]:
@@ -141,6 +153,54 @@ def _log_lines(random: Random) -> list[dict]:
     return rows
 
 
+def _plan_node(random: Random, depth: int) -> dict | None:
+    def metric():
+        name = random.choice(["number of output rows", "number of output rows", "Number of output rows"])
+        return random.choice([None] + [_with_gaps(random, {"name": name, "accumulatorId": random.randrange(12)})] * 9)
+
+    children = [_plan_node(random, depth - 1) for _ in range(random.randrange(3) if depth else 0)]
+    node = {"nodeName": random.choice(NAMES), "children": children, "metrics": [metric() for _ in range(depth)]}
+    return random.choice([None] + [_with_gaps(random, node)] * 7)
+
+
+def _cluster_event(random: Random, number: int) -> dict:
+    pick, executor = random.choice, random.choice(["1", "1", "2", "02", "driver"])
+    moment, digits = LAUNCH_MS + 100 * random.randrange(200), ["0", "1", "01", "7", "-1", " 1", "1\n", "9" * 19, None]
+    if random.random() < 0.7:
+        event = _task_event(random, pick([number] * 9 + [number // 2]), pick([0, 0, 1, 2]), pick([0, 0, 0, 1]), 30)
+        info = event["Task Info"]
+        info |= {"Launch Time": moment, "Finish Time": info["Finish Time"] - LAUNCH_MS + moment}
+        info |= {"Executor ID": executor, "Partition ID": random.randrange(-1, 6)}
+        info["Accumulables"] = [None] + [{"ID": random.randrange(10), "Update": pick(digits)} for _ in range(3)]
+        reason = pick(["Success"] * 7 + ["ExecutorLostFailure", "FetchFailed", "Resubmitted"])
+        event["Task End Reason"] = {"Reason": reason, "Block Manager Address": {"Executor ID": pick(["1", "2"])}}
+        return event
+    job = {"Job ID": random.randrange(4), "Submission Time": moment, "Completion Time": moment}
+    listed = {"Stage IDs": random.choices([0, 1, 2, 3, None], k=random.randrange(4))}
+    machine = {"Executor ID": executor, "Timestamp": moment, "Executor Info": {"Total Cores": pick([0, 1, 4])}}
+    sql_kind = pick(["a.SparkListenerSQLExecutionStart", "SparkListenerSQLAdaptiveExecutionUpdate"])
+    query = {"executionId": pick([0, 1]), "description": pick(NAMES), "sparkPlanInfo": _plan_node(random, 3)}
+    return pick(
+        [
+            {"Event": "SparkListenerJobStart", **job, **listed, "Properties": {"spark.sql.execution.id": pick(digits)}},
+            {"Event": "SparkListenerJobEnd", **job, "Job Result": {"Result": pick(["JobSucceeded", "JobFailed"])}},
+            {"Event": "SparkListenerExecutorAdded", **machine, "Timestamp": moment - 9000},
+            {"Event": "SparkListenerExecutorRemoved", **machine, "Removed Reason": pick(NAMES)},
+            {"Event": sql_kind, **query},
+            pick([submitted(3), {"Event": "SparkListenerApplicationEnd", "Timestamp": moment}]),
+        ]
+    )
+
+
+def _cluster_log_lines(random: Random) -> list[dict]:
+    rows = []
+    for log_id in range(12):
+        events = [_cluster_event(random, number) for number in range(random.choice([15, 60]) if log_id else 300)]
+        lines = _damaged(random, [json.dumps(_with_gaps(random, event)) for event in events], log_id)
+        rows += log_lines(log_id, lines[9:], "events_10_a") + log_lines(log_id, lines[:9], "events_2_a")
+    return rows
+
+
 def _log_files(random: Random) -> list[dict]:
     codecs = {"": bytes, ".gz": gzip.compress, ".ZST": zstandard.compress, ".zstd": zstandard.compress}
     files = {}

@@ -3,17 +3,17 @@
 import json
 import logging
 
+import pyarrow.parquet as pq
 import pytest
 
 from stagescope import jobs
 from stagescope.errors import BadLogError
-from stagescope.model import LINE, LOG
+from stagescope.model import LINE
 from stagescope.operators.logs import DecodedLogs
 from stagescope.operators.rules import Thresholds
 from stagescope.plans.archive.analysis import analyze_event_logs
 from stagescope.plans.logs.excerpts import as_rolling_logs
 from stagescope.plans.logs.incremental import FindingsStore
-from stagescope.sources.batch_tables import GroupTable
 from stagescope.sources.tables import SCHEMAS, small_table
 from tests.support import (
     LAUNCH_MS,
@@ -111,7 +111,8 @@ def test_absurd_numbers_in_one_log_do_not_stop_the_others(spark, tables):
     info, metrics = {"Launch Time": -most, "Finish Time": most}, {"Memory Bytes Spilled": most, "Disk Bytes Spilled": 1}
     absurd = [task_end(at, remote_bytes=most, local_bytes=at // 2, info=info, metrics=metrics) for at in range(3)]
     data = tables(log_lines=log_lines("absurd", absurd) + log_lines("sound", skewed_stage()))
-    assert values(jobs.analyze_shipped_logs(spark, data), "log_id", "code") == [("sound", "DATA_SKEW")]
+    found = values(jobs.analyze_shipped_logs(spark, data), "log_id", "code")
+    assert found == [("absurd", "SPILL_PRESSURE"), ("sound", "DATA_SKEW")]
 
 
 def test_rolling_files_are_ordered_by_number(spark, tables):
@@ -170,10 +171,37 @@ def test_a_rerun_replaces_the_logs_it_is_given_and_keeps_the_others(spark, table
     jobs.ingest_log_stages(spark, tables(log_lines=first), output)
     stages = jobs.ingest_log_stages(spark, tables(log_lines=second), output)
     assert values(stages, "log_id", "task_count") == [("kept", 2), ("shrunk", 1)]
-    tasks = GroupTable(spark, f"{output}/stage_tasks", LOG).read()
+    tasks = spark.read.parquet(f"{output}/stage_tasks")
     assert values(tasks, "log_id", "task_id") == [("kept", 1), ("kept", 2), ("shrunk", 1)]
 
 
+def test_reruns_leave_each_task_once_for_any_reader_and_other_loads_untouched(spark, tables, output):
+    for names in (["other"], ["a", "b"], ["a"], ["a"]):
+        lines = [line for name in names for line in log_lines(name, [task_end(1)])]
+        jobs.ingest_log_tasks(spark, tables(log_lines=lines), output)
+    stored = pq.read_table(f"{output}/tasks", columns=["log_id", "load"]).sort_by("log_id")
+    assert stored.to_pydict() == {"log_id": ["a", "b", "other"], "load": [3, 3, 0]}
+
+
+def test_a_deep_plan_tree_and_a_very_long_number_leave_a_log_sound(spark, tables):
+    deep = '{"Event":"Plan","tree":' + '{"children":[' * 3000 + "]}" * 3000 + ',"size":' + "9" * 5000 + "}"
+    data = tables(log_lines=log_lines("app", [deep, *skewed_stage()]))
+    assert values(jobs.analyze_shipped_logs(spark, data, strict=True), "code") == [("DATA_SKEW",)]
+
+
+def test_bad_lines_are_placed_and_explained(spark, tables, output):
+    lines = log_lines("killed", [submitted(), CUT_OFF]) + log_lines("broken", ["", "{}{}"], "events_2_x") * 2
+    lines += log_lines("broken", ["[]", submitted()], "events_10_x") + log_lines("sound", [submitted()])
+    found = jobs.bad_line_reasons(spark, tables(log_lines=lines), output)
+    assert values(found.drop("message")) == [
+        ("broken", "events_10_x", 1, 3, "not_object", "error"),
+        ("broken", "events_2_x", 2, 2, "glued", "error"),
+        ("killed", "killed", 2, 2, "cut_off", "warning"),
+    ]
+    assert len(set(values(found, "message"))) == 3
+    assert values(spark.read.parquet(f"{output}/quarantine"), "line_number", "detail") == [(2, "events_2_x: glued")]
+
+
 def test_one_stage_records_its_thresholds_and_the_logs_without_it(spark, tables, output):
     data = tables(log_lines=log_lines("has", skewed_stage(5) + skewed_stage(6)) + log_lines("lacks", skewed_stage(6)))
     found = jobs.analyze_one_stage(spark, data, output, stage_id=5, thresholds=Thresholds(max_to_median_ratio=8.5))
@@ -199,12 +227,22 @@ def test_excerpts_are_logs_that_give_their_stage_the_same_findings(spark, sample
 def test_a_long_excerpt_rolls_over_into_several_files(spark):
     rows = [("a.gz", number, f"line {number}") for number in (25, 3, 1)]
     lines = spark.createDataFrame(rows, "log_id string, line_number bigint, line_text string")
-    assert values(as_rolling_logs(lines, lines_per_file=10)) == [
+    assert values(as_rolling_logs(lines, lines_per_file=2)) == [
+        ("eventlog_v2_a%2Egz/appstatus_a%2Egz", b""),
         ("eventlog_v2_a%2Egz/events_1_a%2Egz", b"line 1\nline 3\n"),
-        ("eventlog_v2_a%2Egz/events_3_a%2Egz", b"line 25\n"),
+        ("eventlog_v2_a%2Egz/events_2_a%2Egz", b"line 25\n"),
     ]
 
 
+def test_sparks_own_reader_accepts_an_excerpt_at_the_stored_path(spark, tables, output):
+    jobs.extract_stage_evidence(spark, tables(log_lines=log_lines("long" * 99, [""] * 2500 + skewed_stage())), output)
+    [(path,)] = set(values(spark.read.parquet(f"{output}/excerpts"), "excerpt_path"))
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{output}/excerpts/{path}")
+    readers = spark._jvm.org.apache.spark.deploy.history.EventLogFileReader
+    reader = readers.apply(folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder).get()
+    assert reader.completed() and reader.listEventLogFiles().size() == 1
+
+
 def test_exported_records_give_the_same_findings_as_their_logs(spark, sample, output):
     jobs.export_log_records(spark, sample, output)
     findings = jobs.diagnose_stages(spark, output).drop("finding_rank")
