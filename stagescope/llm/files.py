@@ -9,12 +9,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from stagescope.errors import StagescopeError
 from stagescope.sources import folders
+from stagescope.sources.archive_io import file_system_of
 
 # On an object store every write is a request, so writes have to be large.
 _WRITE_BYTES = 8 << 20
@@ -40,7 +40,7 @@ def part_name(number: int, suffix: str) -> str:
 @contextmanager
 def create_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     """A file that appears whole or not at all. A retried task writes the same bytes under the same name."""
-    file_system, folder = _file_system(folder_uri)
+    file_system, folder = file_system_of(folder_uri)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     with file_system.open_output_stream(draft, compression=None, buffer_size=_WRITE_BYTES) as stream:
         yield stream
@@ -48,10 +48,5 @@ def create_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
 
 
 def open_file(folder_uri: str, name: str) -> pa.NativeFile:
-    file_system, folder = _file_system(folder_uri)
+    file_system, folder = file_system_of(folder_uri)
     return file_system.open_input_file(f"{folder}/{name}")
-
-
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    file_system, folder = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return file_system, folder.rstrip("/")

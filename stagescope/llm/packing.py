@@ -3,10 +3,11 @@
 Odd rows: a null text is empty and is packed as its end id alone. A text of any length is encoded whole.
 Repeated rows are each packed, since a mix repeats documents on purpose, and so are rows without a
 ``doc_id``. Ties between equal lengths go by ``doc_id`` and ``piece``. An empty table gives no sequences.
-Extra columns of the documents are left out; those of pieces are carried along.
+Extra columns are carried along, unless they have the name of a result column.
 """
 
 import math
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -26,20 +27,22 @@ from stagescope.llm.batches import (
     runs_of,
 )
 from stagescope.llm.bins import pack
+from stagescope.llm.rows import with_fields
 from stagescope.llm.tokenizer import Encoder
 from stagescope.sources.workspace import scratch_table
 
 SEQUENCE_TOKENS = 2048
 SHARD_PIECES = 16_384
 
+_PLACE = ("sequence_id", "offset")
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 
 
 def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Encode each text, add ``end_id``, and cut what is longer than ``capacity``; the first piece takes the rest.
 
-    One row per piece: ``doc_id``, ``piece`` from 0, ``start`` in its document, ``length``, and ``ids`` as
-    little-endian unsigned 32-bit integers.
+    One row per piece. In the place of ``text`` it has ``piece`` from 0, ``start`` in its document, ``length``,
+    and ``ids`` as little-endian unsigned 32-bit integers.
     """
     encoder = per_worker(documents.sparkSession, Encoder(tokenizer_path))
 
@@ -54,25 +57,33 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
         pieces = as_struct(piece=piece.astype(np.int32), start=ends - lengths, length=lengths, ids=piece_ids)
         return as_lists(pieces, bounds_of(counts))
 
-    encoded = documents.select("doc_id", column_function(pieces_of, _PIECES)("text").alias("pieces"))
-    return encoded.select("doc_id", F.inline("pieces"))
+    encoded = documents.withColumn("text", column_function(pieces_of, _PIECES)("text"))
+    return with_fields(encoded, F.explode("text")).drop("text")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = SHARD_PIECES) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int = SHARD_PIECES, order: Sequence[str] = ()
+) -> DataFrame:
     """Add each piece's ``sequence_id``, and its ``offset`` there. A sequence is filled from 0 without gaps.
 
     The pieces are dealt evenly into shards of about ``shard_pieces``, so that every shard sees the mix of
     lengths that the corpus has, and each shard is packed by one task. A shard's last sequence is
     rarely full, which costs about one sequence in ten thousand.
+
+    To keep a training order, name its columns as ``order``. Each shard is then one stretch of it, and
+    ``sequence_id`` rises with the place of a sequence's longest piece.
     """
-    stored = scratch_table(pieces.drop("sequence_id", "offset"))
+    stored = scratch_table(pieces.drop(*_PLACE))
     count, fitting = stored.selectExpr("count(*)", f"count_if(length between 1 and {capacity})").first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces don't have a length from 1 to {capacity}")
-    shards = stored.repartition(max(1, math.ceil(count / shard_pieces)))
-    placed = stored.withColumns({name: F.lit(None).cast("long") for name in ("sequence_id", "offset")})
-    ordered = shards.sortWithinPartitions("doc_id", "piece", "length")
-    return ordered.mapInArrow(partial(_pack_shard, capacity=capacity), placed.schema)
+    shards = max(1, math.ceil(count / shard_pieces))
+    dealt = stored.repartitionByRange(shards, *order, "piece") if order else stored.repartition(shards)
+    ordered = dealt.sortWithinPartitions(*order, "doc_id", "piece", "length")
+    # Columns reach Python by names that Spark parses, so all but one go under their numbers.
+    numbered = ordered.toDF(*[name if name == "length" else f"c{at}" for at, name in enumerate(stored.columns)])
+    placed = numbered.withColumns({name: F.lit(None).cast("long") for name in _PLACE})
+    return numbered.mapInArrow(partial(_pack_shard, capacity=capacity), placed.schema).toDF(*stored.columns, *_PLACE)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -96,7 +107,8 @@ def _pack_shard(batches: Batches, capacity: int) -> Batches:
     shard = pa.Table.from_batches(batches)
     lengths = shard["length"].to_pylist()
     sequence_ids, offsets = np.zeros((2, len(lengths)), np.int64)
-    for sequence_id, pieces in enumerate(pack(lengths, capacity), start=TaskContext.get().partitionId() << 32):
+    sequences = sorted(pack(lengths, capacity), key=lambda pieces: max(pieces, key=lengths.__getitem__))
+    for sequence_id, pieces in enumerate(sequences, start=TaskContext.get().partitionId() << 32):
         offset = 0
         for piece in pieces:
             sequence_ids[piece], offsets[piece] = sequence_id, offset

@@ -4,6 +4,8 @@ The jobs return one narrow row per document, page, piece or hit, for audits and
 operators behind them give the texts, spans, ids and files.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,13 +52,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_eve
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies when all are packed into sequences of 2,048 tokens."""
-    return packing_layout(read_documents(spark, data_dir), tokenizer_dir)
+    return packing_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
-def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None, order: Sequence[str] = ()) -> DataFrame:
     """The pieces of some documents with their places. A checksum stands for the ids, which are never shuffled."""
-    pieces = cut_pieces(documents, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir), end_id=0)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    texts = use_all_cores(documents.select("doc_id", "text", *order))
+    pieces = cut_pieces(texts, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir), end_id=0)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), order=order).drop(*order)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

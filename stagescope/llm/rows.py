@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,16 @@ def content_key(*columns: str) -> Column:
     return F.unhex(F.concat(*halves))
 
 
+def stored_order(rows: DataFrame) -> Column:
+    """A value that rises with the order in which a table's rows were written. A scan alone doesn't keep that."""
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        # Rows that don't come straight from files still have the order of their partitions.
+        return F.monotonically_increasing_id()
+    return F.struct(F.regexp_extract(file["file_name"], "[0-9]+", 0).try_cast("long"), file["row_index"])
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, in the place of any that have the same names."""
     name = unused_name("record", rows)

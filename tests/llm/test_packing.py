@@ -8,6 +8,7 @@ import pytest
 from stagescope.llm.bins import best_fit_decreasing, pack
 from stagescope.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from stagescope.llm.queries import BYTE_VOCABULARY, packed_pieces
+from stagescope.llm.rows import stored_order
 from stagescope.llm.tokenizer import tokenizer_file
 from stagescope.sources.workspace import scratch_table
 from tests.llm.support import (
@@ -20,7 +21,7 @@ from tests.llm.support import (
     table,
     with_clashing_columns,
 )
-from tests.support import records
+from tests.support import records, values
 
 
 def plain_pieces(doc_id, text, capacity):
@@ -52,12 +53,22 @@ def test_odd_rows_in_many_shards_assemble_into_their_ids(spark):
     packed = scratch_table(pack_pieces(pieces, 256, shard_pieces=200))
     found = records(packed)
     wanted = [piece for row in rows for piece in plain_pieces(*row[:2], 256)]
-    assert Counter(tuple(row.values())[:5] for row in found) == Counter(wanted)
+    assert Counter(values(packed, "doc_id", "piece", "start", "length", "ids")) == Counter(wanted)
+    assert {row["a.b"] for row in found} == {"mine"}
     assert max(gapless_fills(found)) == 256
     sequences = {row["sequence_id"]: row["ids"] for row in records(assemble_sequences(packed))}
     assert all(sequences[row["sequence_id"]][4 * row["offset"] :].startswith(row["ids"]) for row in found)
 
 
+def test_sequences_keep_the_order_in_which_a_table_was_written(spark, output):
+    # Later files are made larger, and a scan takes the largest first.
+    ordered = spark.range(0, 600, 1, 6).selectExpr("-id as doc_id", "0 as piece", "6L as length", "repeat(id, id) as x")
+    ordered.write.parquet(output)
+    for pieces in (spark.read.parquet(output), ordered):
+        packed = pack_pieces(pieces.withColumn("place", stored_order(pieces)), 10, shard_pieces=70, order=["place"])
+        assert [doc_id for _, doc_id in values(packed, "sequence_id", "doc_id")] == list(range(0, -600, -1))
+
+
 def test_swaps_empty_a_bin_that_best_fit_leaves():
     sizes = [4, 4, 3, 3, 3, 3]
     assert len(best_fit_decreasing(sizes, 10)) == 3
