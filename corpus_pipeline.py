@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stagescope.llm.mixing import mix_documents
 from stagescope.llm.quality import keep_good_documents
 from stagescope.llm.queries import CURRICULUM, packing_layout
+from stagescope.llm.rows import stored_order
 from stagescope.llm.simhash import drop_near_duplicates
 from stagescope.llm.toxicity import drop_toxic_documents, fit_toxicity_model
 from stagescope.sources.sinks import write_table
@@ -39,8 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every row of the mix, with its sequence of 2,048 tokens and its offset there."""
-    return packing_layout(use_all_cores(docs))
+    """One row per piece of every row of the mix, with its sequence of 2,048 tokens and its offset there.
+
+    Sequences are numbered in training order, so that the curriculum survives the packing.
+    """
+    return packing_layout(docs.select("doc_id", "text", stored_order(docs).alias("place")), order=["place"])
 
 
 STAGES = [
