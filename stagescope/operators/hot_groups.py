@@ -76,8 +76,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
 
 def _oversized(sizes: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     hot = checkpoint(sizes.where(f"group_rows > {max_group_rows(sizes.sparkSession)}"))
-    size_bytes = measure_bytes(hot)
-    return HotGroups(list(keys), hot, size_bytes) if size_bytes else None
+    return None if hot.isEmpty() else HotGroups(list(keys), hot, measure_bytes(hot))
 
 
 def by_group_size(

@@ -13,7 +13,7 @@ from stagescope.operators.report import write_report
 from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, diagnose, finding_list
 from stagescope.operators.stage_stats import heaviest_shuffle_stages
 from stagescope.plans.archive.inventory import archived_logs_per_run, restore_archive
-from stagescope.plans.quarantine import set_aside
+from stagescope.plans.quarantine import setting_aside
 from stagescope.sources.archive import Archive
 from stagescope.sources.catalog import describe_files
 from stagescope.sources.sinks import write_json, write_table
@@ -67,9 +67,9 @@ def _analyze(
     archive: Archive, output: str, stage_id: int | None, thresholds: Thresholds, strict: bool
 ) -> DataFrame:
     logs = DecodedLogs.from_archive(archive)
-    notes = set_aside(logs.problems(), output, strict)
-    stages = checkpoint(logs.stage_stats(stage_id))
-    write_report(stages, f"{output}/report", thresholds, notes)
+    with setting_aside(logs.problems(), output, strict) as noted:
+        stages = checkpoint(logs.stage_stats(stage_id))
+    write_report(stages, f"{output}/report", thresholds, noted.result())
     findings = with_evidence(diagnose(stages, thresholds, keep_healthy=True), thresholds).selectExpr(
         "log_id as log_path",
         "stage_id", "code", "finding_order", "stage_name", "stage_status", "task_count",
@@ -89,17 +89,16 @@ def summarize_runs(spark: SparkSession, data_dir: str, output_dir: str | None =
     files = describe_files(read_table(spark, data_dir, "log_files"))
     only_logs = claims.select("log_path").dropna()
     logs = DecodedLogs.from_archive(restore_archive(skew_safe_join(files, only_logs, ["log_path"], "left_semi")))
-    bad_logs = (
-        set_aside(logs.problems(), output)
-        .where("reason != 'truncated'")
-        .selectExpr("log_id as log_path", "note as problem")
-    )
-    heaviest = heaviest_shuffle_stages(logs.stage_stats()).select(
-        F.col("log_id").alias("log_path"),
-        "stage_id", "stage_status", "task_count", "max_to_median",
-        finding_list().alias("codes"),
-        evidence_by_code().alias("evidence"),
-    )
+    with setting_aside(logs.problems(), output) as noted:
+        heaviest = checkpoint(
+            heaviest_shuffle_stages(logs.stage_stats()).select(
+                F.col("log_id").alias("log_path"),
+                "stage_id", "stage_status", "task_count", "max_to_median",
+                finding_list().alias("codes"),
+                evidence_by_code().alias("evidence"),
+            )
+        )
+    bad_logs = noted.result().where("reason != 'truncated'").selectExpr("log_id as log_path", "note as problem")
     outcomes = claims.join(heaviest.unionByName(bad_logs, allowMissingColumns=True), "log_path")
     run_state = """
         case

@@ -10,7 +10,7 @@ from stagescope.operators.evidence import with_evidence
 from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, diagnose, finding_list
 from stagescope.operators.stage_stats import IS_COMPARABLE
 from stagescope.plans.logs.ingest import shipped_logs
-from stagescope.plans.quarantine import set_aside
+from stagescope.plans.quarantine import set_aside, setting_aside
 from stagescope.sources.sinks import write_table
 from stagescope.sources.workspace import output_folder
 
@@ -47,9 +47,9 @@ def analyze_shipped_logs(
     """
     output = output_folder(spark, output_dir, "analyze_shipped_logs")
     logs = shipped_logs(spark, data_dir)
-    set_aside(logs.problems(), output, strict)
-    findings = explained_findings(logs.stage_stats(), thresholds)
-    return write_table(findings, f"{output}/findings").select(*FINDING_COLUMNS)
+    with setting_aside(logs.problems(), output, strict):
+        findings = explained_findings(logs.stage_stats(), thresholds)
+        return write_table(findings, f"{output}/findings").select(*FINDING_COLUMNS)
 
 
 def analyze_one_stage(

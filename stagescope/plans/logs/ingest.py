@@ -10,7 +10,7 @@ from stagescope.operators.events import IS_STAGE_EVENT, STAGE_FIELDS, STAGE_IDS,
 from stagescope.operators.hot_groups import skew_safe_join
 from stagescope.operators.integrity import number_lines
 from stagescope.operators.logs import EVENT_COLUMNS, DecodedLogs, Kept
-from stagescope.plans.quarantine import set_aside
+from stagescope.plans.quarantine import set_aside, setting_aside
 from stagescope.sources.loads import load_groups
 from stagescope.sources.sinks import write_table
 from stagescope.sources.tables import read_table, use_all_cores
@@ -107,8 +107,8 @@ def ingest_log_tasks(
     """
     output = output_folder(spark, output_dir, "ingest_log_tasks")
     logs = shipped_logs(spark, data_dir)
-    set_aside(logs.problems(), output, strict)
-    return load_groups(logs.tasks().select(*TASK_COLUMNS), logs.ids(), f"{output}/tasks")
+    with setting_aside(logs.problems(), output, strict):
+        return load_groups(logs.tasks().select(*TASK_COLUMNS), logs.ids(), f"{output}/tasks")
 
 
 def ingest_log_stages(
@@ -121,9 +121,9 @@ def ingest_log_stages(
     """
     output = output_folder(spark, output_dir, "ingest_log_stages")
     logs = shipped_logs(spark, data_dir)
-    set_aside(logs.problems(), output, strict)
-    tasks, given = scratch_table(logs.tasks().select(*TASK_COLUMNS)), logs.ids()
-    stages = checkpoint(logs.stages(tasks).select(*STAGE_COLUMNS))
-    chosen = skew_safe_join(tasks, stages.select(*STAGE_ATTEMPT), STAGE_ATTEMPT, "left_semi")
-    load_groups(chosen, given, f"{output}/stage_tasks")
-    return load_groups(stages, given, f"{output}/stages")
+    with setting_aside(logs.problems(), output, strict):
+        tasks, given = scratch_table(logs.tasks().select(*TASK_COLUMNS)), logs.ids()
+        stages = checkpoint(logs.stages(tasks).select(*STAGE_COLUMNS))
+        chosen = skew_safe_join(tasks, stages.select(*STAGE_ATTEMPT), STAGE_ATTEMPT, "left_semi")
+        load_groups(chosen, given, f"{output}/stage_tasks")
+        return load_groups(stages, given, f"{output}/stages")

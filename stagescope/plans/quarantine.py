@@ -1,7 +1,11 @@
 """Setting bad logs aside, so that one of them never stops the analysis of the others."""
 
 import logging
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +42,17 @@ def set_aside(problems: DataFrame, output: str, strict: bool = False) -> DataFra
     if len(worst) > _NAMED_IN_MESSAGES:
         log.warning("more logs have problems; all are listed in %s/quarantine and %s/warnings", output, output)
     return problems
+
+
+@contextmanager
+def setting_aside(problems: DataFrame, output: str, strict: bool = False) -> Iterator[Future[DataFrame]]:
+    """Do ``set_aside`` while a block runs, as its jobs are too small to keep a cluster busy by themselves.
+
+    With ``strict`` the block waits for it, so that a job which is to fail writes no result.
+    """
+    with ThreadPoolExecutor(1) as helper:
+        noted = helper.submit(inheritable_thread_target(problems.sparkSession)(set_aside), problems, output, strict)
+        if strict:
+            noted.result()
+        yield noted
+        noted.result()
