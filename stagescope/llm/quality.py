@@ -33,7 +33,8 @@ class QualityRules:
     A document fails the base rules with fewer than ``min_words``, or with over ``max_repeat_percent`` of
     its words in repeated windows. A line is boilerplate in a host when it occurs in more than
     ``max_line_documents`` *and* in over ``max_line_percent`` of the host's documents. A document is
-    depleted when boilerplate holds over ``max_removed_percent`` of its words.
+    depleted when its boilerplate holds over ``max_removed_percent`` of its words, or leaves fewer than
+    ``min_words``.
     """
 
     min_words: int = 50
@@ -122,16 +123,17 @@ def _judged(documents: DataFrame, host: str, rules: QualityRules) -> tuple[DataF
 
 
 def _verdict(words: Column, lines: Column, rules: QualityRules) -> Column:
-    total = words["total"]
+    total, removed = words["total"], lines["removed_words"]
     base_failed = (total < rules.min_words) | (100 * words["repeated"] > rules.max_repeat_percent * total)
-    depleted = 100 * lines["removed_words"] > rules.max_removed_percent * total
+    too_little_left = (100 * removed > rules.max_removed_percent * total) | (total - removed < rules.min_words)
+    depleted = (removed > 0) & too_little_left
     return F.struct(
         total.alias("n_words"),
         words["repeated"].alias("n_repeat_words"),
         base_failed.alias("base_failed"),
         lines["clean_text"].alias("clean_text"),
         lines["removed"].alias("n_removed_lines"),
-        lines["removed_words"].alias("n_removed_words"),
+        removed.alias("n_removed_words"),
         depleted.alias("depleted"),
         (~base_failed & ~depleted).alias("kept"),
     )

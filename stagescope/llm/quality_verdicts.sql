@@ -56,7 +56,7 @@ select
     n_dup_lines,
     coalesce(covered, 0) as n_repeat_words,
     n_words < 50 or 100 * n_repeat_words > 50 * n_words as base_failed,
-    not base_failed and 100 * n_removed_words <= 50 * n_words as kept,
+    not base_failed and 100 * n_removed_words <= 50 * n_words and n_words - n_removed_words >= 50 as kept,
     n_removed_lines,
     n_removed_words
 from texts join line_facts using (row_id) left join repeats using (row_id)

@@ -55,6 +55,14 @@ def test_boilerplate_goes_only_where_a_host_repeats_it_across_different_document
     assert values(kept, "doc_id", "text", "lang", "source", "n_chars") == cleaned + rows[6:]
 
 
+def test_a_document_is_depleted_just_beyond_either_limit(spark):
+    own_and_shared = [(50, 5), (49, 5), (60, 60), (59, 60)]
+    texts = [f"{prose(seed, own)}\n{prose(99, shared)}" for seed, (own, shared) in enumerate(own_and_shared)]
+    given = documents(spark, [document(*row) for row in enumerate(texts)])
+    assessed = assess_quality(given, rules=QualityRules(max_line_documents=1))
+    assert values(assessed, "doc_id", "base_failed", "kept") == [(at, False, at % 2 == 0) for at in range(4)]
+
+
 def test_a_line_in_a_small_share_of_a_large_host_stays(spark):
     rows = [document(number, f"{prose(number, 5)}\n{'rare' if number < 10 else 'common'}") for number in range(100)]
     assessed = assess_quality(documents(spark, rows), rules=QualityRules(max_line_percent=10))
