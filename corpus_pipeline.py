@@ -5,6 +5,8 @@ the last return rows with the columns they were given. What a stage does with nu
 texts, repeated rows and empty tables is stated by the module of its operator.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stagescope.llm.mixing import mix_documents
@@ -13,6 +15,7 @@ from stagescope.llm.queries import CURRICULUM, packing_layout
 from stagescope.llm.rows import stored_order
 from stagescope.llm.simhash import drop_near_duplicates
 from stagescope.llm.toxicity import drop_toxic_documents, fit_toxicity_model
+from stagescope.session import build_session
 from stagescope.sources.sinks import write_table
 from stagescope.sources.tables import read_table, use_all_cores
 from stagescope.sources.workspace import output_folder
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds the tables documents and labels")
+    parser.add_argument("output_dir", help="where the result of each stage is stored")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir, options.output_dir)
