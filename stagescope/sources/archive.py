@@ -4,6 +4,7 @@ import posixpath
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -232,7 +233,7 @@ class Archive:
 
 
 def _source(spark: SparkSession, kind: str, paths: Sequence[str]) -> DataFrame:
-    """One of Spark's file sources over some paths, which are listed now."""
+    """One of Spark's file sources over those of some paths that still exist. They are listed now."""
     options = {
         "recursiveFileLookup": True,
         "ignoreMissingFiles": True,
@@ -244,8 +245,14 @@ def _source(spark: SparkSession, kind: str, paths: Sequence[str]) -> DataFrame:
         "fs.file.impl.disable.cache": True,
     }
     tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    reader = spark.read.format(kind).options(**options)
     with scoped_settings(spark, tasks):
-        return spark.read.format(kind).options(**options).load(list(paths))
+        try:
+            return reader.load(list(paths))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return reader.load([path for path in paths if folders.exists(spark, path)])
 
 
 def _with_file(source: DataFrame, root: str) -> DataFrame:

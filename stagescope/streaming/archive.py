@@ -71,10 +71,8 @@ class ArchiveWatch(StreamJob):
 
     def _parse(self, notices: DataFrame, batch: int) -> DataFrame:
         """Store the events and the state of the noticed files, and return their logs."""
-        # A file source is given its files by name, and refuses any that has been renamed since.
-        paths = [notice.file_path for notice in notices.collect()]
-        present = [path for path in paths if folders.exists(self.spark, f"{self.root}/{path}")]
-        archive = Archive(self.root, notices, self.depth, present)
+        # A file source has to be given the names of a batch's files, just as Spark's own file stream does it.
+        archive = Archive(self.root, notices, self.depth, [notice.file_path for notice in notices.collect()])
         events, unreadable = decode_archive(archive)
         files = archive.files.withColumnRenamed("log_path", "log_id")
         self.events.replace(files.where("is_event_file"), events, batch)
