@@ -22,7 +22,7 @@ from stagescope.llm.rows import balanced_sample
 from stagescope.llm.text import or_empty
 from stagescope.llm.words import WordParts, Words
 from stagescope.operators.hot_groups import skew_safe_join, unused_name
-from stagescope.sources.workspace import checkpoint
+from stagescope.sources.workspace import checkpoint, scratch_table
 
 SAMPLE_DOCUMENTS = 10_000
 SAMPLE_BYTES = 16 << 20
@@ -80,7 +80,8 @@ def fit_toxicity_model(
     """
     verdicts = labels.where("toxic is not null").groupBy("doc_id").agg(F.expr("int(max(boolean(toxic))) as toxic"))
     texts = documents.select("doc_id", or_empty("text").alias("text"), F.col("lang").cast("string"))
-    examples = skew_safe_join(texts, checkpoint(verdicts), ["doc_id"]).drop("doc_id")
+    # The examples are read three times, and with many labels finding them takes a shuffle of all texts.
+    examples = scratch_table(skew_safe_join(texts, checkpoint(verdicts), ["doc_id"]).drop("doc_id"))
     sample = balanced_sample(examples, "toxic", sample_documents, sample_bytes)
     if len(sample["toxic"].unique()) < 2:
         return None
