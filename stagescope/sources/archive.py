@@ -1,6 +1,7 @@
 """A folder tree of plain, compressed and rolling event logs, read through Spark's file sources."""
 
 import posixpath
+import re
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
@@ -14,7 +15,7 @@ from stagescope.operators.hot_groups import skew_safe_join
 from stagescope.operators.ordered import sum_before
 from stagescope.session import max_split_bytes, scoped_settings, shuffle_partitions
 from stagescope.sources import archive_io, folders
-from stagescope.sources.catalog import RUN_FOLDER_DEPTH, UNSUPPORTED_CODECS, catalog_logs, describe_files
+from stagescope.sources.catalog import RUN_FOLDER_DEPTH, SUFFIX_CODECS, UNSUPPORTED_CODECS, catalog_logs, describe_files
 from stagescope.sources.tables import small_table
 from stagescope.sources.workspace import checkpoint, scratch_table
 
@@ -29,14 +30,15 @@ _BYTE_ORDER_MARK_BYTES = 3
 
 # Plain files go through the text source. Those that it would decode by their suffix, and not strictly, come
 # as bytes. Only files that Spark passes over by name, or that are too large for a row, are opened directly.
-_ROUTE = rf"""
+_ROUTE = f"""
     case
-        when not is_event_file or stored_bytes = 0 or codec in {UNSUPPORTED_CODECS} then null
-        when file_path rlike r'(^|/)[_.]|\._COPYING_(/|\z)' then 'direct'
-        when codec = 'plain' and file_name not rlike r'(?i)\.(bz2|deflate|gzip|lzo)\z' then 'text'
+        when not is_event_file or stored_bytes = 0 then null
+        when suffix not in {(*SUFFIX_CODECS, "bz2", "deflate", "gzip", "lzo")} then 'text'
+        when codec in {UNSUPPORTED_CODECS} then null
         when stored_bytes <= {1 << 29} then 'binaryFile'
         else 'direct'
     end"""
+_HIDDEN = r"(^|/)[_.]|\._COPYING_(/|$)"
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -70,9 +72,10 @@ def list_files(spark: SparkSession, root: str, entry: str = "") -> DataFrame:
         return small_table(spark, [record], "file_path string, stored_bytes bigint")
     source = _source(spark, "binaryFile", [path])
     # A scan has no row for an empty file, but its index knows of it.
-    named = folders.indexed_files(source).select(_below(spark, root, F.col("address")).alias("file_path"))
-    sizes = _with_file(source, root).select("file_path", "stored_bytes")
-    return scratch_table(named.join(sizes, "file_path", "left").fillna(0))
+    named = folders.indexed_files(source).selectExpr("address", "0L as stored_bytes")
+    both = named.union(source.select("_metadata.file_path", "_metadata.file_size"))
+    file_path = _below(_canonical("address"), _segments_of(spark, root)).alias("file_path")
+    return scratch_table(both.groupBy(file_path).agg(F.max("stored_bytes").alias("stored_bytes")))
 
 
 def locate_logs(spark: SparkSession, path: str, depth: int | None = None) -> tuple[str, str, int]:
@@ -110,13 +113,13 @@ class Archive:
 
     def __init__(self, root: str, listing: DataFrame, depth: int, entries: Sequence[str] = ("",)):
         self.spark, self.root, self.depth = listing.sparkSession, root, depth
-        self.files = self._routed(listing)
+        self._root_segments = _segments_of(self.spark, root)
+        route = F.expr(_ROUTE)
+        hidden = route.isNotNull() & F.col("file_path").rlike(_HIDDEN)
+        self.files = describe_files(listing, depth).withColumn("route", F.when(hidden, "direct").otherwise(route))
         self._largest = dict(self.files.groupBy("route").max("stored_bytes").collect())
-        paths = [posixpath.join(root, entry) for entry in entries]
-        self._sources = {
-            kind: self._routed(_with_file(_source(self.spark, kind, paths), root)).where(F.col("route") == kind)
-            for kind in {"text"} | ({"binaryFile"} & set(self._largest))
-        }
+        paths = [posixpath.join(root, entry) for entry in entries if not re.search(_HIDDEN, entry)]
+        self._sources = {kind: self._scan(kind, paths) for kind in {"text"} | ({"binaryFile"} & set(self._largest))}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, depth: int | None = None) -> "Archive":
@@ -176,8 +179,12 @@ class Archive:
         numbered = skew_safe_join(lines, checkpoint(shifts), split)
         return numbered.selectExpr(*FILE, "line_no + shift as line_no", "line_text"), rejected
 
-    def _routed(self, files: DataFrame) -> DataFrame:
-        return describe_files(files, self.depth).withColumn("route", F.expr(_ROUTE))
+    def _scan(self, kind: str, paths: Sequence[str]) -> DataFrame:
+        """A source without the files that take another route. Spark doesn't even open those."""
+        file = {"file_path": _canonical("_metadata.file_path"), "stored_bytes": F.col("_metadata.file_size")}
+        source = _source(self.spark, kind, paths).select("*", "_metadata").withColumns(file)
+        own = describe_files(source, self._root_segments + self.depth).where(F.expr(_ROUTE) == kind)
+        return own.withColumn("file_path", _below(F.col("file_path"), self._root_segments))
 
     def _opened(self, files: DataFrame, largest: int) -> DataFrame:
         return self._unpacked(files.repartition(self.spark.sparkContext.defaultParallelism), largest)
@@ -255,16 +262,18 @@ def _source(spark: SparkSession, kind: str, paths: Sequence[str]) -> DataFrame:
             return reader.load([path for path in paths if folders.exists(spark, path)])
 
 
-def _with_file(source: DataFrame, root: str) -> DataFrame:
-    path = _below(source.sparkSession, root, F.col("_metadata.file_path"))
-    return source.select("*", "_metadata", path.alias("file_path"), F.col("_metadata.file_size").alias("stored_bytes"))
+def _canonical(address: str) -> Column:
+    return F.replace(address, F.lit(":///"), F.lit(":/"))
 
 
-def _below(spark: SparkSession, root: str, address: Column) -> Column:
-    """The path from ``root`` to a file, given the file's percent-encoded address."""
-    levels = folders.levels(spark, root)
-    relative = F.regexp_replace(address, f"^[^/]*(?://[^/]*)?+/(?:[^/]+/){{{levels}}}", "")
-    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+def _segments_of(spark: SparkSession, root: str) -> int:
+    return len(folders.qualified_uri(spark, root).replace(":///", ":/").rstrip("/").split("/"))
+
+
+def _below(address: Column, root_segments: int) -> Column:
+    """The path from the root to a file, given the file's percent-encoded address."""
+    path = F.substr(address, F.length(F.substring_index(address, "/", root_segments)) + 2)
+    return F.when(address.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
 
 
 def _guess_depth(spark: SparkSession, path: str) -> int:

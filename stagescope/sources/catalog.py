@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The file suffixes of each codec, in any case. Every other name is taken for plain text.
-CODEC_SUFFIXES = {"gzip": "gz", "zstd": "zst|zstd", "lz4": "lz4", "snappy": "snappy"}
+# The codec of each file suffix, in any case. Every other name is taken for plain text.
+SUFFIX_CODECS = {"gz": "gzip", "zst": "zstd", "zstd": "zstd", "lz4": "lz4", "snappy": "snappy"}
 UNSUPPORTED_CODECS = ("lz4", "snappy")
 
 # In an archive, a log is named by its run's folder and its own file or folder.
@@ -14,21 +14,24 @@ RUN_FOLDER_DEPTH = 2
 
 
 def describe_files(listing: DataFrame, depth: int = RUN_FOLDER_DEPTH) -> DataFrame:
-    """Add ``log_path``, ``file_name``, ``layout``, ``is_event_file`` and ``codec`` to each ``file_path``.
+    """Add ``log_path``, ``file_name``, ``layout``, ``is_event_file``, ``suffix`` and ``codec`` to each ``file_path``.
 
     The first ``depth`` segments of a path name its log. A log is a single file, or a rolling folder
     whose event files lie directly inside it and start with ``events_``.
     """
-    segments = F.split("file_path", "/")
-    file_name = F.element_at(segments, -1)
-    single = F.size(segments) <= depth
-    codecs = [F.when(file_name.rlike(rf"(?i)\.({ends})\z"), name) for name, ends in CODEC_SUFFIXES.items()]
+    # A scan works these out for every line, which patterns would make slower than the reading itself.
+    path = F.col("file_path")
+    log_path, file_name = F.substring_index(path, "/", depth), F.substring_index(path, "/", -1)
+    single, directly_inside = log_path == path, F.substring_index(path, "/", depth + 1) == path
+    suffix = F.lower(F.substring_index(F.concat(F.lit("/"), file_name), ".", -1))
+    codecs = [F.when(suffix == ending, codec) for ending, codec in SUFFIX_CODECS.items()]
     return listing.withColumns(
         {
-            "log_path": F.substring_index("file_path", "/", depth),
+            "log_path": log_path,
             "file_name": file_name,
             "layout": F.when(single, "single").otherwise("rolling"),
-            "is_event_file": single | ((F.size(segments) == depth + 1) & file_name.startswith("events_")),
+            "is_event_file": single | (file_name.startswith("events_") & directly_inside),
+            "suffix": suffix,
             "codec": F.coalesce(*codecs, F.lit("plain")),
         }
     )

@@ -37,12 +37,6 @@ def parent_and_name(spark: SparkSession, path: str) -> tuple[str, str]:
     return location.getParent().toString(), location.getName()
 
 
-def levels(spark: SparkSession, path: str) -> int:
-    """How many folders deep a path lies in its file system."""
-    file_system, location = _resolve(spark, path)
-    return file_system.makeQualified(location).depth()
-
-
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a pattern. The folder's own name is taken literally."""
     return sorted(status.getPath().toString() for status in _matches(spark, folder, pattern))

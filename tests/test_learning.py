@@ -117,6 +117,14 @@ def test_evenly_slow_and_oversized_executions_are_anomalies_that_no_rule_sees(sp
     assert values(scores.where("log_id = 'new'"), "learned_from", "anomaly_score", "is_anomaly") == [(0, None, False)]
 
 
+def test_an_extreme_straggler_is_reported_at_its_true_size(spark, tables):
+    slowest = {f"run {number}": 10 for number in range(8)} | {"stuck": 5000}
+    tasks = [task(at, time, log_id=name) for name, last in slowest.items() for at, time in enumerate([10, 10, last])]
+    data = tables(task_records=tasks, stage_records=[stage(0, log_id=name) for name in slowest])
+    found = values(jobs.stage_anomaly_scores(spark, data).where("is_anomaly"), "top_measure", "observed_value")
+    assert found == [("longest_task_excess", pytest.approx(499))]
+
+
 def test_anomaly_scores_are_finite_on_awkward_stages(spark, awkward):
     scores = values(jobs.stage_anomaly_scores(spark, awkward).where("learned_from > 0"), "anomaly_score")
     assert scores and all(0 <= score < math.inf for (score,) in scores)
