@@ -1,39 +1,14 @@
 """Walks over dependency graphs that take few passes even when chains are very long."""
 
-import sys
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import groupby, islice
-from operator import itemgetter
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from stagescope.operators.block_routes import LANE_WIDTH, MOST_NODES_PER_BLOCK, ROUTES, settle_blocks
 from stagescope.operators.hot_groups import skew_safe_join
 from stagescope.session import max_group_rows
 from stagescope.sources.workspace import checkpoint, scratch_table
 
-# Ship the block walk with the tasks, so that executors don't need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Origins are remembered as bits, this many consecutive ids to a bitmap. Each bitmap travels in its own lane.
-_LANE_WIDTH = 8192
-_MOST_NODES_PER_BLOCK = 8192
-
-_ROUTES = pa.schema(
-    [
-        ("log_id", pa.string()),
-        ("node", pa.int64()),
-        ("lane", pa.int64()),
-        ("distance", pa.int64()),
-        ("origin", pa.int64()),
-        ("origin_bits", pa.binary()),
-    ]
-)
-
 
 def shortest_routes(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Follow acyclic ``edges`` from many starting points at once.
@@ -47,12 +22,12 @@ def shortest_routes(edges: DataFrame, starts: DataFrame) -> DataFrame:
     consecutive ids, each of which one task settles in a single sweep, and a join carries routes on to
     later blocks. The passes therefore follow the number of blocks a chain crosses, not its length.
     """
-    width = min(max_group_rows(edges.sparkSession), _MOST_NODES_PER_BLOCK)
+    width = min(max_group_rows(edges.sparkSession), MOST_NODES_PER_BLOCK)
     edges = checkpoint(edges.selectExpr("log_id", "source", "node", "bigint(length) as length"))
     starts = starts.selectExpr(
         "log_id",
         "node",
-        f"(origin - pmod(origin, {_LANE_WIDTH})) div {_LANE_WIDTH} as lane",
+        f"(origin - pmod(origin, {LANE_WIDTH})) div {LANE_WIDTH} as lane",
         "bigint(distance) as distance",
         "bigint(origin) as origin",
         "binary(null) as origin_bits",
@@ -96,38 +71,13 @@ def _sweep(edges: DataFrame, starts: DataFrame, width: int) -> DataFrame:
     """Extend routes as far as they go without leaving their block."""
     return (
         starts.unionByName(edges.where(_within_block(width)), allowMissingColumns=True)
-        .selectExpr("log_id", f"node div {width} as block", *_ROUTES.names[1:], "source", "length")
+        .selectExpr("log_id", f"node div {width} as block", *ROUTES.names[1:], "source", "length")
         .repartition("log_id", "block")
-        .sortWithinPartitions("log_id", "block", "node")
-        .mapInArrow(_sweep_partition, from_arrow_schema(_ROUTES))
+        .sortWithinPartitions("log_id", "block")
+        .mapInArrow(settle_blocks, from_arrow_schema(ROUTES))
     )
 
 
-def _sweep_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    routes = (route for _, block in groupby(rows, itemgetter(0, 1)) for route in _sweep_block(block))
-    while chunk := list(islice(routes, 10_000)):
-        yield pa.record_batch(list(map(list, zip(*chunk))), _ROUTES)
-
-
-def _sweep_block(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Rows come in node order, so every edge's source is settled before the edge is followed."""
-    settled = defaultdict(dict)
-    for log_id, _, node, lane, distance, origin, bitmap, source, length in rows:
-        if source is None:
-            bits = 1 << origin % _LANE_WIDTH if bitmap is None else int.from_bytes(bitmap, "little")
-            offers, length = {lane: (distance, origin, bits)}, 0
-        else:
-            offers = settled[source]
-        for lane, (distance, origin, bits) in offers.items():
-            offer = (distance + length, origin, bits)
-            known = settled[node].get(lane, offer)
-            settled[node][lane] = (*min(known[:2], offer[:2]), known[2] | bits)
-    for node, lanes in settled.items():
-        for lane, (distance, origin, bits) in lanes.items():
-            yield log_id, node, lane, distance, origin, bits.to_bytes((bits.bit_length() + 7) // 8, "little")
-
-
 def climb_forest(nodes: DataFrame) -> DataFrame:
     """Give each node its ``depth`` from 1 at a root, and set ``marked`` on all ancestors of marked nodes.
 

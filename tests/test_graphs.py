@@ -1,11 +1,19 @@
 """Dependency chains far longer than any number of passes that a job could afford."""
 
+import random
 from itertools import pairwise
 
+import pytest
+from pyspark.errors import PythonException
+
 from stagescope import jobs
+from stagescope.operators.graphs import shortest_routes
+from stagescope.session import MAX_GROUP_ROWS, scoped_settings
 from tests.support import run, stage, task, values
 
 LENGTH = 20_000
+EDGES = "log_id string, source long, node long, length long"
+STARTS = "log_id string, node long, distance long, origin long"
 
 
 def chain(tables, tasks):
@@ -48,3 +56,28 @@ def test_lineage_of_a_very_long_chain(spark, tables):
     runs = [run(at, parent_run_id=at - 1, wall_time_seconds=float(abs(at - 700) + 100)) for at in range(LENGTH)]
     wanted = [(at, 0, at, 800 / (abs(at - 700) + 100), min(at, 700)) for at in range(LENGTH)]
     assert values(jobs.run_lineage_gain(spark, tables(job_runs=runs))) == wanted
+
+
+def test_routes_match_a_plain_walk_when_blocks_span_batches_and_origins_span_bitmaps(spark):
+    chance, logs = random.Random(5), [f"app-{number}" for number in range(12)]
+    edges = [(log, *sorted(chance.sample(range(60), 2)), chance.randint(-2, 2)) for log in logs[1:] for _ in range(90)]
+    origins = [0, 63, 64, 8191, 8192, 20_000, -1]
+    starts = [(log, chance.randrange(60), chance.randint(0, 1), origin) for log in logs[:-1] for origin in origins]
+
+    routes = {}
+    for log, node, distance, origin in starts:
+        routes.setdefault((log, node), set()).add((distance, origin))
+    for log, source, node, length in sorted(edges):
+        for distance, origin in routes.get((log, source), ()):
+            routes.setdefault((log, node), set()).add((distance + length, origin))
+    wanted = [(*node, *min(found), len({origin for _, origin in found})) for node, found in routes.items()]
+
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17", MAX_GROUP_ROWS: "25"}):
+        found = shortest_routes(spark.createDataFrame(edges, EDGES), spark.createDataFrame(starts, STARTS)).collect()
+    assert sorted(map(tuple, found)) == sorted(wanted)
+
+
+def test_a_route_too_long_for_64_bits_fails_instead_of_wrapping_around(spark):
+    edges = spark.createDataFrame([("app", 1, 2, 2**62)], EDGES)
+    with pytest.raises(PythonException, match="64 bits"):
+        shortest_routes(edges, spark.createDataFrame([("app", 1, 2**62, 0)], STARTS)).collect()
