@@ -29,6 +29,7 @@ from stagescope.llm.batches import (
 from stagescope.llm.bins import pack
 from stagescope.llm.rows import with_fields
 from stagescope.llm.tokenizer import Encoder
+from stagescope.operators.hot_groups import unused_name
 from stagescope.sources.workspace import scratch_table
 
 SEQUENCE_TOKENS = 2048
@@ -71,19 +72,21 @@ def pack_pieces(
     rarely full, which costs about one sequence in ten thousand.
 
     To keep a training order, name its columns as ``order``. Each shard is then one stretch of it, and
-    ``sequence_id`` rises with the place of a sequence's longest piece.
+    ``sequence_id`` rises with the place of a sequence's longest piece. Pieces that tie in the order, such
+    as all those of one phase of training, still spread over as many shards as they need.
     """
-    stored = scratch_table(pieces.drop(*_PLACE))
+    row = unused_name("row", pieces)
+    stored = scratch_table(pieces.drop(*_PLACE).withColumn(row, F.monotonically_increasing_id()))
     count, fitting = stored.selectExpr("count(*)", f"count_if(length between 1 and {capacity})").first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces don't have a length from 1 to {capacity}")
     shards = max(1, math.ceil(count / shard_pieces))
-    dealt = stored.repartitionByRange(shards, *order, "piece") if order else stored.repartition(shards)
-    ordered = dealt.sortWithinPartitions(*order, "doc_id", "piece", "length")
+    dealt = stored.repartitionByRange(shards, *order, row) if order else stored.repartition(shards)
+    ordered = dealt.drop(row).sortWithinPartitions(*order, "doc_id", "piece", "length")
     # Columns reach Python by names that Spark parses, so all but one go under their numbers.
-    numbered = ordered.toDF(*[name if name == "length" else f"c{at}" for at, name in enumerate(stored.columns)])
+    numbered = ordered.toDF(*[name if name == "length" else f"c{at}" for at, name in enumerate(ordered.columns)])
     placed = numbered.withColumns({name: F.lit(None).cast("long") for name in _PLACE})
-    return numbered.mapInArrow(partial(_pack_shard, capacity=capacity), placed.schema).toDF(*stored.columns, *_PLACE)
+    return numbered.mapInArrow(partial(_pack_shard, capacity=capacity), placed.schema).toDF(*ordered.columns, *_PLACE)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ def stored_order(rows: DataFrame) -> Column:
     except AnalysisException:
         # Rows that don't come straight from files still have the order of their partitions.
         return F.monotonically_increasing_id()
-    return F.struct(F.regexp_extract(file["file_name"], "[0-9]+", 0).try_cast("long"), file["row_index"])
+    # Spark names a file by the task that wrote it, and by its place among the files of that task.
+    numbers = [F.regexp_extract(file["file_name"], pattern, 1) for pattern in ("([0-9]+)", r"^.*[-.]c([0-9]+)\.")]
+    return F.struct(*[number.try_cast("long") for number in numbers], file["row_index"])
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:

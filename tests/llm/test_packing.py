@@ -60,15 +60,24 @@ def test_odd_rows_in_many_shards_assemble_into_their_ids(spark):
     assert all(sequences[row["sequence_id"]][4 * row["offset"] :].startswith(row["ids"]) for row in found)
 
 
-def test_sequences_keep_the_order_in_which_a_table_was_written(spark, output):
+@pytest.mark.parametrize("rows_per_file", [100, 30])
+def test_sequences_keep_the_order_in_which_a_table_was_written(spark, output, rows_per_file):
     # Later files are made larger, and a scan takes the largest first.
     ordered = spark.range(0, 600, 1, 6).selectExpr("-id as doc_id", "0 as piece", "6L as length", "repeat(id, id) as x")
-    ordered.write.parquet(output)
+    ordered.write.option("maxRecordsPerFile", rows_per_file).parquet(output)
     for pieces in (spark.read.parquet(output), ordered):
         packed = pack_pieces(pieces.withColumn("place", stored_order(pieces)), 10, shard_pieces=70, order=["place"])
         assert [doc_id for _, doc_id in values(packed, "sequence_id", "doc_id")] == list(range(0, -600, -1))
 
 
+def test_pieces_that_tie_in_the_order_spread_over_shards(spark):
+    pieces = spark.range(1200).selectExpr("7L as doc_id", "0 as piece", "5L as length", "int(id >= 1000) as row")
+    packed = pack_pieces(pieces, 10, shard_pieces=100, order=["row"])
+    placed = values(packed, "sequence_id", "row")
+    assert [phase for _, phase in placed] == [0] * 1000 + [1] * 200
+    assert max(Counter(sequence_id >> 32 for sequence_id, _ in placed).values()) < 200
+
+
 def test_swaps_empty_a_bin_that_best_fit_leaves():
     sizes = [4, 4, 3, 3, 3, 3]
     assert len(best_fit_decreasing(sizes, 10)) == 3
