@@ -1,20 +1,18 @@
--- What the archive should say of each page, worked out from the table without any archive.
-with payloads as (
-    select
-        page_id,
-        coalesce(html, '') as payload,
-        row_number() over same_payload as place,
-        first_value(page_id) over same_payload as original
-    from pages
-    window same_payload as (partition by coalesce(html, '') order by page_id nulls last)
+-- What the records of an archive must say, worked out from the pages without writing any.
+with captures as (
+    select page_id, strlen(payload) as payload_bytes, sha1(payload) as hex_digest,
+        row_number() over copies as place, first_value(page_id) over copies as first_page_id
+    from (select page_id, coalesce(html, '') as payload from pages)
+    window copies as (partition by payload order by page_id nulls last)
 )
 select
     page_id,
-    strlen(payload) as payload_bytes,
-    -- Five hexadecimal digits make four of base 32.
-    array_to_string(list_transform(range(32), lambda digit: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
-        1 + ((('0x' || substr(sha1(payload), 1 + 5 * (digit // 4), 5))::bigint >> (15 - 5 * (digit % 4))) & 31)
-    ]), '') as payload_digest,
+    payload_bytes,
+    -- Ten hexadecimal digits make eight letters of base 32.
+    array_to_string(
+        list_transform(range(32), lambda letter: 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            1 + (('0x' || substr(hex_digest, 1 + letter // 8 * 10, 10))::bigint >> (35 - letter % 8 * 5)) % 32]),
+        '') as payload_digest,
     if(place = 1, 'response', 'revisit') as record_type,
-    if(place = 1, null, original) as refers_to
-from payloads
+    if(place = 1, null, first_page_id) as refers_to
+from captures

@@ -1,62 +1,58 @@
--- The quality rules with one row per line and per window, and with the lines themselves in place of their hashes.
-with texts as materialized (
-    select
-        row_number() over () as row_id,
-        doc_id,
-        source,
-        coalesce(text, '') as content,
-        regexp_extract_all(content, '[^\x20\x09-\x0D]+') as words,
-        string_split(content, chr(10)) as lines,
-        list_transform(lines, lambda line: regexp_replace(
-            regexp_replace(lower(line), '[\p{P}\p{Z}\x09-\x0D]', '', 'g'), '[0-9]+', '0', 'g')) as bare_lines
-    from documents
+-- The rules on one row per line and per window of words, comparing the lines themselves and not their hashes.
+with docs as materialized (
+    select row_number() over () as doc, doc_id, source, body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') as words
+    from (select doc_id, source, coalesce(text, '') as body from documents)
 ),
-text_lines as (
-    select row_id, source, unnest(lines) as line, unnest(bare_lines) as bare, generate_subscripts(lines, 1) as place
-    from texts
+lines as (
+    select doc, source, place, line, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) as line_words,
+        regexp_replace(regexp_replace(lower(line), '[\p{P}\p{Z}\x09\x0B-\x0D]+', '', 'g'), '[0-9]+', '0', 'g') as bare
+    from (
+        select doc, source, unnest(parts) as line, generate_subscripts(parts, 1) as place
+        from (select doc, source, string_split(body, chr(10)) as parts from docs))
 ),
-versions as (
-    select distinct source, list(bare order by place) filter (bare != '') as bare_lines
-    from (select row_id, source, bare, min(place) as place from text_lines group by all)
-    group by row_id, source
+distinct_docs as (
+    select distinct source, list(bare order by place) filter (bare != '') as bares
+    from (select doc, source, bare, min(place) as place from lines group by all)
+    group by doc, source
 ),
 boilerplate as (
     select source, bare
-    from (select source, unnest(bare_lines) as bare, count(*) over (partition by source) as in_host from versions)
-    group by source, bare, in_host
-    having count(*) > 5 and 100 * count(*) > 0.5 * in_host
+    from (
+        select source, host_documents, unnest(bares) as bare
+        from (select *, count(*) over (partition by source) as host_documents from distinct_docs))
+    group by source, host_documents, bare
+    having count(*) > 5 and 200 * count(*) > host_documents
 ),
 line_facts as (
-    select
-        row_id,
+    select doc,
         count(*) filter (line_words > 0) - count(distinct line) filter (line_words > 0) as n_dup_lines,
         count(boilerplate.bare) as n_removed_lines,
-        coalesce(sum(line_words) filter (boilerplate.bare is not null), 0)::bigint as n_removed_words
-    from (select *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) as line_words from text_lines) counted
-    left join boilerplate on counted.source is not distinct from boilerplate.source and counted.bare = boilerplate.bare
-    group by row_id
+        sum(if(boilerplate.bare is null, 0, line_words))::bigint as n_removed_words
+    from lines
+    left join boilerplate on boilerplate.source is not distinct from lines.source and boilerplate.bare = lines.bare
+    group by doc
 ),
-text_words as (select row_id, unnest(words) as word, generate_subscripts(words, 1) as place from texts),
 windows as (
-    select row_id, place, word || ' ' || lead(word) over onward || ' ' || lead(word, 2) over onward as three
-    from text_words
-    window onward as (partition by row_id order by place)
+    select doc, place, word || ' ' || lead(word) over in_text || ' ' || lead(word, 2) over in_text as three_words
+    from (select doc, unnest(words) as word, generate_subscripts(words, 1) as place from docs)
+    window in_text as (partition by doc order by place)
 ),
 repeats as (
-    select row_id, count(distinct place + skip) as covered
-    from (from windows where three is not null qualify count(*) over (partition by row_id, three) > 1),
-        range(3) skips(skip)
-    group by row_id
+    select doc, len(list_distinct(flatten(list([place, place + 1, place + 2])))) as repeated
+    from (select * from windows qualify count(three_words) over (partition by doc, three_words) > 1)
+    group by doc
 )
 select
     doc_id,
     len(words) as n_words,
-    coalesce(list_sum(list_transform(words, lambda word: length(word))), 0)::bigint as word_chars,
-    len(regexp_extract_all(content, '[#*$%&|<>]')) as n_symbols,
+    length(regexp_replace(body, '[\x20\x09-\x0D]+', '', 'g')) as word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) as n_symbols,
     n_dup_lines,
-    coalesce(covered, 0) as n_repeat_words,
-    n_words < 50 or 100 * n_repeat_words > 50 * n_words as base_failed,
-    not base_failed and 100 * n_removed_words <= 50 * n_words and n_words - n_removed_words >= 50 as kept,
+    coalesce(repeated, 0) as n_repeat_words,
+    n_words < 50 or 2 * n_repeat_words > n_words as base_failed,
+    not base_failed and 2 * n_removed_words <= n_words and n_words - n_removed_words >= 50 as kept,
     n_removed_lines,
     n_removed_words
-from texts join line_facts using (row_id) left join repeats using (row_id)
+from docs
+join line_facts using (doc)
+left join repeats using (doc)
