@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stagescope.llm.language import fit_language_model, identify_languages
 from stagescope.llm.mixing import Curriculum, plan_mix, schedules_in_turn
-from stagescope.llm.packing import cut_pieces, pack_pieces
+from stagescope.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from stagescope.llm.quality import assess_quality
 from stagescope.llm.simhash import near_duplicate_groups
 from stagescope.llm.token_files import write_token_files
@@ -57,11 +57,15 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None, order: Sequence[str] = ()) -> DataFrame:
     """The pieces of some documents with their places. A checksum stands for the ids, which are never shuffled."""
-    texts = use_all_cores(documents.select("doc_id", "text", *order))
-    pieces = cut_pieces(texts, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir), end_id=0)
+    pieces = _training_pieces(documents, tokenizer_dir, order)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), order=order).drop(*order)
 
 
+def packed_sequences(documents: DataFrame, tokenizer_dir: str | None = None, order: Sequence[str] = ()) -> DataFrame:
+    """Some documents as a trainer reads them: one row per sequence, with its ids and where its pieces start."""
+    return assemble_sequences(pack_pieces(_training_pieces(documents, tokenizer_dir, order), order=order))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of them is ``held_out`` from learning, to judge it by."""
     documents = read_documents(spark, data_dir).withColumn("held_out", _in_fold(2, of=4))
@@ -109,5 +113,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, "documents"))
 
 
+def _training_pieces(documents: DataFrame, tokenizer_dir: str | None, order: Sequence[str]) -> DataFrame:
+    texts = use_all_cores(documents.select("doc_id", "text", *order))
+    return cut_pieces(texts, tokenizer_file(BYTE_VOCABULARY, tokenizer_dir), end_id=0)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
