@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stagescope.llm.mixing import mix_documents
 from stagescope.llm.quality import keep_good_documents
-from stagescope.llm.queries import CURRICULUM, packing_layout
+from stagescope.llm.queries import CURRICULUM, packed_sequences, packing_layout
 from stagescope.llm.rows import stored_order
 from stagescope.llm.simhash import drop_near_duplicates
 from stagescope.llm.toxicity import drop_toxic_documents, fit_toxicity_model
@@ -47,7 +47,16 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Sequences are numbered in training order, so that the curriculum survives the packing.
     """
-    return packing_layout(docs.select("doc_id", "text", stored_order(docs).alias("place")), order=["place"])
+    return packing_layout(_with_places(docs), order=["place"])
+
+
+def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack in the same way, but return the sequences with their ids. That costs two shuffles of all ids."""
+    return packed_sequences(_with_places(docs), order=["place"])
+
+
+def _with_places(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "text", stored_order(docs).alias("place"))
 
 
 STAGES = [
@@ -59,11 +68,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the ``documents`` table. Each is stored as Parquet under its name, and read back."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, with_ids: bool = False) -> DataFrame:
+    """Apply the stages to the ``documents`` table. Each is stored as Parquet under its name, and read back.
+
+    The last one gives the layout of the sequences, or ``with_ids`` the ``training_sequences`` themselves.
+    """
+    stages = [*STAGES[:-1], ("training_sequences", pack_token_ids)] if with_ids else STAGES
     folder = output_folder(spark, output_dir, "corpus_pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
@@ -72,5 +85,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder that holds the tables documents and labels")
     parser.add_argument("output_dir", help="where the result of each stage is stored")
+    parser.add_argument("--with-ids", action="store_true", help="end with the sequences' token ids, not their layout")
     options = parser.parse_args()
-    run(build_session("corpus pipeline"), options.data_dir, options.output_dir)
+    run(build_session("corpus pipeline"), options.data_dir, options.output_dir, with_ids=options.with_ids)
