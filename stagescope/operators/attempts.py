@@ -52,9 +52,12 @@ def attempt_states(events: DataFrame) -> DataFrame:
             when failure_reason != '' then 'failed'
             else 'completed'
         end"""
+    stage_events, distinct_events = events.where(IS_STAGE_EVENT), F.count_distinct("position")
+    # Repeated lines change only the count, which most jobs let Spark prune. A stream can't count distinct values.
+    if events.isStreaming:
+        stage_events, distinct_events = stage_events.dropDuplicates(LINE), F.count("*")
     return (
-        events.where(IS_STAGE_EVENT)
-        .selectExpr(
+        stage_events.selectExpr(
             *LINE,
             "coalesce(stage_id, -1) as stage_id",
             "coalesce(stage_attempt_id, 0) as stage_attempt_id",
@@ -63,13 +66,12 @@ def attempt_states(events: DataFrame) -> DataFrame:
             "stage_name",
             "failure_reason",
         )
-        .dropDuplicates(LINE)
         .groupBy(*STAGE_ATTEMPT)
         .agg(
             F.expr("max_by(stage_name, if(status = 'incomplete', position, null)) as stage_name"),
             F.expr("max_by(status, position) as stage_status"),
             F.expr("max_by(if(status = 'failed', failure_reason, null), position) as failure_reason"),
-            F.expr("count(*) as stage_events"),
+            distinct_events.alias("stage_events"),
         )
         .withColumn("stage_name", stage_name_or_default())
     )
