@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stagescope.functions.text import WHITE_SPACE
 from stagescope.operators.hot_groups import skew_safe_join
-from stagescope.sources.archive import Archive, listing_of, write_files
+from stagescope.sources.archive import Archive, write_files
 from stagescope.sources.catalog import RUN_FOLDER_DEPTH, catalog_logs, describe_files
 from stagescope.sources.sinks import write_table
 from stagescope.sources.tables import read_table
@@ -15,8 +15,7 @@ from stagescope.sources.workspace import checkpoint, output_folder, scratch_fold
 def restore_archive(files: DataFrame) -> Archive:
     """Lay rows of the ``log_files`` table out as a new folder tree in shared storage, and open it."""
     folder = scratch_folder(files.sparkSession)
-    write_files(files, folder)
-    return Archive(folder, checkpoint(listing_of(files)), RUN_FOLDER_DEPTH)
+    return Archive(folder, write_files(files, folder), RUN_FOLDER_DEPTH)
 
 
 def log_archive_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

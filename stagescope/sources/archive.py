@@ -21,6 +21,7 @@ from stagescope.sources.workspace import checkpoint, scratch_table
 
 FILE = ["log_id", "file_name"]
 
+_LISTING = "file_path string, stored_bytes bigint"
 # The low bits of ``monotonically_increasing_id``, which count the rows of one task.
 _ROW_BITS = 33
 _PIECE_BYTES = 1 << 20
@@ -41,8 +42,8 @@ _ROUTE = f"""
 _HIDDEN = r"(^|/)[_.]|\._COPYING_(/|$)"
 
 
-def write_files(files: DataFrame, folder: str) -> None:
-    """Lay out a table of ``file_path`` and ``file_bytes`` under a folder, byte for byte."""
+def write_files(files: DataFrame, folder: str) -> DataFrame:
+    """Lay out a table of ``file_path`` and ``file_bytes`` under a folder, byte for byte, and list the files."""
     spark = files.sparkSession
     staging = f"{folder}.staging"
     folders.make(spark, folder)
@@ -52,13 +53,8 @@ def write_files(files: DataFrame, folder: str) -> None:
         root_uri=folders.qualified_uri(spark, folder),
         staging_uri=folders.qualified_uri(spark, staging),
     )
-    written = files.select("file_path", "file_bytes").mapInArrow(write, "file_path string")
-    written.write.format("noop").mode("append").save()
-
-
-def listing_of(files: DataFrame) -> DataFrame:
-    """The listing of the folder that ``write_files`` makes of a table."""
-    return files.selectExpr("file_path", "bigint(octet_length(file_bytes)) as stored_bytes")
+    sized = files.selectExpr("file_path", "bigint(octet_length(file_bytes)) as stored_bytes", "file_bytes")
+    return checkpoint(sized.mapInArrow(write, _LISTING))
 
 
 def list_files(spark: SparkSession, root: str, entry: str = "") -> DataFrame:
@@ -69,7 +65,7 @@ def list_files(spark: SparkSession, root: str, entry: str = "") -> DataFrame:
     path = posixpath.join(root, entry)
     if folders.is_file(spark, path):
         record = {"file_path": entry, "stored_bytes": folders.file_size(spark, path)}
-        return small_table(spark, [record], "file_path string, stored_bytes bigint")
+        return small_table(spark, [record], _LISTING)
     source = _source(spark, "binaryFile", [path])
     # A scan has no row for an empty file, but its index knows of it.
     named = folders.indexed_files(source).selectExpr("address", "0L as stored_bytes")

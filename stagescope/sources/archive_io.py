@@ -51,18 +51,22 @@ def _records(batches: Batches) -> Iterator[dict]:
 
 
 def write_files(batches: Batches, root_uri: str, staging_uri: str) -> Batches:
-    """Write each row's bytes to its path. A file appears whole or not at all, so tasks can be retried."""
+    """Write each row's bytes to its path, and pass the row on without them.
+
+    A file appears whole or not at all, so tasks can be retried.
+    """
     file_system, root = file_system_of(root_uri)
     _, staging = file_system_of(staging_uri)
-    for record in _records(batches):
-        if {"", ".", ".."} & set(record["file_path"].split("/")):
-            raise ValueError(f"not a plain relative path: {record['file_path']!r}")
-        draft, target = f"{staging}/{uuid.uuid4().hex}", f"{root}/{record['file_path']}"
-        with file_system.open_output_stream(draft, compression=None) as stream:
-            stream.write(record["file_bytes"])
-        file_system.create_dir(posixpath.dirname(target))
-        file_system.move(draft, target)
-    yield from ()
+    for batch in batches:
+        for record in _records([batch]):
+            if {"", ".", ".."} & set(record["file_path"].split("/")):
+                raise ValueError(f"not a plain relative path: {record['file_path']!r}")
+            draft, target = f"{staging}/{uuid.uuid4().hex}", f"{root}/{record['file_path']}"
+            with file_system.open_output_stream(draft, compression=None) as stream:
+                stream.write(record["file_bytes"])
+            file_system.create_dir(posixpath.dirname(target))
+            file_system.move(draft, target)
+        yield batch.drop_columns("file_bytes")
 
 
 def unpack_files(batches: Batches, root_uri: str, piece_bytes: int) -> Batches:

@@ -7,7 +7,7 @@ from stagescope.model import LOG
 from stagescope.operators.logs import DecodedLogs, decode_archive
 from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, finding_counts
 from stagescope.sources import folders
-from stagescope.sources.archive import FILE, Archive, list_files, listing_of, locate_logs, rejected_logs, write_files
+from stagescope.sources.archive import FILE, Archive, list_files, locate_logs, rejected_logs, write_files
 from stagescope.sources.batch_tables import GroupTable, UpsertTable
 from stagescope.sources.catalog import RUN_FOLDER_DEPTH
 from stagescope.sources.tables import SCHEMAS
@@ -111,6 +111,5 @@ def stream_log_archive(
     watch = ArchiveWatch(spark, output, f"{output}/archive", thresholds=thresholds)
     for delivery in deliver(spark, data_dir, "log_files", f"{output}/inbox", deliveries):
         files = spark.read.schema(SCHEMAS["log_files"]).parquet(delivery)
-        write_files(files, watch.root)
-        watch.notice(listing_of(files))
+        watch.notice(write_files(files, watch.root))
     return watch.result()
