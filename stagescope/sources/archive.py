@@ -16,14 +16,12 @@ from stagescope.operators.ordered import sum_before
 from stagescope.session import max_split_bytes, scoped_settings, shuffle_partitions
 from stagescope.sources import archive_io, folders
 from stagescope.sources.catalog import RUN_FOLDER_DEPTH, SUFFIX_CODECS, UNSUPPORTED_CODECS, catalog_logs, describe_files
-from stagescope.sources.tables import small_table
+from stagescope.sources.tables import TASK_ROW_BITS, small_table
 from stagescope.sources.workspace import checkpoint, scratch_table
 
 FILE = ["log_id", "file_name"]
 
 _LISTING = "file_path string, stored_bytes bigint"
-# The low bits of ``monotonically_increasing_id``, which count the rows of one task.
-_ROW_BITS = 33
 _PIECE_BYTES = 1 << 20
 # Event logs shrink about tenfold when compressed. This only serves to give tasks similar amounts of text.
 _EXPANSION = 10
@@ -134,7 +132,7 @@ class Archive:
         plain = self._sources["text"].selectExpr(
             "file_path",
             # All splits of a file but the last have one length, so this rises with the split.
-            f"least(_metadata.file_block_start div _metadata.file_block_length, {(1 << 63 - _ROW_BITS) - 1})",
+            f"least(_metadata.file_block_start div _metadata.file_block_length, {(1 << 63 - TASK_ROW_BITS) - 1})",
             "binary(value)",
             "octet_length(value) + 1L",
             "string(null)",
@@ -164,7 +162,7 @@ class Archive:
     def numbered_lines(self) -> tuple[DataFrame, DataFrame]:
         """The lines of the readable logs with ``line_no`` running across each log, and the rejected logs."""
         lines, unreadable = self.read()
-        lines = lines.withColumn("split_no", F.shiftright("line_no", _ROW_BITS))
+        lines = lines.withColumn("split_no", F.shiftright("line_no", TASK_ROW_BITS))
         rejected = checkpoint(rejected_logs(self.files, unreadable))
         split = [*FILE, "split_no"]
         counted = lines.groupBy(*split).agg(F.expr("count(*) as line_count"), F.expr("min(line_no) as first_no"))
@@ -199,6 +197,7 @@ class Archive:
     def _as_lines(self, pieces: DataFrame) -> DataFrame:
         unended = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
         lines = rf"split(replace(replace({unended}, '\r\n', '\n'), '\r', '\n'), '\n')"
+        row_in_task = f"monotonically_increasing_id() % {1 << TASK_ROW_BITS}"
         return (
             pieces.withColumn("text", F.col("text").cast("string"))
             .selectExpr(
@@ -212,7 +211,7 @@ class Archive:
             .selectExpr("*", rf"posexplode(if(contains(text, '\n') or contains(text, '\r'), {lines}, array(text)))")
             .selectExpr(
                 *FILE,
-                f"shiftleft(split_no, {_ROW_BITS}) + monotonically_increasing_id() % {1 << _ROW_BITS} as line_no",
+                f"shiftleft(split_no, {TASK_ROW_BITS}) + {row_in_task} as line_no",
                 "col as line_text",
                 "if(pos = 0, read_bytes, null) as read_bytes",
                 "read_error",

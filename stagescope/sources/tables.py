@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from stagescope.errors import MissingColumnsError
 
+# The low bits of ``monotonically_increasing_id``, which count the rows of one task.
+TASK_ROW_BITS = 33
+
 SCHEMAS = {
     "log_lines": "log_id string, file_name string, line_no bigint, line_text string, received_at timestamp",
     "cluster_log_lines": "log_id bigint, file_name string, line_no bigint, line_text string, received_at timestamp",
@@ -55,9 +58,15 @@ def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> None
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that would leave half of the cores or more without work. A larger one is left as it is."""
+    """Spread a scan that would leave half of the cores or more without work. A larger one is left as it is.
+
+    Only splits that hold rows count, since one task reads a Parquet row group however many splits it spans.
+    Counting them reads no column, and stops as soon as there are enough.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    enough = cores // 2 + 1
+    first_rows = rows.selectExpr("monotonically_increasing_id() as id").where(f"id % {1 << TASK_ROW_BITS} = 0")
+    return rows.repartition(cores) if len(first_rows.take(enough)) < enough else rows
 
 
 def small_table(spark: SparkSession, records: Iterable[Mapping], schema: StructType | str) -> DataFrame:

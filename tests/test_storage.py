@@ -7,9 +7,10 @@ from types import SimpleNamespace
 import pytest
 
 from stagescope.errors import StagescopeError
+from stagescope.session import scoped_settings
 from stagescope.sources.batch_tables import AppendTable, GroupTable, SnapshotTable, UpsertTable
 from stagescope.sources.sinks import write_table
-from stagescope.sources.tables import small_table
+from stagescope.sources.tables import small_table, use_all_cores
 from stagescope.sources.workspace import scratch_table, shared_folder
 from tests.support import values
 
@@ -120,3 +121,12 @@ def test_an_output_replaces_an_earlier_one_but_never_someone_elses_folder(spark,
     with pytest.raises(StagescopeError, match="isn't an earlier output"):
         write_table(spark.range(1), f"{output}/theirs")
     assert spark.read.parquet(f"{output}/theirs").count() == 3
+
+
+def test_a_scan_is_spread_only_if_few_of_its_splits_hold_rows(spark, output):
+    cores = spark.sparkContext.defaultParallelism
+    one_row_group = write_table(spark.range(0, 4000, numPartitions=1), f"{output}/one")
+    many_files = write_table(spark.range(0, 4000, numPartitions=cores), f"{output}/many")
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        assert use_all_cores(one_row_group).selectExpr("spark_partition_id()").distinct().count() == cores
+        assert use_all_cores(many_files) is many_files
