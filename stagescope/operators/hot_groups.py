@@ -36,7 +36,7 @@ class HotGroups:
 
     def spread(self, rows: DataFrame, salt: str) -> DataFrame:
         """Put each row in one of its group's buckets. Rows with a null key match nothing and go anywhere."""
-        unmatchable, scatter = reduce(or_, map(F.isnull, self.keys)), row_hash(rows)
+        unmatchable, scatter = reduce(or_, map(F.isnull, self.keys)), _scatter(rows)
         return self._salted(rows, salt, lambda count: F.when(unmatchable, scatter).otherwise(F.pmod(scatter, count)))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
@@ -65,7 +65,7 @@ def _join_per_group(rows: DataFrame, lookup: DataFrame, lookup_bytes: int, keys:
         salt = unused_name("lookup_salt", rows, lookup)
         salts = min(_BUCKETS_PER_TASK * shuffle_partitions(spark), max_group_rows(spark))
         copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))).hint("merge")
-        joined = rows.withColumn(salt, F.pmod(row_hash(rows), salts)).join(copies, [*keys, salt], how).drop(salt)
+        joined = rows.withColumn(salt, F.pmod(_scatter(rows), salts)).join(copies, [*keys, salt], how).drop(salt)
     return joined.select(*[f"`{name}`" for name in dict.fromkeys([*rows.columns, *joined.columns])])
 
 
@@ -196,6 +196,11 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*[F.to_json(f"`{name}`") if "map<" in kind else f"`{name}`" for name, kind in rows.dtypes])
 
 
+def _scatter(rows: DataFrame) -> Column:
+    """What a salt is drawn from. Repeated rows share it only within one partition, and a retry draws the same."""
+    return F.xxhash64(row_hash(rows), F.spark_partition_id())
+
+
 def unused_name(wanted: str, *tables: DataFrame) -> str:
     """A name for a working column that collides with none of the tables' own."""
     taken = {column.lower() for table in tables for column in table.columns}

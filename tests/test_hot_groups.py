@@ -141,3 +141,11 @@ def test_the_broadcast_limit_counts_bytes_not_rows(spark):
         assert not fits_broadcast(spark.range(1000))
         assert not fits_broadcast(spark.range(1).selectExpr("repeat('x', 6000) as text"))
         assert not fits_broadcast(spark.range(1).selectExpr("array_repeat(0L, 1000) as numbers"))
+
+
+def test_a_hot_key_is_split_even_if_all_its_rows_are_alike(spark, as_if_huge):
+    alike = spark.range(0, 1600, numPartitions=16).selectExpr("'hot' as key", "7 as value")
+    buckets = find_hot_groups(alike, ["key"]).spread(alike, "salt").groupBy("salt").count()
+    assert max(values(buckets, "count")) <= (400,)
+    lookup = small_table(spark, [{"key": "hot", "name": "found"}], "key string, name string")
+    assert values(skew_safe_join(alike, lookup, ["key"])) == [("hot", 7, "found")] * 1600
