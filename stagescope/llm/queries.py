@@ -13,6 +13,7 @@ from stagescope.llm.language import fit_language_model, identify_languages
 from stagescope.llm.mixing import Curriculum, plan_mix, schedules_in_turn
 from stagescope.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from stagescope.llm.quality import assess_quality
+from stagescope.llm.rows import sort_evenly
 from stagescope.llm.simhash import near_duplicate_groups
 from stagescope.llm.token_files import write_token_files
 from stagescope.llm.tokenizer import tokenizer_file
@@ -92,7 +93,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the curriculum takes from each document, in the order in which training first meets them."""
     plan = plan_mix(read_documents(spark, data_dir), CURRICULUM).withColumn("first_position", F.array_min("positions"))
-    ordered = plan.orderBy(F.asc_nulls_last("first_position"), "row_key")
+    ordered = sort_evenly(plan, [F.asc_nulls_last("first_position"), "row_key"])
     return ordered.select("doc_id", "size", "source_size", "target", "taken", "first_position")
 
 

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagescope.operators.hot_groups import fits_broadcast, row_hash, skew_safe_join, unused_name
+from stagescope.operators.hot_groups import find_hot_groups, fits_broadcast, row_hash, skew_safe_join, unused_name
 from stagescope.operators.ordered import first_per_group
 from stagescope.session import shuffle_partitions
 from stagescope.sources.tables import small_table
@@ -45,25 +45,36 @@ def pick_rows(rows: DataFrame, picks: DataFrame, key: str, all_keys: DataFrame)
 
     Decisions are made on narrow tables, and this fetches the texts for them in at most one shuffle.
     ``all_keys`` is a stored table of just the key of every row, and tells whether any key is repeated.
+    A key that is picked too often for one task costs a second shuffle, which copies its row to several.
     """
     if not all_keys.groupBy(*all_keys.columns).count().where("count > 1").isEmpty():
         rank = unused_name("tie_breaker", rows)
         rows = first_per_group(rows.withColumn(rank, row_hash(rows)), [key], [rank]).drop(rank)
+        if hot := find_hot_groups(picks, [key]):
+            salt = unused_name("salt", rows, picks)
+            return hot.replicate(rows, salt).join(hot.spread(picks, salt).hint("merge"), [key, salt]).drop(salt)
     return rows.join(picks.hint("broadcast" if fits_broadcast(picks) else "merge"), key)
 
 
+def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort a whole table. Rows that tie go by the partition they came from, so that many of them span many tasks."""
+    origin = unused_name("origin", rows)
+    return rows.withColumn(origin, F.spark_partition_id()).orderBy(*order, origin).drop(origin)
+
+
 def with_totals_before(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]) -> DataFrame:
     """Add, for each of ``amounts``, its sum over all earlier rows of the whole table.
 
-    The rows are sorted into even ranges, which are summed in parallel. Only one row per range goes
-    through a single task and is broadcast. Finding the ranges reads ``rows`` an extra time.
+    The rows are sorted into even ranges, which are summed in parallel; rows that tie can span several. Only
+    one row per range goes through a single task and is broadcast. Finding the ranges reads ``rows`` an extra time.
     """
 
     def before(amount: Column, window) -> Column:
         return F.coalesce(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     part = unused_name("range_id", rows)
-    ranged = checkpoint(rows.repartitionByRange(*order).withColumn(part, F.spark_partition_id()))
+    dealt = rows.withColumn(part, F.spark_partition_id()).repartitionByRange(*order, part)
+    ranged = checkpoint(dealt.withColumn(part, F.spark_partition_id()))
     offsets = (
         ranged.groupBy(part)
         .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stagescope.llm import simple8b
 from stagescope.llm.batches import SLICE_BYTES, Batches, as_id_bytes, bounds_of, per_worker, text_slices
 from stagescope.llm.files import create_file, index_path, new_folder, open_file, part_name
-from stagescope.llm.rows import with_totals_before
+from stagescope.llm.rows import sort_evenly, with_totals_before
 from stagescope.llm.text import or_empty
 from stagescope.llm.tokenizer import Encoder
 from stagescope.session import shuffle_partitions
@@ -71,7 +71,7 @@ def write_token_files(
         _write_files, folder_uri=new_folder(spark, folder), encoder=encoder, end_id=end_id, file_bytes=file_bytes
     )
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    ordered = texts.withColumn("tie_breaker", F.xxhash64("text")).orderBy(F.asc_nulls_last("doc_id"), "tie_breaker")
+    ordered = sort_evenly(texts.withColumn("text_hash", F.xxhash64("text")), [F.asc_nulls_last("doc_id"), "text_hash"])
     ordered.mapInArrow(write, _INDEX).write.parquet(index_path(folder))
     return TokenFiles(spark, folder)
 

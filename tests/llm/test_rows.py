@@ -1,19 +1,48 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from stagescope.llm.rows import balanced_sample, content_key, with_totals_before
+from stagescope.llm.rows import balanced_sample, content_key, pick_rows, sort_evenly, with_totals_before
 from stagescope.session import scoped_settings
 from tests.llm.support import table
 from tests.support import values
 
 
-def test_totals_run_on_across_ranges(spark):
+@pytest.fixture
+def uncoalesced(spark):
     with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        totals = values(with_totals_before(spark.range(100), ["id"], {"sum": F.col("id"), "rows": F.lit(1)}))
+        yield
+
+
+@pytest.fixture
+def alike(spark):
+    return spark.range(0, 800, numPartitions=8).selectExpr("'same' as key", "'words' as text")
+
+
+def most_rows_of_a_task(rows):
+    return max(Counter(values(rows.select(F.spark_partition_id()))).values())
+
+
+def test_totals_run_on_across_ranges(spark, uncoalesced):
+    totals = values(with_totals_before(spark.range(100), ["id"], {"sum": F.col("id"), "rows": F.lit(1)}))
     assert totals == [(number, sum(range(number)), number) for number in range(100)]
 
 
+def test_rows_that_all_tie_are_summed_and_sorted_by_many_tasks(alike, uncoalesced):
+    totals = with_totals_before(alike, ["key"], {"rows": F.lit(1)})
+    assert values(totals, "rows") == list(zip(range(800)))
+    assert most_rows_of_a_task(totals) <= 200
+    assert most_rows_of_a_task(sort_evenly(alike, ["key"])) <= 200
+
+
+def test_a_row_that_is_picked_very_often_is_copied_by_many_tasks(spark, alike, uncoalesced, as_if_huge):
+    picks = spark.range(1200).selectExpr("'same' as key", "id as position")
+    picked = pick_rows(alike, picks, "key", alike.select("key"))
+    assert values(picked) == [("same", "words", position) for position in range(1200)]
+    assert most_rows_of_a_task(picked) <= 400
+
+
 def test_keys_tell_where_the_nulls_are(spark):
     rows = table(spark, "one string, other string", [("a", None), (None, "a"), (None, None), ("", ""), ("", None)])
     assert len(set(values(rows.select(content_key("one", "other"))))) == 5
