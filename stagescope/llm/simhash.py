@@ -99,7 +99,9 @@ def hamming_links(
         crowded = checkpoint(entries.groupBy(*_BUCKET).count().where(F.col("count") > bucket_size).drop("count"))
         if crowded.isEmpty():
             break
-        matches.append(probes.join(skew_safe_join(entries, crowded, _BUCKET, "left_anti").hint("merge"), _BUCKET))
+        # All fingerprints of a crowded bucket look up the same few buckets next to it, so those lookups are salted.
+        roomy = skew_safe_join(entries, crowded, _BUCKET, "left_anti")
+        matches.append(skew_safe_join(probes, roomy, _BUCKET, fits=False))
         entries = checkpoint(skew_safe_join(entries, crowded, _BUCKET, "left_semi"))
         probes = checkpoint(skew_safe_join(probes, crowded, _BUCKET, "left_semi"))
     matches.append(probes.join(entries.hint("merge"), _BUCKET))

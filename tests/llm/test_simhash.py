@@ -68,6 +68,12 @@ def test_no_link_is_lost_however_crowded_the_buckets(spark, distance, bucket_siz
     assert {tuple(sorted(pair)) for pair in values(links)} == close_pairs(prints, distance)
 
 
+def test_a_crowd_finds_a_lone_fingerprint_in_the_bucket_next_to_it(spark, as_if_huge):
+    prints = {0, *((1 << 40) | (1 << bit) for bit in range(32))}
+    links = hamming_links(table(spark, "fingerprint long", zip(prints)), bucket_size=20)
+    assert {tuple(sorted(pair)) for pair in values(links)} == close_pairs(prints, 2)
+
+
 def test_components_span_blocks(spark):
     chance = random.Random(1)
     path = chance.sample(range(100, 200), 40)
