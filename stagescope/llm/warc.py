@@ -88,6 +88,22 @@ class WarcArchive:
         read = partial(_read_records, folder_uri=qualified_uri(self.spark, self.folder))
         return ordered.sortWithinPartitions(*places.columns).mapInArrow(read, from_arrow_schema(RECORDS))
 
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """The records that a column ``record_id`` names, with their full ``payload``: a revisit gets its response's.
+
+        A repeated id gives one record, and a null or unknown one none. All revisits of a response share one read.
+        """
+        found = scratch_table(self._read_ids(wanted))
+        revisits = found.where("record_type = 'revisit'").drop("payload")
+        revisited = self._read_ids(revisits.selectExpr("refers_to_record as record_id"))
+        payloads = scratch_table(revisited.selectExpr("record_id as refers_to_record", "payload"))
+        resolved = skew_safe_join(revisits, payloads, ["refers_to_record"])
+        return found.where("record_type = 'response'").unionByName(resolved)
+
+    def _read_ids(self, wanted: DataFrame) -> DataFrame:
+        ids = checkpoint(wanted.select("record_id").distinct())
+        return self.read(skew_safe_join(self.index(), ids, ["record_id"], "left_semi"))
+
 
 def write_warc(
     pages: DataFrame,

@@ -53,6 +53,19 @@ def test_payloads_survive_and_revisits_name_their_response(archive):
     assert found[50]["url"] == "https://example.invalid/%C3%A9%20b%0D%0AWARC-Type:%20forged"
 
 
+def test_fetching_every_record_gives_every_page_back(archive, as_if_huge):
+    pages = [(number, prose(number % 40, 100).encode()) for number in range(50)]
+    assert values(archive.fetch(archive.index()), "page_id", "payload") == [*pages, (50, b"<p>")]
+
+
+def test_a_revisit_is_fetched_by_its_id_without_asking_for_its_response(spark, archive):
+    [revisit] = values(archive.index().where("page_id = 43"), "record_id")
+    wanted = table(spark, "record_id string", [revisit, revisit, (None,), ("urn:uuid:unknown",)])
+    fetched = archive.fetch(with_clashing_columns(wanted))
+    assert values(fetched, "page_id", "refers_to", "payload") == [(43, 3, prose(3, 100).encode())]
+    assert archive.fetch(wanted.limit(0)).isEmpty()
+
+
 def test_a_bundle_is_ordinary_zstandard_with_a_seek_table(archive):
     bundles = sorted(Path(archive.folder).glob("*.warc.zst"))
     stored = bundles[0].read_bytes()
