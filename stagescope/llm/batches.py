@@ -1,5 +1,6 @@
 """Running array code on columns of text, in slices of bounded size."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterator
 from typing import TypeVar
@@ -53,6 +54,8 @@ def per_worker(spark: SparkSession, value: T) -> Callable[[], T]:
     def unpacked() -> T:
         box = shipped.value
         if "packed" in box:
+            # Array code rarely sets off the collector, so the objects of earlier jobs may still be in memory.
+            gc.collect()
             box["value"] = pickle.loads(box.pop("packed"))
         return box["value"]
 

@@ -35,6 +35,8 @@ from stagescope.sources.workspace import scratch_table
 SEQUENCE_TOKENS = 2048
 SHARD_PIECES = 16_384
 
+# Smaller than usual, as the worker also holds a tokenizer and its cache.
+_SLICE_BYTES = 1 << 20
 _PLACE = ("sequence_id", "offset")
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 
@@ -58,7 +60,7 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
         pieces = as_struct(piece=piece.astype(np.int32), start=ends - lengths, length=lengths, ids=piece_ids)
         return as_lists(pieces, bounds_of(counts))
 
-    encoded = documents.withColumn("text", column_function(pieces_of, _PIECES)("text"))
+    encoded = documents.withColumn("text", column_function(pieces_of, _PIECES, _SLICE_BYTES)("text"))
     return with_fields(encoded, F.explode("text")).drop("text")
 
 

@@ -71,10 +71,10 @@ class Encoder:
             raise ValueError(f"the pre-tokens of {path} don't end where words do")
 
     def encode(self, texts: pa.Array) -> Encoded:
-        self._cache = self._cache or _SegmentCache(self._tokenize, self._cache_bytes)
+        self._cache = self._cache or _SegmentCache(self._cache_bytes)
         segments, text_bounds = _segments(texts)
         distinct = segments.dictionary_encode()
-        ids = self._cache.ids_of(distinct.dictionary).take(distinct.indices)
+        ids = self._cache.ids_of(distinct.dictionary, self._tokenize).take(distinct.indices)
         return Encoded(segments, text_bounds, ids.values.to_numpy(), ids.offsets.to_numpy())
 
     def _tokenize(self, segments: pa.Array) -> pa.ListArray:
@@ -103,13 +103,13 @@ class _SegmentCache:
     collision only costs a call of the tokenizer.
     """
 
-    def __init__(self, tokenize: Callable[[pa.Array], pa.ListArray], max_bytes: int):
-        self._tokenize, self._max_bytes = tokenize, max_bytes
+    def __init__(self, max_bytes: int):
+        self._max_bytes = max_bytes
         # Unused slots lead to entry 0, the empty text, which is never a segment.
         self._segments, self._ids = pa.array([""]), pa.array([[]], pa.list_(pa.uint32()))
         self._uses, self._entries = np.zeros(1, np.float32), np.zeros(1 << _SLOT_BITS, np.int32)
 
-    def ids_of(self, distinct: pa.Array) -> pa.ListArray:
+    def ids_of(self, distinct: pa.Array, tokenize: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
         slots = _slots(distinct)
         entries = self._entries[slots]
         missing = np.flatnonzero(pc.not_equal(self._segments.take(entries), distinct).to_numpy(zero_copy_only=False))
@@ -117,7 +117,7 @@ class _SegmentCache:
             fresh = distinct.take(missing)
             entries[missing] = self._entries[slots[missing]] = len(self._segments) + np.arange(len(missing))
             self._segments = pa.concat_arrays([self._segments, fresh])
-            self._ids = pa.concat_arrays([self._ids, self._tokenize(fresh)])
+            self._ids = pa.concat_arrays([self._ids, tokenize(fresh)])
             self._uses = np.pad(self._uses, (0, len(missing)))
         self._uses[entries] += 1
         ids = self._ids.take(entries)

@@ -1,4 +1,5 @@
 import random
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -36,3 +37,11 @@ def test_a_tokenizer_that_looks_beyond_a_segment_is_refused(tmp_path):
 def test_slices_cover_all_rows_and_cut_no_text():
     texts = pa.array(["aaaa", "", "bb", "c" * 20, "d", ""])
     assert list(text_slices(texts, 5)) == [slice(0, 3), slice(3, 4), slice(4, 6)]
+
+
+def test_a_dropped_encoder_frees_its_cache_without_waiting_for_the_collector():
+    encoder = Encoder(tokenizer_file(BYTE_VOCABULARY))
+    encoder.encode(pa.array(["some words"]))
+    alive = weakref.ref(encoder)
+    del encoder
+    assert alive() is None
