@@ -1,6 +1,7 @@
 """Quality rules: measures of a text on its own, and lines that a host repeats across its documents.
 
-Everything here is made of built-in functions. Words are never exploded into rows; only line hashes are shuffled.
+Everything here is made of built-in functions. Words are never exploded into rows, and lines are counted and matched
+by their hashes. Texts are shuffled, once, only if the places of their boilerplate are too many to broadcast.
 
 Odd rows: a null text counts as empty and is rejected as too short. Documents without a host form one host.
 Texts of any length are measured whole, in time n log n. Repeated rows each get the same verdict, and
@@ -32,20 +33,21 @@ class QualityRules:
 
     A document fails the base rules with fewer than ``min_words``, or with over ``max_repeat_percent`` of
     its words in repeated windows. A line is boilerplate in a host when it occurs in more than
-    ``max_line_documents`` *and* in over ``max_line_percent`` of the host's documents. A document is
-    depleted when its boilerplate holds over ``max_removed_percent`` of its words, or leaves fewer than
-    ``min_words``.
+    ``max_line_documents`` of its documents, however large the host is. A document is depleted when its
+    boilerplate holds over ``max_removed_percent`` of its words, or leaves fewer than ``min_words``.
+
+    Setting ``max_line_percent`` spares the lines that are in at most that share of their host's documents.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 5
-    max_line_percent: float = 0.5
+    max_line_percent: float = 0
     max_removed_percent: int = 50
 
     def __post_init__(self):
-        if self.max_line_percent <= 0:
-            raise ValueError("max_line_percent must be positive, as it bounds the boilerplate of a host")
+        if self.max_line_percent < 0:
+            raise ValueError(f"max_line_percent must be at least 0, not {self.max_line_percent}")
 
 
 def assess_quality(documents: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
@@ -78,16 +80,14 @@ def keep_good_documents(documents: DataFrame, host: str = "source", rules: Quali
     return judged.where(verdict["kept"]).withColumns(cleaned).drop(name)
 
 
-def boilerplate_lines(documents: DataFrame, host: str = "source", rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per ``host_key`` that has any: ``line_hashes``, the sorted hashes of its boilerplate.
+def _boilerplate_lines(hashed: DataFrame, rules: QualityRules) -> DataFrame:
+    """One row for each ``host_key`` and hash of a ``line`` that is boilerplate there.
 
     Documents with the same normalised lines count as one, so a page isn't the boilerplate of its own copies.
-    A list doesn't grow with its host: at 0.5 percent it has at most 200 times the lines of the host's
-    average document.
     """
     blank = F.xxhash64(F.lit(""))
-    distinct_documents = documents.select(
-        content_key(host).alias("host_key"), F.array_remove(F.array_distinct(_line_hashes()), blank).alias("lines")
+    distinct_documents = hashed.select(
+        "host_key", F.array_remove(F.array_distinct("lines"), blank).alias("lines")
     ).distinct()
     # Every document also has a null line, whose count is that of the host's documents.
     counts = checkpoint(
@@ -96,30 +96,44 @@ def boilerplate_lines(documents: DataFrame, host: str = "source", rules: Quality
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") > rules.max_line_documents)
     )
-    hosts = counts.where("line is null").selectExpr("host_key", "documents as host_documents")
-    return checkpoint(
-        skew_safe_join(counts.where("line is not null"), hosts, ["host_key"])
-        .where(100 * F.col("documents") > rules.max_line_percent * F.col("host_documents"))
-        .groupBy("host_key")
-        .agg(F.sort_array(F.collect_list("line")).alias("line_hashes"))
+    frequent = counts.where("line is not null")
+    if rules.max_line_percent:
+        hosts = counts.where("line is null").selectExpr("host_key", "documents as host_documents")
+        over_share = 100 * F.col("documents") > rules.max_line_percent * F.col("host_documents")
+        frequent = checkpoint(skew_safe_join(frequent, hosts, ["host_key"]).where(over_share))
+    return frequent.select("host_key", "line")
+
+
+def _with_boilerplate_places(documents: DataFrame, host: str, rules: QualityRules, name: str) -> DataFrame:
+    """Add as ``name`` the sorted places, from 0, of each document's boilerplate lines, or null if it has none.
+
+    Lines are matched one row at a time and regrouped per document, so no row grows with the size of a host.
+    """
+    key = unused_name("document_key", documents)
+    keyed = documents.withColumn(key, content_key(host, "text"))
+    hashed = checkpoint(keyed.select(key, content_key(host).alias("host_key"), _line_hashes().alias("lines")))
+    lines = hashed.select(key, "host_key", F.posexplode("lines").alias("place", "line"))
+    places = checkpoint(
+        skew_safe_join(lines, _boilerplate_lines(hashed, rules), ["host_key", "line"], "left_semi")
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_set("place")).alias(name))
     )
+    return skew_safe_join(keyed, places, [key], "left", sized_by=hashed).drop(key)
 
 
 def _judged(documents: DataFrame, host: str, rules: QualityRules) -> tuple[DataFrame, str]:
     """The documents with one more column, a struct of all that leads to the verdict, and that column's name."""
-    key, hashes, name = (unused_name(wanted, documents) for wanted in ("host_key", "line_hashes", "verdict"))
-    boilerplate = boilerplate_lines(documents, host, rules).toDF(key, hashes)
-    joined = skew_safe_join(documents.withColumn(key, content_key(host)), boilerplate, [key], "left")
+    places, name = (unused_name(wanted, documents) for wanted in ("boilerplate_places", "verdict"))
+    joined = _with_boilerplate_places(documents, host, rules, places)
 
-    marked_lines = F.zip_with(
+    marked_lines = F.transform(
         F.split(or_empty("text"), "\n"),
-        F.transform(_line_hashes(), lambda line: _in_sorted(line, F.col(hashes))),
-        lambda line, removed: F.struct(line.alias("line"), removed.alias("removed")),
+        lambda line, place: F.struct(line.alias("line"), _in_sorted(place, F.col(places)).alias("removed")),
     )
     facts = F.struct(_let(words_of("text"), _word_facts).alias("words"), _let(marked_lines, _line_facts).alias("lines"))
     # Spark doesn't copy a generator into the filters and projections above it, so all this is computed once.
     verdict = F.explode(F.transform(F.array(facts), lambda known: _verdict(known["words"], known["lines"], rules)))
-    return joined.withColumn(name, verdict).drop(key, hashes), name
+    return joined.withColumn(name, verdict).drop(places), name
 
 
 def _verdict(words: Column, lines: Column, rules: QualityRules) -> Column:

@@ -17,11 +17,9 @@ distinct_docs as (
 ),
 boilerplate as (
     select source, bare
-    from (
-        select source, host_documents, unnest(bares) as bare
-        from (select *, count(*) over (partition by source) as host_documents from distinct_docs))
-    group by source, host_documents, bare
-    having count(*) > 5 and 200 * count(*) > host_documents
+    from (select source, unnest(bares) as bare from distinct_docs)
+    group by source, bare
+    having count(*) > 5
 ),
 line_facts as (
     select doc,

@@ -69,6 +69,32 @@ def test_a_line_in_a_small_share_of_a_large_host_stays(spark):
     assert values(assessed, "doc_id", "n_removed_lines") == [(number, int(number >= 10)) for number in range(100)]
 
 
-def test_a_share_of_zero_is_refused():
+def test_the_document_limit_does_not_grow_with_the_host(spark, tmp_path):
+    in_six, in_five = prose(5000, 70), prose(5001, 70)
+    rows = [
+        *(document(number, f"{prose(number, 60)}\n{in_six}") for number in range(6)),
+        *(document(number, f"{prose(number, 60)}\n{in_five}") for number in range(6, 11)),
+        *(document(number, prose(number, 60)) for number in range(11, 1500)),
+    ]
+    given = documents(spark, rows)
+    given.write.parquet(f"{tmp_path}/documents.parquet")
+    verdicts = quality_verdicts(spark, str(tmp_path))
+    found = values(verdicts.where("n_removed_lines > 0"), "doc_id", "n_removed_words", "kept")
+    assert found == [(number, 70, False) for number in range(6)]
+    assert_same_rows(verdicts, expected(str(tmp_path), "quality_verdicts"))
+    assert values(keep_good_documents(given), "doc_id") == [(number,) for number in range(6, 1500)]
+
+
+def test_hot_lines_and_copies_are_cleaned_per_host_without_a_broadcast(spark, as_if_huge):
+    bodies = [prose(min(number, 40), 5) for number in range(100)]
+    rows = [document(number, f"Menu\n{body}\n\nmenu!") for number, body in enumerate(bodies)]
+    elsewhere = f"Menu\n{bodies[-1]}\n\nmenu!"
+    assessed = assess_quality(documents(spark, [*rows, document(100, elsewhere, source=None)]))
+    cleaned = [(number, f"{body}\n", 2) for number, body in enumerate(bodies)]
+    assert values(assessed, "doc_id", "clean_text", "n_removed_lines") == [*cleaned, (100, elsewhere, 0)]
+
+
+def test_a_share_may_be_zero_but_not_negative():
+    assert QualityRules(max_line_percent=0) == QualityRules()
     with pytest.raises(ValueError, match="max_line_percent"):
-        QualityRules(max_line_percent=0)
+        QualityRules(max_line_percent=-1)
