@@ -25,6 +25,9 @@ _LISTING = "file_path string, stored_bytes bigint"
 _PIECE_BYTES = 1 << 20
 # Event logs shrink about tenfold when compressed. This only serves to give tasks similar amounts of text.
 _EXPANSION = 10
+# Opening a file is taken to cost as much as parsing this much text. Spark's own 4 MB would give a task only
+# 16 logs however small they are, and starting it would take longer than reading them.
+_OPEN_COST_BYTES = 128 << 10
 _BYTE_ORDER_MARK_BYTES = 3
 
 # Plain files go through the text source. Those that it would decode by their suffix, and not strictly, come
@@ -150,7 +153,11 @@ class Archive:
         ``decode`` may drop no column but ``line_text``. Every listed byte is accounted for: that shows
         the files that have vanished, and those from which the text source took a byte-order mark.
         """
-        with scoped_settings(self.spark, {"spark.sql.files.maxPartitionBytes": str(max_split_bytes(self.spark))}):
+        splits = {
+            "spark.sql.files.maxPartitionBytes": str(max_split_bytes(self.spark)),
+            "spark.sql.files.openCostInBytes": str(_OPEN_COST_BYTES),
+        }
+        with scoped_settings(self.spark, splits):
             stored = scratch_table(decode(self.lines()))
         odd = self._odd_files(stored)
         if not (marked := odd.where("read_error is null")).isEmpty():

@@ -149,6 +149,17 @@ def test_where_a_file_is_split_does_not_matter(spark, tmp_path, split_bytes):
         ]
 
 
+@pytest.mark.parametrize(("suffix", "pack"), [("", bytes), (".gz", gzip.compress)])
+def test_many_small_logs_share_a_task(spark, tmp_path, suffix, pack):
+    texts = {f"app-{number}{suffix}": f"line {number}" for number in range(200)}
+    root = lay_out(tmp_path, {name: pack(text.encode()) for name, text in texts.items()})
+    before = spark.conf.getAll
+    lines, unreadable = Archive.open(spark, root, depth=1).read()
+    assert values(lines, "log_id", "line_text") == sorted(texts.items()) and unreadable.isEmpty()
+    assert len(lines.inputFiles()) <= spark.sparkContext.defaultParallelism + 1
+    assert spark.conf.getAll == before
+
+
 def test_plain_logs_are_scanned_without_python(spark, tmp_path):
     root = lay_out(tmp_path, {"app": log_bytes(skewed_stage()), "roll/events_1_b": b"{}", "roll/appstatus_b": b""})
     plan = Archive.open(spark, root, depth=1).lines()._jdf.queryExecution().executedPlan().toString()
