@@ -3,6 +3,7 @@
 One long-lived application, one very wide stage or one join key can hold a third of a table.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -12,7 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from stagescope.session import broadcasts_allowed, max_broadcast_bytes, max_group_rows, shuffle_partitions
+from stagescope.session import (
+    broadcasts_allowed,
+    max_broadcast_bytes,
+    max_group_rows,
+    rows_per_task,
+    shuffle_partitions,
+)
 from stagescope.sources.workspace import checkpoint
 
 LEFT_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
@@ -79,6 +86,19 @@ def _oversized(sizes: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     return None if hot.isEmpty() else HotGroups(list(keys), hot, measure_bytes(hot))
 
 
+def shuffle_by(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle ``row_count`` rows by ``keys``, so that a larger table makes more tasks instead of larger ones.
+
+    Adaptive execution adds no partitions here, and merges them by compressed bytes, which take many times the
+    room in a sort or a hash table. So it is left to decide only for a table that fits one task.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(row_count / rows_per_task(spark))
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagescope.errors import ResultMismatchError
-from stagescope.operators.hot_groups import many_to_many_join, skew_safe_join
+from stagescope.operators.hot_groups import many_to_many_join, shuffle_by, skew_safe_join
 from stagescope.sources.workspace import checkpoint, scratch_table
 
 # Given how many rows two results have in common, whether either has any beyond those.
@@ -22,16 +22,19 @@ def compare_tables(results: Mapping[str, DataFrame], baseline: str, name: str =
     """Compare a few named tables with one of them in both directions, all in a single shuffle.
 
     One row per table. ``left_only`` is 1 if the baseline has a row more often, ``right_only`` if
-    the table has.
+    the table has. The tables are counted first to size the shuffle, so store any that are costly to compute.
     """
     columns = results[baseline].columns
+    cells = [f"cell_{at}" for at in range(len(columns))]
     tagged = [
-        rows.select(F.struct(*[rows[column] for column in columns]).alias("row"), F.lit(at).alias("source"))
+        rows.select(*[rows[column] for column in columns], F.lit(at)).toDF(*cells, "source")
         for at, rows in enumerate(results.values())
     ]
+    together = reduce(DataFrame.union, tagged)
+    # Few rows of a table are equal, so grouping before the shuffle would hold a whole split and save nothing.
     copies = (
-        reduce(DataFrame.union, tagged)
-        .groupBy("row")
+        shuffle_by(together, cells, together.count())
+        .groupBy(*cells)
         .agg(*[F.expr(f"count_if(source = {at}) as copies_{at}") for at in range(len(results))])
     )
     in_baseline = f"copies_{list(results).index(baseline)}"

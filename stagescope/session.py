@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.stagescope.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.stagescope.maxBroadcastBytes"
 MAX_SPLIT_BYTES = "spark.stagescope.maxSplitBytes"
+ROWS_PER_TASK = "spark.stagescope.rowsPerTask"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -56,6 +57,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows a task should get on average, where it has to hold them to sort or group them."""
+    return int(spark.conf.get(ROWS_PER_TASK, "250000"))
+
+
 def broadcasts_allowed(spark: SparkSession) -> bool:
     """Whether tables of data may be broadcast at all. A list of hot keys is held to the size limit alone."""
     return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
