@@ -78,7 +78,11 @@ def _join_per_group(rows: DataFrame, lookup: DataFrame, lookup_bytes: int, keys:
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups | None:
     """Count rows per key, reading the key columns only. None if every group fits one task."""
-    return _oversized(rows.groupBy(*keys).agg(F.expr("count(*) as group_rows")), keys)
+    return _oversized(_group_sizes(rows, keys), keys)
+
+
+def _group_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.expr("count(*) as group_rows"))
 
 
 def _oversized(sizes: DataFrame, keys: Sequence[str]) -> HotGroups | None:
@@ -109,13 +113,17 @@ def by_group_size(
 
     ``ordinary`` gets the groups that are known to be small, already shuffled by ``keys``, so that any
     grouping or window within them costs no further shuffle. ``hot`` gets the others, if there are any,
-    still spread over the cluster.
+    still spread over the cluster. The count that tells them apart also sizes that shuffle.
     """
-    found = find_hot_groups(rows, keys)
-    if found is None:
-        return ordinary(rows.repartition(*keys))
-    small, large = found.split(rows)
-    return ordinary(small.repartition(*keys)).unionByName(hot(large))
+    sizes = checkpoint(_group_sizes(rows, keys))
+    is_hot = f"group_rows > {max_group_rows(rows.sparkSession)}"
+    hot_count, small_rows = sizes.selectExpr(
+        f"count_if({is_hot})", f"coalesce(sum(group_rows) filter (where not {is_hot}), 0)"
+    ).first()
+    if not hot_count:
+        return ordinary(shuffle_by(rows, keys, small_rows))
+    small, large = _oversized(sizes, keys).split(rows)
+    return ordinary(shuffle_by(small, keys, small_rows)).unionByName(hot(large))
 
 
 def above_group_minimum(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

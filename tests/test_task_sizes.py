@@ -7,7 +7,7 @@ from stagescope.operators.logs import DecodedLogs
 from stagescope.session import ROWS_PER_TASK, scoped_settings
 from stagescope.sources.archive import Archive
 from stagescope.sources.recording import recorded_events
-from tests.support import records, write_tables
+from tests.support import at, records, stage, task, write_tables
 
 ROWS = 3000
 SHARE = 250
@@ -42,3 +42,27 @@ def test_join_results_are_compared_in_small_tasks(measured, join_input):
     totals = [(row["row_count"], row["fact_value_sum"], row["dim_value_sum"], row["results_equal"]) for row in rows]
     assert totals == [(ROWS, 2 * ROWS, 3 * ROWS, True)] * 3
     assert largest <= MOST_ROWS
+
+
+@pytest.fixture(scope="module")
+def fleet(tmp_path_factory) -> str:
+    """Ten applications on ten days, each with the same ten stages of 30 tasks, skewed by their first."""
+    stages = [(f"app-{day}", day, stage_id) for day in range(10) for stage_id in range(10)]
+    return write_tables(
+        tmp_path_factory.mktemp("fleet"),
+        stage_records=[
+            stage(stage_id, f"step {stage_id}", log_id=log_id, submitted_at=at(days=day))
+            for log_id, day, stage_id in stages
+        ],
+        task_records=[
+            task(task_id, size, log_id=log_id, stage_id=stage_id, shuffle_read_bytes=size, launched_at=at(days=day))
+            for log_id, day, stage_id in stages
+            for task_id, size in enumerate([900] + [100] * 29)
+        ],
+    )
+
+
+def test_anomalies_are_scored_in_small_tasks(measured, fleet):
+    rows, largest = measured(jobs.stage_anomaly_scores, fleet)
+    assert [(row["learned_from"], row["anomaly_score"]) for row in rows] == [(10, pytest.approx(0))] * 100
+    assert largest <= MOST_ROWS
