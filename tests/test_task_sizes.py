@@ -7,7 +7,7 @@ from stagescope.operators.logs import DecodedLogs
 from stagescope.session import ROWS_PER_TASK, scoped_settings
 from stagescope.sources.archive import Archive
 from stagescope.sources.recording import recorded_events
-from tests.support import at, records, stage, task, write_tables
+from tests.support import assert_same_rows, at, expected, records, stage, task, write_tables
 
 ROWS = 3000
 SHARE = 250
@@ -66,3 +66,10 @@ def test_anomalies_are_scored_in_small_tasks(measured, fleet):
     rows, largest = measured(jobs.stage_anomaly_scores, fleet)
     assert [(row["learned_from"], row["anomaly_score"]) for row in rows] == [(10, pytest.approx(0))] * 100
     assert largest <= MOST_ROWS
+
+
+def test_tail_times_are_swept_in_small_tasks(measured, fleet):
+    rows, largest = measured(jobs.stage_tail_time, fleet)
+    assert_same_rows(rows, expected(fleet, "stage_tail_time"))
+    assert [row["solo_ms"] for row in rows] == [800] * 100
+    assert largest <= MOST_ROWS
