@@ -44,6 +44,12 @@ def test_join_results_are_compared_in_small_tasks(measured, join_input):
     assert largest <= MOST_ROWS
 
 
+def test_profiled_joins_are_compared_in_small_tasks(measured, join_input):
+    rows, largest = measured(jobs.profile_join_mitigations, join_input)
+    assert [(row["row_count"], row["results_equal"], row["task_count"]) for row in rows] == [(ROWS, True, 32)] * 3
+    assert largest <= MOST_ROWS
+
+
 @pytest.fixture(scope="module")
 def fleet(tmp_path_factory) -> str:
     """Ten applications on ten days, each with the same ten stages of 30 tasks, skewed by their first."""
