@@ -79,3 +79,10 @@ def test_tail_times_are_swept_in_small_tasks(measured, fleet):
     assert_same_rows(rows, expected(fleet, "stage_tail_time"))
     assert [row["solo_ms"] for row in rows] == [800] * 100
     assert largest <= MOST_ROWS
+
+
+def test_recurring_findings_are_measured_in_small_tasks(measured, fleet):
+    rows, largest = measured(jobs.recurring_stage_findings, fleet)
+    assert_same_rows(rows, expected(fleet, "recurring_stage_findings"))
+    assert [row["flagged_logs"] for row in rows] == [10] * 10
+    assert largest <= MOST_ROWS
