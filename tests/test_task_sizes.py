@@ -86,3 +86,10 @@ def test_recurring_findings_are_measured_in_small_tasks(measured, fleet):
     assert_same_rows(rows, expected(fleet, "recurring_stage_findings"))
     assert [row["flagged_logs"] for row in rows] == [10] * 10
     assert largest <= MOST_ROWS
+
+
+def test_the_daily_trend_is_measured_in_small_tasks(measured, fleet):
+    rows, largest = measured(jobs.daily_finding_trend, fleet)
+    assert_same_rows(rows, expected(fleet, "daily_finding_trend"))
+    assert [row["skew_stages"] for row in rows] == [10] * 10
+    assert largest <= MOST_ROWS
