@@ -17,7 +17,9 @@ from stagescope.session import (
     broadcasts_allowed,
     max_broadcast_bytes,
     max_group_rows,
+    rows_per_split,
     rows_per_task,
+    scoped_settings,
     shuffle_partitions,
 )
 from stagescope.sources.workspace import checkpoint
@@ -103,6 +105,20 @@ def shuffle_by(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFram
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
+def from_small_splits(summary: DataFrame, row_count: int) -> DataFrame:
+    """Have a summary scan its tables of ``row_count`` rows in more splits as they grow, instead of larger ones.
+
+    Spark cuts splits by compressed bytes, and a task that feeds a shuffle of many partitions holds its whole split.
+    Splits are only cut when an action runs, so a summary that needs smaller ones is computed at once.
+    """
+    spark, setting = summary.sparkSession, "spark.sql.files.minPartitionNum"
+    splits = math.ceil(row_count / rows_per_split(spark))
+    if splits <= int(spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism):
+        return summary
+    with scoped_settings(spark, {setting: str(splits)}):
+        return checkpoint(summary)
+
+
 def by_group_size(
     rows: DataFrame,
     keys: Sequence[str],

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stagescope.functions.numbers import power_of_two_floor
 from stagescope.model import STAGE
-from stagescope.operators.hot_groups import above_group_minimum
+from stagescope.operators.hot_groups import above_group_minimum, from_small_splits
 from stagescope.operators.ordered import with_running_total
 from stagescope.operators.quantiles import aggregate_with_quantiles
 from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, uneven_bytes, uneven_records
@@ -130,7 +130,8 @@ def stage_tail_time(spark: SparkSession, data_dir: str) -> DataFrame:
     Starts and ends are swept in time order. A stretch with one task running adds its end and subtracts
     its start, so no point in time needs to know the next.
     """
-    timed = read_table(spark, data_dir, "task_records").where("launched_at is not null and duration_ms > 0")
+    exported = read_table(spark, data_dir, "task_records")
+    timed = exported.where("launched_at is not null and duration_ms > 0")
 
     def as_changes(tasks: DataFrame) -> DataFrame:
         return (
@@ -145,7 +146,7 @@ def stage_tail_time(spark: SparkSession, data_dir: str) -> DataFrame:
         ended_or_began = f"int(running - change {condition}) - int(running {condition})"
         return F.expr(f"bigint(sum(cast(at_ms as decimal(19, 0)) * ({ended_or_began})))")
 
-    return (
+    tails = (
         with_running_total(timed, STAGE, ["at_ms"], F.col("change"), "running", as_changes)
         .groupBy(*STAGE)
         .agg(
@@ -156,6 +157,7 @@ def stage_tail_time(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("max(running) as peak_tasks"),
         )
     )
+    return from_small_splits(tails, exported.count())
 
 
 def small_input_stages(

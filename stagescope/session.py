@@ -62,6 +62,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
+def rows_per_split(spark: SparkSession) -> int:
+    """How many rows a task should scan into a shuffle: several tasks' worth, to keep its blocks from getting tiny."""
+    return 8 * rows_per_task(spark)
+
+
 def broadcasts_allowed(spark: SparkSession) -> bool:
     """Whether tables of data may be broadcast at all. A list of hot keys is held to the size limit alone."""
     return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")

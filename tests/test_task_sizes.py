@@ -1,5 +1,6 @@
 """A larger table has to make more tasks, not larger ones. The sizes come from Spark's own event log."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from stagescope import jobs
@@ -13,6 +14,9 @@ ROWS = 3000
 SHARE = 250
 # Hashing doesn't deal rows out evenly.
 MOST_ROWS = 3 * SHARE
+MANY_ROWS = 18_000
+# A split aims at eight shares, but is cut by bytes and ends with a row group.
+MOST_SPLIT_ROWS = 12 * SHARE
 
 
 @pytest.fixture
@@ -93,3 +97,52 @@ def test_the_daily_trend_is_measured_in_small_tasks(measured, fleet):
     assert_same_rows(rows, expected(fleet, "daily_finding_trend"))
     assert [row["skew_stages"] for row in rows] == [10] * 10
     assert largest <= MOST_ROWS
+
+
+@pytest.fixture
+def buffered(spark, tmp_path):
+    """Run a job, and return its rows and the most rows that any one of its tasks fed into a shuffle."""
+
+    def measure(job, data_dir):
+        # Spark cuts no split smaller than its charge for opening a file, which exceeds these tables.
+        settings = {ROWS_PER_TASK: str(SHARE), "spark.sql.files.openCostInBytes": "1"}
+        with scoped_settings(spark, settings), recorded_events(spark, str(tmp_path)):
+            rows = records(job(spark, data_dir))
+        assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+        lines = Archive.open(spark, str(tmp_path), depth=1).lines()
+        written = """regexp_extract(line_text, '"Shuffle Records Written":([0-9]+)')"""
+        return rows, lines.selectExpr(f"max(try_cast({written} as bigint))").first()[0]
+
+    return measure
+
+
+def in_small_row_groups(data_dir: str, table: str) -> str:
+    path = f"{data_dir}/{table}.parquet"
+    pq.write_table(pq.read_table(path), path, row_group_size=SHARE, use_dictionary=False, compression="none")
+    return data_dir
+
+
+@pytest.fixture(scope="module")
+def large_fleet(tmp_path_factory) -> str:
+    """Sixty applications on sixty days, each with the same ten stages of 30 tasks, skewed by their first."""
+    stages = [(f"app-{day}", day, stage_id) for day in range(60) for stage_id in range(10)]
+    data_dir = write_tables(
+        tmp_path_factory.mktemp("large_fleet"),
+        stage_records=[
+            stage(stage_id, f"step {stage_id}", log_id=log_id, submitted_at=at(days=day))
+            for log_id, day, stage_id in stages
+        ],
+        task_records=[
+            task(task_id, size, log_id=log_id, stage_id=stage_id, shuffle_read_bytes=size, launched_at=at(days=day))
+            for log_id, day, stage_id in stages
+            for task_id, size in enumerate([900] + [100] * 29)
+        ],
+    )
+    return in_small_row_groups(data_dir, "task_records")
+
+
+def test_tail_times_are_scanned_in_small_splits(buffered, large_fleet):
+    rows, largest = buffered(jobs.stage_tail_time, large_fleet)
+    assert_same_rows(rows, expected(large_fleet, "stage_tail_time"))
+    assert sum(row["timed_tasks"] for row in rows) == MANY_ROWS
+    assert largest <= MOST_SPLIT_ROWS
