@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagescope.operators.hot_groups import require_left_preserving, row_hash, unused_name
+from stagescope.operators.hot_groups import from_small_splits, require_left_preserving, row_hash, unused_name
 
 SALT_BUCKETS = 16
 
@@ -17,7 +17,8 @@ EVEN_SHARES = 32
 def find_hot_keys(rows: DataFrame, key: str, shares: int = EVEN_SHARES) -> dict[Any, int]:
     """The hot keys with their row counts, heaviest first. There can be no more of them than ``shares``."""
     keys = rows.select(F.col(key).alias("key")).where("key is not null")
-    hot = keys.groupBy("key").count().where(F.col("count") * shares >= keys.count())
+    row_count = keys.count()
+    hot = from_small_splits(keys.groupBy("key").count().where(F.col("count") * shares >= row_count), row_count)
     return dict(hot.orderBy(F.desc("count"), "key").take(shares))
 
 

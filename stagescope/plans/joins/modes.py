@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stagescope.errors import ResultMismatchError
 from stagescope.model import JOIN_RESULT
 from stagescope.operators.joins import SALT_BUCKETS, forecast_join, hash_partition, merge_join, salted_join
-from stagescope.session import scoped_settings, shuffle_partitions
+from stagescope.session import rows_per_split, scoped_settings, shuffle_partitions
 from stagescope.sources.sinks import write_json, write_table
 from stagescope.sources.tables import read_table, small_table
 from stagescope.sources.workload import HOT_KEY, SkewedWorkload
@@ -111,7 +111,8 @@ def run_join(
     with scoped_settings(spark, settings):
         in_force = {name: spark.conf.get(name) for name in settings}
         started = time.perf_counter()
-        result = write_table(joined.select(*JOIN_RESULT), f"{folder}/result")
+        # A hot key compresses into very few row groups, which would pass its skew on to every reader.
+        result = write_table(joined.select(*JOIN_RESULT), f"{folder}/result", rows_per_file=rows_per_split(spark))
         return JoinRun(mode, folder, result, in_force, time.perf_counter() - started)
 
 

@@ -19,9 +19,12 @@ def claim(spark: SparkSession, path: str) -> None:
         folders.touch(spark, marker)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store rows as Parquet and return them as read back."""
-    _replacing(rows, path).partitionBy(*partition_by).parquet(path)
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int | None = None
+) -> DataFrame:
+    """Store rows as Parquet and return them as read back. A task starts a new file after ``rows_per_file``."""
+    options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    _replacing(rows, path).options(**options).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -4,10 +4,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from stagescope import jobs
+from stagescope.operators.joins import find_hot_keys
 from stagescope.operators.logs import DecodedLogs
+from stagescope.plans.joins.comparison import verify_runs
+from stagescope.plans.joins.modes import MODES, join_tables, run_join
 from stagescope.session import ROWS_PER_TASK, scoped_settings
 from stagescope.sources.archive import Archive
 from stagescope.sources.recording import recorded_events
+from stagescope.sources.tables import read_table
 from tests.support import assert_same_rows, at, expected, records, stage, task, write_tables
 
 ROWS = 3000
@@ -146,3 +150,27 @@ def test_tail_times_are_scanned_in_small_splits(buffered, large_fleet):
     assert_same_rows(rows, expected(large_fleet, "stage_tail_time"))
     assert sum(row["timed_tasks"] for row in rows) == MANY_ROWS
     assert largest <= MOST_SPLIT_ROWS
+
+
+def test_a_hot_key_is_stored_and_compared_in_small_splits(spark, buffered, tables, output):
+    data_dir = tables(
+        join_facts=[{"fact_id": number, "join_key": 0, "fact_value": 2} for number in range(MANY_ROWS)],
+        join_dims=[{"join_key": 0, "dim_value": 3}],
+    )
+    with scoped_settings(spark, {ROWS_PER_TASK: str(SHARE)}):
+        runs = [run_join(*join_tables(spark, data_dir), mode, output) for mode in MODES]
+    rows, largest = buffered(lambda *_: verify_runs(runs), data_dir)
+    assert [(row["row_count"], row["results_equal"]) for row in rows] == [(MANY_ROWS, True)] * 3
+    assert largest <= MOST_SPLIT_ROWS
+
+
+def test_hot_keys_are_counted_in_small_splits(buffered, tables):
+    facts = [{"fact_id": number, "join_key": number if number % 10 else 0} for number in range(MANY_ROWS)]
+
+    def hot_keys(spark, data_dir):
+        found = find_hot_keys(read_table(spark, data_dir, "join_facts"), "join_key")
+        return spark.createDataFrame(list(found.items()), "key bigint, rows bigint")
+
+    rows, largest = buffered(hot_keys, in_small_row_groups(tables(join_facts=facts), "join_facts"))
+    assert rows == [{"key": 0, "rows": MANY_ROWS // 10}]
+    assert largest <= MOST_SPLIT_ROWS
