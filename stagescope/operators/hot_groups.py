@@ -124,22 +124,26 @@ def by_group_size(
     keys: Sequence[str],
     ordinary: Callable[[DataFrame], DataFrame],
     hot: Callable[[DataFrame], DataFrame],
+    summarizes: bool = False,
 ) -> DataFrame:
     """Compute the same thing in two ways, and unite the results.
 
     ``ordinary`` gets the groups that are known to be small, already shuffled by ``keys``, so that any
     grouping or window within them costs no further shuffle. ``hot`` gets the others, if there are any,
-    still spread over the cluster. The count that tells them apart also sizes that shuffle.
+    still spread over the cluster. The count that tells them apart also sizes that shuffle, and the scan
+    before it if the computation ``summarizes`` each group in one row, which is cheap to store.
     """
     sizes = checkpoint(_group_sizes(rows, keys))
     is_hot = f"group_rows > {max_group_rows(rows.sparkSession)}"
     hot_count, small_rows = sizes.selectExpr(
         f"count_if({is_hot})", f"coalesce(sum(group_rows) filter (where not {is_hot}), 0)"
     ).first()
-    if not hot_count:
-        return ordinary(shuffle_by(rows, keys, small_rows))
-    small, large = _oversized(sizes, keys).split(rows)
-    return ordinary(shuffle_by(small, keys, small_rows)).unionByName(hot(large))
+    if hot_count:
+        small, large = _oversized(sizes, keys).split(rows)
+        result = ordinary(shuffle_by(small, keys, small_rows)).unionByName(hot(large))
+    else:
+        result = ordinary(shuffle_by(rows, keys, small_rows))
+    return from_small_splits(result, small_rows) if summarizes else result
 
 
 def above_group_minimum(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

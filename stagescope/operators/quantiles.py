@@ -44,7 +44,7 @@ def aggregate_with_quantiles(
         found = counted.groupBy(*keys).agg(*[_quantile(column, at).alias(name) for name, at in quantiles.items()])
         return totals.join(checkpoint(found), list(keys), "left")
 
-    return by_group_size(rows, keys, in_one_task, across_tasks)
+    return by_group_size(rows, keys, in_one_task, across_tasks, summarizes=True)
 
 
 def _quantile(column: str, fraction: float) -> Column:

@@ -74,7 +74,8 @@ def stage_stats(
     """One row per stage with its totals, exact time quantiles and unrounded signals.
 
     Everything comes from one aggregation, to which ``extra`` adds further aggregates. Spark prunes
-    whatever the caller doesn't select, down to the columns of the scan.
+    whatever the caller doesn't select, down to the columns of the scan, unless the table is so large
+    that it needs smaller splits than Spark's own. Then all statistics are computed at once.
     """
     quantiles, aggregates = {"median_task_ms": 0.5, "p95_task_ms": 0.95}, [*map(F.expr, _MEASURES), *extra]
     measured = aggregate_with_quantiles(clean_tasks(tasks), keys, "duration_ms", quantiles, aggregates, deduplicate)

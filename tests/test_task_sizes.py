@@ -174,3 +174,10 @@ def test_hot_keys_are_counted_in_small_splits(buffered, tables):
     rows, largest = buffered(hot_keys, in_small_row_groups(tables(join_facts=facts), "join_facts"))
     assert rows == [{"key": 0, "rows": MANY_ROWS // 10}]
     assert largest <= MOST_SPLIT_ROWS
+
+
+def test_recurring_findings_are_scanned_in_small_splits(buffered, large_fleet):
+    rows, largest = buffered(jobs.recurring_stage_findings, large_fleet)
+    assert_same_rows(rows, expected(large_fleet, "recurring_stage_findings"))
+    assert [row["flagged_logs"] for row in rows] == [60] * 10
+    assert largest <= MOST_SPLIT_ROWS
