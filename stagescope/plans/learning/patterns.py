@@ -12,7 +12,7 @@ from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, finding_l
 from stagescope.operators.stage_stats import IS_COMPARABLE
 from stagescope.plans.learning.training import feature_vector, in_fixed_order
 from stagescope.plans.stages.diagnosis import exported_stage_stats
-from stagescope.plans.stages.reports import exported_stages
+from stagescope.plans.stages.reports import with_stage_records
 from stagescope.sources.sinks import write_table
 from stagescope.sources.workspace import checkpoint, output_folder
 
@@ -103,8 +103,7 @@ def stage_anomaly_scores(
     output = output_folder(spark, output_dir, "stage_anomaly_scores")
     habits = ", ".join(f"'{name}', log1p({formula})" for name, formula in HABITS.items())
     executions = checkpoint(
-        exported_stage_stats(spark, data_dir)
-        .join(exported_stages(spark, data_dir, "stage_name"), STAGE)
+        with_stage_records(exported_stage_stats(spark, data_dir), data_dir, "stage_name")
         .select(*STAGE, "stage_name", finding_list(thresholds).alias("codes"), F.expr(f"map({habits}) as habits"))
     )
     norms = write_table(learn_norms(executions, min_executions), f"{output}/norms")

@@ -10,7 +10,7 @@ from stagescope.operators.graphs import trace_to_roots
 from stagescope.operators.hot_groups import many_to_many_join, skew_safe_join
 from stagescope.operators.ordered import with_previous_values
 from stagescope.plans.stages.measures import exported_tasks
-from stagescope.plans.stages.reports import exported_stages
+from stagescope.plans.stages.reports import with_stage_records
 from stagescope.sources.tables import read_table
 from stagescope.sources.workspace import checkpoint
 
@@ -89,8 +89,7 @@ def stage_regressions(
     """Spot stages of recurring workloads that took much more task time per input row than in recent runs."""
     task_time = exported_tasks(spark, data_dir).groupBy(*STAGE).agg(F.expr("sum(duration_ms) as task_ms"))
     per_name = checkpoint(
-        exported_stages(spark, data_dir, "stage_name")
-        .join(task_time, STAGE)
+        with_stage_records(task_time, data_dir, "stage_name")
         .groupBy(*LOG, "stage_name")
         .agg(F.expr("sum(task_ms) as task_ms"))
     )

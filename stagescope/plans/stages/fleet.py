@@ -9,7 +9,7 @@ from stagescope.model import LOG, STAGE
 from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, diagnose, finding_counts, finding_list
 from stagescope.operators.stage_stats import IS_COMPARABLE
 from stagescope.plans.stages.diagnosis import exported_stage_stats
-from stagescope.plans.stages.reports import exported_stages
+from stagescope.plans.stages.reports import with_stage_records
 from stagescope.sources.workspace import checkpoint
 
 
@@ -40,8 +40,7 @@ def recurring_stage_findings(
     spark: SparkSession, data_dir: str, *, min_logs: int = 2, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Find the places in user code that get the same finding in several applications, with the worst case."""
-    names = exported_stages(spark, data_dir, "stage_name")
-    stages = exported_stage_stats(spark, data_dir).where(IS_COMPARABLE).join(names, STAGE)
+    stages = with_stage_records(exported_stage_stats(spark, data_dir).where(IS_COMPARABLE), data_dir, "stage_name")
     # Every stage has exactly one row of order 0 or 1, and a name has at most four rows after grouping.
     named_stages = F.sum("first_rows").over(Window.partitionBy("stage_name"))
     return (
@@ -68,11 +67,9 @@ def daily_finding_trend(
     spark: SparkSession, data_dir: str, *, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Count skewed and memory-pressed stages per UTC day, with the skewed share of the last seven days."""
-    submitted = exported_stages(spark, data_dir, "submitted_at").dropna()
     days = (
-        exported_stage_stats(spark, data_dir)
-        .where(IS_COMPARABLE)
-        .join(submitted, STAGE)
+        with_stage_records(exported_stage_stats(spark, data_dir).where(IS_COMPARABLE), data_dir, "submitted_at")
+        .where("submitted_at is not null")
         .groupBy(utc_date("submitted_at").alias("day"))
         .agg(F.struct(F.expr("count(*) as stage_count"), *finding_counts(thresholds)).alias("counts"))
     )

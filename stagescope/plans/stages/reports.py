@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stagescope.functions.numbers import ratio
 from stagescope.functions.text import stage_name_or_default
 from stagescope.model import LOG, STAGE, TASK_METRICS
+from stagescope.operators.hot_groups import shuffle_by
 from stagescope.operators.ordered import top_per_group
 from stagescope.operators.report import report_outline, write_report
 from stagescope.operators.rules import DATA_SKEW, DEFAULT_THRESHOLDS, Thresholds, finding_list, rules
@@ -20,7 +21,16 @@ _DESCRIPTION = ["stage_attempt_id", "stage_name", "stage_status"]
 
 def exported_stages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Every exported stage once, with the given columns."""
-    return read_table(spark, data_dir, "stage_records").select(*STAGE, *columns).distinct()
+    records = read_table(spark, data_dir, "stage_records").select(*STAGE, *columns)
+    return shuffle_by(records, STAGE, records.count()).distinct()
+
+
+def with_stage_records(measured: DataFrame, data_dir: str, *columns: str) -> DataFrame:
+    """The measured stages that have an exported record, with the given columns of it.
+
+    Spark would broadcast the records by their compressed size, and every task would hold the whole fleet's.
+    """
+    return measured.join(exported_stages(measured.sparkSession, data_dir, *columns).hint("merge"), STAGE)
 
 
 def _with_descriptions(measured: DataFrame, data_dir: str) -> DataFrame:

@@ -181,3 +181,24 @@ def test_recurring_findings_are_scanned_in_small_splits(buffered, large_fleet):
     assert_same_rows(rows, expected(large_fleet, "recurring_stage_findings"))
     assert [row["flagged_logs"] for row in rows] == [60] * 10
     assert largest <= MOST_SPLIT_ROWS
+
+
+@pytest.mark.parametrize("job", [jobs.daily_finding_trend, jobs.recurring_stage_findings])
+def test_stage_records_are_joined_in_small_tasks(spark, measured, tables, job):
+    stages = [(f"app-{day}", day, stage_id) for day in range(20) for stage_id in range(ROWS // 20)]
+    data_dir = tables(
+        stage_records=[
+            stage(stage_id, f"step {stage_id % 2}", log_id=log_id, submitted_at=at(days=day))
+            for log_id, day, stage_id in stages
+        ],
+        task_records=[
+            task(task_id, size, log_id=log_id, stage_id=stage_id, shuffle_read_bytes=size)
+            for log_id, _, stage_id in stages[::25]
+            for task_id, size in enumerate([900] + [100] * 29)
+        ],
+    )
+    rows, largest = measured(job, data_dir)
+    assert rows
+    assert_same_rows(rows, expected(data_dir, job.__name__))
+    assert largest <= MOST_ROWS
+    assert "Broadcast" not in job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
