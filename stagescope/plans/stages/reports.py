stage_task_lists: shuffle a stage's tasks once

Symptom: Exporting stages shuffled 158 MB for 33 MB of input.
Evidence: Removing copies scattered the tasks by task id (89 MB), and collecting the lists moved them all again by stage (67 MB).
Fix: Shuffle and sort ordinary stages once, in partitions that grow with the rows, and remove copies, collect and join there. Hot stages still lose their copies across the cluster.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 476 -> 455 s, shuffle 1.81 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.56 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 403 -> 105 MB; at 6 GB of input CPU 1720 -> 1420 s, shuffle 11.59 -> 3.97 GB, spill 1.92 -> 0.00 GB, read 1.78 -> 3.33 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 940 -> 604 MB; with hot keys, at 1 GB of input CPU 403 -> 492 s, shuffle 1.78 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.56 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 105 MB.

@@ -1,23 +1,29 @@
 """Per-application views of the exported stages."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagescope.functions.numbers import ratio
 from stagescope.functions.text import stage_name_or_default
-from stagescope.model import LOG, STAGE, TASK_METRICS
-from stagescope.operators.hot_groups import shuffle_by
+from stagescope.model import LOG, STAGE, TASK, TASK_METRICS
+from stagescope.operators.hot_groups import find_hot_groups, shuffle_by
 from stagescope.operators.ordered import top_per_group
 from stagescope.operators.report import report_outline, write_report
 from stagescope.operators.rules import DATA_SKEW, DEFAULT_THRESHOLDS, Thresholds, finding_list, rules
 from stagescope.operators.stage_stats import clean_tasks, distinct_tasks
 from stagescope.plans.stages.diagnosis import exported_stage_stats
+from stagescope.session import rows_per_task, scoped_settings, shuffle_partitions
 from stagescope.sources.sinks import write_table
 from stagescope.sources.tables import read_table
 from stagescope.sources.workspace import checkpoint, output_folder
 
 _DESCRIPTION = ["stage_attempt_id", "stage_name", "stage_status"]
 
+# A task with all ten metrics takes two to three times the room of its ids, so fewer of them fit a sort.
+_TASK_WEIGHT = 3
+
 
 def exported_stages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Every exported stage once, with the given columns."""
@@ -60,6 +66,28 @@ def stage_report(
     return report_outline(stages, thresholds)
 
 
+def _task_lists(tasks: DataFrame, partitions: int) -> DataFrame:
+    """Each stage's distinct ``tasks`` in order, divided by stage into ``partitions``.
+
+    An ordinary stage is shuffled once. A hot one loses its copies across the cluster first, so that the
+    Spark task that makes its list holds nothing more than that list.
+    """
+
+    def collected(rows: DataFrame) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct("task_id", *TASK_METRICS)))
+        return distinct_tasks(rows).groupBy(*STAGE).agg(in_order.alias("tasks"))
+
+    def in_one_shuffle(rows: DataFrame) -> DataFrame:
+        return collected(rows.repartition(partitions, *STAGE).sortWithinPartitions(*TASK))
+
+    hot = find_hot_groups(tasks, STAGE)
+    if hot is None:
+        return in_one_shuffle(tasks)
+    small, large = hot.split(tasks)
+    # A union keeps its partitioning only if both sides have the same.
+    return in_one_shuffle(small).unionByName(collected(large).repartition(partitions, *STAGE))
+
+
 def stage_task_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export stages as nested records, and return the ids and durations of each stage's tasks in order.
 
@@ -67,14 +95,24 @@ def stage_task_lists(spark: SparkSession, data_dir: str, output_dir: str | None
     takes about a hundred bytes per task, and has to fit the memory of the Spark task that makes it.
     """
     output = output_folder(spark, output_dir, "stage_task_lists")
-    tasks = distinct_tasks(clean_tasks(read_table(spark, data_dir, "task_records")))
-    in_order = F.sort_array(F.collect_list(F.struct("task_id", *TASK_METRICS)))
+    tasks = clean_tasks(read_table(spark, data_dir, "task_records"))
+    needed = math.ceil(_TASK_WEIGHT * tasks.count() / rows_per_task(spark))
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    # A join moves the side with fewer partitions, so the lists get more of them than the descriptions.
     nested = (
-        _with_descriptions(tasks.groupBy(*STAGE).agg(in_order.alias("tasks")), data_dir)
+        _with_descriptions(_task_lists(tasks, partitions + 1), data_dir)
         .withColumn("tasks", F.expr("coalesce(tasks, array())"))
         .withColumn("task_count", F.expr("bigint(size(tasks))"))
     )
-    return write_table(nested, f"{output}/stages").selectExpr(
+    settings = {
+        "spark.sql.shuffle.partitions": str(min(partitions, shuffle_partitions(spark))),
+        # Sorted tasks can stream through both aggregations, where hash tables would hold them several times.
+        "spark.sql.execution.replaceHashWithSortAgg": "true",
+        "spark.sql.execution.useObjectHashAggregateExec": "false",
+    }
+    with scoped_settings(spark, settings):
+        stored = write_table(nested, f"{output}/stages")
+    return stored.selectExpr(
         *STAGE, *_DESCRIPTION, "task_count", "tasks.task_id as task_ids", "tasks.duration_ms as durations_ms"
     )
 
