duration_data_fit: fit ordinary stages in one shuffle

Symptom: Once any stage was hot, fitting task times shuffled 135 MB for 32 MB of input.
Evidence: Uniting hot and ordinary tasks lost the partitioning by stage, so all tasks were shuffled again to remove copies (43 MB), and then their scattered partial moments (65 MB).
Fix: Remove copies and take the moments before the union, through two optional steps of above_group_minimum. Copies are found in the sort that the window already needs, so no hash table holds the tasks.
Effect: at 1 GB of input CPU 360 -> 336 s, shuffle 1.69 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 436 -> 110 MB; at 6 GB of input CPU 1404 -> 898 s, shuffle 14.42 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 1 GB of input CPU 400 -> 367 s, shuffle 1.69 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 436 -> 110 MB.

@@ -146,18 +146,30 @@ def by_group_size(
     return from_small_splits(result, small_rows) if summarizes else result
 
 
-def above_group_minimum(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Subtract from each of ``columns`` its least value in the row's group."""
+def above_group_minimum(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    deduplicate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Subtract from each of ``columns`` its least value in the row's group.
+
+    ``deduplicate`` removes copies before that, and ``summarize`` aggregates within groups after it. They are
+    applied here to share the shuffle of ordinary groups, which Spark can't reuse once hot ones are united with them.
+    """
 
     def by_window(small: DataFrame) -> DataFrame:
         group = Window.partitionBy(*keys)
-        return small.withColumns({name: F.col(name) - F.min(name).over(group) for name in columns})
+        shifted = {name: F.col(name) - F.min(name).over(group) for name in columns}
+        return summarize(deduplicate(small).withColumns(shifted))
 
     def by_lookup(large: DataFrame) -> DataFrame:
         least = F.struct(*[F.min(name).alias(name) for name in columns]).alias("lowest")
         lowest = checkpoint(large.groupBy(*keys).agg(least))
-        joined = _join_per_group(large, lowest, measure_bytes(lowest), list(keys), "inner")
-        return joined.withColumns({name: F.col(name) - F.col("lowest")[name] for name in columns}).drop("lowest")
+        joined = _join_per_group(deduplicate(large), lowest, measure_bytes(lowest), list(keys), "inner")
+        shifted = {name: F.col(name) - F.col("lowest")[name] for name in columns}
+        return summarize(joined.withColumns(shifted).drop("lowest"))
 
     return by_group_size(rows, keys, by_window, by_lookup)
 

@@ -60,6 +60,16 @@ def distinct_tasks(tasks: DataFrame) -> DataFrame:
     return tasks.dropDuplicates(TASK)
 
 
+def distinct_by_sorting(tasks: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Every task once, with its ids and ``metrics``, in little memory.
+
+    For plain numbers, Spark would hold shuffled tasks in two hash tables at once. A struct takes one sort,
+    which a window by stage can then reuse.
+    """
+    packed = tasks.select(*TASK, F.struct(*metrics).alias("metrics"))
+    return distinct_tasks(packed).select(*TASK, "metrics.*")
+
+
 def stage_totals(tasks: DataFrame) -> DataFrame:
     """One row per stage with its totals and shares, for callers that can do without the time quantiles."""
     return _with_shares(distinct_tasks(clean_tasks(tasks)).groupBy(*STAGE).agg(*map(F.expr, _MEASURES)))

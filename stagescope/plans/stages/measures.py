@@ -1,5 +1,7 @@
 """Measurements of every stage, whether or not a rule fires."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,13 @@ from stagescope.operators.hot_groups import above_group_minimum, from_small_spli
 from stagescope.operators.ordered import with_running_total
 from stagescope.operators.quantiles import aggregate_with_quantiles
 from stagescope.operators.rules import DEFAULT_THRESHOLDS, Thresholds, uneven_bytes, uneven_records
-from stagescope.operators.stage_stats import MIN_TASKS_FOR_P95, clean_tasks, distinct_tasks, stage_totals
+from stagescope.operators.stage_stats import (
+    MIN_TASKS_FOR_P95,
+    clean_tasks,
+    distinct_by_sorting,
+    distinct_tasks,
+    stage_totals,
+)
 from stagescope.plans.stages.diagnosis import exported_stage_stats
 from stagescope.sources.tables import read_table
 
@@ -99,20 +107,25 @@ def duration_data_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     measures = "stack(2, 'bytes', shuffle_read_bytes, 'records', shuffle_read_records) as (measure_name, amount)"
     tasks = clean_tasks(read_table(spark, data_dir, "task_records"))
+    metrics = ["duration_ms", "shuffle_read_bytes", "shuffle_read_records"]
+
+    def moments(shifted: DataFrame) -> DataFrame:
+        return (
+            shifted.selectExpr(*STAGE, "duration_ms", measures)
+            .groupBy(*STAGE, "measure_name")
+            .agg(
+                F.expr("count(*) as task_count"),
+                F.expr("min(amount) < max(amount) as amount_varies"),
+                F.expr("min(duration_ms) < max(duration_ms) as time_varies"),
+                F.expr("covar_pop(amount, duration_ms) as covariance"),
+                F.expr("var_pop(amount) as amount_variance"),
+                F.expr("var_pop(duration_ms) as time_variance"),
+            )
+        )
+
     # Shifting changes no fit, and keeps small differences between large numbers from being lost in doubles.
-    shifted = above_group_minimum(tasks, STAGE, ["duration_ms", "shuffle_read_bytes", "shuffle_read_records"])
     return (
-        distinct_tasks(shifted)
-        .selectExpr(*STAGE, "duration_ms", measures)
-        .groupBy(*STAGE, "measure_name")
-        .agg(
-            F.expr("count(*) as task_count"),
-            F.expr("min(amount) < max(amount) as amount_varies"),
-            F.expr("min(duration_ms) < max(duration_ms) as time_varies"),
-            F.expr("covar_pop(amount, duration_ms) as covariance"),
-            F.expr("var_pop(amount) as amount_variance"),
-            F.expr("var_pop(duration_ms) as time_variance"),
-        )
+        above_group_minimum(tasks, STAGE, metrics, partial(distinct_by_sorting, metrics=metrics), moments)
         .where("task_count >= 3 and amount_varies")
         .selectExpr(
             *STAGE,

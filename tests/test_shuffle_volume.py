@@ -12,6 +12,7 @@ from stagescope.sources.recording import recorded_events
 from stagescope.sources.tables import read_table
 from tests.support import assert_same_rows, expected, records, stage, task, values, write_tables
 
+TIME_AND_DATA = ["duration_ms", "shuffle_read_bytes", "shuffle_read_records"]
 HOT_ROWS = 2000
 # As on a large table, Spark may neither merge partitions nor broadcast by its own estimate.
 AT_SIZE = {
@@ -109,3 +110,16 @@ def test_task_lists_of_odd_rows(spark, odd_rows, any_limits):
         (None, 0, 0, "lost", "completed", 0, [], []),
         (None, 0, 0, "stage-0", "incomplete", *listed),
     ]
+
+
+def test_the_fit_shuffles_each_task_about_once(shuffled, fleet):
+    rows, shuffles, largest = shuffled(jobs.duration_data_fit, TIME_AND_DATA)
+    assert_same_rows(rows, expected(fleet, "duration_data_fit"))
+    assert shuffles < 1.5
+    assert largest < HOT_ROWS
+
+
+def test_the_fit_of_odd_rows(spark, odd_rows, any_limits):
+    fit = ("bytes", 3, pytest.approx(2), pytest.approx(1))
+    stages = [("", 0), ("app", 0), ("app", None), (None, 0)]
+    assert values(jobs.duration_data_fit(spark, odd_rows)) == [(*ids, *fit) for ids in stages]
